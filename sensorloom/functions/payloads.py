@@ -2,25 +2,29 @@
 
 On its own, ``from_json`` ignores whatever follows the first value, respells bare numbers and cannot
 tell a nested object from a string that looks like one. So a payload is first *marked*: every string,
-number and boolean value becomes a string that starts with ``=``. Parsed into a map, a marked payload
-holds ``=text`` for a scalar, null for null, and marked JSON text for an object or array.
+number and boolean value becomes a string that starts with ``=``. Once parsed, a marked payload holds
+``=text`` for a scalar, null for null, and marked JSON text for an object or array.
 """
 
 from __future__ import annotations
 
+import string
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sensorloom.functions.values import ColumnOrName, as_column
+from sensorloom.functions.values import ColumnOrName, as_column, quoted
 
 _FIELDS_TYPE = "map<string,string>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _MARK = "="
 
-_BASE64 = r"\A[A-Za-z0-9+/]*+={0,2}\z"
+# Java tests a class of listed characters with one table lookup, but a class of ranges range by range.
+_BASE64 = rf"\A[{string.ascii_letters}{string.digits}+/]*+={{0,2}}\z"
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _BARE_SCALAR = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+|true|false"
-_UP_TO_VALUE = rf'(?:[^"0-9tf-]++|"{_STRING_BODY}"\s*+:)*+'
+_UP_TO_VALUE = rf'(?:[^"{string.digits}tf-]++|"{_STRING_BODY}"\s*+:)*+'
 _NEXT_SCALAR = rf'\G({_UP_TO_VALUE})(?:"({_STRING_BODY})"|({_BARE_SCALAR}))(?!\s*+:)'
 
 
@@ -60,9 +64,13 @@ def is_json(marked: ColumnOrName) -> Column:
     return _parse(marked, "string").isNotNull()
 
 
-def object_fields(marked: ColumnOrName) -> Column:
-    """The top-level fields of a marked JSON object; null for any other text."""
-    return F.get(_parse(marked, _FIELDS_TYPE), 0)
+def object_fields(marked: ColumnOrName, names: Sequence[str] = ()) -> Column:
+    """The top-level fields of a marked JSON object; null for any other text.
+
+    With ``names`` the result is a struct of those fields, which is cheaper to read than the map of all.
+    """
+    members = ", ".join(f"{quoted(name)}: string" for name in dict.fromkeys(names))
+    return F.get(_parse(marked, f"struct<{members}>" if names else _FIELDS_TYPE), 0)
 
 
 def first_element(marked: ColumnOrName) -> Column:

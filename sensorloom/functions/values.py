@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import math
+import operator
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,15 +30,20 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(quoted(value)) if isinstance(value, str) else value
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    """Whether at least one of the conditions holds; false if there are none."""
+    return reduce(operator.or_, conditions, F.lit(False))
+
+
 def finite_or_null(number: ColumnOrName) -> Column:
     """The number, with null in place of NaN and infinity."""
-    number = as_column(number)
-    return F.when(F.abs(number) < float("inf"), number)
+    # The remainder is the number itself if that is finite, else NaN, and it evaluates the number once.
+    return F.nanvl(as_column(number) % math.inf, F.lit(None))
 
 
 def _read(text: ColumnOrName, pattern: str, data_type: str) -> Column:
-    # Text that does not match is cut to the empty string, which no type accepts.
-    return F.regexp_extract(as_column(text), pattern, 0).try_cast(data_type)
+    text = as_column(text)
+    return F.when(text.rlike(pattern), text.try_cast(data_type))
 
 
 def read_integer(text: ColumnOrName) -> Column:

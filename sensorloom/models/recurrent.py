@@ -15,8 +15,13 @@ Loss = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
 
 def squared_error(targets: np.ndarray) -> Loss:
-    """The mean squared error against the targets."""
-    return lambda outputs: (float(np.square(outputs - targets).mean()), 2 * (outputs - targets) / targets.size)
+    """The mean squared error against those targets that are not NaN."""
+
+    def loss(outputs: np.ndarray) -> tuple[float, np.ndarray]:
+        errors, count = np.nan_to_num(outputs - targets), np.count_nonzero(~np.isnan(targets))
+        return float(np.square(errors).sum() / count), 2 * errors / count
+
+    return loss
 
 
 def cross_entropy(labels: np.ndarray) -> Loss:
@@ -30,16 +35,29 @@ def cross_entropy(labels: np.ndarray) -> Loss:
 
 
 class _Trace(NamedTuple):
-    """What a forward pass leaves for the backward pass. Cells and states begin with their initial zeros."""
+    """What a forward pass leaves for the backward pass, with the steps first and the windows last.
+
+    The ``sources`` of a step are the states before it, its inputs and a constant 1. Its ``gates`` are
+    emit, admit, retain and candidate, and its ``cells`` are those before it.
+    """
 
+    sources: np.ndarray
     gates: np.ndarray
     cells: np.ndarray
-    states: np.ndarray
+
+    def summaries(self, readouts: int) -> np.ndarray:
+        """The states after each of the last steps, one row per window and step."""
+        _, directions, units, _ = self.cells.shape
+        return self.sources[-readouts:, :, :units].transpose(3, 0, 1, 2).reshape(-1, directions * units)
 
 
 @dataclass(frozen=True)
 class LstmNetwork:
-    """The shape of a network. Its weights are one flat array, so that Spark can average them."""
+    """The shape of a network. Its weights are one flat array, so that Spark can average them.
+
+    A one-way network can be read out after each of a window's last steps. One pass then serves that
+    many successive windows, which share all but a few steps.
+    """
 
     features: int
     units: int
@@ -48,107 +66,96 @@ class LstmNetwork:
     dropout: float = 0.0
 
     def initial_weights(self, seed: int) -> np.ndarray:
-        """Glorot-uniform weights, with the forget gates mostly open and a head that outputs zeros."""
+        """Glorot-uniform weights, with the retain gates mostly open and a head that outputs zeros."""
         chance = np.random.default_rng(seed)
         weights = np.zeros(sum(np.prod(shape) for shape in self._shapes()), dtype=np.float32)
-        from_inputs, from_states, biases, _, _ = self._parts(weights)
-        for matrix in (from_inputs, from_states):
-            matrix[:] = chance.uniform(-1, 1, matrix.shape) * np.sqrt(6 / sum(matrix.shape[1:]))
-        biases[:, self.units : 2 * self.units] = 1
+        layer, _, _ = self._parts(weights)
+        for matrix in (layer[..., : self.units], layer[..., self.units : -1]):
+            matrix[:] = chance.uniform(-1, 1, matrix.shape) * np.sqrt(6 / (4 * self.units + matrix.shape[-1]))
+        layer[2, :, :, -1] = 1
         return weights
 
-    def predict(self, weights: np.ndarray, windows: np.ndarray) -> np.ndarray:
-        """The outputs for a stack of windows shaped (window, step, feature)."""
-        *layers, head, head_bias = self._parts(weights)
-        traces = [_forward(steps, *layer) for steps, *layer in zip(self._readings(windows, weights), *layers)]
-        return np.vstack([trace.states[-1] for trace in traces]).T @ head + head_bias
+    def predict(self, weights: np.ndarray, windows: np.ndarray, readouts: int = 1) -> np.ndarray:
+        """One row of outputs per window and readout, for a stack shaped (window, step, feature)."""
+        layer, head, head_bias = self._parts(weights)
+        return _forward(layer, windows).summaries(readouts) @ head + head_bias
 
     def gradient(
-        self, weights: np.ndarray, windows: np.ndarray, loss: Loss, chance: np.random.Generator
+        self, weights: np.ndarray, windows: np.ndarray, loss: Loss, chance: np.random.Generator, readouts: int = 1
     ) -> tuple[float, np.ndarray]:
         """The loss on a batch, under dropout, and its gradient by backpropagation through time."""
-        *layers, head, head_bias = self._parts(weights)
-        readings = self._readings(windows, weights)
-        traces = [_forward(steps, *layer) for steps, *layer in zip(readings, *layers)]
-        summary = np.vstack([trace.states[-1] for trace in traces]).T
-        kept = (chance.random(summary.shape) >= self.dropout) / (1 - self.dropout)
-        value, slope = loss((summary * kept) @ head + head_bias)
-
-        gradient = np.zeros_like(weights)
-        *layer_slopes, head_slope, head_bias_slope = self._parts(gradient)
-        head_slope[:], head_bias_slope[:] = (summary * kept).T @ slope, slope.sum(axis=0)
-        state_slopes = np.split(((slope @ head.T) * kept).T.astype(weights.dtype), len(traces))
-        for way, trace in enumerate(traces):
-            found = _backward(readings[way], layers[1][way], trace, state_slopes[way])
-            for target, part in zip(layer_slopes, found):
-                target[way] = part
-        return value, gradient
+        layer, head, head_bias = self._parts(weights)
+        trace = _forward(layer, windows)
+        summaries = trace.summaries(readouts)
+        kept = (chance.random(summaries.shape) >= self.dropout) / (1 - self.dropout)
+        value, slope = loss((summaries * kept) @ head + head_bias)
+
+        summary_slopes = ((slope @ head.T) * kept).reshape(len(windows), readouts, -1, self.units)
+        layer_slope = _backward(layer, trace, summary_slopes.transpose(1, 2, 3, 0))
+        slopes = [layer_slope, (summaries * kept).T @ slope, slope.sum(axis=0)]
+        return value, np.concatenate([part.ravel() for part in slopes], dtype=weights.dtype)
 
     def _shapes(self) -> list[tuple[int, ...]]:
-        ways, gates = 1 + self.two_way, 4 * self.units
-        layer = [(ways, gates, self.features), (ways, gates, self.units), (ways, gates, 1)]
-        return [*layer, (ways * self.units, self.outputs), (self.outputs,)]
+        """The recurrent layer as (gate, direction, unit, source), the head and the head's bias."""
+        directions = 1 + self.two_way
+        layer = (4, directions, self.units, self.units + self.features + 1)
+        return [layer, (directions * self.units, self.outputs), (self.outputs,)]
 
     def _parts(self, flat: np.ndarray) -> list[np.ndarray]:
         shapes = self._shapes()
         pieces = np.split(flat, np.cumsum([np.prod(shape) for shape in shapes])[:-1])
         return [piece.reshape(shape) for piece, shape in zip(pieces, shapes)]
 
-    def _readings(self, windows: np.ndarray, weights: np.ndarray) -> list[np.ndarray]:
-        """The windows as (step, feature, window), once for each direction in which they are read."""
-        steps = windows.astype(weights.dtype, copy=False).transpose(1, 2, 0)
-        return [steps, steps[::-1]] if self.two_way else [steps]
 
+def _forward(layer: np.ndarray, windows: np.ndarray) -> _Trace:
+    (count, length, _), (_, directions, units, width) = windows.shape, layer.shape
+    sources = np.empty((length + 1, directions, width, count), dtype=layer.dtype)
+    gates = np.empty((length, 4, directions, units, count), dtype=layer.dtype)
+    cells = np.empty((length + 1, directions, units, count), dtype=layer.dtype)
+    states, inputs = sources[:, :, :units], sources[:-1, :, units:-1]
+    states[0], cells[0], sources[:, :, -1] = 0, 0, 1
+    inputs[:, 0] = windows.transpose(1, 2, 0)
+    inputs[:, 1:] = inputs[::-1, :1]
 
-def _forward(steps: np.ndarray, from_inputs: np.ndarray, from_states: np.ndarray, bias: np.ndarray) -> _Trace:
-    length, _, batch = steps.shape
-    units = from_states.shape[1]
-    gates = (from_inputs @ steps).reshape(length, 4, units, batch)
-    cells, states = np.zeros((2, length + 1, units, batch), dtype=gates.dtype)
+    # The first three gates are sigmoids, and sigmoid(x) = tanh(x / 2) / 2 + 1 / 2, so one tanh serves all four.
+    halved = np.concatenate([layer[:3] / 2, layer[3:]])
     for at, gate in enumerate(gates):
-        gate += (from_states @ states[at] + bias).reshape(gate.shape)
-        # The first three gates are sigmoids, and sigmoid(x) = (tanh(x / 2) + 1) / 2.
+        np.tanh(np.matmul(halved, sources[at], out=gate), out=gate)
         sigmoids = gate[:3]
         sigmoids *= 0.5
-        np.tanh(gate, out=gate)
-        sigmoids += 1
-        sigmoids *= 0.5
-        admit, retain, emit, candidate = gate
-        cells[at + 1] = retain * cells[at] + admit * candidate
-        states[at + 1] = emit * np.tanh(cells[at + 1])
-    return _Trace(gates, cells, states)
-
-
-def _backward(
-    steps: np.ndarray, from_states: np.ndarray, trace: _Trace, state_slope: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    cell_slope = np.zeros_like(state_slope)
-    negligible = np.abs(state_slope).max() * np.finfo(state_slope.dtype).eps
-    gate_slopes = []
-    for at in reversed(range(len(steps))):
-        admit, retain, emit, candidate = trace.gates[at]
-        squashed = np.tanh(trace.cells[at + 1])
-        cell_slope = cell_slope + state_slope * emit * (1 - squashed * squashed)
-        slope = np.concatenate(
-            [
-                cell_slope * candidate * admit * (1 - admit),
-                cell_slope * trace.cells[at] * retain * (1 - retain),
-                state_slope * squashed * emit * (1 - emit),
-                cell_slope * admit * (1 - candidate * candidate),
-            ]
-        )
-        gate_slopes.append(slope)
-        state_slope, cell_slope = from_states.T @ slope, cell_slope * retain
-        # What earlier steps would add is below the precision of the sums.
-        if max(np.abs(state_slope).max(), np.abs(cell_slope).max()) <= negligible:
+        sigmoids += 0.5
+        emit, admit, retain, candidate = gate
+        cell = np.add(retain * cells[at], admit * candidate, out=cells[at + 1])
+        np.multiply(emit, np.tanh(cell), out=states[at + 1])
+    return _Trace(sources, gates, cells)
+
+
+def _backward(layer: np.ndarray, trace: _Trace, readout_slopes: np.ndarray) -> np.ndarray:
+    """The slope of the layer's weights, given that of the states after each of the last steps."""
+    layer_slope = np.zeros_like(layer)
+    to_states = np.ascontiguousarray(layer[..., : layer.shape[2]].swapaxes(2, 3))
+    state_slope, cell_slope = np.zeros_like(trace.cells[:2])
+    pending = list(readout_slopes.astype(layer.dtype))
+    negligible = np.abs(readout_slopes).max() * np.finfo(layer.dtype).eps
+    for at in reversed(range(len(trace.gates))):
+        if pending:
+            state_slope += pending.pop()
+        elif at % 16 == 0 and max(np.abs(state_slope).max(), np.abs(cell_slope).max()) <= negligible:
+            # What earlier steps would add is below the precision of the sums.
             break
-    slopes = np.stack(gate_slopes[::-1])
-    over_steps_and_windows = ([0, 2], [0, 2])
-    return (
-        np.tensordot(slopes, steps[-len(slopes) :], over_steps_and_windows),
-        np.tensordot(slopes, trace.states[-len(slopes) - 1 : -1], over_steps_and_windows),
-        slopes.sum(axis=(0, 2))[:, None],
-    )
+        emit, admit, retain, candidate = gate = trace.gates[at]
+        squashed = np.tanh(trace.cells[at + 1])
+        cell_slope += state_slope * emit * (1 - squashed * squashed)
+        slopes = gate - gate * gate
+        slopes[0] *= squashed * state_slope
+        slopes[1] *= candidate
+        slopes[2] *= trace.cells[at]
+        slopes[3] = admit * (1 - candidate * candidate)
+        slopes[1:] *= cell_slope
+        layer_slope += slopes @ np.ascontiguousarray(trace.sources[at].swapaxes(1, 2))
+        state_slope = (to_states @ slopes).sum(axis=0)
+        cell_slope *= retain
+    return layer_slope
 
 
 @dataclass(frozen=True)

@@ -15,6 +15,8 @@ from sensorloom.operators.columns import require_columns
 from sensorloom.operators.splits import DEFAULT_SEED
 from sensorloom.sources import scratch, storage
 
+BOOSTED_TREES = 200
+
 _MODEL_TYPES = {kind.__name__: kind for kind in (RandomForestRegressionModel, GBTRegressionModel)}
 _VECTOR = "_features"
 # Every level of every tree is a Spark job, so tasks with fewer rows than this mostly wait.
@@ -26,7 +28,7 @@ def random_forest(trees: int = 20, seed: int = DEFAULT_SEED) -> RandomForestRegr
     return RandomForestRegressor(numTrees=trees, maxDepth=8, maxBins=64, featureSubsetStrategy="0.5", seed=seed)
 
 
-def boosted_trees(trees: int = 200, learning_rate: float = 0.1, seed: int = DEFAULT_SEED) -> GBTRegressor:
+def boosted_trees(trees: int = BOOSTED_TREES, learning_rate: float = 0.1, seed: int = DEFAULT_SEED) -> GBTRegressor:
     """Gradient boosting on squared error. Spark limits trees by depth only; depth 2 allows four leaves."""
     return GBTRegressor(maxIter=trees, stepSize=learning_rate, maxDepth=2, maxBins=64, lossType="squared", seed=seed)
 

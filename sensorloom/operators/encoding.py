@@ -22,6 +22,12 @@ def category_codes(rows: DataFrame, column: str, name: str) -> Numbered:
     return Numbered(codes.withColumn(name, F.col(name).cast("int")), total)
 
 
+def one_hot_columns(rows: DataFrame, column: str, categories: Sequence[str], prefix: str = "is_") -> DataFrame:
+    """Add a column of zeros and ones per category. A null or unlisted value has zeros in all of them."""
+    flags = (F.col(column).eqNullSafe(category).cast("int").alias(prefix + category) for category in categories)
+    return rows.select("*", *flags)
+
+
 def fit_classes(rows: DataFrame, label: str, most: int = 100) -> list[str]:
     """The sorted distinct labels. More than ``most`` is an error: such a column is not a class label."""
     found = rows.select(label).dropna().distinct().orderBy(label).limit(most + 1).collect()

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorloom.functions.values import as_column
+from sensorloom.functions.values import any_of, as_column
 
 
 def drop_header_rows(rows: DataFrame, marker: str) -> DataFrame:
@@ -17,3 +19,10 @@ def trailing_days(rows: DataFrame, date: str, days: int) -> DataFrame:
     """The rows of the last ``days`` days, counted back from the latest date in the data."""
     cutoff = rows.agg(F.date_sub(F.max(date), days)).scalar()
     return rows.where(F.col(date) > cutoff)
+
+
+def rows_with_gaps(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The rows with a null in any of the named columns, and in ``missing`` the names of those columns."""
+    gaps = {name: as_column(name).isNull() for name in names}
+    missing = F.array_compact(F.array(*(F.when(is_gap, name) for name, is_gap in gaps.items())))
+    return rows.where(any_of(gaps.values())).withColumn("missing", missing)

@@ -2,32 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructField, StructType
 
-from sensorloom.functions.values import SIGNED_INTEGER_PATTERN, quoted, read_date, read_number
+from sensorloom.functions.values import SIGNED_INTEGER_PATTERN, as_column, quoted, read_date, read_number
 
 CELL = "cell"
 
 
-def profile_cells(rows: DataFrame, names: Sequence[str], *summaries: Column) -> DataFrame:
-    """Apply the same aggregates of ``cell`` to several columns of one type.
-
-    The aggregates may also use the columns that are not profiled. The result has ``column_name`` and
-    ``position`` for every named column; for a table without rows its aggregates are null.
-    """
+def cells_of(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """One row per ``cell`` of some columns of one type, with its column's ``position`` and the other columns."""
     context = [quoted(name) for name in rows.columns if name not in names]
-    cells = rows.select(*context, F.posexplode(F.array(*map(quoted, names))).alias("position", CELL))
+    return rows.select(*context, F.posexplode(F.array(*map(quoted, names))).alias("position", CELL))
+
+
+def per_column(cells: DataFrame, names: Sequence[str], *summaries: Column) -> DataFrame:
+    """Aggregate cells by ``position``. Every ``column_name`` gets a row, with nulls if there are no cells."""
     listed = F.posexplode(F.lit(list(names))).alias("position", "column_name")
-    columns = rows.sparkSession.range(1, numPartitions=1).select(listed)
+    columns = cells.sparkSession.range(1, numPartitions=1).select(listed)
     return columns.join(cells.groupBy("position").agg(*summaries), "position", "left")
 
 
 def infer_types(rows: DataFrame) -> DataFrame:
     """The narrowest of bigint, double, date and string that fits every value of each text column."""
-    cell = F.col(CELL)
+    cell, kinds = F.col(CELL), F.col("kinds")
+    # The bits of `numbers` include those of `integers`, so a mix of the two still reads as numbers.
     integers, numbers, dates, texts = 0b0001, 0b0011, 0b0100, 0b1000
     kind = (
         F.when(cell.isNull(), 0)
@@ -36,39 +38,61 @@ def infer_types(rows: DataFrame) -> DataFrame:
         .when(read_date(cell).isNotNull(), dates)
         .otherwise(texts)
     )
-    # The bits of `numbers` include those of `integers`, so a mix of the two still reads as numbers.
-    found = profile_cells(rows, rows.columns, F.bit_or(kind).alias("kinds"), F.bool_or(cell.isNull()).alias("has_nulls"))
-    kinds = F.col("kinds")
+    summaries = F.bit_or(kind).alias("kinds"), F.bool_or(cell.isNull()).alias("has_nulls")
+    found = per_column(cells_of(rows, rows.columns), rows.columns, *summaries)
     fitting = F.when(kinds == integers, "bigint").when(kinds == numbers, "double").when(kinds == dates, "date")
     typed = found.select("column_name", "position", fitting.otherwise("string").alias("inferred_type"), "has_nulls")
     return typed.fillna({"has_nulls": False})
 
 
+def infer_schema(rows: DataFrame) -> StructType:
+    """The schema to declare for a table of text columns, by :func:`infer_types`."""
+    columns = sorted(infer_types(rows).collect(), key=lambda column: column.position)
+    return StructType([StructField(name, DataType.fromDDL(kind), has_nulls) for name, _, kind, has_nulls in columns])
+
+
 def distinct_counts(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Exact ``total_rows``, ``null_rows`` and ``distinct_values``, where null counts as one value."""
-    as_text = F.array(*(F.col(quoted(name)).cast("string") for name in names))
-    values = rows.select(F.posexplode(as_text).alias("position", CELL)).groupBy("position", CELL).count()
-    counted = values.groupBy("position").agg(
+    as_text = rows.select(*(as_column(name).cast("string").alias(name) for name in names))
+    counted = per_column(
+        cells_of(as_text, names).groupBy("position", CELL).count(),
+        names,
         F.sum("count").alias("total_rows"),
         F.sum(F.when(F.col(CELL).isNull(), F.col("count"))).alias("null_rows"),
         F.count("*").alias("distinct_values"),
     )
-    listed = F.posexplode(F.lit(list(names))).alias("position", "column_name")
-    columns = rows.sparkSession.range(1, numPartitions=1).select(listed)
-    return columns.join(counted, "position", "left").drop("position").fillna(0)
+    return counted.drop("position").fillna(0)
 
 
-def distinct_estimates(rows: DataFrame, names: Sequence[str], relative_error: float = 0.01) -> DataFrame:
-    """Exact ``null_rows`` and a ``distinct_estimate`` of the other values, without shuffling them.
-
-    The HyperLogLog++ sketch behind the estimate ignores both repeats and the order of the rows.
-    """
+def _summarize_each(rows: DataFrame, names: Sequence[str], **summaries: Callable[[Column], Column]) -> DataFrame:
+    """The same aggregates of columns of any types, all taken in a single row and then laid out by column."""
     profiles = [
         F.struct(
             F.lit(name).alias("column_name"),
-            F.count_if(F.col(quoted(name)).isNull()).alias("null_rows"),
-            F.approx_count_distinct(quoted(name), relative_error).alias("distinct_estimate"),
+            *(summarize(as_column(name)).alias(title) for title, summarize in summaries.items()),
         )
         for name in names
     ]
     return rows.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+
+
+def _null_rows(column: Column) -> Column:
+    return F.count("*") - F.count(column)
+
+
+def null_counts(rows: DataFrame) -> DataFrame:
+    """The ``filled_rows`` and ``null_rows`` of every column."""
+    return _summarize_each(rows, rows.columns, filled_rows=F.count, null_rows=_null_rows)
+
+
+def distinct_estimates(rows: DataFrame, names: Sequence[str], sketch_bits: int = 15) -> DataFrame:
+    """Exact ``null_rows`` and a ``distinct_estimate`` of the other values, without shuffling them.
+
+    A theta sketch keeps the ``2 ** sketch_bits`` least hashes. It is exact up to that many values, has
+    a standard error of 0.6% beyond at the default size, and ignores both repeats and row order.
+    """
+
+    def estimate(column: Column) -> Column:
+        return F.theta_sketch_estimate(F.theta_sketch_agg(column, sketch_bits))
+
+    return _summarize_each(rows, names, null_rows=_null_rows, distinct_estimate=estimate)

@@ -16,7 +16,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
@@ -29,7 +30,8 @@ _BLOCK = "_window_block"
 _ENDS_WINDOW = "_ends_window"
 _VALUES = "_window_values"
 _MIN_BLOCK_ROWS = 1024
-_TENSOR_CELLS = 1 << 19
+# A stack of windows should fit the processor's cache, yet be large enough to pay for the calls on it.
+_STACK_CELLS, _MIN_STACK_WINDOWS = 1 << 18, 64
 
 # A stack of windows shaped (window, step, feature), and the rows at which they end.
 WindowBatch = tuple[np.ndarray, pa.RecordBatch]
@@ -40,7 +42,7 @@ def _overlapping_blocks(
 ) -> DataFrame:
     if length < 1:
         raise ValueError("A window needs at least one row")
-    block_rows = block_rows or max(_MIN_BLOCK_ROWS, 8 * length)
+    block_rows = block_rows or max(_MIN_BLOCK_ROWS, 2 * length)
     home = floor_divide(position, block_rows)
     needed_by = F.sequence(home, floor_divide(F.col(position) + (length - 1), block_rows))
     # A stated width keeps adaptive execution from merging partitions that are small only until
@@ -60,31 +62,48 @@ def sliding_windows(
     position: str,
     length: int,
     *,
+    keep: Sequence[ColumnOrName] = (),
     collect: Mapping[str, ColumnOrName] | None = None,
     first: Mapping[str, ColumnOrName] | None = None,
     partial: bool = False,
     stride: int = 1,
     block_rows: int | None = None,
 ) -> DataFrame:
-    """One row per window of ``length`` successive rows: its last row, plus ``collected``, its size.
+    """One row per window of ``length`` successive rows, with its size as ``collected``.
+
+    Each block is gathered into arrays once, and a window is a slice of those. A moving frame would
+    gather all ``length`` values anew for every row.
 
     Args:
         key: The columns that tell sequences apart; none for a single sequence.
-        collect: New array columns that hold a non-null value of every row in the window, oldest first.
-        first: New columns that hold a value of a full window's first row.
+        keep: Columns of a window's last row that come along.
+        collect: New array columns that hold a value of every row in the window, oldest first.
+        first: New columns that hold a value of the window's first row.
         partial: Also return the shorter windows at the start of a sequence.
         stride: The distance between the starts of two windows.
         block_rows: The block size; it changes the cost, never the result.
     """
-    in_order = Window.partitionBy(*key, _BLOCK).orderBy(position)
-    frame = in_order.rowsBetween(1 - length, 0)
-    arrays = {name: F.collect_list(value).over(frame) for name, value in (collect or {}).items()}
-    starts = {name: F.lag(value, length - 1).over(in_order) for name, value in (first or {}).items()}
+    collect, first = dict(collect or {}), dict(first or {})
     wanted = F.col(_ENDS_WINDOW) & (F.pmod(F.col(position) - (length - 1), F.lit(stride)) == 0)
     if not partial:
         wanted &= F.col(COLLECTED) == length
-    blocks = _overlapping_blocks(rows, key, position, length, block_rows, None)
-    return blocks.withColumns({**arrays, **starts}).where(wanted).drop(_BLOCK, _ENDS_WINDOW)
+    gathered = {"_last": F.when(wanted, F.struct(*keep, COLLECTED)), **collect, **first}
+    entry = F.struct(F.col(position).alias("_at"), *(as_column(value).alias(name) for name, value in gathered.items()))
+    ends = (
+        _overlapping_blocks(rows, key, position, length, block_rows, None)
+        .groupBy(*key, _BLOCK)
+        .agg(F.sort_array(F.collect_list(entry)).alias("_entries"))
+        .select(*(F.col("_entries")[name].alias(name) for name in gathered))
+        .select(F.posexplode("_last").alias("_end", "_last"), *collect, *first)
+        .where(F.col("_last").isNotNull())
+    )
+    size = F.col("_last")[COLLECTED]
+    start = F.col("_end") + 1 - size
+    return ends.select(
+        "_last.*",
+        *(F.get(name, start).alias(name) for name in first),
+        *(F.slice(name, start + 1, size).alias(name) for name in collect),
+    )
 
 
 def pad_front(window: ColumnOrName, length: int, filler: Column) -> Column:
@@ -109,7 +128,7 @@ class WindowTensors:
         values: ColumnOrName,
         length: int,
         *,
-        keep: Sequence[str] = (),
+        keep: Sequence[ColumnOrName] = (),
         ending_at: Column | None = None,
         block_rows: int | None = None,
         partitions: int | None = None,
@@ -117,7 +136,7 @@ class WindowTensors:
         """Lay out the windows of some sequences.
 
         Args:
-            values: An ``array<double>`` with the features of a row; nulls arrive as NaN.
+            values: An array of doubles or floats with the features of a row; nulls arrive as NaN.
             keep: Columns of a window's last row that come along; ``collected`` may be among them.
             ending_at: Which rows end a window; by default all. The others still serve as history.
         """
@@ -144,7 +163,7 @@ class WindowTensors:
             self.blocks.unpersist()
 
     def map(self, function: Callable[[np.ndarray], Sequence[np.ndarray]], names: Sequence[str]) -> DataFrame:
-        """One row per window: the kept columns and, under ``names``, a row of each matrix that ``function`` returns."""
+        """One row per window: the kept columns and, under ``names``, its row of each matrix from ``function``."""
         length = self.length
         kept = self.blocks.schema.fields[2:]
         schema = StructType([*kept, *(StructField(name, ArrayType(DoubleType())) for name in names)])
@@ -186,27 +205,29 @@ def _window_batches(
 ) -> Iterator[WindowBatch]:
     """Cut a task's sorted rows into stacks of windows, carrying the last rows from batch to batch."""
     shuffler = None if seed is None else np.random.default_rng(seed)
-    steps = np.arange(length)
     history = None
     for batch in batches:
         if not batch.num_rows:
             continue
         values = batch[_VALUES].flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
+        width = values.shape[1]
         if history is None:
-            history = np.zeros((length - 1, values.shape[1]))
+            history = np.zeros((length - 1, width), values.dtype)
         values = np.concatenate([history, values])
         history = values[batch.num_rows :]
+        window_ending_at = sliding_window_view(values.ravel(), length * width)[::width]
 
         collected = batch[_ENDS_WINDOW].to_numpy()
         ends = np.flatnonzero(collected)
         if shuffler:
             shuffler.shuffle(ends)
         kept = batch.drop_columns([_VALUES, _ENDS_WINDOW])
-        stack_size = batch_size or max(1, _TENSOR_CELLS // (length * values.shape[1]))
+        stack_size = batch_size or max(_MIN_STACK_WINDOWS, _STACK_CELLS // (length * width))
         for start in range(0, len(ends), stack_size):
             chosen = ends[start : start + stack_size]
-            tensor = values.take(chosen[:, None] + steps, axis=0)
-            tensor[steps < length - collected[chosen, None]] = 0.0
+            tensor = window_ending_at[chosen].reshape(-1, length, width)
+            if collected[chosen].min() < length:
+                tensor[np.arange(length) < length - collected[chosen, None]] = 0.0
             yield tensor, kept.take(chosen)
 
 

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorloom.operators.columns import stack
-from sensorloom.operators.encoding import category_codes
+from sensorloom.operators.encoding import category_codes, one_hot_columns
 from sensorloom.operators.joins import lookup
 from sensorloom.plans.demand.features import MEASURED, FeatureCoding, MatrixLayout, Surroundings, add_features
 from sensorloom.plans.demand.history import read_demand_files, typed_demand
 from sensorloom.plans.places.landmarks import read_landmark_counts
-from sensorloom.plans.places.queries import station_geocode
+from sensorloom.plans.places.stations import located_stations
 from sensorloom.plans.places.weather import read_weather_exports
 from sensorloom.plans.trips.enrichment import count_by_hour_and_zip
 from sensorloom.session import concurrently
@@ -24,16 +24,21 @@ from sensorloom.sources.tables import load_table
 from sensorloom.sources.versions import publish_version
 
 
-def build_demand_table(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
-    """Count raw trips per hour and zip, add landmarks, weather and the zip's code, and write CSV."""
+def build_demand_table(spark: SparkSession, data_dir: str, output: str, zip_columns: int = 0) -> DataFrame:
+    """Count raw trips per hour and zip, add landmarks, weather and the zip's code, and write CSV.
+
+    For tools that want the code spelled out, the ``zip_columns`` busiest zips also get a column ``is_<zip>``.
+    """
     stations, surroundings = concurrently(
-        spark, lambda: station_geocode(spark, data_dir), lambda: Surroundings.from_tables(spark, data_dir)
+        spark, lambda: located_stations(spark, data_dir), lambda: Surroundings.from_tables(spark, data_dir)
     )
     # Trips are counted before anything else is joined, and scanned only this once.
     counts = count_by_hour_and_zip(load_table(spark, data_dir, "trips"), stations)
     counts = materialize(lookup(counts, surroundings.weather, {"start_time": "time"}, "left_semi"))
     zip_codes = category_codes(counts, "zip", "zip_index").rows
     table = lookup(surroundings.attach(counts).fillna({"landmarks": 0}), zip_codes, "zip")
+    if zip_columns:
+        table = one_hot_columns(table, "zip", MatrixLayout.fit(counts, zip_columns).zips)
     write_csv(table, output)
     return table
 

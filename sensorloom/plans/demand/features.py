@@ -13,10 +13,11 @@ from sensorloom.functions.vectors import class_index, one_hot
 from sensorloom.operators.columns import require_columns
 from sensorloom.operators.encoding import category_codes
 from sensorloom.operators.joins import lookup
-from sensorloom.plans.places.queries import landmark_zip_counts
+from sensorloom.plans.places.landmarks import landmarks_per_zip
 from sensorloom.session import concurrently
 from sensorloom.sources import storage
 from sensorloom.sources.schemas import WEATHER_VALUES
+from sensorloom.sources.scratch import materialize
 from sensorloom.sources.tables import load_table
 
 TIME_SIGNALS = ("hours_since_start", *(f"{cycle}_{wave}" for cycle in CYCLE_HOURS for wave in ("sin", "cos")))
@@ -31,6 +32,7 @@ FEATURE_COLUMNS = {
 }
 MEASURED = ("trips", "landmarks", *WEATHER_VALUES)
 ZIP_FLAGS = 57
+MATRIX_WIDTH = len(MEASURED) + ZIP_FLAGS + len(TIME_SIGNALS)
 
 
 @dataclass(frozen=True)
@@ -43,7 +45,7 @@ class Surroundings:
     @classmethod
     def from_tables(cls, spark: SparkSession, data_dir: str) -> Surroundings:
         """Derive them from a folder of Parquet tables."""
-        return cls(landmark_zip_counts(spark, data_dir), load_table(spark, data_dir, "weather_hourly"))
+        return cls(materialize(landmarks_per_zip(spark, data_dir)), load_table(spark, data_dir, "weather_hourly"))
 
     def attach(self, demand: DataFrame) -> DataFrame:
         """Add ``landmarks`` and the weather values; a row without a match stays, with nulls."""
@@ -60,8 +62,9 @@ class FeatureCoding:
     @classmethod
     def fit(cls, demand: DataFrame) -> FeatureCoding:
         """Take the earliest hour and the distinct zips of typed demand rows."""
+        zips = materialize(demand.groupBy("zip").agg(F.min("start_time").alias("opened")))
         (origin,), codes = concurrently(
-            demand.sparkSession, demand.agg(F.min("start_time")).first, lambda: category_codes(demand, "zip", "zip_index")
+            zips.sparkSession, zips.agg(F.min("opened")).first, lambda: category_codes(zips, "zip", "zip_index")
         )
         return cls(origin, codes.rows)
 

@@ -83,18 +83,12 @@ def forecast_examples(
     length = input_width + shift
     if input_width < 1 or shift < 0 or not 1 <= label_width <= length:
         raise ValueError("The inputs and the labels must each cover at least one hour of the window")
-    columns = list(dict.fromkeys([*input_columns, label_column]))
-    hours = F.col("hours")
-    inputs, labels = F.slice(hours, 1, input_width), F.slice(hours, -label_width, label_width)
-    if len(columns) > 1:
-        labels = labels[label_column]
-        inputs = F.arrays_zip(*(inputs[name].alias(name) for name in input_columns))
-        inputs = inputs[input_columns[0]] if len(input_columns) == 1 else inputs
-    value = F.struct(*columns) if len(columns) > 1 else label_column
-    return sliding_windows(series, ["zip"], STEP, length, collect={"hours": value}).select(
+    inputs = F.struct(*input_columns) if len(input_columns) > 1 else input_columns[0]
+    hours = {"inputs": inputs, "labels": label_column}
+    return sliding_windows(series, ["zip"], STEP, length, keep=ZIP_HOUR, collect=hours).select(
         "zip",
         add_hours("start_time", -shift).alias("origin"),
         add_hours("start_time", 1 - length).alias("first_hour"),
-        inputs.alias("inputs"),
-        labels.alias("labels"),
+        F.slice("inputs", 1, input_width).alias("inputs"),
+        F.slice("labels", -label_width, label_width).alias("labels"),
     )

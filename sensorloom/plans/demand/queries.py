@@ -27,15 +27,15 @@ def _feed(spark: SparkSession, data_dir: str) -> Feed:
     return Feed.of_table(spark, data_dir, "stream_records")
 
 
-def _history_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    demand = history.typed_demand(_text_rows(spark, data_dir))
+def _history_context(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Surroundings, FeatureCoding]:
+    demand = history.typed_demand(load_table(spark, data_dir, "trips_hourly", spread=True))
     context = concurrently(spark, lambda: Surroundings.from_tables(spark, data_dir), lambda: FeatureCoding.fit(demand))
-    return add_features(demand, *context)
+    return demand, *context
 
 
-def _land_enriched(spark: SparkSession, data_dir: str, landing: str) -> DataFrame:
+def _land_enriched(spark: SparkSession, data_dir: str, coding: FeatureCoding, landing: str) -> DataFrame:
     codings, quarantine = new_folder(spark, "codings"), new_folder(spark, "quarantine")
-    publish_version(spark, codings, FeatureCoding.fit(history.typed_demand(_text_rows(spark, data_dir))).save)
+    publish_version(spark, codings, coding.save)
     return live.enrich_demand_stream(spark, _feed(spark, data_dir), data_dir, codings, landing, quarantine)
 
 
@@ -83,7 +83,8 @@ def zip_lookup_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def demand_model_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fixed row of 75 numbers for every fully known hour."""
-    return etl.build_model_matrix(_history_features(spark, data_dir), f"{new_folder(spark, 'matrix')}/feature_names.json")
+    names_file = f"{new_folder(spark, 'matrix')}/feature_names.json"
+    return etl.build_model_matrix(add_features(*_history_context(spark, data_dir)), names_file)
 
 
 def forecast_naive_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,14 +109,20 @@ def demand_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
     return epochs.train_with_early_stopping(spark, data_dir, new_folder(spark, "models"))
 
 
-def demand_recurrent_train(spark: SparkSession, data_dir: str, max_epochs: int = 4) -> DataFrame:
-    """The recurrent forecaster's predictions for the test windows, after a short training."""
-    return epochs.train_recurrent_forecaster(spark, data_dir, new_folder(spark, "models"), max_epochs)
+def demand_recurrent_train(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recurrent forecaster's predictions for the test windows."""
+    return epochs.train_recurrent_forecaster(spark, data_dir, new_folder(spark, "models"))
+
+
+def demand_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved forecaster's expected trips in each of the 24 hours after every zip's history ends."""
+    return forecasting.forecast_next_day(spark, data_dir, _published_forecaster(spark, data_dir))
 
 
 def demand_stream_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streamed demand records as landed, with their features."""
-    return _land_enriched(spark, data_dir, new_folder(spark, "landing"))
+    coding = FeatureCoding.fit(history.typed_demand(_text_rows(spark, data_dir)))
+    return _land_enriched(spark, data_dir, coding, new_folder(spark, "landing"))
 
 
 def demand_stream_buffer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,10 +151,11 @@ def demand_history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def demand_train_set_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training window over the history's features and the landed stream."""
     features, landing = new_folder(spark, "features"), new_folder(spark, "landing")
+    demand, surroundings, coding = _history_context(spark, data_dir)
     concurrently(
         spark,
-        lambda: _history_features(spark, data_dir).write.parquet(features),
-        lambda: _land_enriched(spark, data_dir, landing),
+        lambda: add_features(demand, surroundings, coding).write.parquet(features),
+        lambda: _land_enriched(spark, data_dir, coding, landing),
     )
     store, archive = new_folder(spark, "training-set"), new_folder(spark, "archive")
     return retraining.refresh_demand_training_set(spark, features, landing, store, archive)

@@ -50,7 +50,8 @@ WHERE start_time > TIMESTAMP '2017-04-09' AND start_time <= TIMESTAMP '2018-04-0
 
 DEMAND_MODEL_MATRIX = f"""
 WITH known AS (
-    SELECT * FROM ({HISTORY_FEATURES}) WHERE {each("@ IS NOT NULL", ("start_time", "trips", *WEATHER_VALUES), " AND ")}),
+    SELECT * FROM ({HISTORY_FEATURES})
+    WHERE {each("@ IS NOT NULL", ("start_time", "trips", *WEATHER_VALUES), " AND ")}),
 listed AS (
     SELECT list(zip ORDER BY zip) AS zips
     FROM (SELECT zip FROM known WHERE zip IS NOT NULL GROUP BY zip ORDER BY sum(trips) DESC, zip LIMIT 57))
@@ -97,7 +98,8 @@ UNBROKEN_SERIES = _filled(_HOURLY_TOTALS)
 FORECAST_WINDOWS = _windows(UNBROKEN_SERIES)
 
 DAILY_PROFILES = f"""
-SELECT zip, {each("coalesce(sum(trips) FILTER (hour(start_time) = @), 0)::BIGINT AS h@", (f"{h:02d}" for h in range(24)))}
+SELECT zip,
+    {each("coalesce(sum(trips) FILTER (hour(start_time) = @), 0)::BIGINT AS h@", (f"{h:02d}" for h in range(24)))}
 FROM ({_HOURLY_TOTALS}) GROUP BY zip"""
 
 TIME_SPLIT = f"""

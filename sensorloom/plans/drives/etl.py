@@ -62,9 +62,9 @@ def stack_sources(history: DataFrame, landed: DataFrame) -> DataFrame:
 
 def build_report_union(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
     """Publish the stored and the streamed reports as one table with every measure of both."""
-    text_rows = load_table(spark, data_dir, "drive_days")
+    text_rows = load_table(spark, data_dir, "drive_days", spread=True)
     measures = measures_of(text_rows)
     optional = [name for name in (*measures, *STREAM_ONLY_MEASURES) if name not in DRIVE.columns]
     layout = replace(DRIVE, fields=(*DRIVE.fields, *(Field(name, "double", required=False) for name in optional)))
-    streamed = complete_records(load_table(spark, data_dir, "stream_records"), layout)
+    streamed = complete_records(load_table(spark, data_dir, "stream_records", spread=True), layout)
     return publish_rows(stack_sources(dated_reports(text_rows, measures), streamed), output)

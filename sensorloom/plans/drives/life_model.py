@@ -62,7 +62,8 @@ def evaluate_life_forest(spark: SparkSession, data_dir: str, labelled_output: st
     if complete != features:
         raise ValueError(f"The inputs {sorted(set(features) - set(complete))} hold nulls")
     predicted = materialize(predict_held_out(split_rows, features).select(*DRIVE_DAY, "useful_life", "prediction"))
-    log.info("R squared on the test drives: %s", predicted.agg(*regression_metrics("useful_life", "prediction")).first().r2)
+    errors = predicted.agg(*regression_metrics("useful_life", "prediction")).first()
+    log.info("R squared on the test drives: %s", errors.r2)
     return predicted
 
 
@@ -94,9 +95,9 @@ def compare_splits(text_rows: DataFrame) -> DataFrame:
     )
 
 
-def publish_life_model(spark: SparkSession, models: str, model: TreeModel) -> int:
+def publish_life_model(spark: SparkSession, models: str, model: TreeModel, version: int | None = None) -> int:
     """Save a model with its feature list as a new version, and return the version's number."""
-    return publish_version(spark, models, lambda folder: model.save(spark, folder))
+    return publish_version(spark, models, lambda folder: model.save(spark, folder), version)
 
 
 def load_life_model(spark: SparkSession, models: str, version: int | None = None) -> TreeModel:
@@ -116,7 +117,8 @@ def rank_fleet_by_risk(spark: SparkSession, data_dir: str, models: str) -> DataF
     reports = dated_reports(load_table(spark, data_dir, "drive_days"))
     latest = reports.where(F.col("date") == reports.agg(F.max("date")).scalar())
     running = drop_matching(latest, reports.where(is_failure()), "serial_number")
-    scored = load_life_model(spark, models).predict(read_measures(running, DRIVE_FEATURES).dropna(subset=DRIVE_FEATURES))
+    readable = read_measures(running, DRIVE_FEATURES).dropna(subset=DRIVE_FEATURES)
+    scored = load_life_model(spark, models).predict(readable)
     drives = scored.groupBy(*DRIVE_DAY).agg(F.min("model").alias("model"), F.min("prediction").alias("prediction"))
     ranked = number_rows(drives, ["prediction", "serial_number"], "risk_rank").rows
     return ranked.withColumn("risk_rank", F.col("risk_rank") + 1)

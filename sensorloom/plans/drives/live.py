@@ -15,6 +15,7 @@ from sensorloom.plans.drives.reports import DRIVE_DAY, dated_reports, is_failure
 from sensorloom.sources.json_files import read_json_folder
 from sensorloom.sources.keyed_table import KeyedTable
 from sensorloom.sources.schemas import ddl
+from sensorloom.sources.scratch import materialize
 from sensorloom.sources.tables import load_table
 from sensorloom.sources.versions import version_path
 from sensorloom.streaming.feeds import Feed
@@ -60,7 +61,11 @@ def push_drive_predictions(
     """Address every new prediction to each dashboard that is connected when its report arrives."""
     model = _newest_model(spark, models)
     box = Outbox(spark, DRIVE.stream_name, connection_events, outbox, _MESSAGE)
-    consume_complete(spark, feed, DRIVE, quarantine, lambda reports, batch_id: box.send(model().predict(reports), batch_id))
+
+    def push(reports: DataFrame, batch_id: int) -> None:
+        box.send(model().predict(reports), batch_id)
+
+    consume_complete(spark, feed, DRIVE, quarantine, push)
     return box.messages()
 
 
@@ -68,7 +73,7 @@ def maintain_life_labels(spark: SparkSession, feed: Feed, data_dir: str, labels:
     """Keep the remaining-life labels current as reports stream in.
 
     A failure labels its drive's whole past, and a later report moves all its labels. So the days on
-    which each drive reported are kept, and each batch labels anew the drives that it mentions.
+    which each drive reported are kept, and each batch labels anew the failed drives that it mentions.
     """
     table = KeyedTable(spark, labels, _LABEL, DRIVE_DAY)
     reported_days = feed.state_folder("reported_days")
@@ -81,7 +86,9 @@ def maintain_life_labels(spark: SparkSession, feed: Feed, data_dir: str, labels:
         table.upsert(remaining_life(days, "serial_number", "date", F.col("failed")).drop("failed").distinct(), version)
 
     def relabel(reports: DataFrame, batch_id: int) -> None:
-        label(keep_matching(record(reports, batch_id + 1), reports, "serial_number"), batch_id + 1)
+        days = record(reports, batch_id + 1)
+        affected = keep_matching(days.where("failed"), reports, "serial_number")
+        label(materialize(keep_matching(days, affected, "serial_number")), batch_id + 1)
 
     if table.latest_version() is None:
         label(record(dated_reports(load_table(spark, data_dir, "drive_days")), 0), 0)

@@ -33,12 +33,12 @@ def _published_model(spark: SparkSession, data_dir: str) -> str:
 
 def drive_schema_infer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The narrowest type that fits each column of the raw reports."""
-    return infer_types(drop_header_rows(load_table(spark, data_dir, "drive_days"), "date"))
+    return infer_types(drop_header_rows(load_table(spark, data_dir, "drive_days", spread=True), "date"))
 
 
 def drive_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing and unreadable values per measure, over the fleet and over failed drives."""
-    return reports.measure_profile(load_table(spark, data_dir, "drive_days"))
+    return reports.measure_profile(load_table(spark, data_dir, "drive_days", spread=True))
 
 
 def drive_fleet_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +94,8 @@ def drive_risk_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drive_stream_land(spark: SparkSession, data_dir: str) -> DataFrame:
     """The disk reports landed while streaming all records."""
-    return live.land_drive_reports(spark, _feed(spark, data_dir), new_folder(spark, "landing"), new_folder(spark, "quarantine"))
+    landing, quarantine = new_folder(spark, "landing"), new_folder(spark, "quarantine")
+    return live.land_drive_reports(spark, _feed(spark, data_dir), landing, quarantine)
 
 
 def drive_stream_score(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from sensorloom.functions.values import read_number
 from sensorloom.operators.columns import read_columns
 from sensorloom.operators.joins import lookup
-from sensorloom.operators.lifetimes import failed_devices, remaining_life
-from sensorloom.operators.profiling import CELL, profile_cells
+from sensorloom.operators.lifetimes import remaining_life
+from sensorloom.operators.profiling import CELL, cells_of, per_column
 from sensorloom.sources.csv_files import read_csv_by_name
 
 DRIVE_DAY = ["serial_number", "date"]
@@ -83,11 +83,11 @@ def failure_counts(reports: DataFrame) -> DataFrame:
 def measure_profile(text_rows: DataFrame) -> DataFrame:
     """Per measure, its gaps and range, and whether it is ``usable``: readable for every failed drive."""
     reports, measures = dated_reports(text_rows, measures=()), measures_of(text_rows)
-    failed = failed_devices(reports, "serial_number", "date", read_number("failure") == 1)
-    marked = lookup(reports, failed, "serial_number").select(*measures, F.col("end_date").isNotNull().alias("failed"))
-    number = read_number(CELL)
-    profile = profile_cells(
-        marked,
+    failed = reports.where(read_number("failure") == 1).select("serial_number", F.lit(True).alias("failed")).distinct()
+    cells = cells_of(lookup(reports, failed, "serial_number").select(*measures, "failed"), measures)
+    number = F.col("number")
+    profile = per_column(
+        cells.withColumn("number", read_number(CELL)),
         measures,
         F.count("*").alias("reports"),
         (F.count("*") - F.count(CELL)).alias("missing"),

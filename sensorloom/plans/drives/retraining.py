@@ -4,18 +4,19 @@ from __future__ import annotations
 
 import logging
 from datetime import datetime
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorloom.functions.clock import time_literal
-from sensorloom.models.trees import TreeModel, boosted_trees
+from sensorloom.models.trees import BOOSTED_TREES, TreeModel, boosted_trees
 from sensorloom.operators.columns import select_features, stack
 from sensorloom.operators.filters import trailing_days
 from sensorloom.plans.drives.etl import stack_sources
 from sensorloom.plans.drives.life_model import load_life_model, publish_life_model
 from sensorloom.plans.drives.reports import DRIVE_DAY, dated_reports, label_reports, read_report_files
+from sensorloom.session import concurrently
 from sensorloom.sources.json_files import read_json_folder
 from sensorloom.sources.schemas import DRIVE_FEATURES, ddl
 from sensorloom.sources.scratch import materialize
@@ -48,8 +49,9 @@ def recent_failures(history: DataFrame, landed: DataFrame, days: int = TRAINING_
     columns = [*DRIVE_DAY, *_MEASURES]
     stored = dated_reports(select_features(history, columns), _MEASURES)
     combined = materialize(stack_sources(stored, complete_landed(landed, DRIVE).select(*columns)))
-    counts = dict(combined.groupBy("source").count().collect())
-    log.info("%d stored and %d landed reports, %d in all", counts.get("history", 0), counts.get("landed", 0), sum(counts.values()))
+    is_landed = F.col("source") == "landed"
+    counts = combined.agg(F.count_if(~is_landed), F.count_if(is_landed), F.count("*")).first()
+    log.info("%d stored and %d landed reports, %d in all", *counts)
     labelled = label_reports(trailing_days(combined, "date", days))
     return labelled.select("source", *DRIVE_DAY, *DRIVE_FEATURES, "useful_life")
 
@@ -61,18 +63,20 @@ def refresh_drive_training_set(
     return recent_failures(read_report_files(spark, report_files), read_landed(spark, landing), days)
 
 
-def _retrain(history: DataFrame, landed: DataFrame, models: str, days: int) -> tuple[DataFrame, int]:
-    """The refreshed training set, and the version under which the model fitted on it is published."""
-    rows = materialize(recent_failures(history, landed, days))
-    model = TreeModel.fit(rows, DRIVE_FEATURES, "useful_life", boosted_trees())
-    return rows, publish_life_model(history.sparkSession, models, model)
+def _stored_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_table(spark, data_dir, "drive_days", spread=True)
+
+
+def _fit_boosted(training_set: DataFrame, trees: int) -> TreeModel:
+    return TreeModel.fit(training_set, DRIVE_FEATURES, "useful_life", boosted_trees(trees))
 
 
 def retrain_life_model(
-    spark: SparkSession, data_dir: str, landing: str, models: str, days: int = TRAINING_DAYS
+    spark: SparkSession, data_dir: str, landing: str, models: str, days: int = TRAINING_DAYS, trees: int = BOOSTED_TREES
 ) -> DataFrame:
     """Fit boosted trees on the refreshed training set, publish them and apply the saved model to that set."""
-    rows, version = _retrain(load_table(spark, data_dir, "drive_days"), read_landed(spark, landing), models, days)
+    rows = materialize(recent_failures(_stored_reports(spark, data_dir), read_landed(spark, landing), days))
+    version = publish_life_model(spark, models, _fit_boosted(rows, trees))
     return load_life_model(spark, models, version).predict(rows).drop(*DRIVE_FEATURES)
 
 
@@ -86,6 +90,7 @@ def score_and_retrain(
     models: str,
     quarantine: str,
     days: int = TRAINING_DAYS,
+    trees: int = BOOSTED_TREES,
 ) -> DataFrame:
     """Land and score the stream, and go on with a retrained model from ``switch_at``.
 
@@ -93,26 +98,27 @@ def score_and_retrain(
     Version 2 learns from those records too, as landed, and scores the rest. Since a record's arrival
     time picks its version, a replayed batch is scored as before. ``models`` is this job's own folder.
     """
-    history = load_table(spark, data_dir, "drive_days")
     is_early = F.col("arrived_at") < time_literal(switch_at)
 
     @cache
     def model(version: int) -> TreeModel:
         if version not in numbers_in(spark, models):
             landed = read_landed(spark, landing).where(is_early) if version == 2 else empty_frame(spark, LANDED_PAYLOAD)
-            _retrain(history, landed, models, days)
+            rows = materialize(recent_failures(_stored_reports(spark, data_dir), landed, days))
+            publish_life_model(spark, models, _fit_boosted(rows, trees), version)
         return load_life_model(spark, models, version)
 
+    def score(reports: DataFrame, version: int) -> DataFrame:
+        return model(version).predict(reports).withColumn("model_version", F.lit(version))
+
     def handle(reports: DataFrame, batch_id: int) -> None:
         land_payload_batch(reports, landing, batch_id)
-        scored = [
-            model(version).predict(share).withColumn("model_version", F.lit(version))
-            for version, share in ((1, reports.where(is_early)), (2, reports.where(~is_early)))
-            if not share.isEmpty()
-        ]
-        if scored:
-            land_json(stack(scored).select(*_VERSIONED_PREDICTION, "arrived_at"), predictions, batch_id)
-
-    model(1)
+        steps = [partial(score, reports.where(is_early), 1)]
+        if not reports.where(~is_early).isEmpty():
+            steps.append(partial(score, reports.where(~is_early), 2))
+        # Neither version needs the other, so a backlog that spans the switch trains both at once.
+        scored = stack(concurrently(spark, *steps))
+        land_json(scored.select(*_VERSIONED_PREDICTION, "arrived_at"), predictions, batch_id)
+
     consume_complete(spark, feed, DRIVE, quarantine, handle, with_text=True)
     return read_json_folder(spark, predictions, ddl(_VERSIONED_PREDICTION))

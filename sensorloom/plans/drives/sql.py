@@ -54,7 +54,8 @@ WITH dated AS MATERIALIZED (
     FROM drive_days WHERE {date("date")} IS NOT NULL)""" + each(
     f"""
     SELECT '@' AS column_name, count(*) AS reports, count(*) FILTER (cell IS NULL) AS missing,
-        count(cell) FILTER (value IS NULL) AS unreadable, count(*) FILTER (failed AND value IS NULL) AS failed_drive_nulls,
+        count(cell) FILTER (value IS NULL) AS unreadable,
+        count(*) FILTER (failed AND value IS NULL) AS failed_drive_nulls,
         failed_drive_nulls = 0 AS usable, min(value) AS min_value, max(value) AS max_value
     FROM (SELECT failed, {text("@")} AS cell, {number("@")} AS value FROM dated)""",
     DRIVE_MEASURES,

@@ -44,7 +44,9 @@ def land_motion_readings(spark: SparkSession, feed: Feed, landing: str, quaranti
     return describe_landed(land_payloads(spark, feed, MOTION, landing, quarantine), SHOWN_FIELDS)
 
 
-def _consume_buffered(spark: SparkSession, feed: Feed, quarantine: str, handle: Callable[[DataFrame, int], None]) -> None:
+def _consume_buffered(
+    spark: SparkSession, feed: Feed, quarantine: str, handle: Callable[[DataFrame, int], None]
+) -> None:
     """Call ``handle`` with each batch and the readings that its phones held before.
 
     The buffers hold unscaled readings, so they stay valid when a model with new limits is published.
@@ -63,8 +65,8 @@ def window_motion_stream(spark: SparkSession, feed: Feed, limits_file: str, outp
     scaler = RangeScaler.load(spark, limits_file)
 
     def emit(rows: DataFrame, batch_id: int) -> None:
-        windows = padded_windows(scaler.transform(rows.where("accepted")), PHONE, STEP).where("is_new")
-        append_parquet(stack([windows, rows.where("late")]).select(*_WINDOW), output, batch_id)
+        windows = padded_windows(scaler.transform(rows.where("accepted")), [*_READING, "accepted", "is_new"], PHONE)
+        append_parquet(stack([windows.where("is_new"), rows.where("late")]).select(*_WINDOW), output, batch_id)
 
     _consume_buffered(spark, feed, quarantine, emit)
     return read_parquet_batches(spark, output, ddl(_WINDOW))

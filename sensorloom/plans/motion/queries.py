@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorloom.operators.encoding import RangeScaler, fit_classes
+from sensorloom.operators.joins import lookup
+from sensorloom.operators.metrics import class_accuracy
+from sensorloom.operators.profiling import null_counts
 from sensorloom.plans.motion import activity_model, labels, live, readings, retraining, windows
 from sensorloom.plans.motion.readings import READING, is_training_trial, numbered_readings, trial_rows
 from sensorloom.session import concurrently
@@ -57,6 +60,11 @@ def motion_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.audit_files(_raw(spark, data_dir))
 
 
+def motion_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many values each column of the assembled readings has and lacks, as a check before training."""
+    return null_counts(readings.assemble(_raw(spark, data_dir), load_table(spark, data_dir, "subjects")))
+
+
 def motion_activity_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The range, mean and gaps of each vector magnitude per activity."""
     return readings.activity_statistics(_raw(spark, data_dir))
@@ -93,7 +101,7 @@ def motion_train_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def motion_serve_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last 50 scaled readings at every tick, padded with zeros at the start of a file."""
-    return windows.serving_windows(_scaled(_raw(spark, data_dir)))
+    return windows.padded_windows(_scaled(_raw(spark, data_dir)), READING)
 
 
 def motion_keyless_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +116,7 @@ def motion_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def motion_labels_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streamed readings paired with the recorded labels by row position."""
-    records = complete_records(load_table(spark, data_dir, "stream_records"), MOTION)
+    records = complete_records(load_table(spark, data_dir, "stream_records", spread=True), MOTION)
     return labels.pair_labels_by_position(records, _raw(spark, data_dir))
 
 
@@ -119,7 +127,16 @@ def activity_baseline_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def activity_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trained classifier's predictions for the held-out windows."""
-    return activity_model.train_activity_model(spark, data_dir, new_folder(spark, "models"), new_folder(spark, "training-rows"))
+    models, training_rows = new_folder(spark, "models"), new_folder(spark, "training-rows")
+    return activity_model.train_activity_model(spark, data_dir, models, training_rows)
+
+
+def activity_accuracy_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved classifier's accuracy on the test and the validation subjects, per activity and overall."""
+    model = activity_model.ActivityModel.load(spark, _published_model(spark, data_dir))
+    raw = _raw(spark, data_dir)
+    predicted = lookup(activity_model.classify_held_out(raw, model), labels.split_subjects(raw), "subject_id")
+    return class_accuracy(predicted, "label", "prediction", by=["split"]).withColumnRenamed("count", "windows")
 
 
 def activity_recurrent_train(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +151,8 @@ def activity_batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def motion_stream_land(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings landed while streaming all records."""
-    return live.land_motion_readings(spark, _feed(spark, data_dir), new_folder(spark, "landing"), new_folder(spark, "quarantine"))
+    landing, quarantine = new_folder(spark, "landing"), new_folder(spark, "quarantine")
+    return live.land_motion_readings(spark, _feed(spark, data_dir), landing, quarantine)
 
 
 def motion_stream_windows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,8 +60,8 @@ def refresh_motion_training_set(
 
     def from_history() -> DataFrame:
         rows = with_clock(spark.read.parquet(version_path(spark, training_rows)))
-        added = {"source": F.lit("history"), "recording": F.col("source_path"), "sequence_number": F.lit(None).cast("bigint")}
-        return rows.withColumns(added).select(*_STORED_ROW)
+        added = {"source": F.lit("history"), "sequence_number": F.lit(None).cast("bigint")}
+        return rows.withColumns(added).withColumnRenamed("source_path", "recording").select(*_STORED_ROW)
 
     def from_landed(documents: DataFrame) -> DataFrame:
         added = {"source": F.lit("landed"), "recording": F.concat_ws("/", *PHONE)}
@@ -97,6 +97,9 @@ def retrain_activity_model(
     """Fit scaling, classes and classifier anew on the refreshed set, publish them and classify the short trials."""
     refreshed = refresh_motion_training_set(spark, training_rows, landing, store, archive, after, until)
     usable = refreshed.withColumnRenamed("test_type", "label").where(has_all_sensors()).dropna(subset="label")
-    scaler, classes = concurrently(spark, lambda: RangeScaler.fit(usable, SENSORS), lambda: fit_classes(usable, "label"))
+    scaler, classes = concurrently(
+        spark, lambda: RangeScaler.fit(usable, SENSORS), lambda: fit_classes(usable, "label")
+    )
     model = fit_activity_model(number_within(usable, _RECORDING, "tick_num", STEP), _RECORDING, scaler, classes)
-    return classify_held_out(load_table(spark, data_dir, "motion_readings"), model.publish(spark, models)).drop("subject_id")
+    recorded = load_table(spark, data_dir, "motion_readings")
+    return classify_held_out(recorded, model.publish(spark, models)).drop("subject_id")

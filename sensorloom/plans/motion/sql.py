@@ -22,6 +22,15 @@ SELECT source_path, tick_num, regexp_extract(source_path, {_PATH}, 1) AS test_ty
 FROM (WITH trials AS MATERIALIZED (SELECT DISTINCT * FROM ({_RAW}) WHERE regexp_full_match(source_path, {_PATH}))
     SELECT *, row_number() OVER (PARTITION BY source_path ORDER BY row_index) - 1 AS tick_num FROM trials)"""
 
+ASSEMBLED_READINGS = f"""
+SELECT r.*, {each(finite("@") + " AS @", ("weight", "height"))}, age, gender
+FROM ({TRIAL_READINGS}) r LEFT JOIN subjects ON code = subject_id"""
+
+NULL_PROFILE = f"""
+WITH assembled AS ({ASSEMBLED_READINGS})
+SELECT column_name, filled_rows, (SELECT count(*) FROM assembled) - filled_rows AS null_rows
+FROM (SELECT count(COLUMNS(*)) FROM assembled) UNPIVOT (filled_rows FOR column_name IN (COLUMNS(*)))"""
+
 FILE_AUDIT = f"""
 SELECT source_path, regexp_full_match(source_path, {_PATH}) AS is_trial, count(*) AS raw_rows,
     count(DISTINCT row_index) AS readings, max(row_index) - min(row_index) + 1 - readings AS missing_indexes,
@@ -73,7 +82,8 @@ KEYLESS_WINDOWS = f"""
 SELECT row_number() OVER ahead - 1 AS row_position, source_path, tick_num AS start_tick, test_type AS label,
     (count(DISTINCT source_path) OVER ahead)::INT AS files, list(sensors) OVER ahead AS features
 FROM ({_USABLE}) WHERE {_TRAINING}
-WINDOW ahead AS (ORDER BY test_trial_number, subject_id, source_path, tick_num ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING)
+WINDOW ahead AS (ORDER BY test_trial_number, subject_id, source_path, tick_num
+    ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING)
 QUALIFY len(features) = 50"""
 
 WINDOW_STATISTICS = f"""

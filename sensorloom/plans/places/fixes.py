@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorloom.operators.columns import cast_columns
+from sensorloom.sources import storage
 from sensorloom.sources.csv_files import read_csv_by_name
 from sensorloom.sources.tables import literal_frame
 
@@ -15,6 +16,7 @@ from sensorloom.sources.tables import literal_frame
 class Fixes:
     """One kind of correction: its columns, and the corrections that apply unless others are given."""
 
+    name: str
     types: dict[str, str]
     known: tuple[tuple, ...]
 
@@ -24,10 +26,18 @@ class Fixes:
             return literal_frame(spark, self.types, self.known)
         return cast_columns(read_csv_by_name(spark, folder, list(self.types)).select(*self.types), self.types)
 
+    def for_tables(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """The corrections in the folder of this name beside the Parquet tables, or else the known ones."""
+        folder = f"{data_dir}/{self.name}"
+        return self.load(spark, folder if storage.exists(spark, folder) else None)
+
 
 STATION_FIXES = Fixes(
+    "station_fixes",
     {"id": "bigint", "name": "string", "latitude": "double", "longitude": "double", "is_relocated": "int"},
     ((6, "Harbor Gate", 30.0125, -149.9875, 0),),
 )
-STATION_ZIP_FIXES = Fixes({"id": "bigint", "zip_code": "string"}, ((7, "01234"), (8, "01234"), (9, "01234")))
-LANDMARK_ZIP_FIXES = Fixes({"landmark_id": "bigint", "zip_code": "string"}, ((2, "01234"),))
+STATION_ZIP_FIXES = Fixes(
+    "station_zip_fixes", {"id": "bigint", "zip_code": "string"}, ((7, "01234"), (8, "01234"), (9, "01234"))
+)
+LANDMARK_ZIP_FIXES = Fixes("landmark_zip_fixes", {"landmark_id": "bigint", "zip_code": "string"}, ((2, "01234"),))

@@ -22,10 +22,15 @@ def count_landmarks(landmarks: DataFrame, address_points: DataFrame, zip_fixes:
     return placed.dropna(subset="zip_code").groupBy("zip_code").agg(F.count("*").alias("landmarks"))
 
 
-def build_landmark_counts(spark: SparkSession, data_dir: str, output: str, fixes: str | None = None) -> DataFrame:
-    """Count the landmarks of each zip and write the counts as CSV for the demand jobs."""
+def landmarks_per_zip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The counts for a folder of Parquet tables, after its manual fixes."""
     landmarks, address_points = (load_table(spark, data_dir, name) for name in ("landmarks", "address_points"))
-    return export_csv(count_landmarks(landmarks, address_points, LANDMARK_ZIP_FIXES.load(spark, fixes)), output)
+    return count_landmarks(landmarks, address_points, LANDMARK_ZIP_FIXES.for_tables(spark, data_dir))
+
+
+def build_landmark_counts(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
+    """Count the landmarks of each zip and write the counts as CSV for the demand jobs."""
+    return export_csv(landmarks_per_zip(spark, data_dir), output)
 
 
 def read_landmark_counts(spark: SparkSession, folder: str) -> DataFrame:

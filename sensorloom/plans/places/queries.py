@@ -5,23 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorloom.operators.aggregates import value_shares
+from sensorloom.operators.filters import rows_with_gaps
 from sensorloom.operators.nearest import POSITION
 from sensorloom.operators.profiling import distinct_counts
 from sensorloom.operators.splits import DEFAULT_SEED, sample_rows
 from sensorloom.plans.places.crimes import clean_incidents
-from sensorloom.plans.places.fixes import STATION_FIXES, STATION_ZIP_FIXES
 from sensorloom.plans.places.geocoding import ADDRESS_LEVELS, geocode, geocoder_work_list
 from sensorloom.plans.places.landmarks import build_landmark_counts
-from sensorloom.plans.places.stations import geocode_stations, name_conflicts, settle_stations
-from sensorloom.sources.scratch import materialize, new_folder
+from sensorloom.plans.places.stations import located_stations, name_conflicts
+from sensorloom.sources.scratch import new_folder
 from sensorloom.sources.tables import load_table
 
 
 def station_geocode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every station with its zip and administrative areas, stored so that joins know its size."""
-    stations = materialize(settle_stations(load_table(spark, data_dir, "station_lists"), STATION_FIXES.load(spark)))
-    address_points = load_table(spark, data_dir, "address_points")
-    return materialize(geocode_stations(stations, address_points, STATION_ZIP_FIXES.load(spark)))
+    """Every station with its zip and administrative areas."""
+    return located_stations(spark, data_dir)
 
 
 def station_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +33,12 @@ def station_area_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return levels.toDF("level", "stations", "null_stations", "distinct_values")
 
 
+def station_address_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stations that lack an address level and which ones, as the work list for manual fixes."""
+    gaps = rows_with_gaps(station_geocode(spark, data_dir), ADDRESS_LEVELS)
+    return gaps.select("id", "name", *POSITION, "point_id", "missing")
+
+
 def station_sample(spark: SparkSession, data_dir: str, count: int = 10, seed: int = DEFAULT_SEED) -> DataFrame:
     """A repeatable random sample of geocoded stations, for checking by eye."""
     return sample_rows(station_geocode(spark, data_dir).select("id", "name", "city", "zip_code"), ["id"], count, seed)

@@ -56,6 +56,11 @@ STATION_AREA_PROFILE = f"WITH geocoded AS ({STATION_GEOCODE}) " + each(
     " UNION ALL ",
 )
 
+STATION_ADDRESS_GAPS = f"""
+SELECT id, name, latitude, longitude, point_id,
+    list_where({[*_AREAS, "zip_code"]}, [{each("@ IS NULL", (*_AREAS, "zip_code"))}]) AS missing
+FROM ({STATION_GEOCODE}) WHERE len(missing) > 0"""
+
 LANDMARK_ZIP_COUNTS = f"""
 SELECT zip_code, count(*) AS landmarks
 FROM (SELECT if(landmark_id = 2, '01234', zip_code) AS zip_code

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from sensorloom.operators.columns import cast_columns, round_columns
 from sensorloom.operators.joins import apply_fixes
 from sensorloom.operators.nearest import POSITION
-from sensorloom.plans.places.fixes import STATION_FIXES
+from sensorloom.plans.places.fixes import STATION_FIXES, STATION_ZIP_FIXES
 from sensorloom.plans.places.geocoding import geocode
 from sensorloom.sources.csv_files import read_csv_by_name, write_csv
 from sensorloom.sources.scratch import materialize
-from sensorloom.sources.tables import blanks_to_null
+from sensorloom.sources.tables import blanks_to_null, load_table
 
 LIST_COLUMNS = {"id": "bigint", "name": "string", "latitude": "double", "longitude": "double"}
 
@@ -82,6 +82,13 @@ def geocode_stations(stations: DataFrame, address_points: DataFrame, zip_fixes:
     return apply_fixes(geocode(stations, address_points), zip_fixes, "id")
 
 
+def located_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The settled and geocoded stations of a folder of Parquet tables, stored so that joins know their size."""
+    lists, address_points = (load_table(spark, data_dir, name) for name in ("station_lists", "address_points"))
+    stations = materialize(settle_stations(lists, STATION_FIXES.for_tables(spark, data_dir)))
+    return materialize(geocode_stations(stations, address_points, STATION_ZIP_FIXES.for_tables(spark, data_dir)))
+
+
 def build_station_master(spark: SparkSession, lists: str, output: str, fixes: str | None = None) -> DataFrame:
     """Merge a folder of station lists into one CSV table, ordered by id."""
     stations = materialize(settle_stations(read_station_lists(spark, lists), STATION_FIXES.load(spark, fixes)))

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorloom.functions import payloads
-from sensorloom.streaming.records import decode, once_each, with_evaluated
+from sensorloom.operators.columns import with_evaluated
+from sensorloom.streaming.records import decode, once_each
 
 # The payload field that names the sender on each stream.
 DEVICE_FIELDS = {"demand": "zip", "drive": "serial_number", "motion": "subject_id"}
@@ -39,7 +40,8 @@ def unwrap_requests(records: DataFrame) -> DataFrame:
     ).withColumnRenamed("fields", "object")
     shapes = ("object", "array", "quoted")
     shape = F.coalesce(*(F.when(F.col(name).isNotNull(), name) for name in shapes), F.lit("other"))
-    return candidates.select("sequence_number", "stream_name", shape.alias("shape"), F.coalesce(*shapes).alias("request"))
+    request = F.coalesce(*shapes)
+    return candidates.select("sequence_number", "stream_name", shape.alias("shape"), request.alias("request"))
 
 
 def describe_requests(requests: DataFrame) -> DataFrame:

@@ -26,8 +26,9 @@ def route_dead_letters(spark: SparkSession, feed: Feed, passed: str, quarantine:
         decoding_fault(),
         *(F.when(stream_name == layout.stream_name, field_fault(layout)) for layout in LAYOUTS),
     )
-    judged = decode(once_each(feed.read(spark, "stream_records"))).withColumn("reason", reason)
-    consume(feed, judged, list(_RECORD), quarantine, lambda records, batch_id: append_parquet(records, passed, batch_id))
+    required = [field.name for layout in LAYOUTS for field in layout.required]
+    judged = decode(once_each(feed.read(spark, "stream_records")), required).withColumn("reason", reason)
+    consume(feed, judged, list(_RECORD), quarantine, lambda rows, batch_id: append_parquet(rows, passed, batch_id))
     return read_parquet_batches(spark, quarantine, QUARANTINE)
 
 

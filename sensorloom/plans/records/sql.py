@@ -78,7 +78,8 @@ FROM nodes WHERE json_type(node) IS DISTINCT FROM 'OBJECT'"""
 
 UNWRAPPED_REQUESTS = f"""
 WITH decoded AS MATERIALIZED ({DECODED_RECORDS}),
-unquoted AS (SELECT *, CASE WHEN kind = 'VARCHAR' AND json_valid(doc ->> '$') THEN doc ->> '$' END AS content FROM decoded),
+unquoted AS (
+    SELECT *, CASE WHEN kind = 'VARCHAR' AND json_valid(doc ->> '$') THEN doc ->> '$' END AS content FROM decoded),
 shaped AS (
     SELECT *, CASE WHEN kind = 'OBJECT' THEN 'object' WHEN json_type(doc, '$[0]') = 'OBJECT' THEN 'array'
         WHEN json_type(content, '$[0]') = 'OBJECT' THEN 'quoted' ELSE 'other' END AS shape,

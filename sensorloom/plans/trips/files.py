@@ -59,9 +59,8 @@ def header_layouts(trips: DataFrame) -> DataFrame:
     )
     names = F.split("source_header", ",")
     renamed = F.filter(F.lit(list(TRIP_COLUMNS)), lambda standard, at: ~F.get(names, at).eqNullSafe(standard))
-    return layouts.select(
-        "source_header", names.alias("column_names"), "files", "first_file", "trip_rows", F.size(renamed).alias("renamed")
-    )
+    usage = ["files", "first_file", "trip_rows"]
+    return layouts.select("source_header", names.alias("column_names"), *usage, F.size(renamed).alias("renamed"))
 
 
 def first_filings(trips: DataFrame) -> DataFrame:

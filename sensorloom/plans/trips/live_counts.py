@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorloom.functions.clock import add_hours, floor_hour
-from sensorloom.plans.places.queries import station_geocode
+from sensorloom.plans.places.stations import located_stations
 from sensorloom.plans.trips.enrichment import count_by_hour_and_zip
 from sensorloom.sources.keyed_table import KeyedTable
 from sensorloom.sources.scratch import materialize
@@ -28,7 +28,7 @@ def count_trips_live(spark: SparkSession, feed: Feed, data_dir: str, counts: str
     No watermark could ever expire such counts, so they live in the table rather than in executor
     state: each batch adds its own counts to the stored ones and upserts only those.
     """
-    stations = station_geocode(spark, data_dir)
+    stations = located_stations(spark, data_dir)
     key = ["start_time", "zip"]
     table = KeyedTable(spark, counts, _ZIP_COUNTS, key)
 
@@ -76,6 +76,6 @@ def publish_closed_hours(spark: SparkSession, feed: Feed, output: str, wait_hour
         clock_row = spark.range(1, numPartitions=1).select(clock.alias("clock"))
         state.save(counted.where(clock <= deadline).unionByName(clock_row, allowMissingColumns=True), batch_id)
 
-    stream = feed.read(spark, "trips").select("from_station_id", floor_hour("start_time").alias("start_time"), "end_time")
-    feed.for_each_batch(stream.dropna(), advance)
+    stream = feed.read(spark, "trips").withColumn("start_time", floor_hour("start_time"))
+    feed.for_each_batch(stream.select(*key, "end_time").dropna(), advance)
     return read_parquet_batches(spark, output, _STATION_COUNTS)

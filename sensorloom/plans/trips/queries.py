@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorloom.operators.profiling import distinct_estimates
-from sensorloom.plans.places.queries import landmark_zip_counts, station_geocode
+from sensorloom.plans.places.landmarks import landmarks_per_zip
+from sensorloom.plans.places.stations import located_stations
 from sensorloom.plans.trips.enrichment import audit_joins, enrich_trips
 from sensorloom.plans.trips.files import first_filings, header_layouts
 from sensorloom.plans.trips.live_counts import count_trips_live, publish_closed_hours
 from sensorloom.session import concurrently
-from sensorloom.sources.scratch import new_folder
+from sensorloom.sources.scratch import materialize, new_folder
 from sensorloom.sources.tables import load_table
 from sensorloom.streaming.feeds import Feed
 
@@ -35,7 +36,7 @@ def trip_distinct_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip with its stations, zips, landmarks and weather."""
     stations, landmarks = concurrently(
-        spark, lambda: station_geocode(spark, data_dir), lambda: landmark_zip_counts(spark, data_dir)
+        spark, lambda: located_stations(spark, data_dir), lambda: materialize(landmarks_per_zip(spark, data_dir))
     )
     trips, weather = (load_table(spark, data_dir, name) for name in ("trips", "weather_hourly"))
     return enrich_trips(trips, stations, landmarks, weather)
@@ -44,7 +45,7 @@ def trip_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per trip file, how many trips reach the demand table and why the others do not."""
     trips, lists, weather = (load_table(spark, data_dir, name) for name in ("trips", "station_lists", "weather_hourly"))
-    return audit_joins(trips, lists, station_geocode(spark, data_dir), weather)
+    return audit_joins(trips, lists, located_stations(spark, data_dir), weather)
 
 
 def trip_stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,9 +16,11 @@ def numbers_in(spark: SparkSession, folder: str, label: str = "version") -> list
     return sorted(int(match[1]) for match in matches if match)
 
 
-def publish_version(spark: SparkSession, folder: str, write: Callable[[str], object]) -> int:
-    """Add the next version and return its number. Until ``write`` is done, readers get the previous one."""
-    version = max(numbers_in(spark, folder), default=0) + 1
+def publish_version(
+    spark: SparkSession, folder: str, write: Callable[[str], object], version: int | None = None
+) -> int:
+    """Add a version, by default the next, and return its number. Readers see it only once ``write`` is done."""
+    version = version or max(numbers_in(spark, folder), default=0) + 1
     storage.publish(spark, f"{folder}/version={version}", write)
     return version
 

@@ -52,7 +52,7 @@ def read_landed(spark: SparkSession, landing: str) -> DataFrame:
 
 def complete_landed(landed: DataFrame, layout: Layout) -> DataFrame:
     """The typed complete records among landed payloads."""
-    return complete_only(with_fields(landed.withColumnRenamed("payload", "text")), layout)
+    return complete_only(with_fields(landed.withColumnRenamed("payload", "text"), layout.names), layout)
 
 
 def describe_landed(landed: DataFrame, fields: Mapping[str, str]) -> DataFrame:

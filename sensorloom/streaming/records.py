@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorloom.functions import payloads
-from sensorloom.functions.values import read_as
+from sensorloom.functions.values import any_of, read_as
+from sensorloom.operators.columns import with_evaluated
 from sensorloom.session import concurrently
 from sensorloom.sources.schemas import DRIVE_FEATURES, SENSOR_FIELDS
 from sensorloom.streaming.feeds import Feed
@@ -52,6 +51,11 @@ class Layout:
         """The names of the typed columns."""
         return [field.column for field in self.fields]
 
+    @property
+    def names(self) -> list[str]:
+        """The names of the fields in the payload."""
+        return [field.name for field in self.fields]
+
     @property
     def required(self) -> list[Field]:
         """The fields without which a record cannot be used."""
@@ -96,28 +100,15 @@ def once_each(records: DataFrame, horizon: str = REDELIVERY_HORIZON) -> DataFram
     return stamped.dropDuplicatesWithinWatermark(["sequence_number"]).drop("_read_at")
 
 
-def with_evaluated(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns that are computed once per row.
-
-    The optimizer copies a column's expression into every filter that uses it, but does not look
-    through a generator.
-    """
-    return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
-
-
-def with_fields(documents: DataFrame) -> DataFrame:
-    """Add ``marked`` and ``fields`` (null unless it is an object) for the JSON in column ``text``."""
+def with_fields(documents: DataFrame, names: Sequence[str] = ()) -> DataFrame:
+    """Add ``marked`` and, if the JSON in column ``text`` is an object, its ``fields``: the named ones, or all."""
     marked = with_evaluated(documents, marked=payloads.mark_scalars("text"))
-    return with_evaluated(marked, fields=payloads.object_fields("marked"))
+    return with_evaluated(marked, fields=payloads.object_fields("marked", names))
 
 
-def decode(records: DataFrame) -> DataFrame:
+def decode(records: DataFrame, names: Sequence[str] = ()) -> DataFrame:
     """Add the payload's ``text``, ``marked`` and ``fields``, each null where decoding did not get that far."""
-    return with_fields(with_evaluated(records, text=payloads.decode_text("data")))
-
-
-def _any(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.or_, conditions)
+    return with_fields(with_evaluated(records, text=payloads.decode_text("data")), names)
 
 
 def decoding_fault() -> Column:
@@ -132,8 +123,8 @@ def decoding_fault() -> Column:
 
 def field_fault(layout: Layout, value_of: Callable[[Field], Column] = Field.value) -> Column:
     """Why an object is not a complete record; null if it is one."""
-    missing = _any(payloads.field_is_missing("fields", field.name) for field in layout.required)
-    incomplete = _any(value_of(field).isNull() for field in layout.required)
+    missing = any_of(payloads.field_is_missing("fields", field.name) for field in layout.required)
+    incomplete = any_of(value_of(field).isNull() for field in layout.required)
     return F.when(incomplete, F.when(missing, "missing_field").otherwise("bad_value"))
 
 
@@ -148,14 +139,18 @@ def complete_only(decoded: DataFrame, layout: Layout) -> DataFrame:
     return typed.select("sequence_number", "arrived_at", *layout.columns)
 
 
+def _sent_on(records: DataFrame, layout: Layout) -> DataFrame:
+    return records.where(F.col("stream_name") == layout.stream_name).drop("shard_key")
+
+
 def stream_of(records: DataFrame, layout: Layout) -> DataFrame:
     """The decoded records of one stream, once each."""
-    return decode(once_each(records.where(F.col("stream_name") == layout.stream_name).drop("shard_key")))
+    return decode(once_each(_sent_on(records, layout)), layout.names)
 
 
 def complete_records(records: DataFrame, layout: Layout) -> DataFrame:
-    """The typed complete records of one stream, once each."""
-    return complete_only(stream_of(records, layout), layout)
+    """The typed complete records of one stream, once each. Only typed values are shuffled, not payloads."""
+    return once_each(complete_only(decode(_sent_on(records, layout), layout.names), layout))
 
 
 def consume(

@@ -64,7 +64,8 @@ def live_spans(events: DataFrame, stream_name: str) -> DataFrame:
         floor_divide(backwards, 60 * MICROS_PER_SECOND),
         maxima={"closed": backwards},
     )
-    return followed.where(F.col("event_type") == CONNECT).select("connection_id", "opened", (-F.col("closed")).alias("closed"))
+    connects = followed.where(F.col("event_type") == CONNECT)
+    return connects.select("connection_id", "opened", (-F.col("closed")).alias("closed"))
 
 
 def address(messages: DataFrame, spans: DataFrame) -> DataFrame:
