@@ -8,8 +8,9 @@ number and boolean value becomes a string that starts with ``=``. Once parsed, a
 
 from __future__ import annotations
 
+import json
 import string
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from sensorloom.functions.values import ColumnOrName, as_column, quoted
 
 _FIELDS_TYPE = "map<string,string>"
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 _MARK = "="
 
 # Java tests a class of listed characters with one table lookup, but a class of ranges range by range.
@@ -44,24 +45,30 @@ def mark_scalars(text: ColumnOrName) -> Column:
     return F.regexp_replace(as_column(text), _NEXT_SCALAR, f'$1"{_MARK}$2$3"')
 
 
-def _only_value(marked: Column, data_type: str) -> Column:
-    """``struct(value, closed)``, where ``closed`` is true if the text is exactly one JSON value.
+def _parse(marked: ColumnOrName, data_type: str, guard: str, flag_of: Callable[[Column], Column]) -> Column:
+    """A list of just the parsed value, or null if the text is not exactly one value of this type.
 
-    Marked text holds no bare boolean, so it cannot supply ``closed`` itself.
+    The text is parsed between two copies of a ``guard`` of the same type, in which ``flag_of`` finds a
+    bare ``true``. Marked text holds none, so it cannot break out of its place unnoticed.
     """
-    envelope = F.concat(F.lit('{"value":['), marked, F.lit('],"closed":true}'))
-    return F.from_json(envelope, f"value array<{data_type}>, closed boolean", _STRICT_JSON)
 
+    def is_intact(found: Column) -> Column:
+        first, last = (flag_of(F.get(found["listed"], at)) == "true" for at in (0, 2))
+        return found["fault"].isNull() & (F.size(found["listed"]) == 3) & first & last
 
-def _parse(marked: ColumnOrName, data_type: str) -> Column:
-    """A list that holds the parsed value, or null if the text is not one value of this type."""
-    parsed = F.array(_only_value(as_column(marked), data_type))
-    return F.get(F.filter(parsed, lambda found: found["closed"] & (F.size(found["value"]) == 1)), 0)["value"]
+    guarded = F.concat(F.lit(f'{{"listed":[{guard},'), as_column(marked), F.lit(f",{guard}]}}"))
+    parsed = F.from_json(guarded, f"listed array<{data_type}>, fault string", _STRICT_JSON)
+    # Inside a filter the parsed text can be looked at several times without being parsed again.
+    return F.slice(F.get(F.filter(F.array(parsed), is_intact), 0)["listed"], 2, 1)
+
+
+def _parse_any(marked: ColumnOrName) -> Column:
+    return _parse(marked, "string", "true", lambda guard: guard)
 
 
 def is_json(marked: ColumnOrName) -> Column:
     """Whether marked text is exactly one JSON value."""
-    return _parse(marked, "string").isNotNull()
+    return _parse_any(marked).isNotNull()
 
 
 def object_fields(marked: ColumnOrName, names: Sequence[str] = ()) -> Column:
@@ -70,12 +77,13 @@ def object_fields(marked: ColumnOrName, names: Sequence[str] = ()) -> Column:
     With ``names`` the result is a struct of those fields, which is cheaper to read than the map of all.
     """
     members = ", ".join(f"{quoted(name)}: string" for name in dict.fromkeys(names))
-    return F.get(_parse(marked, f"struct<{members}>" if names else _FIELDS_TYPE), 0)
+    data_type, flag = (f"struct<{members}>", names[0]) if names else (_FIELDS_TYPE, "flag")
+    return F.get(_parse(marked, data_type, json.dumps({flag: True}), lambda guard: guard[flag]), 0)
 
 
 def first_element(marked: ColumnOrName) -> Column:
     """The first element of a marked JSON array; null for any other text."""
-    return F.get(F.get(_parse(marked, "array<string>"), 0), 0)
+    return F.get(F.get(_parse(marked, "array<string>", "[true]", lambda guard: F.get(guard, 0)), 0), 0)
 
 
 def scalar_text(value: Column) -> Column:
@@ -85,7 +93,7 @@ def scalar_text(value: Column) -> Column:
 
 def scalar_content(marked: ColumnOrName) -> Column:
     """The text of a marked JSON document that is a single scalar; null for any other text."""
-    return scalar_text(F.get(_parse(marked, "string"), 0))
+    return scalar_text(F.get(_parse_any(marked), 0))
 
 
 def field_is_missing(fields: ColumnOrName, name: str) -> Column:

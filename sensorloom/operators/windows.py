@@ -24,8 +24,6 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 from sensorloom.functions.values import ColumnOrName, as_column, floor_divide
 from sensorloom.session import shuffle_width
 
-COLLECTED = "collected"
-
 _BLOCK = "_window_block"
 _ENDS_WINDOW = "_ends_window"
 _VALUES = "_window_values"
@@ -37,6 +35,11 @@ _STACK_CELLS, _MIN_STACK_WINDOWS = 1 << 18, 64
 WindowBatch = tuple[np.ndarray, pa.RecordBatch]
 
 
+def rows_in_window(position: str, length: int) -> Column:
+    """The size of the window that ends at a row, which is less than ``length`` at the start of a sequence."""
+    return F.least(F.col(position) + 1, F.lit(length)).cast("int")
+
+
 def _overlapping_blocks(
     rows: DataFrame, key: Sequence[str], position: str, length: int, block_rows: int | None, partitions: int | None
 ) -> DataFrame:
@@ -52,7 +55,6 @@ def _overlapping_blocks(
         rows.withColumn(_BLOCK, F.explode(needed_by))
         .repartition(width, *key, _BLOCK)
         .withColumn(_ENDS_WINDOW, F.col(_BLOCK) == home)
-        .withColumn(COLLECTED, F.least(F.col(position) + 1, F.lit(length)).cast("int"))
     )
 
 
@@ -69,7 +71,7 @@ def sliding_windows(
     stride: int = 1,
     block_rows: int | None = None,
 ) -> DataFrame:
-    """One row per window of ``length`` successive rows, with its size as ``collected``.
+    """One row per window of ``length`` successive rows.
 
     Each block is gathered into arrays once, and a window is a slice of those. A moving frame would
     gather all ``length`` values anew for every row.
@@ -86,8 +88,9 @@ def sliding_windows(
     collect, first = dict(collect or {}), dict(first or {})
     wanted = F.col(_ENDS_WINDOW) & (F.pmod(F.col(position) - (length - 1), F.lit(stride)) == 0)
     if not partial:
-        wanted &= F.col(COLLECTED) == length
-    gathered = {"_last": F.when(wanted, F.struct(*keep, COLLECTED)), **collect, **first}
+        wanted &= F.col(position) >= length - 1
+    last = F.struct(*keep, rows_in_window(position, length).alias("_size"))
+    gathered = {"_last": F.when(wanted, last), **collect, **first}
     entry = F.struct(F.col(position).alias("_at"), *(as_column(value).alias(name) for name, value in gathered.items()))
     ends = (
         _overlapping_blocks(rows, key, position, length, block_rows, None)
@@ -97,13 +100,13 @@ def sliding_windows(
         .select(F.posexplode("_last").alias("_end", "_last"), *collect, *first)
         .where(F.col("_last").isNotNull())
     )
-    size = F.col("_last")[COLLECTED]
+    size = F.col("_last._size")
     start = F.col("_end") + 1 - size
     return ends.select(
         "_last.*",
         *(F.get(name, start).alias(name) for name in first),
         *(F.slice(name, start + 1, size).alias(name) for name in collect),
-    )
+    ).drop("_size")
 
 
 def pad_front(window: ColumnOrName, length: int, filler: Column) -> Column:
@@ -137,7 +140,7 @@ class WindowTensors:
 
         Args:
             values: An array of doubles or floats with the features of a row; nulls arrive as NaN.
-            keep: Columns of a window's last row that come along; ``collected`` may be among them.
+            keep: Columns of a window's last row that come along.
             ending_at: Which rows end a window; by default all. The others still serve as history.
         """
         wanted = F.col(_ENDS_WINDOW) if ending_at is None else F.col(_ENDS_WINDOW) & ending_at.eqNullSafe(True)
@@ -147,7 +150,7 @@ class WindowTensors:
             .sortWithinPartitions(F.xxhash64(*key, _BLOCK), *key, _BLOCK, position)
             .select(
                 as_column(values).alias(_VALUES),
-                F.when(wanted, F.col(COLLECTED)).otherwise(0).alias(_ENDS_WINDOW),
+                F.when(wanted, rows_in_window(position, length)).otherwise(0).alias(_ENDS_WINDOW),
                 *keep,
             )
         )

@@ -11,9 +11,8 @@ from sensorloom.models.classifiers import classify
 from sensorloom.operators.columns import stack
 from sensorloom.operators.encoding import RangeScaler
 from sensorloom.operators.series import STEP
-from sensorloom.operators.windows import COLLECTED
 from sensorloom.plans.motion.activity_model import ActivityModel
-from sensorloom.plans.motion.windows import WINDOW_READINGS, padded_windows, sensor_tensors
+from sensorloom.plans.motion.windows import WINDOW_READINGS, collected, padded_windows, sensor_tensors
 from sensorloom.session import concurrently
 from sensorloom.sources.json_files import read_json_folder
 from sensorloom.sources.schemas import SENSORS, ddl
@@ -34,8 +33,8 @@ SHOWN_FIELDS = {
 }
 
 _READING = dict.fromkeys(("sequence_number", *PHONE, "tick_num"), "bigint")
-_WINDOW = {**_READING, "accepted": "boolean", COLLECTED: "int", "features": "array<array<double>>"}
-_PREDICTION = {**_READING, COLLECTED: "int", "prediction": "string"}
+_WINDOW = {**_READING, "accepted": "boolean", "collected": "int", "features": "array<array<double>>"}
+_PREDICTION = {**_READING, "collected": "int", "prediction": "string"}
 _MESSAGE = {"subject_id": "bigint", "prediction": "string"}
 
 
@@ -74,7 +73,7 @@ def window_motion_stream(spark: SparkSession, feed: Feed, limits_file: str, outp
 
 def _classify_new(rows: DataFrame, model: ActivityModel) -> DataFrame:
     scaled = model.scaler.transform(rows.where("accepted"))
-    windows = sensor_tensors(scaled, [*_READING, "arrived_at", COLLECTED], PHONE, ending_at=F.col("is_new"))
+    windows = sensor_tensors(scaled, [*_READING, "arrived_at", collected()], PHONE, ending_at=F.col("is_new"))
     return classify(windows, model.classifier).drop("scores")
 
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import io
+from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -31,8 +34,8 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Equal columns, types and rows in any order; doubles may differ in their last digits."""
-    assert actual.column_names == expected.column_names
-    assert actual.num_rows == expected.num_rows
+    assert actual.column_names == expected.column_names, f"{actual.column_names} are not {expected.column_names}"
+    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     for name, found, wanted in zip(actual.column_names, _sorted(actual).columns, _sorted(expected).columns):
         _assert_same_values(name, found.combine_chunks(), wanted.combine_chunks())
 
@@ -61,3 +64,20 @@ def _assert_same_values(name: str, found: pa.Array, wanted: pa.Array) -> None:
     elif not found.equals(wanted):
         first = pc.index(pc.not_equal(found, wanted), True).as_py()
         raise AssertionError(f"{name}: {found[first]} is not {wanted[first]} in row {first}")
+
+
+def tuples(rows: DataFrame | Iterable[Sequence]) -> list[tuple]:
+    """Rows as plain tuples in an order that depends only on their values."""
+    return sorted(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=repr)
+
+
+def sql_rows(data_dir: str, statement: str) -> list[dict]:
+    """A statement's rows as dictionaries."""
+    return run_sql(data_dir, statement).to_pylist()
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, which is the final one once the rows have been collected."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
