@@ -87,9 +87,9 @@ def cyclic_signals(hours: ColumnOrName, cycles: Mapping[str, int] = CYCLE_HOURS)
     signals = {}
     for cycle, length in cycles.items():
         angle = as_column(hours) * math.tau / length
-        # rint stays in floating point, whereas round builds a decimal for every value.
-        signals[f"{cycle}_sin"] = F.rint(F.sin(angle) * 1e6) / 1e6
-        signals[f"{cycle}_cos"] = F.rint(F.cos(angle) * 1e6) / 1e6
+        for name, wave in (("sin", F.sin), ("cos", F.cos)):
+            # rint stays in floating point, whereas round builds a decimal for every value. Adding 0 unsigns a zero.
+            signals[f"{cycle}_{name}"] = F.rint(wave(angle) * 1e6) / 1e6 + 0.0
     return signals
 
 

@@ -29,7 +29,7 @@ _ENDS_WINDOW = "_ends_window"
 _VALUES = "_window_values"
 _MIN_BLOCK_ROWS = 1024
 # A stack of windows should fit the processor's cache, yet be large enough to pay for the calls on it.
-_STACK_CELLS, _MIN_STACK_WINDOWS = 1 << 18, 64
+_STACK_CELLS, _MIN_STACK_WINDOWS = 1 << 16, 32
 
 # A stack of windows shaped (window, step, feature), and the rows at which they end.
 WindowBatch = tuple[np.ndarray, pa.RecordBatch]

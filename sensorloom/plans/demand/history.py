@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorloom.functions.clock import add_hours, floor_hour
+from sensorloom.functions.values import read_as
 from sensorloom.models.forecaster import HORIZON, INPUT_HOURS
 from sensorloom.operators.aggregates import pivot_sums
-from sensorloom.operators.columns import read_columns
+from sensorloom.operators.columns import read_columns, with_evaluated
 from sensorloom.operators.filters import drop_header_rows
 from sensorloom.operators.ordering import first_rows
 from sensorloom.operators.series import STEP, fill_hours
@@ -34,7 +35,8 @@ def typed_demand(text_rows: DataFrame) -> DataFrame:
 
 def usable_counts(text_rows: DataFrame) -> DataFrame:
     """The fully readable rows. A row delivered twice counts once; a later row for the same hour is kept."""
-    return typed_demand(text_rows.distinct()).dropna()
+    cells = F.struct(*(read_as(name, data_type).alias(name) for name, data_type in DEMAND_COLUMNS.items()))
+    return with_evaluated(text_rows.distinct(), typed=cells).select("typed.*").dropna()
 
 
 def hourly_totals(text_rows: DataFrame) -> DataFrame:

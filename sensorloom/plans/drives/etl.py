@@ -61,7 +61,10 @@ def stack_sources(history: DataFrame, landed: DataFrame) -> DataFrame:
 
 
 def build_report_union(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
-    """Publish the stored and the streamed reports as one table with every measure of both."""
+    """Publish the stored and the streamed reports as one table with every measure of both.
+
+    Payload fields are taken by name, which leaves out the blank-named index that senders include.
+    """
     text_rows = load_table(spark, data_dir, "drive_days", spread=True)
     measures = measures_of(text_rows)
     optional = [name for name in (*measures, *STREAM_ONLY_MEASURES) if name not in DRIVE.columns]

@@ -74,8 +74,14 @@ def _fit_boosted(training_set: DataFrame, trees: int) -> TreeModel:
 def retrain_life_model(
     spark: SparkSession, data_dir: str, landing: str, models: str, days: int = TRAINING_DAYS, trees: int = BOOSTED_TREES
 ) -> DataFrame:
-    """Fit boosted trees on the refreshed training set, publish them and apply the saved model to that set."""
+    """Fit boosted trees on the refreshed training set, publish them and apply the saved model to that set.
+
+    If no drive failed in those days, there is nothing to learn from and the previous version stays in use.
+    """
     rows = materialize(recent_failures(_stored_reports(spark, data_dir), read_landed(spark, landing), days))
+    if rows.isEmpty():
+        log.warning("No drive failed in the last %d days, so no model is published", days)
+        return rows.drop(*DRIVE_FEATURES).withColumn("prediction", F.lit(None).cast("double"))
     version = publish_life_model(spark, models, _fit_boosted(rows, trees))
     return load_life_model(spark, models, version).predict(rows).drop(*DRIVE_FEATURES)
 

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Sequence
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorloom.functions.clock import tick_time
+from sensorloom.functions.values import any_of
 from sensorloom.functions.vectors import magnitude
 from sensorloom.operators.aggregates import measure_summary
 from sensorloom.operators.columns import round_columns
@@ -21,6 +20,7 @@ from sensorloom.sources.schemas import SENSOR_VECTORS, SENSORS
 
 # Downstairs, upstairs, walking, jogging, sitting and standing.
 ACTIVITIES = ("dws", "ups", "wlk", "jog", "sit", "std")
+TRAINING_TRIALS, HELD_OUT_TRIALS = range(1, 10), range(11, 17)
 TICKS_PER_SECOND = 50
 # Recordings carry no clock, so all are given this nominal start.
 RECORDING_START = datetime(2022, 1, 1)
@@ -39,12 +39,12 @@ def is_trial_file() -> Column:
 
 def is_training_trial() -> Column:
     """Whether a reading is from one of the long trials, which models learn from."""
-    return F.col("test_trial_number").between(1, 9)
+    return F.col("test_trial_number").isin(*TRAINING_TRIALS)
 
 
 def is_held_out_trial() -> Column:
     """Whether a reading is from one of the short trials, which models are judged on."""
-    return F.col("test_trial_number").between(11, 16)
+    return F.col("test_trial_number").isin(*HELD_OUT_TRIALS)
 
 
 def has_all_sensors() -> Column:
@@ -122,7 +122,7 @@ def acceleration_curves(raw: DataFrame, activities: Sequence[str] = ("sit", "dws
     """Every subject's whole acceleration curve for the first trial of each of the activities."""
     activity, trial = F.col("test_type"), F.col("test_trial_number")
     firsts = trial_rows(raw).agg(*(F.min(F.when(activity == name, trial)) for name in activities)).first()
-    chosen = reduce(operator.or_, ((activity == name) & (trial == first) for name, first in zip(activities, firsts)))
+    chosen = any_of((activity == name) & (trial == first) for name, first in zip(activities, firsts))
     curves = with_magnitudes(with_clock(numbered_readings(trial_rows(raw).where(chosen))))
     acceleration = [*SENSOR_VECTORS["user_acceleration"], "user_acceleration"]
     return curves.select(*READING, *PATH_COLUMNS, "time_since_start", *acceleration)

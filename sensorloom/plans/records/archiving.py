@@ -13,9 +13,11 @@ log = logging.getLogger(__name__)
 DELIVERED_RECORD = "sequence_number bigint, stream_name string, arrived_at timestamp_ntz, data string"
 
 
-def take_delivered_records(spark: SparkSession, landing: str, table: str, archive: str) -> DataFrame:
+def take_delivered_records(
+    spark: SparkSession, landing: str, table: str, archive: str, run: int | None = None
+) -> DataFrame:
     """Append the records of newly landed JSON files to a table, then archive those files."""
     intake = Intake(spark, landing, table, archive)
-    intake.take(DELIVERED_RECORD)
+    intake.take(DELIVERED_RECORD, run=run)
     log.info("Archived %d files", intake.archive_taken())
     return intake.rows(f"{DELIVERED_RECORD}, run int")

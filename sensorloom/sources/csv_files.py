@@ -46,7 +46,7 @@ def source_file(spark: SparkSession, folder: str) -> Column:
 
 def _percent_decode(text: Column) -> Column:
     # In a path a plus sign stands for itself, while url_decode would make it a space.
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    return F.when(text.contains("%"), F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))).otherwise(text)
 
 
 def split_header(line: str) -> list[str]:

@@ -42,16 +42,21 @@ class Intake:
         if not self._runs():
             self._publish(0, rows(), empty_frame(self.spark, _MANIFEST))
 
-    def take(self, schema: StructType | str, prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> bool:
-        """Append the prepared documents of all files not taken before; say whether there were any."""
+    def take(
+        self, schema: StructType | str, prepare: Callable[[DataFrame], DataFrame] | None = None, run: int | None = None
+    ) -> bool:
+        """Append the prepared documents of all files not taken before; say whether there were any.
+
+        A scheduler may number the ``run``. By default it is one more than the last that took something.
+        """
         new_files = self._landed_files().join(self._taken_files(), _FILE_IDENTITY, "left_anti")
         if new_files.isEmpty():
             return False
-        run = max(self._runs(), default=0) + 1
+        run = run or max(self._runs(), default=0) + 1
         # This listing is later than the one above, so it may hold files that must wait for the next run.
         documents = read_json_folder(self.spark, self.landing, schema).select("*", "_metadata.file_path")
-        new_documents = keep_matching(documents, new_files, "file_path").drop("file_path")
-        self._publish(run, prepare(new_documents), new_files.withColumn("run", F.lit(run)))
+        rows = keep_matching(documents, new_files, "file_path").drop("file_path")
+        self._publish(run, prepare(rows) if prepare else rows, new_files.withColumn("run", F.lit(run)))
         return True
 
     def rows(self, schema: StructType | str) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, StringType, StructType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from sensorloom.functions.values import quoted
 from sensorloom.sources.schemas import ENVELOPE_TABLES, TABLES, ddl
@@ -37,23 +37,21 @@ def clean_table(rows: DataFrame, table: str) -> DataFrame:
 
 def blanks_to_null(rows: DataFrame) -> DataFrame:
     """Turn empty text, NaN and infinity into null, also inside structs."""
-    return rows.selectExpr(
-        *(f"{_blank_to_null(quoted(field.name), field.dataType)} AS {quoted(field.name)}" for field in rows.schema)
-    )
-
-
-def _blank_to_null(value: str, data_type: DataType) -> str:
-    if isinstance(data_type, StringType):
-        return f"if({value} = '', NULL, {value})"
-    if isinstance(data_type, DoubleType):
-        return f"if(abs({value}) < double('inf'), {value}, NULL)"
-    if isinstance(data_type, StructType):
-        members = ", ".join(
-            f"{_blank_to_null(f'{value}.{quoted(field.name)}', field.dataType)} AS {quoted(field.name)}"
-            for field in data_type
-        )
-        return f"if({value} IS NULL, NULL, struct({members}))"
-    return value
+    return rows.selectExpr(*(_without_blanks(quoted(field.name), field) for field in rows.schema))
+
+
+def _without_blanks(value: str, field: StructField) -> str:
+    if isinstance(field.dataType, StringType):
+        cleaned = f"if({value} = '', NULL, {value})"
+    elif isinstance(field.dataType, DoubleType):
+        cleaned = f"if(abs({value}) < double('inf'), {value}, NULL)"
+    elif isinstance(field.dataType, StructType):
+        members = ", ".join(_without_blanks(f"{value}.{quoted(member.name)}", member) for member in field.dataType)
+        cleaned = f"if({value} IS NULL, NULL, struct({members}))"
+    else:
+        # A needless alias can keep Spark from seeing that two branches of a plan may share one scan.
+        return value
+    return f"{cleaned} AS {quoted(field.name)}"
 
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:

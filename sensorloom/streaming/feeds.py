@@ -1,4 +1,4 @@
-"""Reading a stream of Parquet files and running a job on each micro-batch."""
+"""Reading a stream of files and running a job on each micro-batch."""
 
 from __future__ import annotations
 
@@ -31,17 +31,19 @@ class Feed:
     """Where a stream's files arrive, and where one job remembers how far it has read.
 
     Args:
-        source: A folder into which Parquet files are delivered, oldest first.
+        source: A folder into which files are delivered, oldest first.
         checkpoint: The job's own folder; running again with the same one resumes the job.
         files_per_batch: The most files in one micro-batch; by default all that are waiting.
         poll_every: An interval such as ``10 seconds`` to run for ever. By default the job works off
             what has arrived and returns.
+        file_format: ``parquet``, ``orc``, or ``json`` with one row per line.
     """
 
     source: str
     checkpoint: str
     files_per_batch: int | None = None
     poll_every: str | None = None
+    file_format: str = "parquet"
 
     @classmethod
     def of_table(cls, spark: SparkSession, data_dir: str, table: str) -> Feed:
@@ -60,7 +62,7 @@ class Feed:
         reader = spark.readStream.schema(ddl(TABLES[table])).option("maxFileAge", "36500d")
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return clean_table(reader.parquet(self.source), table)
+        return clean_table(reader.load(self.source, self.file_format, mode="FAILFAST"), table)
 
     def run(self, writer: DataStreamWriter, spark: SparkSession, settings: Mapping[str, str] | None = None) -> None:
         """Start a query with this feed's checkpoint and trigger, and wait for it to end."""

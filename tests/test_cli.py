@@ -10,7 +10,7 @@ import pytest
 from sensorloom import cli
 from sensorloom.plans.places.sql import STATION_GEOCODE
 from sensorloom.plans.records.sql import CONNECTED_DASHBOARDS
-from sensorloom.sources.tables import table_path
+from sensorloom.sources.tables import load_table
 from tests.building import write_files
 from tests.comparing import assert_matches_sql, sql_rows, tuples
 
@@ -37,8 +37,10 @@ def test_help_lists_the_commands(kind, capsys):
     assert "next-day" in capsys.readouterr().out
 
 
-def test_a_stream_is_given_by_its_source_and_checkpoint(run, rough_tables, tmp_path):
-    feed = "--source", table_path(rough_tables, "connection_events"), "--checkpoint", tmp_path / "checkpoint"
+@pytest.mark.parametrize("file_format", ["json", "orc"])
+def test_a_stream_is_given_by_its_source_and_checkpoint(spark, run, rough_tables, tmp_path, file_format):
+    load_table(spark, rough_tables, "connection_events").write.save(f"{tmp_path}/events", file_format)
+    feed = "--source", tmp_path / "events", "--file-format", file_format, "--checkpoint", tmp_path / "checkpoint"
     registry = run("job", "maintain-registry", *feed, "--registry", tmp_path / "registry")
     assert_matches_sql(registry, rough_tables, CONNECTED_DASHBOARDS)
 

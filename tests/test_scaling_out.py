@@ -95,3 +95,10 @@ def test_scans_read_only_what_is_needed(spark, rough_tables):
 def test_the_widest_decoding_compiles(spark, rough_tables):
     with settings(spark, {"spark.sql.codegen.fallback": "false"}):
         assert drives.drive_history_union(spark, rough_tables).count()
+
+
+@pytest.mark.parametrize("query", [demand.demand_series_fill, motion.motion_train_windows])
+def test_branches_of_a_plan_share_one_scan(spark, rough_tables, query):
+    result = query(spark, rough_tables)
+    result.collect()
+    assert plan_of(result).split("== Initial Plan ==")[0].count("FileScan") == 1
