@@ -55,7 +55,7 @@ JOBS = (
     demand_live.buffer_demand_stream,
     demand_live.forecast_demand_stream,
     demand_live.push_demand_forecasts,
-    demand_live.read_landed_demand,
+    demand_live.list_landed_demand,
     demand_retraining.update_demand_history,
     demand_retraining.refresh_demand_training_set,
     demand_retraining.retrain_forecaster,

@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 
 from sensorloom.operators.columns import require_columns
 from sensorloom.operators.splits import DEFAULT_SEED
+from sensorloom.session import shuffle_width
 from sensorloom.sources import scratch, storage
 
 BOOSTED_TREES = 200
 
 _MODEL_TYPES = {kind.__name__: kind for kind in (RandomForestRegressionModel, GBTRegressionModel)}
 _VECTOR = "_features"
-# Every level of every tree is a Spark job, so tasks with fewer rows than this mostly wait.
-_ROWS_PER_TASK = 50_000
+# Every level of every tree is a Spark job, so small tasks would mostly wait to be scheduled.
+_FEWEST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK = 50_000, 2_000_000
 
 
 def random_forest(trees: int = 20, seed: int = DEFAULT_SEED) -> RandomForestRegressor:
@@ -57,7 +58,7 @@ class TreeModel:
         examples = (
             rows.groupBy(_feature_array(feature_means).alias(_VECTOR), F.col(target).cast("double").alias("label"))
             .count()
-            .repartition(math.ceil(count / _ROWS_PER_TASK), _VECTOR, "label")
+            .repartition(_tasks_for(rows.sparkSession, count), _VECTOR, "label")
             .sortWithinPartitions(_VECTOR, "label")
             .withColumn(_VECTOR, array_to_vector(_VECTOR))
         )
@@ -83,6 +84,12 @@ class TreeModel:
         return self.ensemble.transform(vectors).drop(_VECTOR)
 
 
+def _tasks_for(spark: SparkSession, rows: int) -> int:
+    """The session's usual number of tasks, unless that would make them too small or too large."""
+    fewest, most = (math.ceil(rows / size) for size in (_MOST_ROWS_PER_TASK, _FEWEST_ROWS_PER_TASK))
+    return max(fewest, min(shuffle_width(spark), most))
+
+
 def _feature_array(feature_means: dict[str, float]) -> Column:
     filled = [F.coalesce(name, F.lit(mean)) for name, mean in feature_means.items()]
     # Without any feature the trees can still learn the mean, given a constant to look at.

@@ -28,7 +28,7 @@ def one_hot_columns(rows: DataFrame, column: str, categories: Sequence[str], pre
     return rows.select("*", *flags)
 
 
-def fit_classes(rows: DataFrame, label: str, most: int = 100) -> list[str]:
+def fit_classes(rows: DataFrame, label: str, most: int = 10_000) -> list[str]:
     """The sorted distinct labels. More than ``most`` is an error: such a column is not a class label."""
     found = rows.select(label).dropna().distinct().orderBy(label).limit(most + 1).collect()
     if len(found) > most:

@@ -139,17 +139,17 @@ WITH offered AS (
     SELECT r.*, w.time IS NOT NULL AS has_weather
     FROM ({COMPLETE_DEMAND_RECORDS}) r LEFT JOIN ({WEATHER}) w
         ON w.time = r.start_time AND {each("w.@ IS NOT NULL", WEATHER_VALUES, " AND ")}),
-judged AS (
+checked AS (
     SELECT *, coalesce(start_time <= max(start_time) FILTER (has_weather) OVER (
         PARTITION BY zip ORDER BY sequence_number ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), false) AS late
     FROM offered),
 buffers AS (
     SELECT zip, sequence_number, count(*) OVER held AS collected, min(start_time) OVER held AS oldest_time,
         sum(trips) OVER held AS buffer_trips
-    FROM judged WHERE has_weather AND NOT late
+    FROM checked WHERE has_weather AND NOT late
     WINDOW held AS (PARTITION BY zip ORDER BY sequence_number ROWS 744 PRECEDING))
 SELECT j.sequence_number, j.zip, j.start_time,
     CASE WHEN late THEN 'late' WHEN NOT has_weather THEN 'no_weather' WHEN b.collected = 745 THEN 'ready'
         ELSE 'collecting' END AS status,
     coalesce(b.collected, 0)::INT AS collected, oldest_time, coalesce(b.buffer_trips, 0)::BIGINT AS buffer_trips
-FROM judged j ASOF LEFT JOIN buffers b ON b.zip = j.zip AND b.sequence_number <= j.sequence_number"""
+FROM checked j ASOF LEFT JOIN buffers b ON b.zip = j.zip AND b.sequence_number <= j.sequence_number"""

@@ -24,8 +24,20 @@ from sensorloom.streaming.records import DRIVE, Field, complete_records
 
 # Counters that are left out of the training table even when every failed drive reports them.
 EXCLUDED_MEASURES = (
-    *(f"smart_{number}_normalized" for number in (4, 5, 10, 12, 197, 198, 199)),
-    *(f"smart_{number}_raw" for number in (7, 10, 188, 198, 240, 241, 242)),
+    "smart_4_normalized",
+    "smart_5_normalized",
+    "smart_7_raw",
+    "smart_10_normalized",
+    "smart_10_raw",
+    "smart_12_normalized",
+    "smart_188_raw",
+    "smart_197_normalized",
+    "smart_198_normalized",
+    "smart_198_raw",
+    "smart_199_normalized",
+    "smart_240_raw",
+    "smart_241_raw",
+    "smart_242_raw",
 )
 STREAM_ONLY_MEASURES = ("smart_22_raw",)
 

@@ -68,10 +68,10 @@ def evaluate_life_forest(spark: SparkSession, data_dir: str, labelled_output: st
 
 
 def compare_splits(text_rows: DataFrame) -> DataFrame:
-    """The same forest judged on held-out drives and on held-out reports, which flatter it."""
+    """The same forest tested on held-out drives and on held-out reports, which flatter it."""
     labelled, features = gap_free_training_rows(text_rows)
 
-    def judge(method: str, split_rows: DataFrame) -> DataFrame:
+    def evaluate(method: str, split_rows: DataFrame) -> DataFrame:
         drives = split_rows.groupBy("serial_number").agg(
             F.count("*").alias("reports"), (F.min("split") != F.max("split")).alias("shared")
         )
@@ -89,8 +89,8 @@ def compare_splits(text_rows: DataFrame) -> DataFrame:
     return stack(
         concurrently(
             text_rows.sparkSession,
-            lambda: judge("by_drive", split_by_drive(labelled)),
-            lambda: judge("by_report", split_by_report(labelled)),
+            lambda: evaluate("by_drive", split_by_drive(labelled)),
+            lambda: evaluate("by_report", split_by_report(labelled)),
         )
     )
 

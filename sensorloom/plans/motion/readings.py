@@ -43,7 +43,7 @@ def is_training_trial() -> Column:
 
 
 def is_held_out_trial() -> Column:
-    """Whether a reading is from one of the short trials, which models are judged on."""
+    """Whether a reading is from one of the short trials, which models are tested on."""
     return F.col("test_trial_number").isin(*HELD_OUT_TRIALS)
 
 

@@ -121,17 +121,17 @@ FROM (SELECT *, row_number() OVER (ORDER BY sequence_number) - 1 AS row_position
         FROM ({TRIAL_READINGS})) l USING (row_position)"""
 
 STREAMED_WINDOWS = f"""
-WITH judged AS (
+WITH checked AS (
     SELECT *, coalesce(tick_num > max(tick_num) OVER (PARTITION BY subject_id, test_trial_number
         ORDER BY sequence_number ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true) AS accepted
     FROM ({_scaled(COMPLETE_MOTION_RECORDS)})),
 buffers AS (
     SELECT sequence_number, list([{_SENSORS}]) OVER (
         PARTITION BY subject_id, test_trial_number ORDER BY sequence_number ROWS 49 PRECEDING) AS held
-    FROM judged WHERE accepted)
+    FROM checked WHERE accepted)
 SELECT sequence_number, subject_id, test_trial_number, tick_num, accepted, len(held)::INT AS collected,
     CASE WHEN accepted THEN {_padded("held")} END AS features
-FROM judged LEFT JOIN buffers USING (sequence_number)"""
+FROM checked LEFT JOIN buffers USING (sequence_number)"""
 
 MOTION_TRAINING_SET = f"""
 SELECT * FROM (

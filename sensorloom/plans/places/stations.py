@@ -19,7 +19,7 @@ LIST_COLUMNS = {"id": "bigint", "name": "string", "latitude": "double", "longitu
 
 def read_station_lists(spark: SparkSession, folder: str) -> DataFrame:
     """The four station columns, taken by name, from CSV files whose names sort by period."""
-    cells = read_csv_by_name(spark, folder, list(LIST_COLUMNS), multiline=True, provenance=True)
+    cells = read_csv_by_name(spark, folder, list(LIST_COLUMNS), provenance=True)
     return blanks_to_null(cast_columns(cells.select(*LIST_COLUMNS, "source_file", "line_no"), LIST_COLUMNS))
 
 

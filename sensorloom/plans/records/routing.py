@@ -27,8 +27,8 @@ def route_dead_letters(spark: SparkSession, feed: Feed, passed: str, quarantine:
         *(F.when(stream_name == layout.stream_name, field_fault(layout)) for layout in LAYOUTS),
     )
     required = [field.name for layout in LAYOUTS for field in layout.required]
-    judged = decode(once_each(feed.read(spark, "stream_records")), required).withColumn("reason", reason)
-    consume(feed, judged, list(_RECORD), quarantine, lambda rows, batch_id: append_parquet(rows, passed, batch_id))
+    checked = decode(once_each(feed.read(spark, "stream_records")), required).withColumn("reason", reason)
+    consume(feed, checked, list(_RECORD), quarantine, lambda rows, batch_id: append_parquet(rows, passed, batch_id))
     return read_parquet_batches(spark, quarantine, QUARANTINE)
 
 
@@ -37,7 +37,7 @@ def shard_by_device(spark: SparkSession, feed: Feed, output: str, shards: int =
     sent = KeyedTable(spark, feed.state_folder("sent"), "stream_name string, shard_key string, sent bigint", _DEVICE)
 
     def place(records: DataFrame, batch_id: int) -> None:
-        earlier = sent.read(before=batch_id)
+        earlier = sent.read(before=batch_id, matching=records)
         sent_before = F.coalesce("sent", F.lit(0))
         placed = lookup(number_within(records, _DEVICE, "sequence_number", "in_batch"), earlier, _DEVICE).select(
             *_RECORD,

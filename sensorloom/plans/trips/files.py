@@ -11,37 +11,27 @@ from sensorloom.functions.values import finite_or_null, read_grouped_number
 from sensorloom.operators.aggregates import first_per_key
 from sensorloom.operators.columns import cast_columns
 from sensorloom.session import concurrently
-from sensorloom.sources.csv_files import SOURCE_FILE, csv_reader, file_headers, source_file, write_csv
-from sensorloom.sources.schemas import TRIP_COLUMNS, ddl
+from sensorloom.sources.csv_files import SOURCE_FILE, read_csv_by_position, write_csv
+from sensorloom.sources.schemas import TRIP_COLUMNS
 
 log = logging.getLogger(__name__)
 
 _FILING_ORDER = (SOURCE_FILE, "start_time", "end_time", "bikeid", "from_station_id", "to_station_id")
 
 
-def check_column_counts(spark: SparkSession, folder: str) -> None:
-    """Raise a ``ValueError`` if a file's header does not have twelve columns."""
-    outside_quotes = F.regexp_replace("header", '"[^"]*"', "")
-    widths = file_headers(spark, folder).withColumn("width", F.size(F.split(outside_quotes, ",")))
-    if wrong := widths.where(F.col("width") != len(TRIP_COLUMNS)).first():
-        raise ValueError(f"{wrong.file} has {wrong.width} columns instead of {len(TRIP_COLUMNS)}")
-
-
-def read_trip_files(spark: SparkSession, folder: str, multiline: bool = False) -> DataFrame:
-    """The typed trips of all files under a folder, named by position, with their ``source_file``."""
-    cells = csv_reader(spark, multiline).schema(ddl(dict.fromkeys(TRIP_COLUMNS, "string"))).csv(folder, mode="FAILFAST")
-    typed = cast_columns(cells.select("*", source_file(spark, folder)), TRIP_COLUMNS)
+def read_trip_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The typed trips of all files under a folder, with their ``source_file``. Each must have twelve columns."""
+    typed = cast_columns(read_csv_by_position(spark, folder, list(TRIP_COLUMNS)), TRIP_COLUMNS)
     return typed.withColumns(
         {"tripduration": read_grouped_number("tripduration"), "birthyear": finite_or_null("birthyear")}
     )
 
 
-def conform_trip_files(spark: SparkSession, trip_files: str, output: str, multiline: bool = False) -> DataFrame:
+def conform_trip_files(spark: SparkSession, trip_files: str, output: str) -> DataFrame:
     """Stack trip files as CSV under the standard header, and check that no row was lost on the way."""
-    check_column_counts(spark, trip_files)
-    trips = read_trip_files(spark, trip_files, multiline)
+    trips = read_trip_files(spark, trip_files)
     write_csv(trips, output, partition_by=[SOURCE_FILE])
-    stacked = read_trip_files(spark, output, multiline)
+    stacked = read_trip_files(spark, output)
 
     per_file = trips.groupBy(SOURCE_FILE).count().agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0)))
     (files, expected), written = concurrently(spark, per_file.first, stacked.count)

@@ -33,8 +33,9 @@ def count_trips_live(spark: SparkSession, feed: Feed, data_dir: str, counts: str
     table = KeyedTable(spark, counts, _ZIP_COUNTS, key)
 
     def add(trips: DataFrame, batch_id: int) -> None:
-        stored = table.read(before=batch_id).withColumnRenamed("trips", "stored")
-        changed = count_by_hour_and_zip(trips, stations).join(stored, key, "left")
+        added = materialize(count_by_hour_and_zip(trips, stations))
+        stored = table.read(before=batch_id, matching=added).withColumnRenamed("trips", "stored")
+        changed = added.join(stored, key, "left")
         table.upsert(changed.withColumn("trips", F.col("trips") + F.coalesce("stored", F.lit(0))), batch_id)
 
     feed.for_each_batch(feed.read(spark, "trips").select("start_time", "from_station_id"), add)

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import csv
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from itertools import starmap
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -49,69 +51,96 @@ def _percent_decode(text: Column) -> Column:
     return F.when(text.contains("%"), F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))).otherwise(text)
 
 
-def split_header(line: str) -> list[str]:
-    """The column names in a header line."""
-    return next(csv.reader([line]))
+class _Layout(NamedTuple):
+    """What files must have in common to be read together."""
 
+    names: tuple[str, ...]
+    multiline: bool
 
-def file_headers(spark: SparkSession, folder: str) -> DataFrame:
-    """``file`` (a URI) and ``header`` for every CSV file under a folder that is not empty."""
-    lines = (
+
+def _files_by_layout(spark: SparkSession, folder: str) -> dict[_Layout, list[str]]:
+    """Find, in one pass over the plain lines, each file's header and whether a cell of it holds a line break."""
+    line = F.col("value")
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    files = (
         spark.read.options(**_ALL_CSV_FILES)
         .text(folder)
-        .select("value", "_metadata.file_path", "_metadata.file_block_start")
-        .withColumn("line", F.monotonically_increasing_id())
-        .where((F.col("file_block_start") == 0) & (F.trim("value") != ""))
+        .select(line, "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("at"))
+        .where(F.trim(line) != "")
+        .groupBy("file_path")
+        # With a set among its aggregates, Spark takes the header by hashing instead of sorting the lines.
+        .agg(F.min_by(line, F.when(F.col("file_block_start") == 0, F.col("at"))), F.collect_set(quotes % 2 == 1))
     )
-    return lines.groupBy(F.col("file_path").alias("file")).agg(F.min_by("value", "line").alias("header"))
+    grouped = defaultdict(list)
+    # One row per file, as in the listing that Spark holds for the scan.
+    for file, header, quote_left_open in sorted(files.collect()):
+        grouped[_Layout(tuple(next(csv.reader([header]))), any(quote_left_open))].append(unquote(file))
+    return grouped
+
+
+def _as_text(names: Sequence[str]) -> str:
+    return ddl({name or f"_c{at}": "string" for at, name in enumerate(names)})
+
+
+def _scan_paths(folder: str, groups: Mapping[_Layout, list[str]], otherwise: _Layout) -> dict[_Layout, list[str]]:
+    """What to scan for each layout. Unless the files differ, that is the folder and not a long list."""
+    if len(groups) > 1:
+        return {layout: [storage.escape_glob(file) for file in files] for layout, files in groups.items()}
+    return {next(iter(groups), otherwise): [folder]}
 
 
 def read_csv_by_name(
-    spark: SparkSession,
-    folder: str,
-    required: Sequence[str] = (),
-    *,
-    infer_types: bool = False,
-    multiline: bool = False,
-    provenance: bool = False,
+    spark: SparkSession, folder: str, required: Sequence[str], *, infer_types: bool = False, provenance: bool = False
 ) -> DataFrame:
     """Stack all CSV files under a folder, matching their columns by header name.
 
     Spark would apply one file's header to all others by position, so files are read in groups of
-    equal header. Unnamed index columns are dropped, and a column that a file lacks is null.
+    equal header. Unnamed index columns are dropped, and a column that a file lacks is null. Any
+    file without line breaks in its cells is split among tasks.
 
     Args:
         required: Names that every file must have; otherwise a ``ValueError`` names the file.
         infer_types: Find column types from the values instead of reading everything as text.
         provenance: Add ``source_file``, and ``line_no``, which sorts like the rows in that file.
     """
-    files_by_header = defaultdict(list)
-    # One row per file, as in the listing that Spark holds for the scan.
-    for file, header in file_headers(spark, folder).collect():
-        files_by_header[header].append(unquote(file))
+    groups = _files_by_layout(spark, folder)
+    for layout, files in groups.items():
+        if absent := [name for name in required if name not in layout.names]:
+            raise ValueError(f"{files[0]} lacks the columns {absent}")
 
     origin = []
     if provenance:
         place = F.struct("_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id())
         origin = [source_file(spark, folder), place.alias("line_no")]
 
-    def read(names: Sequence[str], paths: Sequence[str]) -> DataFrame:
-        reader = csv_reader(spark, multiline)
-        if infer_types and files_by_header:
+    def read(layout: _Layout, paths: list[str]) -> DataFrame:
+        reader = csv_reader(spark, layout.multiline)
+        if infer_types and groups:
             # No cell matches this pattern, so times stay text instead of taking on the session's zone.
             reader = reader.options(inferSchema=True, timestampFormat="'never'", preferDate=False)
         else:
-            reader = reader.schema(ddl({name or f"_c{at}": "string" for at, name in enumerate(names)}))
-        named = [quoted(name) for name in names if not _is_index(name)]
-        return reader.csv([storage.escape_glob(path) for path in paths]).select(*named, *origin)
+            reader = reader.schema(_as_text(layout.names))
+        return reader.csv(paths).select(*(quoted(name) for name in layout.names if not _is_index(name)), *origin)
+
+    return stack(starmap(read, _scan_paths(folder, groups, _Layout(tuple(required), False)).items()))
+
+
+def read_csv_by_position(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
+    """Stack all CSV files under a folder as text under the given names, whatever their headers say.
+
+    Adds ``source_file``. A ``ValueError`` names a file whose header has another number of columns.
+    """
+    groups = defaultdict(list)
+    for layout, files in _files_by_layout(spark, folder).items():
+        if len(layout.names) != len(names):
+            raise ValueError(f"{files[0]} has {len(layout.names)} columns instead of {len(names)}")
+        groups[_Layout(tuple(names), layout.multiline)] += files
+
+    def read(layout: _Layout, paths: list[str]) -> DataFrame:
+        cells = csv_reader(spark, layout.multiline).schema(_as_text(names)).csv(paths, mode="FAILFAST")
+        return cells.select("*", source_file(spark, folder))
 
-    groups = []
-    for header, files in sorted(files_by_header.items()):
-        names = split_header(header)
-        if absent := [name for name in required if name not in names]:
-            raise ValueError(f"{min(files)} lacks the columns {absent}")
-        groups.append(read(names, files if len(files_by_header) > 1 else [folder]))
-    return stack(groups or [read(required, [folder])])
+    return stack(starmap(read, _scan_paths(folder, groups, _Layout(tuple(names), False)).items()))
 
 
 def _is_index(name: str) -> bool:
@@ -130,6 +159,5 @@ def export_csv(rows: DataFrame, folder: str) -> DataFrame:
     """Write rows as CSV and return them as read back, so that they are not computed twice."""
     write_csv(rows, folder)
     # Each file came out of one task, so reading it in one task is safe.
-    text_layout = ddl(dict.fromkeys(rows.columns, "string"))
-    cells = csv_reader(rows.sparkSession, multiline=True).schema(text_layout).csv(folder)
+    cells = csv_reader(rows.sparkSession, multiline=True).schema(_as_text(rows.columns)).csv(folder)
     return cells.selectExpr(*(f"CAST({quoted(name)} AS {kind}) AS {quoted(name)}" for name, kind in rows.dtypes))

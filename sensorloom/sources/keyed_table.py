@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from sensorloom.operators.aggregates import last_per_key
+from sensorloom.operators.joins import keep_matching
 from sensorloom.sources import storage
 from sensorloom.sources.tables import empty_frame
 from sensorloom.sources.versions import numbers_in
@@ -38,18 +39,29 @@ class KeyedTable:
         """The version of the last upsert; None for a table that was never written."""
         return max(self._numbers("snapshot") + self._numbers("changes"), default=None)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before upsert number ``before``."""
+    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows, or the rows as they were before upsert number ``before``.
+
+        With ``matching``, only the rows whose key occurs there, going by the key columns that it has.
+        They are picked as the files are scanned, so a small batch does not shuffle a large table.
+        """
         snapshot, changes = self._parts(before)
         if snapshot is None:
             return empty_frame(self._spark, self._schema)
-        rows = self._spark.read.schema(self._schema).parquet(self._path("snapshot", snapshot))
+
+        def scan(schema: StructType, label: str, numbers: list[int]) -> DataFrame:
+            rows = self._spark.read.schema(schema).parquet(*(self._path(label, number) for number in numbers))
+            if matching is None:
+                return rows
+            return keep_matching(rows, matching, [name for name in self._key if name in matching.columns])
+
+        stored = scan(self._schema, "snapshot", [snapshot])
         if not changes:
-            return rows
+            return stored
         layout = StructType([*self._schema, StructField(_VERSION, LongType()), StructField(_REMOVED, BooleanType())])
-        changed = self._spark.read.schema(layout).parquet(*(self._path("changes", number) for number in changes))
+        changed = scan(layout, "changes", changes)
         newest = last_per_key(changed, self._key, [_VERSION]) if len(changes) > 1 else changed
-        untouched = rows.join(changed.select(*self._key), self._key, "left_anti")
+        untouched = stored.join(changed.select(*self._key), self._key, "left_anti")
         return newest.where(~F.col(_REMOVED)).select(*self._schema.names).unionByName(untouched)
 
     def upsert(self, rows: DataFrame, version: int | None = None, remove: Column | None = None) -> None:

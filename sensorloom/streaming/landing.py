@@ -34,10 +34,10 @@ def land_payload_batch(records: DataFrame, landing: str, batch_id: int) -> None:
 
 def land_payloads(spark: SparkSession, feed: Feed, layout: Layout, landing: str, quarantine: str) -> DataFrame:
     """Land every JSON object of one stream once, complete or not, and return all that has landed."""
-    judged = stream_of(feed.read(spark, "stream_records"), layout).withColumn("reason", decoding_fault())
+    checked = stream_of(feed.read(spark, "stream_records"), layout).withColumn("reason", decoding_fault())
     consume(
         feed,
-        judged,
+        checked,
         ["sequence_number", "arrived_at", "text"],
         quarantine,
         lambda records, batch_id: land_payload_batch(records, landing, batch_id),

@@ -154,7 +154,7 @@ def complete_records(records: DataFrame, layout: Layout) -> DataFrame:
 
 
 def consume(
-    feed: Feed, judged: DataFrame, columns: list[str], quarantine: str, handle: Callable[[DataFrame, int], None]
+    feed: Feed, checked: DataFrame, columns: list[str], quarantine: str, handle: Callable[[DataFrame, int], None]
 ) -> None:
     """Hand ``columns`` of the records without a ``reason`` to ``handle``, and quarantine the others."""
     faulty = F.col("reason").isNotNull()
@@ -168,7 +168,7 @@ def consume(
             lambda: handle(batch.where(~rejected).drop("rejection"), batch_id),
         )
 
-    feed.for_each_batch(judged.select(*columns, rejection.alias("rejection")), route)
+    feed.for_each_batch(checked.select(*columns, rejection.alias("rejection")), route)
 
 
 def consume_complete(

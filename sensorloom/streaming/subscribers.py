@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sensorloom.functions.clock import MICROS_PER_HOUR, MICROS_PER_SECOND, epoch_micros
 from sensorloom.functions.values import floor_divide
 from sensorloom.operators.aggregates import last_per_key
-from sensorloom.operators.joins import keep_matching, lookup
+from sensorloom.operators.joins import lookup
 from sensorloom.operators.ordering import with_preceding
 from sensorloom.sources.keyed_table import KeyedTable
 from sensorloom.sources.schemas import TABLES, ddl
@@ -37,7 +37,7 @@ def maintain_registry(spark: SparkSession, feed: Feed, registry: str) -> DataFra
     connected = KeyedTable(spark, registry, _REGISTRY, _CONNECTION)
 
     def apply(events: DataFrame, batch_id: int) -> None:
-        known = keep_matching(latest_events.read(before=batch_id), events, _CONNECTION)
+        known = latest_events.read(before=batch_id, matching=events)
         latest = materialize(last_per_key(events.unionByName(known), _CONNECTION, ["event_time", "event_id"]))
         latest_events.upsert(latest, batch_id)
         connected.upsert(

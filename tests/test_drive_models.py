@@ -42,7 +42,7 @@ def models(spark, tables, tmp_path_factory):
     return folder
 
 
-def test_forest_is_judged_on_whole_drives_and_on_random_reports(spark, large_tables):
+def test_forest_is_tested_on_whole_drives_and_on_random_reports(spark, large_tables):
     predicted = queries.drive_life_forest(spark, large_tables)
     held_out = f"""
     SELECT serial_number, date, useful_life FROM ({sql.REMAINING_LIFE})
@@ -98,6 +98,21 @@ def test_boosted_trees_fit_the_last_90_days(spark, tables):
     assert r_squared(predicted) >= 0.6
 
 
+def test_both_versions_of_the_loop_see_failures_coming(spark, tables):
+    scored = queries.drive_score_retrain_loop(spark, tables)
+    records = f"""
+    SELECT sequence_number, serial_number, date, if(arrived_at < TIMESTAMP '{SWITCH}', 1, 2) AS model_version
+    FROM ({COMPLETE_DRIVE_RECORDS})"""
+    assert_matches_sql(scored.drop("prediction"), tables, records)
+    assert_failing_drives_get_short_lives(scored, tables)
+
+
+def test_nothing_is_published_without_a_recent_failure(spark, rough_tables, tmp_path):
+    predicted = retraining.retrain_life_model(spark, rough_tables, *folders(tmp_path, "landing", "models"), days=0)
+    assert predicted.count() == 0
+    assert not (tmp_path / "models").exists()
+
+
 def test_each_record_is_scored_once_by_the_version_of_its_time(spark, rough_tables, tmp_path):
     locations = folders(tmp_path, "landing", "predictions", "models", "quarantine")
     source = deliver(rough_tables, "stream_records", tmp_path / "source", "drive")

@@ -19,7 +19,7 @@ from sensorloom.sources.intake import Intake
 from sensorloom.sources.json_files import read_json_folder
 from sensorloom.sources.keyed_table import KeyedTable
 from sensorloom.sources.versions import publish_version, version_path
-from tests.building import frame, write_files
+from tests.building import frame, settings, write_files
 from tests.comparing import tuples
 
 
@@ -31,6 +31,7 @@ def test_csv_columns_are_matched_by_name(spark, tmp_path):
     files = {
         "first [1].csv": ",zip,trips\n0,01234,5\n",
         "deeper/a+b 50%.csv": '\ufefftrips,"a.b, c",zip\r\n6,x,"01234, 09153"\r\n',
+        "wrapped.csv": ',zip,trips\n1,"012\n""34""",7\n',
         "empty.csv": "",
         "notes.txt": "not a table\n",
     }
@@ -38,9 +39,18 @@ def test_csv_columns_are_matched_by_name(spark, tmp_path):
     assert tuples(rows.select("zip", "trips", "`a.b, c`", "source_file")) == [
         ("01234", "5", None, "first [1].csv"),
         ("01234, 09153", "6", "x", "deeper/a+b 50%.csv"),
+        ('012\n"34"', "7", None, "wrapped.csv"),
     ]
 
 
+def test_a_large_csv_file_is_shared_among_tasks_and_keeps_its_order(spark, tmp_path):
+    folder = write_files(tmp_path, {"large.csv": "number\n" + "".join(f'"{number}"\n' for number in range(5000))})
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
+        rows = read_csv_by_name(spark, folder, ["number"], provenance=True)
+        assert rows.rdd.getNumPartitions() > 5
+        assert [int(row.number) for row in rows.orderBy("line_no").collect()] == list(range(5000))
+
+
 def test_csv_export_returns_the_same_values(spark, tmp_path):
     rows = [(' a "b", \\c\nd ', datetime(2018, 3, 11, 2, 0, 0, 1), 1e-7), ("01234", None, 0.1 + 0.2), (None,) * 3]
     exported = export_csv(frame(spark, "text string, at timestamp_ntz, x double", rows), f"{tmp_path}/out")
@@ -129,6 +139,7 @@ def test_upserts_replace_remove_and_survive_compaction_and_replay(spark, tmp_pat
         states.append({key: value for key, value in {**states[-1], **changes}.items() if value is not None})
         assert tuples(table.read()) == tuples(states[-1].items())
     assert tuples(table.read(before=2)) == tuples(states[2].items())
+    assert tuples(table.read(matching=frame(spark, "id int", [(2,), (2,), (3,)]))) == [(2, 3)]
     assert [Path(folder).name for folder in table.superseded()] == ["snapshot=0", "changes=1", "changes=2"]
 
 
