@@ -96,15 +96,19 @@ def scalar_content(marked: ColumnOrName) -> Column:
     return scalar_text(F.get(_parse_any(marked), 0))
 
 
-def field_is_missing(fields: ColumnOrName, name: str) -> Column:
-    """Whether a top-level field is absent, null or empty."""
-    return F.coalesce(as_column(fields)[name] == _MARK, F.lit(True))
+def is_missing(value: Column) -> Column:
+    """Whether a parsed field is absent, null or empty."""
+    return F.coalesce(value == _MARK, F.lit(True))
+
+
+def filled_text(value: Column) -> Column:
+    """The text of a parsed field; null if it is absent, null, empty, an object or an array."""
+    return F.when(value != _MARK, scalar_text(value))
 
 
 def field_text(fields: ColumnOrName, name: str) -> Column:
-    """The text of a top-level field; null if it is absent, null, empty, an object or an array."""
-    value = as_column(fields)[name]
-    return F.when(value.startswith(_MARK) & (value != _MARK), F.substr(value, F.lit(2)))
+    """The :func:`filled_text` of a top-level field."""
+    return filled_text(as_column(fields)[name])
 
 
 def leaves(fields: ColumnOrName, separator: str = ".") -> Column:

@@ -42,7 +42,10 @@ def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> Nu
 
 
 def counter_block(counter: ColumnOrName) -> Column:
-    """A block for :func:`with_preceding`: 32,768 successive values of a rising whole number."""
+    """A block for :func:`with_preceding`: 32,768 successive values of a rising whole number.
+
+    It suits a counter that mostly takes small steps. With far larger ones, every row is a block of its own.
+    """
     return F.shiftright(as_column(counter).cast("bigint"), _BLOCK_BITS)
 
 

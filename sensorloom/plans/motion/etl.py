@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorloom.operators.columns import read_columns, stack
+from sensorloom.operators.columns import read_columns, stack, with_evaluated
 from sensorloom.operators.filters import drop_header_rows
 from sensorloom.plans.motion.readings import assemble
 from sensorloom.session import concurrently
@@ -21,7 +21,7 @@ _NOT_NUMBERS = {"test_type": "string", "time_series_data": "timestamp_ntz"}
 def read_sensor_files(spark: SparkSession, folder: str) -> DataFrame:
     """The index and the twelve sensors, by position, of all CSV files in a tree, with their ``source_path``."""
     rows = csv_reader(spark).schema(ddl(_SENSOR_FILE)).csv(folder)
-    return blanks_to_null(rows.select(source_file(spark, folder).alias("source_path"), "*"))
+    return blanks_to_null(with_evaluated(rows, source_path=source_file(spark, folder)))
 
 
 def assemble_sensor_files(spark: SparkSession, sensor_files: str, subjects: str, output: str) -> DataFrame:

@@ -10,15 +10,14 @@ from pyspark.sql import functions as F
 
 from sensorloom.functions.clock import within
 from sensorloom.operators.aggregates import first_per_key
-from sensorloom.operators.encoding import RangeScaler, fit_classes
 from sensorloom.operators.ordering import number_within
 from sensorloom.operators.series import STEP
 from sensorloom.plans.motion.activity_model import classify_held_out, fit_activity_model
 from sensorloom.plans.motion.live import PHONE
 from sensorloom.plans.motion.readings import has_all_sensors, with_clock
-from sensorloom.session import concurrently
 from sensorloom.sources.intake import Intake
 from sensorloom.sources.schemas import SENSORS, ddl
+from sensorloom.sources.scratch import materialize
 from sensorloom.sources.tables import load_table
 from sensorloom.sources.versions import publish_rows, version_path
 from sensorloom.streaming.landing import LANDED_PAYLOAD, complete_landed
@@ -96,10 +95,7 @@ def retrain_activity_model(
 ) -> DataFrame:
     """Fit scaling, classes and classifier anew on the refreshed set, publish them and classify the short trials."""
     refreshed = refresh_motion_training_set(spark, training_rows, landing, store, archive, after, until)
-    usable = refreshed.withColumnRenamed("test_type", "label").where(has_all_sensors()).dropna(subset="label")
-    scaler, classes = concurrently(
-        spark, lambda: RangeScaler.fit(usable, SENSORS), lambda: fit_classes(usable, "label")
-    )
-    model = fit_activity_model(number_within(usable, _RECORDING, "tick_num", STEP), _RECORDING, scaler, classes)
+    usable = refreshed.where(has_all_sensors()).dropna(subset="test_type")
+    model = fit_activity_model(materialize(number_within(usable, _RECORDING, "tick_num", STEP)), _RECORDING)
     recorded = load_table(spark, data_dir, "motion_readings")
     return classify_held_out(recorded, model.publish(spark, models)).drop("subject_id")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorloom.functions import payloads
-from sensorloom.functions.values import any_of, read_as
+from sensorloom.functions.values import any_of, quoted, read_as
 from sensorloom.operators.columns import with_evaluated
 from sensorloom.session import concurrently
 from sensorloom.sources.schemas import DRIVE_FEATURES, SENSOR_FIELDS
@@ -34,10 +34,6 @@ class Field:
         """The field's name in the payload."""
         return self.sent_as or self.column
 
-    def value(self) -> Column:
-        """The typed value in a column of decoded ``fields``; null if missing or unreadable."""
-        return read_as(payloads.field_text("fields", self.name), self.data_type)
-
 
 @dataclass(frozen=True)
 class Layout:
@@ -121,16 +117,36 @@ def decoding_fault() -> Column:
     )
 
 
-def field_fault(layout: Layout, value_of: Callable[[Field], Column] = Field.value) -> Column:
+def _by_type(fields: Sequence[Field]) -> dict[str, list[Field]]:
+    return {field.data_type: [other for other in fields if other.data_type == field.data_type] for field in fields}
+
+
+def _as_sent(fields: Sequence[Field]) -> Column:
+    return F.array(*(f"fields.{quoted(field.name)}" for field in fields))
+
+
+def _as_typed(data_type: str, fields: Sequence[Field]) -> Column:
+    """The values of fields of one type. Reading them as an array keeps the plan small for any number of them."""
+    return F.transform(_as_sent(fields), lambda value: read_as(payloads.filled_text(value), data_type))
+
+
+def field_fault(layout: Layout) -> Column:
     """Why an object is not a complete record; null if it is one."""
-    missing = any_of(payloads.field_is_missing("fields", field.name) for field in layout.required)
-    incomplete = any_of(value_of(field).isNull() for field in layout.required)
-    return F.when(incomplete, F.when(missing, "missing_field").otherwise("bad_value"))
+    missing = F.exists(_as_sent(layout.required), payloads.is_missing)
+    unreadable = any_of(F.exists(_as_typed(*group), F.isnull) for group in _by_type(layout.required).items())
+    return F.when(missing, "missing_field").when(unreadable, "bad_value")
 
 
 def with_typed_fields(decoded: DataFrame, layout: Layout) -> DataFrame:
-    """Add one typed column for each field of the layout."""
-    return with_evaluated(decoded, **{field.column: field.value() for field in layout.fields})
+    """Add one typed column for each field of the layout, which is null if the field is missing or unreadable."""
+    groups = _by_type(layout.fields)
+    arrays = {f"_{data_type}": _as_typed(data_type, fields) for data_type, fields in groups.items()}
+    columns = (
+        f"_{data_type}[{at}] AS {quoted(field.column)}"
+        for data_type, fields in groups.items()
+        for at, field in enumerate(fields)
+    )
+    return with_evaluated(decoded, **arrays).selectExpr(*map(quoted, decoded.columns), *columns)
 
 
 def complete_only(decoded: DataFrame, layout: Layout) -> DataFrame:
@@ -184,6 +200,7 @@ def consume_complete(
     The records have ``sequence_number``, ``arrived_at``, the layout's columns and, if asked, the payload's ``text``.
     """
     typed = with_typed_fields(stream_of(feed.read(spark, "stream_records"), layout), layout)
-    reason = F.coalesce(decoding_fault(), field_fault(layout, lambda field: F.col(field.column)))
+    incomplete = F.expr(" OR ".join(f"{quoted(field.column)} IS NULL" for field in layout.required))
+    reason = F.when(incomplete, F.coalesce(decoding_fault(), field_fault(layout)))
     columns = ["sequence_number", "arrived_at", *layout.columns, *(["text"] if with_text else [])]
     consume(feed, typed.withColumn("reason", reason), columns, quarantine, handle)
