@@ -29,7 +29,7 @@ def _feed(spark: SparkSession, data_dir: str) -> Feed:
 
 
 def _scaled(raw: DataFrame) -> DataFrame:
-    return windows.fit_scaler(raw).transform(windows.usable_readings(raw))
+    return windows.scaled_readings(raw, windows.fit_scaler(raw))
 
 
 def _saved_limits(spark: SparkSession, data_dir: str) -> str:
