@@ -25,6 +25,7 @@ _MARK = "="
 _BASE64 = rf"\A[{string.ascii_letters}{string.digits}+/]*+={{0,2}}\z"
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _BARE_SCALAR = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+|true|false"
+# Each match starts where the last one ended, passes over punctuation, nulls and field names, and takes one scalar.
 _UP_TO_VALUE = rf'(?:[^"{string.digits}tf-]++|"{_STRING_BODY}"\s*+:)*+'
 _NEXT_SCALAR = rf'\G({_UP_TO_VALUE})(?:"({_STRING_BODY})"|({_BARE_SCALAR}))(?!\s*+:)'
 
