@@ -41,6 +41,11 @@ def pack_rows(matrix: np.ndarray) -> pa.Array:
     return cut_bytes(matrix, np.arange(len(matrix) + 1) * matrix.shape[1] * matrix.itemsize)
 
 
+def unpack_rows(values: pa.Array) -> np.ndarray:
+    """Binary values of one length, of which there is at least one, as the rows of a byte matrix."""
+    return flatten_bytes(values)[0].reshape(len(values), -1)
+
+
 def borders_of(counts: np.ndarray) -> np.ndarray:
     """Where runs of the given lengths start when laid end to end; the end comes last."""
     return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
@@ -82,6 +87,19 @@ def row_slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLIC
             yield batch.slice(start, stop - start)
 
 
+def whole_runs(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Regroup rows that are sorted by ``key`` so that no run of one key is cut; each batch with its run borders."""
+    held: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        rows = pa.concat_batches([*held, batch])
+        borders = run_borders(rows[key].to_numpy())
+        held = [rows.slice(borders[-2])]
+        if len(borders) > 2:
+            yield rows.slice(0, borders[-2]), borders[:-1]
+    for rows in held:
+        yield rows, np.array([0, len(rows)])
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one mixing of unsigned 64-bit values; the constants are those of SplitMix64."""
     mixed = values ^ (values >> np.uint64(30))

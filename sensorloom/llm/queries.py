@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorloom.llm import bpe, exact_dedup, language, mixing, pii
+from sensorloom.llm import bpe, exact_dedup, extraction, language, line_dedup, mixing, near_dedup, passage_dedup, pii
+from sensorloom.llm.neighbours import PermutationIndex
 from sensorloom.sources.tables import table_path
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -32,12 +33,41 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages of 50 words or more that closely repeat an earlier document."""
+    cleaned = passage_dedup.drop_repeated_passages(read_documents(spark, data_dir))
+    return cleaned.select("doc_id", F.size("passages").cast("bigint").alias("n_passages"), "passages", "text")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, its group of texts that are connected by sharing 75% of their five-word shingles."""
+    return near_dedup.find_near_copies(read_documents(spark, data_dir))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest of all other embeddings, for each one whose id is divisible by 100."""
+    embeddings = spark.read.parquet(table_path(data_dir, "embeddings"))
+    return PermutationIndex.build(embeddings).search(embeddings.where(F.col("vec_id") % 100 == 0), 10)
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, which of the texts that equal it but for white space stays."""
     found = exact_dedup.find_exact_copies(read_documents(spark, data_dir))
     return found.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page, without what its site puts around it."""
+    texts = extraction.extract_main_text(spark.read.parquet(table_path(data_dir, "pages")))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier line exactly or nearly."""
+    cleaned = line_dedup.drop_repeated_lines(read_documents(spark, data_dir))
+    return cleaned.select("doc_id", F.size("removed_lines").cast("bigint").alias("n_removed"), "removed_lines", "text")
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, its personal data: counts and a digest of the four base kinds, and all spans."""
     base_kinds = [recognizer.kind for recognizer in pii.BASE_RECOGNIZERS]

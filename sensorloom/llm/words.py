@@ -6,6 +6,7 @@ The letters A to Z count as lower case.
 
 from __future__ import annotations
 
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -70,13 +71,13 @@ def shingle(words: Spans, width: int) -> Spans:
     return Spans(scramble(rolled[first]), words.starts[first], words.ends[last], borders_of(counts))
 
 
-def distinct_hashes(spans: Spans) -> tuple[np.ndarray, np.ndarray]:
-    """The set of hashes of each text, laid end to end, and the borders between the texts."""
-    hashes = spans.hashes.copy()
-    for start, stop in zip(spans.borders[:-1].tolist(), spans.borders[1:].tolist()):
+def distinct_hashes(hashes: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The set of the hashes between each two borders, laid end to end, and the borders between those sets."""
+    hashes = hashes.copy()
+    for start, stop in pairwise(borders.tolist()):
         hashes[start:stop].sort()
     fresh = np.ones(len(hashes) + 1, bool)
     fresh[1:-1] = hashes[1:] != hashes[:-1]
-    fresh[spans.borders] = True
+    fresh[borders] = True
     kept = np.flatnonzero(fresh[:-1])
-    return hashes[kept], np.searchsorted(kept, spans.borders)
+    return hashes[kept], np.searchsorted(kept, borders)
