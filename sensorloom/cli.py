@@ -11,7 +11,7 @@ from typing import Any, get_args, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorloom.plans.demand import epochs, forecasting
+from sensorloom.plans.demand import epochs, forecasting, from_files, monitoring
 from sensorloom.plans.demand import etl as demand_etl
 from sensorloom.plans.demand import live as demand_live
 from sensorloom.plans.demand import queries as demand_queries
@@ -41,10 +41,12 @@ JOBS = (
     stations.build_station_master,
     landmarks.build_landmark_counts,
     weather.read_weather_exports,
+    files.check_trip_headers,
     files.conform_trip_files,
     live_counts.count_trips_live,
     live_counts.publish_closed_hours,
     demand_etl.build_demand_table,
+    from_files.build_demand_table_from_files,
     demand_etl.load_demand_catalog,
     demand_etl.build_demand_features,
     forecasting.train_forecaster,
@@ -56,9 +58,12 @@ JOBS = (
     demand_live.forecast_demand_stream,
     demand_live.push_demand_forecasts,
     demand_live.list_landed_demand,
+    demand_live.take_landed_demand,
+    monitoring.monitor_forecasts,
     demand_retraining.update_demand_history,
     demand_retraining.refresh_demand_training_set,
     demand_retraining.retrain_forecaster,
+    demand_retraining.retrain_recurrent_forecaster,
     drive_etl.load_life_table,
     drive_etl.build_report_union,
     life_model.evaluate_life_forest,
@@ -74,6 +79,7 @@ JOBS = (
     motion_etl.assemble_sensor_files,
     motion_etl.load_motion_catalog,
     labels.split_trials,
+    labels.attach_labels_by_id,
     activity_model.train_activity_model,
     activity_model.train_recurrent_activity_model,
     activity_model.score_recordings,
@@ -84,6 +90,7 @@ JOBS = (
     motion_live.push_activity_predictions,
     motion_retraining.refresh_motion_training_set,
     motion_retraining.retrain_activity_model,
+    motion_retraining.retrain_recurrent_activity_model,
     routing.route_dead_letters,
     routing.shard_by_device,
     archiving.take_delivered_records,

@@ -55,6 +55,11 @@ def hour_number(time: ColumnOrName) -> Column:
     return floor_divide(epoch_micros(time), MICROS_PER_HOUR)
 
 
+def week_number(time: ColumnOrName) -> Column:
+    """Whole weeks since 1970-01-01, of a time or a date."""
+    return floor_divide(F.unix_date(as_column(time).cast("date")), 7)
+
+
 def hour_start(number: ColumnOrName) -> Column:
     """The inverse of :func:`hour_number`."""
     return from_epoch_micros(as_column(number) * MICROS_PER_HOUR)

@@ -15,11 +15,11 @@ Loss = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
 
 def squared_error(targets: np.ndarray) -> Loss:
-    """The mean squared error against those targets that are not NaN."""
+    """The mean squared error against the targets."""
 
     def loss(outputs: np.ndarray) -> tuple[float, np.ndarray]:
-        errors, count = np.nan_to_num(outputs - targets), np.count_nonzero(~np.isnan(targets))
-        return float(np.square(errors).sum() / count), 2 * errors / count
+        errors = outputs - targets
+        return float(np.square(errors).mean()), 2 * errors / errors.size
 
     return loss
 
@@ -37,27 +37,26 @@ def cross_entropy(labels: np.ndarray) -> Loss:
 class _Trace(NamedTuple):
     """What a forward pass leaves for the backward pass, with the steps first and the windows last.
 
-    The ``sources`` of a step are the states before it, its inputs and a constant 1. Its ``gates`` are
-    emit, admit, retain and candidate, and its ``cells`` are those before it.
+    The ``sources`` of a step are the states before it and its inputs. Inputs that stay the same throughout each
+    window, and a constant 1, are ``fixed`` instead and weighed only once; ``moving`` marks the other weights. The
+    ``gates`` of a step are emit, admit, retain and candidate, and its ``cells`` are those before it.
     """
 
     sources: np.ndarray
+    fixed: np.ndarray
+    moving: np.ndarray
     gates: np.ndarray
     cells: np.ndarray
 
-    def summaries(self, readouts: int) -> np.ndarray:
-        """The states after each of the last steps, one row per window and step."""
+    def summaries(self) -> np.ndarray:
+        """The states after the last step, one row per window."""
         _, directions, units, _ = self.cells.shape
-        return self.sources[-readouts:, :, :units].transpose(3, 0, 1, 2).reshape(-1, directions * units)
+        return self.sources[-1, :, :units].reshape(directions * units, -1).T
 
 
 @dataclass(frozen=True)
 class LstmNetwork:
-    """The shape of a network. Its weights are one flat array, so that Spark can average them.
-
-    A one-way network can be read out after each of a window's last steps. One pass then serves that
-    many successive windows, which share all but a few steps.
-    """
+    """The shape of a network. Its weights are one flat array, so that Spark can average them."""
 
     features: int
     units: int
@@ -75,23 +74,23 @@ class LstmNetwork:
         layer[2, :, :, -1] = 1
         return weights
 
-    def predict(self, weights: np.ndarray, windows: np.ndarray, readouts: int = 1) -> np.ndarray:
-        """One row of outputs per window and readout, for a stack shaped (window, step, feature)."""
+    def predict(self, weights: np.ndarray, windows: np.ndarray) -> np.ndarray:
+        """One row of outputs per window, for a stack shaped (window, step, feature)."""
         layer, head, head_bias = self._parts(weights)
-        return _forward(layer, windows).summaries(readouts) @ head + head_bias
+        return _forward(layer, windows).summaries() @ head + head_bias
 
     def gradient(
-        self, weights: np.ndarray, windows: np.ndarray, loss: Loss, chance: np.random.Generator, readouts: int = 1
+        self, weights: np.ndarray, windows: np.ndarray, loss: Loss, chance: np.random.Generator
     ) -> tuple[float, np.ndarray]:
-        """The loss on a batch, under dropout, and its gradient by backpropagation through time."""
+        """The loss on a batch, under dropout, and its gradient by backpropagation through all steps."""
         layer, head, head_bias = self._parts(weights)
         trace = _forward(layer, windows)
-        summaries = trace.summaries(readouts)
+        summaries = trace.summaries()
         kept = (chance.random(summaries.shape) >= self.dropout) / (1 - self.dropout)
         value, slope = loss((summaries * kept) @ head + head_bias)
 
-        summary_slopes = ((slope @ head.T) * kept).reshape(len(windows), readouts, -1, self.units)
-        layer_slope = _backward(layer, trace, summary_slopes.transpose(1, 2, 3, 0))
+        summary_slopes = ((slope @ head.T) * kept).reshape(len(windows), -1, self.units)
+        layer_slope = _backward(layer, trace, summary_slopes.transpose(1, 2, 0))
         slopes = [layer_slope, (summaries * kept).T @ slope, slope.sum(axis=0)]
         return value, np.concatenate([part.ravel() for part in slopes], dtype=weights.dtype)
 
@@ -108,41 +107,41 @@ class LstmNetwork:
 
 
 def _forward(layer: np.ndarray, windows: np.ndarray) -> _Trace:
-    (count, length, _), (_, directions, units, width) = windows.shape, layer.shape
-    sources = np.empty((length + 1, directions, width, count), dtype=layer.dtype)
+    (count, length, _), (_, directions, units, _) = windows.shape, layer.shape
+    varies = (windows != windows[:, :1]).any(axis=0).any(axis=0)
+    moving = np.concatenate([np.ones(units, bool), varies, [False]])
+    fixed = np.vstack([windows[:, 0, ~varies].T, np.ones(count)]).astype(layer.dtype)
+
+    sources = np.empty((length + 1, directions, moving.sum(), count), dtype=layer.dtype)
     gates = np.empty((length, 4, directions, units, count), dtype=layer.dtype)
     cells = np.empty((length + 1, directions, units, count), dtype=layer.dtype)
-    states, inputs = sources[:, :, :units], sources[:-1, :, units:-1]
-    states[0], cells[0], sources[:, :, -1] = 0, 0, 1
-    inputs[:, 0] = windows.transpose(1, 2, 0)
+    states, inputs = sources[:, :, :units], sources[:-1, :, units:]
+    states[0], cells[0] = 0, 0
+    inputs[:, 0] = windows.compress(varies, axis=2).transpose(1, 2, 0)
     inputs[:, 1:] = inputs[::-1, :1]
 
     # The first three gates are sigmoids, and sigmoid(x) = tanh(x / 2) / 2 + 1 / 2, so one tanh serves all four.
     halved = np.concatenate([layer[:3] / 2, layer[3:]])
+    stepping, base = halved.compress(moving, axis=3), halved[..., ~moving] @ fixed
     for at, gate in enumerate(gates):
-        np.tanh(np.matmul(halved, sources[at], out=gate), out=gate)
+        np.matmul(stepping, sources[at], out=gate)
+        gate += base
+        np.tanh(gate, out=gate)
         sigmoids = gate[:3]
         sigmoids *= 0.5
         sigmoids += 0.5
         emit, admit, retain, candidate = gate
         cell = np.add(retain * cells[at], admit * candidate, out=cells[at + 1])
         np.multiply(emit, np.tanh(cell), out=states[at + 1])
-    return _Trace(sources, gates, cells)
+    return _Trace(sources, fixed, moving, gates, cells)
 
 
-def _backward(layer: np.ndarray, trace: _Trace, readout_slopes: np.ndarray) -> np.ndarray:
-    """The slope of the layer's weights, given that of the states after each of the last steps."""
-    layer_slope = np.zeros_like(layer)
+def _backward(layer: np.ndarray, trace: _Trace, summary_slopes: np.ndarray) -> np.ndarray:
+    """The slope of the layer's weights, given that of the states after the last step."""
     to_states = np.ascontiguousarray(layer[..., : layer.shape[2]].swapaxes(2, 3))
-    state_slope, cell_slope = np.zeros_like(trace.cells[:2])
-    pending = list(readout_slopes.astype(layer.dtype))
-    negligible = np.abs(readout_slopes).max() * np.finfo(layer.dtype).eps
+    stepping_slope, base_slope = np.zeros_like(layer.compress(trace.moving, axis=3)), np.zeros_like(trace.gates[0])
+    state_slope, cell_slope = summary_slopes.astype(layer.dtype), np.zeros_like(trace.cells[0])
     for at in reversed(range(len(trace.gates))):
-        if pending:
-            state_slope += pending.pop()
-        elif at % 16 == 0 and max(np.abs(state_slope).max(), np.abs(cell_slope).max()) <= negligible:
-            # What earlier steps would add is below the precision of the sums.
-            break
         emit, admit, retain, candidate = gate = trace.gates[at]
         squashed = np.tanh(trace.cells[at + 1])
         cell_slope += state_slope * emit * (1 - squashed * squashed)
@@ -152,9 +151,14 @@ def _backward(layer: np.ndarray, trace: _Trace, readout_slopes: np.ndarray) -> n
         slopes[2] *= trace.cells[at]
         slopes[3] = admit * (1 - candidate * candidate)
         slopes[1:] *= cell_slope
-        layer_slope += slopes @ np.ascontiguousarray(trace.sources[at].swapaxes(1, 2))
-        state_slope = (to_states @ slopes).sum(axis=0)
+        stepping_slope += slopes @ trace.sources[at].swapaxes(1, 2)
+        base_slope += slopes
+        # Fading slopes are kept off the subnormal numbers, on which many processors are very slow.
+        state_slope = (to_states @ slopes).sum(axis=0, initial=1e-20)
         cell_slope *= retain
+
+    layer_slope = np.empty_like(layer)
+    layer_slope[..., trace.moving], layer_slope[..., ~trace.moving] = stepping_slope, base_slope @ trace.fixed.T
     return layer_slope
 
 

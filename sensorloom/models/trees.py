@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -13,15 +12,14 @@ from pyspark.sql import functions as F
 
 from sensorloom.operators.columns import require_columns
 from sensorloom.operators.splits import DEFAULT_SEED
-from sensorloom.session import shuffle_width
 from sensorloom.sources import scratch, storage
 
 BOOSTED_TREES = 200
+# Every level of every tree is a Spark job, so more partitions pay only from about a million rows each.
+DEFAULT_PARTITIONS = 4
 
 _MODEL_TYPES = {kind.__name__: kind for kind in (RandomForestRegressionModel, GBTRegressionModel)}
 _VECTOR = "_features"
-# Every level of every tree is a Spark job, so small tasks would mostly wait to be scheduled.
-_FEWEST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK = 50_000, 2_000_000
 
 
 def random_forest(trees: int = 20, seed: int = DEFAULT_SEED) -> RandomForestRegressor:
@@ -36,16 +34,25 @@ def boosted_trees(trees: int = BOOSTED_TREES, learning_rate: float = 0.1, seed:
 
 @dataclass(frozen=True)
 class TreeModel:
-    """A fitted ensemble with its ordered features and, for each, the training mean that replaces a null."""
+    """A fitted ensemble with its ordered features and, for each, the training mean that replaces a null.
+
+    Spark ML draws its samples per partition, so their number is as much a part of the recipe as the seed.
+    """
 
     ensemble: RandomForestRegressionModel | GBTRegressionModel
     feature_means: dict[str, float]
+    partitions: int
 
     @classmethod
     def fit(
-        cls, rows: DataFrame, features: Sequence[str], target: str, learner: RandomForestRegressor | GBTRegressor
+        cls,
+        rows: DataFrame,
+        features: Sequence[str],
+        target: str,
+        learner: RandomForestRegressor | GBTRegressor,
+        partitions: int = DEFAULT_PARTITIONS,
     ) -> TreeModel:
-        """Fit on all rows. The same rows give the same trees, in whatever order or partitions they come."""
+        """Fit on all rows. The same rows give the same trees, however they are laid out and on any cluster."""
         require_columns(rows, [*features, target])
         # Single precision hides the order in which the partial sums were added.
         count, *means = rows.agg(F.count("*"), *(F.avg(name).cast("float") for name in features)).first()
@@ -53,29 +60,29 @@ class TreeModel:
             raise ValueError("There are no rows to fit the trees on")
         feature_means = {name: mean or 0.0 for name, mean in zip(features, means)}
 
-        # Copies become a weight, so that they cannot pile up in one task. Spark ML draws its samples
-        # per partition, which is why both the partitioning and the order are pinned.
+        # Copies become a weight, so that they cannot pile up in one task.
         examples = (
             rows.groupBy(_feature_array(feature_means).alias(_VECTOR), F.col(target).cast("double").alias("label"))
             .count()
-            .repartition(_tasks_for(rows.sparkSession, count), _VECTOR, "label")
+            .repartition(partitions, _VECTOR, "label")
             .sortWithinPartitions(_VECTOR, "label")
             .withColumn(_VECTOR, array_to_vector(_VECTOR))
         )
         scratch.enable_checkpoints(rows.sparkSession)
-        return cls(learner.fit(examples, {learner.featuresCol: _VECTOR, learner.weightCol: "count"}), feature_means)
+        ensemble = learner.fit(examples, {learner.featuresCol: _VECTOR, learner.weightCol: "count"})
+        return cls(ensemble, feature_means, partitions)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> TreeModel:
         """Read a model written by :meth:`save`."""
         saved = storage.read_json(spark, f"{folder}/features.json")
-        return cls(_MODEL_TYPES[saved["type"]].read().session(spark).load(f"{folder}/ensemble"), saved["feature_means"])
+        return cls(_MODEL_TYPES[saved.pop("type")].read().session(spark).load(f"{folder}/ensemble"), **saved)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the trees together with their feature list."""
         self.ensemble.write().session(spark).save(f"{folder}/ensemble")
-        description = {"type": type(self.ensemble).__name__, "feature_means": self.feature_means}
-        storage.write_json(spark, f"{folder}/features.json", description)
+        recipe = {"feature_means": self.feature_means, "partitions": self.partitions}
+        storage.write_json(spark, f"{folder}/features.json", {"type": type(self.ensemble).__name__, **recipe})
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction`` to batch or streaming rows."""
@@ -84,12 +91,6 @@ class TreeModel:
         return self.ensemble.transform(vectors).drop(_VECTOR)
 
 
-def _tasks_for(spark: SparkSession, rows: int) -> int:
-    """The session's usual number of tasks, unless that would make them too small or too large."""
-    fewest, most = (math.ceil(rows / size) for size in (_MOST_ROWS_PER_TASK, _FEWEST_ROWS_PER_TASK))
-    return max(fewest, min(shuffle_width(spark), most))
-
-
 def _feature_array(feature_means: dict[str, float]) -> Column:
     filled = [F.coalesce(name, F.lit(mean)) for name, mean in feature_means.items()]
     # Without any feature the trees can still learn the mean, given a constant to look at.

@@ -10,8 +10,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorloom.functions.values import ColumnOrName, as_column
+from sensorloom.session import shuffle_width
 from sensorloom.sources.scratch import materialize
 
+RANGE_BLOCK = "_range_block"
+
 # monotonically_increasing_id keeps the partition above these bits and the row's place below them.
 _ROW_BITS = 33
 _BLOCK_BITS = 15
@@ -44,11 +47,20 @@ def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> Nu
 def counter_block(counter: ColumnOrName) -> Column:
     """A block for :func:`with_preceding`: 32,768 successive values of a rising whole number.
 
-    It suits a counter that mostly takes small steps. With far larger ones, every row is a block of its own.
+    It suits a counter that mostly takes small steps. For any other order, see :func:`with_range_block`.
     """
     return F.shiftright(as_column(counter).cast("bigint"), _BLOCK_BITS)
 
 
+def with_range_block(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+    """Add ``RANGE_BLOCK``, a block for :func:`with_preceding` that suits any order, however sparse its values.
+
+    The rows are sorted into ranges of equal size and stored, so a key has at most one block per partition.
+    """
+    ranged = rows.repartitionByRange(shuffle_width(rows.sparkSession), *key, *order)
+    return materialize(ranged.withColumn(RANGE_BLOCK, F.spark_partition_id()))
+
+
 def with_preceding(
     rows: DataFrame,
     key: Sequence[str],
@@ -88,7 +100,8 @@ def with_preceding(
 
 def number_within(rows: DataFrame, key: Sequence[str], counter: str, name: str) -> DataFrame:
     """Number each key's rows from 0, without gaps, along a whole number that is unique in the key."""
-    return with_preceding(rows, key, [counter], counter_block(counter), sums={name: F.lit(1)})
+    blocked = with_range_block(rows, key, [counter])
+    return with_preceding(blocked, key, [counter], F.col(RANGE_BLOCK), sums={name: F.lit(1)}).drop(RANGE_BLOCK)
 
 
 def first_rows(rows: DataFrame, order: Sequence[Column], count: int, name: str) -> DataFrame:

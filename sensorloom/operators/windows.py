@@ -27,6 +27,10 @@ from sensorloom.session import shuffle_width
 _BLOCK = "_window_block"
 _ENDS_WINDOW = "_ends_window"
 _VALUES = "_window_values"
+_LOT = "_window_lot"
+_LOTS = 1 << 30
+# Windows are shuffled among this many successive rows of a task.
+_SHUFFLED_ROWS = 1 << 17
 _MIN_BLOCK_ROWS = 1024
 # A stack of windows should fit the processor's cache, yet be large enough to pay for the calls on it.
 _STACK_CELLS, _MIN_STACK_WINDOWS = 1 << 16, 32
@@ -147,10 +151,12 @@ class WindowTensors:
         blocks = (
             _overlapping_blocks(rows, key, position, length, block_rows, partitions)
             # The leading hash mixes the sequences, so a learner does not meet them sorted by label.
-            .sortWithinPartitions(F.xxhash64(*key, _BLOCK), *key, _BLOCK, position)
+            .withColumn(_LOT, F.pmod(F.xxhash64(*key, _BLOCK), F.lit(_LOTS)).cast("int"))
+            .sortWithinPartitions(_LOT, *key, _BLOCK, position)
             .select(
                 as_column(values).alias(_VALUES),
                 F.when(wanted, rows_in_window(position, length)).otherwise(0).alias(_ENDS_WINDOW),
+                _LOT,
                 *keep,
             )
         )
@@ -165,10 +171,19 @@ class WindowTensors:
         finally:
             self.blocks.unpersist()
 
+    def count(self) -> int:
+        """The number of windows."""
+        return self.blocks.where(F.col(_ENDS_WINDOW) > 0).count()
+
+    def part(self, number: int, parts: int) -> WindowTensors:
+        """One of several random parts, made of whole blocks, that together hold every window once."""
+        in_part = F.col(_LOT).between(number * _LOTS // parts, (number + 1) * _LOTS // parts - 1)
+        return WindowTensors(self.blocks.where(in_part), self.length)
+
     def map(self, function: Callable[[np.ndarray], Sequence[np.ndarray]], names: Sequence[str]) -> DataFrame:
         """One row per window: the kept columns and, under ``names``, its row of each matrix from ``function``."""
         length = self.length
-        kept = self.blocks.schema.fields[2:]
+        kept = self.blocks.schema.fields[3:]
         schema = StructType([*kept, *(StructField(name, ArrayType(DoubleType())) for name in names)])
         columns = schema.names
 
@@ -184,7 +199,7 @@ class WindowTensors:
         size: int,
         *,
         batch_size: int | None = None,
-        seed: int | None = None,
+        seed: Sequence[int] | None = None,
     ) -> np.ndarray:
         """Reduce each task's windows to ``size`` numbers with ``function``, and add those up in Spark.
 
@@ -203,13 +218,26 @@ class WindowTensors:
         return total
 
 
+def _regrouped(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of a fixed size, whatever size the session hands over."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        while sum(map(len, held)) >= size:
+            rows = pa.concat_batches(held)
+            yield rows.slice(0, size)
+            held = [rows.slice(size)]
+    if held:
+        yield pa.concat_batches(held)
+
+
 def _window_batches(
-    batches: Iterable[pa.RecordBatch], length: int, batch_size: int | None, seed: int | None
+    batches: Iterable[pa.RecordBatch], length: int, batch_size: int | None, seed: Sequence[int] | None
 ) -> Iterator[WindowBatch]:
     """Cut a task's sorted rows into stacks of windows, carrying the last rows from batch to batch."""
     shuffler = None if seed is None else np.random.default_rng(seed)
     history = None
-    for batch in batches:
+    for batch in _regrouped(batches, _SHUFFLED_ROWS) if shuffler else batches:
         if not batch.num_rows:
             continue
         values = batch[_VALUES].flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
@@ -224,7 +252,7 @@ def _window_batches(
         ends = np.flatnonzero(collected)
         if shuffler:
             shuffler.shuffle(ends)
-        kept = batch.drop_columns([_VALUES, _ENDS_WINDOW])
+        kept = batch.drop_columns([_VALUES, _ENDS_WINDOW, _LOT])
         stack_size = batch_size or max(_MIN_STACK_WINDOWS, _STACK_CELLS // (length * width))
         for start in range(0, len(ends), stack_size):
             chosen = ends[start : start + stack_size]

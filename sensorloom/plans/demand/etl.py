@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 from sensorloom.operators.columns import stack
 from sensorloom.operators.encoding import category_codes, one_hot_columns
 from sensorloom.operators.joins import lookup
-from sensorloom.plans.demand.features import MEASURED, FeatureCoding, MatrixLayout, Surroundings, add_features
+from sensorloom.plans.demand.features import (
+    FEATURE_COLUMNS,
+    MEASURED,
+    TIME_SIGNALS,
+    FeatureCoding,
+    MatrixLayout,
+    Surroundings,
+    add_features,
+)
 from sensorloom.plans.demand.history import read_demand_files, typed_demand
 from sensorloom.plans.places.landmarks import read_landmark_counts
 from sensorloom.plans.places.stations import located_stations
@@ -23,6 +31,17 @@ from sensorloom.sources.scratch import materialize
 from sensorloom.sources.tables import load_table
 from sensorloom.sources.versions import publish_version
 
+DEMAND_TABLE = {name: kind for name, kind in FEATURE_COLUMNS.items() if name not in TIME_SIGNALS}
+
+
+def demand_table(trips: DataFrame, stations: DataFrame, surroundings: Surroundings) -> DataFrame:
+    """The trips of each hour with weather and zip of departure, with landmarks, weather and the zip's code."""
+    # Trips are counted before anything else is joined, and scanned only this once.
+    counts = count_by_hour_and_zip(trips, stations)
+    counts = materialize(lookup(counts, surroundings.weather, {"start_time": "time"}, "left_semi"))
+    zip_codes = category_codes(counts, "zip", "zip_index").rows
+    return lookup(surroundings.attach(counts).fillna({"landmarks": 0}), zip_codes, "zip").select(*DEMAND_TABLE)
+
 
 def build_demand_table(spark: SparkSession, data_dir: str, output: str, zip_columns: int = 0) -> DataFrame:
     """Count raw trips per hour and zip, add landmarks, weather and the zip's code, and write CSV.
@@ -32,13 +51,9 @@ def build_demand_table(spark: SparkSession, data_dir: str, output: str, zip_colu
     stations, surroundings = concurrently(
         spark, lambda: located_stations(spark, data_dir), lambda: Surroundings.from_tables(spark, data_dir)
     )
-    # Trips are counted before anything else is joined, and scanned only this once.
-    counts = count_by_hour_and_zip(load_table(spark, data_dir, "trips"), stations)
-    counts = materialize(lookup(counts, surroundings.weather, {"start_time": "time"}, "left_semi"))
-    zip_codes = category_codes(counts, "zip", "zip_index").rows
-    table = lookup(surroundings.attach(counts).fillna({"landmarks": 0}), zip_codes, "zip")
+    table = demand_table(load_table(spark, data_dir, "trips"), stations, surroundings)
     if zip_columns:
-        table = one_hot_columns(table, "zip", MatrixLayout.fit(counts, zip_columns).zips)
+        table = one_hot_columns(table, "zip", MatrixLayout.fit(table, zip_columns).zips)
     write_csv(table, output)
     return table
 

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sensorloom.operators.series import STEP
 from sensorloom.operators.splits import TEST
-from sensorloom.plans.demand import epochs, etl, forecasting, history, live, retraining
+from sensorloom.plans.demand import epochs, etl, forecasting, history, live, monitoring, retraining
 from sensorloom.plans.demand.features import FeatureCoding, Surroundings, add_features, zip_members
+from sensorloom.plans.demand.published import DemandModel
 from sensorloom.session import concurrently
 from sensorloom.sources.scratch import new_folder
 from sensorloom.sources.tables import load_table
@@ -28,7 +29,7 @@ def _feed(spark: SparkSession, data_dir: str) -> Feed:
 
 
 def _history_context(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Surroundings, FeatureCoding]:
-    demand = history.typed_demand(load_table(spark, data_dir, "trips_hourly", spread=True))
+    demand = history.typed_demand(load_table(spark, data_dir, "trips_hourly"))
     context = concurrently(spark, lambda: Surroundings.from_tables(spark, data_dir), lambda: FeatureCoding.fit(demand))
     return demand, *context
 
@@ -101,7 +102,7 @@ def demand_forecast_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved forecaster's test errors for each hour of the horizon."""
     models = new_folder(spark, "models")
     test_windows = forecasting.fit_forecaster(spark, data_dir, models).windows([TEST])
-    return forecasting.errors_by_horizon(forecasting.hindcast(test_windows, forecasting.load_forecaster(spark, models)))
+    return forecasting.errors_by_horizon(forecasting.hindcast(test_windows, DemandModel.load(spark, models).forecaster))
 
 
 def demand_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,6 +138,21 @@ def demand_stream_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return live.forecast_demand_stream(spark, _feed(spark, data_dir), data_dir, *folders)
 
 
+def demand_recurrent_serve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved network's forecasts, as landed while streaming all demand records."""
+    folders = [new_folder(spark, label) for label in ("models", "forecasts", "quarantine")]
+    epochs.train_recurrent_forecaster(spark, data_dir, folders[0])
+    return live.forecast_demand_stream(spark, _feed(spark, data_dir), data_dir, *folders)
+
+
+def demand_forecast_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The errors of the live forecasts per zip and day, after streaming all records and all landed forecasts."""
+    models, landing = _published_forecaster(spark, data_dir), new_folder(spark, "forecasts")
+    scorer_quarantine, errors, quarantine = (new_folder(spark, label) for label in ("refused", "errors", "quarantine"))
+    live.forecast_demand_stream(spark, _feed(spark, data_dir), data_dir, models, landing, scorer_quarantine)
+    return monitoring.monitor_forecasts(spark, _feed(spark, data_dir), data_dir, landing, errors, quarantine)
+
+
 def demand_forecast_push(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outbox of forecasts after streaming all demand records."""
     folders = _published_forecaster(spark, data_dir), new_folder(spark, "outbox"), new_folder(spark, "quarantine")
@@ -164,3 +180,9 @@ def demand_train_set_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def demand_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The retrained forecaster's predictions for the days after its training window."""
     return retraining.retrain_forecaster(spark, data_dir, new_folder(spark, "history"), new_folder(spark, "models"))
+
+
+def demand_recurrent_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The retrained network's predictions for the days after its training window."""
+    folders = new_folder(spark, "history"), new_folder(spark, "models")
+    return retraining.retrain_recurrent_forecaster(spark, data_dir, *folders)

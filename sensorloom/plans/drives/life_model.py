@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorloom.models.trees import TreeModel, random_forest
+from sensorloom.models.trees import DEFAULT_PARTITIONS, TreeModel, random_forest
 from sensorloom.operators.columns import complete_columns, stack
 from sensorloom.operators.joins import drop_matching, lookup
 from sensorloom.operators.metrics import regression_metrics
@@ -42,15 +42,17 @@ def split_by_report(labelled: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     return split_randomly(labelled, DRIVE_DAY, TEST_SHARE, seed)
 
 
-def predict_held_out(split_rows: DataFrame, features: Sequence[str]) -> DataFrame:
+def predict_held_out(split_rows: DataFrame, features: Sequence[str], partitions: int) -> DataFrame:
     """Fit a random forest on the training rows and add its ``prediction`` to the test rows."""
     training, test = (split_rows.where(F.col("split") == side) for side in (TRAIN, TEST))
     if training.isEmpty():
         return test.withColumn("prediction", F.lit(None).cast("double"))
-    return TreeModel.fit(training, features, "useful_life", random_forest()).predict(test)
+    return TreeModel.fit(training, features, "useful_life", random_forest(), partitions).predict(test)
 
 
-def evaluate_life_forest(spark: SparkSession, data_dir: str, labelled_output: str) -> DataFrame:
+def evaluate_life_forest(
+    spark: SparkSession, data_dir: str, labelled_output: str, partitions: int = DEFAULT_PARTITIONS
+) -> DataFrame:
     """Write the labelled reports as CSV, fit a forest on 70% of the failed drives and predict the others."""
     labelled, features = gap_free_training_rows(load_table(spark, data_dir, "drive_days"))
     split_rows, complete, _ = concurrently(
@@ -61,13 +63,14 @@ def evaluate_life_forest(spark: SparkSession, data_dir: str, labelled_output: st
     )
     if complete != features:
         raise ValueError(f"The inputs {sorted(set(features) - set(complete))} hold nulls")
-    predicted = materialize(predict_held_out(split_rows, features).select(*DRIVE_DAY, "useful_life", "prediction"))
+    held_out = predict_held_out(split_rows, features, partitions)
+    predicted = materialize(held_out.select(*DRIVE_DAY, "useful_life", "prediction"))
     errors = predicted.agg(*regression_metrics("useful_life", "prediction")).first()
     log.info("R squared on the test drives: %s", errors.r2)
     return predicted
 
 
-def compare_splits(text_rows: DataFrame) -> DataFrame:
+def compare_splits(text_rows: DataFrame, partitions: int = DEFAULT_PARTITIONS) -> DataFrame:
     """The same forest tested on held-out drives and on held-out reports, which flatter it."""
     labelled, features = gap_free_training_rows(text_rows)
 
@@ -76,8 +79,8 @@ def compare_splits(text_rows: DataFrame) -> DataFrame:
             F.count("*").alias("reports"), (F.min("split") != F.max("split")).alias("shared")
         )
         reports, shared = drives.agg(F.sum("reports"), F.count_if("shared")).first()
-        errors = predict_held_out(split_rows, features).agg(*regression_metrics("useful_life", "prediction"))
-        return errors.select(
+        held_out = predict_held_out(split_rows, features, partitions)
+        return held_out.agg(*regression_metrics("useful_life", "prediction")).select(
             F.lit(method).alias("method"),
             F.lit(reports or 0).cast("bigint").alias("reports"),
             F.col("count").alias("test_reports"),
@@ -105,11 +108,12 @@ def load_life_model(spark: SparkSession, models: str, version: int | None = None
     return TreeModel.load(spark, version_path(spark, models, version))
 
 
-def train_life_model(spark: SparkSession, data_dir: str, models: str) -> int:
+def train_life_model(spark: SparkSession, data_dir: str, models: str, partitions: int = DEFAULT_PARTITIONS) -> int:
     """Fit a forest on the 15 streamed features of all failed drives' stored reports, and publish it."""
     labelled = label_reports(dated_reports(load_table(spark, data_dir, "drive_days")))
     rows = materialize(read_measures(labelled.select(*DRIVE_FEATURES, "useful_life"), DRIVE_FEATURES))
-    return publish_life_model(spark, models, TreeModel.fit(rows, DRIVE_FEATURES, "useful_life", random_forest()))
+    model = TreeModel.fit(rows, DRIVE_FEATURES, "useful_life", random_forest(), partitions)
+    return publish_life_model(spark, models, model)
 
 
 def rank_fleet_by_risk(spark: SparkSession, data_dir: str, models: str) -> DataFrame:

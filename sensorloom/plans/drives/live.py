@@ -9,11 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorloom.models.trees import TreeModel
-from sensorloom.operators.joins import keep_matching
 from sensorloom.operators.lifetimes import remaining_life
 from sensorloom.plans.drives.reports import DRIVE_DAY, dated_reports, is_failure
 from sensorloom.sources.json_files import read_json_folder
-from sensorloom.sources.keyed_table import KeyedTable
+from sensorloom.sources.keyed_table import KeyedTable, key_bucket
 from sensorloom.sources.schemas import ddl
 from sensorloom.sources.scratch import materialize
 from sensorloom.sources.tables import load_table
@@ -21,7 +20,7 @@ from sensorloom.sources.versions import version_path
 from sensorloom.streaming.feeds import Feed
 from sensorloom.streaming.landing import describe_landed, land_payloads
 from sensorloom.streaming.records import DRIVE, consume_complete
-from sensorloom.streaming.sinks import append_parquet, land_json, read_parquet_batches
+from sensorloom.streaming.sinks import land_json
 from sensorloom.streaming.subscribers import Outbox
 
 # The payload fields shown beside each landed document.
@@ -60,7 +59,7 @@ def push_drive_predictions(
 ) -> DataFrame:
     """Address every new prediction to each dashboard that is connected when its report arrives."""
     model = _newest_model(spark, models)
-    box = Outbox(spark, DRIVE.stream_name, connection_events, outbox, _MESSAGE)
+    box = Outbox(spark, feed, DRIVE.stream_name, connection_events, outbox, _MESSAGE)
 
     def push(reports: DataFrame, batch_id: int) -> None:
         box.send(model().predict(reports), batch_id)
@@ -75,22 +74,18 @@ def maintain_life_labels(spark: SparkSession, feed: Feed, data_dir: str, labels:
     A failure labels its drive's whole past, and a later report moves all its labels. So the days on
     which each drive reported are kept, and each batch labels anew the failed drives that it mentions.
     """
-    table = KeyedTable(spark, labels, _LABEL, DRIVE_DAY)
-    reported_days = feed.state_folder("reported_days")
+    bucket = key_bucket(["serial_number"], feed.state_buckets)
+    table = KeyedTable(spark, labels, _LABEL, DRIVE_DAY, bucket)
+    reported_days = KeyedTable(spark, feed.state_folder("reported_days"), _DAY, [*DRIVE_DAY, "failed"], bucket)
 
-    def record(reports: DataFrame, version: int) -> DataFrame:
-        append_parquet(reports.select(*DRIVE_DAY, is_failure().alias("failed")), reported_days, version)
-        return read_parquet_batches(spark, reported_days, _DAY)
-
-    def label(days: DataFrame, version: int) -> None:
+    def take_in(reports: DataFrame, version: int) -> None:
+        reported_days.upsert(reports.select(*DRIVE_DAY, is_failure().eqNullSafe(True).alias("failed")).distinct(), version)
+        days = materialize(reported_days.read(matching=reports.select("serial_number")))
         table.upsert(remaining_life(days, "serial_number", "date", F.col("failed")).drop("failed").distinct(), version)
 
-    def relabel(reports: DataFrame, batch_id: int) -> None:
-        days = record(reports, batch_id + 1)
-        affected = keep_matching(days.where("failed"), reports, "serial_number")
-        label(materialize(keep_matching(days, affected, "serial_number")), batch_id + 1)
-
     if table.latest_version() is None:
-        label(record(dated_reports(load_table(spark, data_dir, "drive_days")), 0), 0)
-    consume_complete(spark, feed, DRIVE, quarantine, relabel)
+        take_in(dated_reports(load_table(spark, data_dir, "drive_days")), 0)
+    consume_complete(spark, feed, DRIVE, quarantine, lambda reports, batch_id: take_in(reports, batch_id + 1))
+    reported_days.settle()
+    table.settle()
     return table.read()

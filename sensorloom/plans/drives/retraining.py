@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 from datetime import datetime
 from functools import cache, partial
 
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorloom.functions.clock import time_literal
-from sensorloom.models.trees import BOOSTED_TREES, TreeModel, boosted_trees
+from sensorloom.models.trees import BOOSTED_TREES, DEFAULT_PARTITIONS, TreeModel, boosted_trees
 from sensorloom.operators.columns import select_features, stack
 from sensorloom.operators.filters import trailing_days
 from sensorloom.plans.drives.etl import stack_sources
@@ -64,15 +65,21 @@ def refresh_drive_training_set(
 
 
 def _stored_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_table(spark, data_dir, "drive_days", spread=True)
+    return load_table(spark, data_dir, "drive_days")
 
 
-def _fit_boosted(training_set: DataFrame, trees: int) -> TreeModel:
-    return TreeModel.fit(training_set, DRIVE_FEATURES, "useful_life", boosted_trees(trees))
+def _fit_boosted(training_set: DataFrame, trees: int, partitions: int) -> TreeModel:
+    return TreeModel.fit(training_set, DRIVE_FEATURES, "useful_life", boosted_trees(trees), partitions)
 
 
 def retrain_life_model(
-    spark: SparkSession, data_dir: str, landing: str, models: str, days: int = TRAINING_DAYS, trees: int = BOOSTED_TREES
+    spark: SparkSession,
+    data_dir: str,
+    landing: str,
+    models: str,
+    days: int = TRAINING_DAYS,
+    trees: int = BOOSTED_TREES,
+    partitions: int = DEFAULT_PARTITIONS,
 ) -> DataFrame:
     """Fit boosted trees on the refreshed training set, publish them and apply the saved model to that set.
 
@@ -82,7 +89,7 @@ def retrain_life_model(
     if rows.isEmpty():
         log.warning("No drive failed in the last %d days, so no model is published", days)
         return rows.drop(*DRIVE_FEATURES).withColumn("prediction", F.lit(None).cast("double"))
-    version = publish_life_model(spark, models, _fit_boosted(rows, trees))
+    version = publish_life_model(spark, models, _fit_boosted(rows, trees, partitions))
     return load_life_model(spark, models, version).predict(rows).drop(*DRIVE_FEATURES)
 
 
@@ -97,28 +104,36 @@ def score_and_retrain(
     quarantine: str,
     days: int = TRAINING_DAYS,
     trees: int = BOOSTED_TREES,
+    partitions: int = DEFAULT_PARTITIONS,
 ) -> DataFrame:
     """Land and score the stream, and go on with a retrained model from ``switch_at``.
 
     Version 1 learns from the stored history alone and scores the records that arrive before the switch.
     Version 2 learns from those records too, as landed, and scores the rest. Since a record's arrival
     time picks its version, a replayed batch is scored as before. ``models`` is this job's own folder.
+
+    Landing runs ahead of scoring and always takes all that is waiting. So version 2 does not depend on the order of
+    the files or on batch borders.
     """
     is_early = F.col("arrived_at") < time_literal(switch_at)
+    all_waiting = replace(feed, checkpoint=feed.state_folder("landing"), files_per_batch=None, poll_every=None)
+
+    def land(reports: DataFrame, batch_id: int) -> None:
+        land_payload_batch(reports, landing, batch_id)
 
     @cache
     def model(version: int) -> TreeModel:
         if version not in numbers_in(spark, models):
             landed = read_landed(spark, landing).where(is_early) if version == 2 else empty_frame(spark, LANDED_PAYLOAD)
             rows = materialize(recent_failures(_stored_reports(spark, data_dir), landed, days))
-            publish_life_model(spark, models, _fit_boosted(rows, trees), version)
+            publish_life_model(spark, models, _fit_boosted(rows, trees, partitions), version)
         return load_life_model(spark, models, version)
 
     def score(reports: DataFrame, version: int) -> DataFrame:
         return model(version).predict(reports).withColumn("model_version", F.lit(version))
 
     def handle(reports: DataFrame, batch_id: int) -> None:
-        land_payload_batch(reports, landing, batch_id)
+        consume_complete(spark, all_waiting, DRIVE, quarantine, land, with_text=True)
         steps = [partial(score, reports.where(is_early), 1)]
         if not reports.where(~is_early).isEmpty():
             steps.append(partial(score, reports.where(~is_early), 2))
@@ -126,5 +141,5 @@ def score_and_retrain(
         scored = stack(concurrently(spark, *steps))
         land_json(scored.select(*_VERSIONED_PREDICTION, "arrived_at"), predictions, batch_id)
 
-    consume_complete(spark, feed, DRIVE, quarantine, handle, with_text=True)
+    consume_complete(spark, feed, DRIVE, None, handle)
     return read_json_folder(spark, predictions, ddl(_VERSIONED_PREDICTION))

@@ -50,13 +50,14 @@ def _consume_buffered(
 
     The buffers hold unscaled readings, so they stay valid when a model with new limits is published.
     """
-    buffers = RecordBuffers(feed.state_folder("buffers"), PHONE, "tick_num", WINDOW_READINGS)
+    buffers = RecordBuffers(feed, PHONE, "tick_num", WINDOW_READINGS)
 
     def advance(records: DataFrame, batch_id: int) -> None:
         rows = buffers.advance(records.select(*_READING, "arrived_at", *SENSORS), batch_id)
         handle(rows.withColumnRenamed("position", STEP), batch_id)
 
     consume_complete(spark, feed, MOTION, quarantine, advance)
+    buffers.settle()
 
 
 def window_motion_stream(spark: SparkSession, feed: Feed, limits_file: str, output: str, quarantine: str) -> DataFrame:
@@ -98,7 +99,7 @@ def push_activity_predictions(
     spark: SparkSession, feed: Feed, models: str, connection_events: str, outbox: str, quarantine: str
 ) -> DataFrame:
     """Address every new prediction to each dashboard that is connected when its reading arrives."""
-    box = Outbox(spark, MOTION.stream_name, connection_events, outbox, _MESSAGE)
+    box = Outbox(spark, feed, MOTION.stream_name, connection_events, outbox, _MESSAGE)
 
     def push(rows: DataFrame, batch_id: int) -> None:
         box.send(_classify_new(rows, ActivityModel.load(spark, models)), batch_id)

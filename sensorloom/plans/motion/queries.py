@@ -15,7 +15,7 @@ from sensorloom.session import concurrently
 from sensorloom.sources import storage
 from sensorloom.sources.schemas import SENSORS
 from sensorloom.sources.scratch import new_folder
-from sensorloom.sources.tables import load_table, table_path
+from sensorloom.sources.tables import load_table, read_raw_table, table_path
 from sensorloom.streaming.feeds import Feed
 from sensorloom.streaming.records import MOTION, complete_records
 
@@ -72,7 +72,7 @@ def motion_activity_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def motion_series_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every subject's acceleration curve for one sitting and one downstairs trial."""
-    return readings.acceleration_curves(_raw(spark, data_dir))
+    return readings.acceleration_curves(read_raw_table(spark, data_dir, "motion_readings"))
 
 
 def motion_trial_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +116,7 @@ def motion_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def motion_labels_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streamed readings paired with the recorded labels by row position."""
-    records = complete_records(load_table(spark, data_dir, "stream_records", spread=True), MOTION)
+    records = complete_records(load_table(spark, data_dir, "stream_records"), MOTION)
     return labels.pair_labels_by_position(records, _raw(spark, data_dir))
 
 
@@ -182,3 +182,9 @@ def activity_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The retrained classifier's predictions for the held-out windows."""
     folders = _retraining_folders(spark, data_dir)
     return retraining.retrain_activity_model(spark, data_dir, *folders, new_folder(spark, "models"))
+
+
+def activity_recurrent_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The retrained network's predictions for the held-out windows."""
+    folders = _retraining_folders(spark, data_dir)
+    return retraining.retrain_recurrent_activity_model(spark, data_dir, *folders, new_folder(spark, "models"))

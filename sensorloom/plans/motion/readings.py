@@ -17,6 +17,7 @@ from sensorloom.operators.joins import lookup
 from sensorloom.operators.ordering import counter_block, with_preceding
 from sensorloom.operators.series import STEP
 from sensorloom.sources.schemas import SENSOR_VECTORS, SENSORS
+from sensorloom.sources.tables import blanks_to_null
 
 # Downstairs, upstairs, walking, jogging, sitting and standing.
 ACTIVITIES = ("dws", "ups", "wlk", "jog", "sit", "std")
@@ -118,11 +119,17 @@ def activity_statistics(raw: DataFrame) -> DataFrame:
     return round_columns(summary, ["min_value", "max_value", "mean_value"], 5)
 
 
-def acceleration_curves(raw: DataFrame, activities: Sequence[str] = ("sit", "dws")) -> DataFrame:
-    """Every subject's whole acceleration curve for the first trial of each of the activities."""
-    activity, trial = F.col("test_type"), F.col("test_trial_number")
-    firsts = trial_rows(raw).agg(*(F.min(F.when(activity == name, trial)) for name in activities)).first()
-    chosen = any_of((activity == name) & (trial == first) for name, first in zip(activities, firsts))
-    curves = with_magnitudes(with_clock(numbered_readings(trial_rows(raw).where(chosen))))
+def acceleration_curves(stored: DataFrame, activities: Sequence[str] = ("sit", "dws")) -> DataFrame:
+    """Every subject's whole acceleration curve for the first trial of each of the activities.
+
+    It takes the readings as stored, so that the scans can skip whatever lies in other folders.
+    """
+    path = F.col("source_path")
+    candidates = trial_rows(stored.where(any_of(path.startswith(f"{name}_") for name in activities)))
+    # A trial has at most two digits, which bounds the number of folders.
+    folders = candidates.select("test_type", "test_trial_number", F.substring_index(path, "/", 1)).distinct().collect()
+    firsts = {activity: trial for activity, trial, _ in sorted(folders, reverse=True)}
+    chosen = any_of(path.startswith(f"{folder}/") for activity, trial, folder in folders if trial == firsts[activity])
+    curves = with_magnitudes(with_clock(numbered_readings(blanks_to_null(stored.where(chosen)))))
     acceleration = [*SENSOR_VECTORS["user_acceleration"], "user_acceleration"]
     return curves.select(*READING, *PATH_COLUMNS, "time_since_start", *acceleration)

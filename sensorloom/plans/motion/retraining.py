@@ -9,16 +9,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorloom.functions.clock import within
+from sensorloom.models.training import DEFAULT_SHARDS, AveragedAdam
 from sensorloom.operators.aggregates import first_per_key
 from sensorloom.operators.ordering import number_within
 from sensorloom.operators.series import STEP
-from sensorloom.plans.motion.activity_model import classify_held_out, fit_activity_model
+from sensorloom.operators.splits import DEFAULT_SEED
+from sensorloom.plans.motion.activity_model import (
+    NETWORK_BATCH,
+    NETWORK_RATE,
+    NETWORK_UNITS,
+    classify_held_out,
+    fit_activity_model,
+    recurrent_learner,
+)
 from sensorloom.plans.motion.live import PHONE
 from sensorloom.plans.motion.readings import has_all_sensors, with_clock
+from sensorloom.plans.motion.windows import WINDOW_READINGS
 from sensorloom.sources.intake import Intake
 from sensorloom.sources.schemas import SENSORS, ddl
 from sensorloom.sources.scratch import materialize
-from sensorloom.sources.tables import load_table
+from sensorloom.sources.tables import empty_frame, load_table
 from sensorloom.sources.versions import publish_rows, version_path
 from sensorloom.streaming.landing import LANDED_PAYLOAD, complete_landed
 from sensorloom.streaming.records import MOTION
@@ -38,7 +48,13 @@ _STORED_ROW = {
     **dict.fromkeys(SENSORS, "double"),
     "sequence_number": "bigint",
 }
-_LABELS_REPORTED = 20
+_CHECKED_WINDOW = {
+    "source_path": "string",
+    "end_tick": "bigint",
+    "label": "string",
+    "train_windows": "bigint",
+    "prediction": "string",
+}
 
 
 def refresh_motion_training_set(
@@ -54,7 +70,7 @@ def refresh_motion_training_set(
 
     The first run starts the full set from the rows that training published in ``training_rows``. A
     landed reading keeps the label that it was sent with. Of several for one tick the first counts,
-    whichever run took it.
+    whichever run took it. The rows of every label found are counted in ``<store>/labels``.
     """
 
     def from_history() -> DataFrame:
@@ -66,7 +82,7 @@ def refresh_motion_training_set(
         added = {"source": F.lit("landed"), "recording": F.concat_ws("/", *PHONE)}
         return complete_landed(documents, MOTION).withColumns(added).select(*_STORED_ROW)
 
-    intake = Intake(spark, landing, f"{store}/full", archive)
+    intake = Intake(spark, landing, f"{store}/full", archive, f"{store}/quarantine")
     intake.seed(from_history)
     intake.take(LANDED_PAYLOAD, from_landed)
 
@@ -76,12 +92,17 @@ def refresh_motion_training_set(
     windowed = publish_rows(chosen.drop("sequence_number"), f"{store}/windowed")
     intake.archive_taken()
 
-    labels = windowed.groupBy("test_type").count().orderBy(F.col("test_type").isNotNull(), F.desc("count"))
-    counts = dict(labels.head(_LABELS_REPORTED))
-    log.info("%d rows have no label; the most frequent labels are %s", counts.pop(None, 0), counts)
+    labels = publish_rows(windowed.groupBy("test_type").agg(F.count("*").alias("rows")), f"{store}/labels")
+    found, unlabelled = labels.agg(F.count("test_type"), F.sum(F.when(F.isnull("test_type"), F.col("rows")))).first()
+    log.info("Found %d labels; %d rows have none", found, unlabelled or 0)
     return windowed
 
 
+def _usable_readings(refreshed: DataFrame) -> DataFrame:
+    usable = refreshed.where(has_all_sensors()).dropna(subset="test_type")
+    return materialize(number_within(usable, _RECORDING, "tick_num", STEP))
+
+
 def retrain_activity_model(
     spark: SparkSession,
     data_dir: str,
@@ -95,7 +116,35 @@ def retrain_activity_model(
 ) -> DataFrame:
     """Fit scaling, classes and classifier anew on the refreshed set, publish them and classify the short trials."""
     refreshed = refresh_motion_training_set(spark, training_rows, landing, store, archive, after, until)
-    usable = refreshed.where(has_all_sensors()).dropna(subset="test_type")
-    model = fit_activity_model(materialize(number_within(usable, _RECORDING, "tick_num", STEP)), _RECORDING)
+    model = fit_activity_model(_usable_readings(refreshed), _RECORDING)
     recorded = load_table(spark, data_dir, "motion_readings")
     return classify_held_out(recorded, model.publish(spark, models)).drop("subject_id")
+
+
+def retrain_recurrent_activity_model(
+    spark: SparkSession,
+    data_dir: str,
+    training_rows: str,
+    landing: str,
+    store: str,
+    archive: str,
+    models: str,
+    after: datetime = TRAIN_AFTER,
+    until: datetime = TRAIN_UNTIL,
+    epochs: int = 1,
+    shards: int = DEFAULT_SHARDS,
+    batches_per_round: int = 16,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Fit scaling, classes and a fresh network on the refreshed set, publish them and classify the short trials.
+
+    Without training windows nothing is published, and there are no rows.
+    """
+    readings = _usable_readings(refresh_motion_training_set(spark, training_rows, landing, store, archive, after, until))
+    windows = readings.where(F.col(STEP) >= WINDOW_READINGS - 1).count()
+    if not windows:
+        return empty_frame(spark, ddl(_CHECKED_WINDOW))
+    optimizer = AveragedAdam(NETWORK_RATE, NETWORK_BATCH, seed, shards, batches_per_round)
+    model = fit_activity_model(readings, _RECORDING, recurrent_learner(NETWORK_UNITS, epochs, optimizer))
+    checked = classify_held_out(load_table(spark, data_dir, "motion_readings"), model.publish(spark, models))
+    return checked.withColumn("train_windows", F.lit(windows).cast("bigint")).select(*_CHECKED_WINDOW)

@@ -6,9 +6,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorloom.operators.columns import cast_columns
 from sensorloom.sources import storage
-from sensorloom.sources.csv_files import read_csv_by_name
+from sensorloom.sources.csv_files import read_typed_csv
 from sensorloom.sources.tables import literal_frame
 
 
@@ -24,7 +23,7 @@ class Fixes:
         """The corrections in a folder of CSV files, or else the known ones."""
         if folder is None:
             return literal_frame(spark, self.types, self.known)
-        return cast_columns(read_csv_by_name(spark, folder, list(self.types)).select(*self.types), self.types)
+        return read_typed_csv(spark, folder, self.types)
 
     def for_tables(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The corrections in the folder of this name beside the Parquet tables, or else the known ones."""

@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from contextvars import copy_context
+from functools import cache, partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorloom.operators.columns import cast_columns
 from sensorloom.operators.joins import apply_fixes
 from sensorloom.operators.nearest import POSITION
 from sensorloom.plans.places.fixes import LANDMARK_ZIP_FIXES
 from sensorloom.plans.places.geocoding import geocode
-from sensorloom.sources.csv_files import export_csv, read_csv_by_name
-from sensorloom.sources.tables import load_table
+from sensorloom.sources.csv_files import export_csv, read_typed_csv
+from sensorloom.sources.scratch import materialize
+from sensorloom.sources.tables import blanks_to_null, load_table
 
 COUNT_COLUMNS = {"zip_code": "string", "landmarks": "bigint"}
+_LANDMARK_COLUMNS = {"landmark_id": "bigint", **dict.fromkeys(POSITION, "double")}
 
 
 def count_landmarks(landmarks: DataFrame, address_points: DataFrame, zip_fixes: DataFrame | None = None) -> DataFrame:
@@ -28,6 +33,16 @@ def landmarks_per_zip(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_landmarks(landmarks, address_points, LANDMARK_ZIP_FIXES.for_tables(spark, data_dir))
 
 
+def landmarks_on_demand(spark: SparkSession, data_dir: str) -> Callable[[], DataFrame]:
+    """A source of the counts that works them out when first asked. They outlast the batch that happens to ask."""
+    return cache(partial(copy_context().run, lambda: materialize(landmarks_per_zip(spark, data_dir))))
+
+
+def read_landmark_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The id and position, taken by name, of the landmarks in a folder of CSV files."""
+    return blanks_to_null(read_typed_csv(spark, folder, _LANDMARK_COLUMNS))
+
+
 def build_landmark_counts(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
     """Count the landmarks of each zip and write the counts as CSV for the demand jobs."""
     return export_csv(landmarks_per_zip(spark, data_dir), output)
@@ -35,4 +50,4 @@ def build_landmark_counts(spark: SparkSession, data_dir: str, output: str) -> Da
 
 def read_landmark_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Read the counts from CSV. Zips stay text, so they keep their leading zeros."""
-    return cast_columns(read_csv_by_name(spark, folder, list(COUNT_COLUMNS)).select(*COUNT_COLUMNS), COUNT_COLUMNS)
+    return read_typed_csv(spark, folder, COUNT_COLUMNS)

@@ -14,10 +14,10 @@ DELIVERED_RECORD = "sequence_number bigint, stream_name string, arrived_at times
 
 
 def take_delivered_records(
-    spark: SparkSession, landing: str, table: str, archive: str, run: int | None = None
+    spark: SparkSession, landing: str, table: str, archive: str, quarantine: str, run: int | None = None
 ) -> DataFrame:
-    """Append the records of newly landed JSON files to a table, then archive those files."""
-    intake = Intake(spark, landing, table, archive)
+    """Append the records of newly landed JSON files to a table, then archive those files or set them aside."""
+    intake = Intake(spark, landing, table, archive, quarantine)
     intake.take(DELIVERED_RECORD, run=run)
     log.info("Archived %d files", intake.archive_taken())
     return intake.rows(f"{DELIVERED_RECORD}, run int")

@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 from sensorloom.operators.joins import lookup
 from sensorloom.operators.ordering import number_within
 from sensorloom.session import concurrently
-from sensorloom.sources.keyed_table import KeyedTable
+from sensorloom.sources.keyed_table import KeyedTable, key_bucket
 from sensorloom.sources.schemas import TABLES, ddl
 from sensorloom.streaming.feeds import Feed
-from sensorloom.streaming.records import LAYOUTS, QUARANTINE, consume, decode, decoding_fault, field_fault, once_each
+from sensorloom.streaming.records import LAYOUTS, QUARANTINE, consume, decode, decoding_fault, field_fault
+from sensorloom.streaming.redeliveries import for_each_new
 from sensorloom.streaming.sinks import append_parquet, read_parquet_batches
 
 _RECORD = TABLES["stream_records"]
 _DEVICE = ["stream_name", "shard_key"]
+_SENT = "stream_name string, shard_key string, sent bigint"
 
 
 def route_dead_letters(spark: SparkSession, feed: Feed, passed: str, quarantine: str) -> DataFrame:
@@ -27,14 +29,20 @@ def route_dead_letters(spark: SparkSession, feed: Feed, passed: str, quarantine:
         *(F.when(stream_name == layout.stream_name, field_fault(layout)) for layout in LAYOUTS),
     )
     required = [field.name for layout in LAYOUTS for field in layout.required]
-    checked = decode(once_each(feed.read(spark, "stream_records")), required).withColumn("reason", reason)
-    consume(feed, checked, list(_RECORD), quarantine, lambda rows, batch_id: append_parquet(rows, passed, batch_id))
+    consume(
+        feed,
+        feed.read(spark, "stream_records"),
+        lambda records: decode(records, required).withColumn("reason", reason),
+        list(_RECORD),
+        quarantine,
+        lambda rows, batch_id: append_parquet(rows, passed, batch_id),
+    )
     return read_parquet_batches(spark, quarantine, QUARANTINE)
 
 
 def shard_by_device(spark: SparkSession, feed: Feed, output: str, shards: int = 16) -> DataFrame:
     """Write each record to the folder of its device's shard, numbered in the order the device sent it."""
-    sent = KeyedTable(spark, feed.state_folder("sent"), "stream_name string, shard_key string, sent bigint", _DEVICE)
+    sent = KeyedTable(spark, feed.state_folder("sent"), _SENT, _DEVICE, key_bucket(_DEVICE, feed.state_buckets))
 
     def place(records: DataFrame, batch_id: int) -> None:
         earlier = sent.read(before=batch_id, matching=records)
@@ -51,5 +59,6 @@ def shard_by_device(spark: SparkSession, feed: Feed, output: str, shards: int =
             lambda: sent.upsert(counts.withColumn("sent", sent_before + F.col("count")), batch_id),
         )
 
-    feed.for_each_batch(once_each(feed.read(spark, "stream_records")), place)
+    for_each_new(feed, feed.read(spark, "stream_records"), place)
+    sent.settle()
     return read_parquet_batches(spark, output, ddl({**_RECORD, "device_position": "bigint", "shard": "int"}))

@@ -4,15 +4,24 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sensorloom.functions.values import finite_or_null, read_grouped_number
 from sensorloom.operators.aggregates import first_per_key
 from sensorloom.operators.columns import cast_columns
-from sensorloom.session import concurrently
-from sensorloom.sources.csv_files import SOURCE_FILE, read_csv_by_position, write_csv
+from sensorloom.operators.joins import lookup
+from sensorloom.sources.csv_files import (
+    SOURCE_FILE,
+    file_name_of,
+    read_csv_by_position,
+    read_headers,
+    read_own_csv,
+    source_file,
+    write_csv,
+)
 from sensorloom.sources.schemas import TRIP_COLUMNS
+from sensorloom.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -29,18 +38,25 @@ def read_trip_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def conform_trip_files(spark: SparkSession, trip_files: str, output: str) -> DataFrame:
     """Stack trip files as CSV under the standard header, and check that no row was lost on the way."""
-    trips = read_trip_files(spark, trip_files)
-    write_csv(trips, output, partition_by=[SOURCE_FILE])
-    stacked = read_trip_files(spark, output)
-
-    per_file = trips.groupBy(SOURCE_FILE).count().agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0)))
-    (files, expected), written = concurrently(spark, per_file.first, stacked.count)
-    if written != expected:
-        raise RuntimeError(f"{files} files hold {expected} trips, but {written} were written")
-    log.info("Stacked %d trips from %d files", written, files)
+    read = Observation()
+    write_csv(read_trip_files(spark, trip_files).observe(read, F.count("*").alias("trips")), output, [SOURCE_FILE])
+    stacked = read_own_csv(spark, output, {**TRIP_COLUMNS, "tripduration": "double"}, source_file(spark, output))
+    if (written := stacked.count()) != read.get["trips"]:
+        raise RuntimeError(f"The files hold {read.get['trips']} trips, but {written} were written")
+    log.info("Stacked %d trips", written)
     return stacked
 
 
+def check_trip_headers(spark: SparkSession, trip_files: str) -> DataFrame:
+    """From header lines alone: each trip file's layout, how many files share it, and whether it can be stacked."""
+    names, standard = F.col("column_names"), F.lit(list(TRIP_COLUMNS))
+    headers = read_headers(spark, trip_files).select(file_name_of(F.col("path")), F.col("names").alias("column_names"))
+    files = materialize(headers.distinct())
+    layouts = files.groupBy(names).agg(F.count("*").alias("layout_files"), F.min(SOURCE_FILE).alias("first_file"))
+    verdicts = {"stackable": F.size(names) == F.size(standard), "is_standard": names == standard}
+    return lookup(files, layouts, "column_names").withColumns(verdicts)
+
+
 def header_layouts(trips: DataFrame) -> DataFrame:
     """One row per distinct ``source_header``: who uses it, and how many names are not the standard ones."""
     per_file = trips.groupBy("source_header", SOURCE_FILE).count()

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorloom.functions.clock import add_hours, floor_hour
+from sensorloom.functions.clock import add_hours, floor_hour, week_number
 from sensorloom.plans.places.stations import located_stations
 from sensorloom.plans.trips.enrichment import count_by_hour_and_zip
 from sensorloom.sources.keyed_table import KeyedTable
@@ -30,7 +30,7 @@ def count_trips_live(spark: SparkSession, feed: Feed, data_dir: str, counts: str
     """
     stations = located_stations(spark, data_dir)
     key = ["start_time", "zip"]
-    table = KeyedTable(spark, counts, _ZIP_COUNTS, key)
+    table = KeyedTable(spark, counts, _ZIP_COUNTS, key, week_number("start_time"))
 
     def add(trips: DataFrame, batch_id: int) -> None:
         added = materialize(count_by_hour_and_zip(trips, stations))
@@ -39,6 +39,7 @@ def count_trips_live(spark: SparkSession, feed: Feed, data_dir: str, counts: str
         table.upsert(changed.withColumn("trips", F.col("trips") + F.coalesce("stored", F.lit(0))), batch_id)
 
     feed.for_each_batch(feed.read(spark, "trips").select("start_time", "from_station_id"), add)
+    table.settle()
     return table.read()
 
 
@@ -79,4 +80,5 @@ def publish_closed_hours(spark: SparkSession, feed: Feed, output: str, wait_hour
 
     stream = feed.read(spark, "trips").withColumn("start_time", floor_hour("start_time"))
     feed.for_each_batch(stream.select(*key, "end_time").dropna(), advance)
+    state.settle()
     return read_parquet_batches(spark, output, _STATION_COUNTS)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import contextvars
+import re
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -36,6 +37,12 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def split_bytes(spark: SparkSession) -> int:
+    """The most bytes of a file that one task reads in this session."""
+    amount, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", spark.conf.get("spark.sql.files.maxPartitionBytes").lower()).groups()
+    return int(amount) * 1024 ** " kmgtp".index(unit)
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at the same time, so that their Spark jobs share the cluster."""
     with ThreadPoolExecutor(len(steps)) as pool:

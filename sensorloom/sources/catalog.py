@@ -8,7 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from sensorloom.operators.columns import stack
 from sensorloom.operators.ordering import sort_for_output
+from sensorloom.sources.schemas import ddl
+from sensorloom.sources.tables import empty_frame
 
 log = logging.getLogger(__name__)
 
@@ -16,7 +19,16 @@ log = logging.getLogger(__name__)
 def append_to_table(
     rows: DataFrame, table: str, *, order: Sequence[str] = (), partition_by: Sequence[str] = ()
 ) -> int:
-    """Append rows to a Parquet table, creating it from their schema if absent; return their number."""
+    """Append rows to a Parquet table, creating it from their schema if absent; return their number.
+
+    Columns are matched by name. New ones are added to the table, and those that the rows lack are null.
+    """
+    spark = rows.sparkSession
+    if spark.catalog.tableExists(table):
+        known = {name.lower() for name in spark.table(table).columns}
+        if added := {name: kind for name, kind in rows.dtypes if name.lower() not in known}:
+            spark.sql(f"ALTER TABLE IDENTIFIER(:table) ADD COLUMNS ({ddl(added)})", {"table": table})
+        rows = stack([empty_frame(spark, spark.table(table).schema), rows])
     if order:
         rows = sort_for_output(rows, order)
     written = Observation()

@@ -1,22 +1,28 @@
-"""Folders of CSV files whose headers may differ from file to file."""
+"""Folders of CSV files whose headers may differ from file to file.
+
+Headers are taken from the start of each file inside the tasks, and only the distinct ones are collected. The data is
+then read once. A file that fits one split is read whole, so its cells may hold line breaks. A larger one is shared
+among tasks by lines, and a line break within a cell of it stops the job.
+"""
 
 from __future__ import annotations
 
 import csv
-from collections import defaultdict
+import io
 from collections.abc import Mapping, Sequence
-from itertools import starmap
 from typing import NamedTuple
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
 from sensorloom.functions.values import as_column, quoted
-from sensorloom.operators.columns import stack
-from sensorloom.sources import storage
+from sensorloom.operators.columns import cast_columns, with_evaluated
+from sensorloom.operators.joins import lookup
+from sensorloom.session import split_bytes
 from sensorloom.sources.schemas import ddl
+from sensorloom.sources.scratch import materialize
+from sensorloom.sources.task_files import Folder, for_each_row, percent_decode
 
 SOURCE_FILE = "source_file"
 
@@ -33,60 +39,61 @@ def csv_reader(spark: SparkSession, multiline: bool = False) -> DataFrameReader:
     return spark.read.options(**_DIALECT, **_ALL_CSV_FILES, multiLine=multiline)
 
 
-def source_file(spark: SparkSession, folder: str) -> Column:
-    """The path below ``folder`` of the file that each row of a file scan comes from.
+def file_name_of(path: Column) -> Column:
+    """``source_file``: the name that a file goes by, which is its path below the folder.
 
     A file too large for one writer may be a folder ``source_file=<name>`` of parts, as
     :func:`write_csv` makes it when partitioning by that column. All its parts go by that name.
     """
-    path = _percent_decode(F.col("_metadata.file_path"))
-    relative = F.substr(path, F.lit(len(storage.qualified(spark, folder)) + 2))
-    partition = F.substr(F.substring_index(relative, "/", 1), F.lit(len(SOURCE_FILE) + 2))
-    in_parts = relative.startswith(f"{SOURCE_FILE}=")
-    return F.when(in_parts, _percent_decode(partition)).otherwise(relative).alias(SOURCE_FILE)
+    partition = F.substr(F.substring_index(path, "/", 1), F.lit(len(SOURCE_FILE) + 2))
+    return F.when(path.startswith(f"{SOURCE_FILE}="), percent_decode(partition)).otherwise(path).alias(SOURCE_FILE)
 
 
-def _percent_decode(text: Column) -> Column:
-    # In a path a plus sign stands for itself, while url_decode would make it a space.
-    return F.when(text.contains("%"), F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))).otherwise(text)
+def source_file(spark: SparkSession, folder: str) -> Column:
+    """The name of the file that each row of a scan of ``folder`` comes from."""
+    return file_name_of(Folder.at(spark, folder).scanned_path())
 
 
-class _Layout(NamedTuple):
-    """What files must have in common to be read together."""
+def read_headers(spark: SparkSession, folder: str) -> DataFrame:
+    """``path``, ``size`` and the header's ``names`` of every CSV file under a folder; an empty file has none."""
+    root = Folder.at(spark, folder)
 
-    names: tuple[str, ...]
-    multiline: bool
+    def header(path: str, size: int) -> list[tuple[str, int, list[str]]]:
+        with io.TextIOWrapper(root.open(path), "utf-8-sig", "replace", newline="") as lines:
+            return [(path, size, next(filter(None, csv.reader(lines)), []))]
+
+    return for_each_row(root.files(spark, (".csv", ".csv.gz")), header, "path string, size bigint, names array<string>")
+
+
+class _Layout(NamedTuple):
+    """A header, the first file that has it, and the size of the largest."""
 
+    names: list[str]
+    first_file: str
+    largest: int
 
-def _files_by_layout(spark: SparkSession, folder: str) -> dict[_Layout, list[str]]:
-    """Find, in one pass over the plain lines, each file's header and whether a cell of it holds a line break."""
-    line = F.col("value")
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    files = (
-        spark.read.options(**_ALL_CSV_FILES)
-        .text(folder)
-        .select(line, "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("at"))
-        .where(F.trim(line) != "")
-        .groupBy("file_path")
-        # With a set among its aggregates, Spark takes the header by hashing instead of sorting the lines.
-        .agg(F.min_by(line, F.when(F.col("file_block_start") == 0, F.col("at"))), F.collect_set(quotes % 2 == 1))
-    )
-    grouped = defaultdict(list)
-    # One row per file, as in the listing that Spark holds for the scan.
-    for file, header, quote_left_open in sorted(files.collect()):
-        grouped[_Layout(tuple(next(csv.reader([header]))), any(quote_left_open))].append(unquote(file))
-    return grouped
 
+def _layouts(headers: DataFrame) -> list[_Layout]:
+    distinct = headers.where(F.size("names") > 0).groupBy("names").agg(F.min("path"), F.max("size")).collect()
+    return sorted(map(_Layout._make, distinct), key=lambda layout: layout.first_file)
 
-def _as_text(names: Sequence[str]) -> str:
-    return ddl({name or f"_c{at}": "string" for at, name in enumerate(names)})
 
+def _scan(spark: SparkSession, folder: str, layouts: list[_Layout], width: int, *extra: Column, **options: str) -> DataFrame:
+    """The first ``width`` cells of every row, as the text columns ``_c0``, ``_c1`` and so on."""
+    cells, limit = [f"_c{at}" for at in range(width)], split_bytes(spark)
+    schema = ddl(dict.fromkeys(cells, "string"))
+    whole = csv_reader(spark, multiline=True).options(**options).schema(schema).csv(folder)
+    if all(layout.largest <= limit for layout in layouts):
+        return whole.select(*cells, *extra)
 
-def _scan_paths(folder: str, groups: Mapping[_Layout, list[str]], otherwise: _Layout) -> dict[_Layout, list[str]]:
-    """What to scan for each layout. Unless the files differ, that is the folder and not a long list."""
-    if len(groups) > 1:
-        return {layout: [storage.escape_glob(file) for file in files] for layout, files in groups.items()}
-    return {next(iter(groups), otherwise): [folder]}
+    by_line = csv_reader(spark).options(**options, columnNameOfCorruptRecord="ragged")
+    by_line = by_line.schema(f"{schema}, ragged string").csv(folder)
+    advice = "A cell holds a line break; raise spark.sql.files.maxPartitionBytes to the size of its file:"
+    # Spark notices a ragged line only if it is asked for all cells.
+    complaint = F.raise_error(F.concat_ws(" ", F.lit(advice), "_metadata.file_path", *cells))
+    is_intact = F.when(F.regexp_count("ragged", F.lit('"')) % 2 == 1, complaint).otherwise(True)
+    fits = F.col("_metadata.file_size") <= limit
+    return whole.where(fits).select(*cells, *extra).union(by_line.where(~fits & is_intact).select(*cells, *extra))
 
 
 def read_csv_by_name(
@@ -94,35 +101,47 @@ def read_csv_by_name(
 ) -> DataFrame:
     """Stack all CSV files under a folder, matching their columns by header name.
 
-    Spark would apply one file's header to all others by position, so files are read in groups of
-    equal header. Unnamed index columns are dropped, and a column that a file lacks is null. Any
-    file without line breaks in its cells is split among tasks.
+    Spark would apply one file's header to all others by position, so each row is joined with where its own file has
+    each column. Unnamed index columns are dropped, and a column that a file lacks is null.
 
     Args:
         required: Names that every file must have; otherwise a ``ValueError`` names the file.
-        infer_types: Find column types from the values instead of reading everything as text.
+        infer_types: Make numbers of the columns that hold nothing else, instead of reading everything as text.
         provenance: Add ``source_file``, and ``line_no``, which sorts like the rows in that file.
     """
-    groups = _files_by_layout(spark, folder)
-    for layout, files in groups.items():
+    headers = read_headers(spark, folder)
+    layouts = _layouts(headers) or [_Layout(list(required), "", 0)]
+    for layout in layouts:
         if absent := [name for name in required if name not in layout.names]:
-            raise ValueError(f"{files[0]} lacks the columns {absent}")
+            raise ValueError(f"{folder}/{layout.first_file} lacks the columns {absent}")
+    names = list(dict.fromkeys(name for layout in layouts for name in layout.names if not _is_index(name)))
+    width = max(len(layout.names) for layout in layouts)
 
-    origin = []
-    if provenance:
-        place = F.struct("_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id())
-        origin = [source_file(spark, folder), place.alias("line_no")]
+    place = F.struct("_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id())
+    origin = [source_file(spark, folder), place.alias("line_no")] if provenance else []
+    rows = _scan(spark, folder, layouts, width, *origin, Folder.at(spark, folder).scanned_path())
+    cells, added = rows.columns[:width], rows.columns[width:-1]
+    if len(layouts) == 1:
+        picked = [F.col(cells[layouts[0].names.index(name)]) for name in names]
+    else:
+        places = F.transform(F.lit(names), lambda name: (F.array_position("names", name) - 1).cast("int"))
+        placed = lookup(rows, materialize(headers.select("path", places.alias("places"))), "path", "inner")
+        rows = with_evaluated(placed, cells=F.array(*cells))
+        picked = [F.get("cells", F.col("places")[at]) for at in range(len(names))]
+    stacked = rows.select(*(cell.alias(name) for cell, name in zip(picked, names)), *added)
+    return cast_columns(stacked, _number_types(stacked, names)) if infer_types else stacked
 
-    def read(layout: _Layout, paths: list[str]) -> DataFrame:
-        reader = csv_reader(spark, layout.multiline)
-        if infer_types and groups:
-            # No cell matches this pattern, so times stay text instead of taking on the session's zone.
-            reader = reader.options(inferSchema=True, timestampFormat="'never'", preferDate=False)
-        else:
-            reader = reader.schema(_as_text(layout.names))
-        return reader.csv(paths).select(*(quoted(name) for name in layout.names if not _is_index(name)), *origin)
 
-    return stack(starmap(read, _scan_paths(folder, groups, _Layout(tuple(required), False)).items()))
+def _number_types(rows: DataFrame, names: Sequence[str]) -> dict[str, str]:
+    """The narrower of ``bigint`` and ``double``, for each text column that one of them fits throughout."""
+    tried = [(name, kind) for name in names for kind in ("double", "bigint")]
+    fits = rows.agg(*(F.count(as_column(name).try_cast(kind)) == F.count(as_column(name)) for name, kind in tried))
+    return {name: kind for (name, kind), fit in zip(tried, fits.first()) if fit}
+
+
+def read_typed_csv(spark: SparkSession, folder: str, types: Mapping[str, str]) -> DataFrame:
+    """Just the named columns of all CSV files under a folder; a cell that does not fit its type is null."""
+    return cast_columns(read_csv_by_name(spark, folder, list(types)).select(*map(quoted, types)), types)
 
 
 def read_csv_by_position(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
@@ -130,17 +149,12 @@ def read_csv_by_position(spark: SparkSession, folder: str, names: Sequence[str])
 
     Adds ``source_file``. A ``ValueError`` names a file whose header has another number of columns.
     """
-    groups = defaultdict(list)
-    for layout, files in _files_by_layout(spark, folder).items():
+    layouts = _layouts(read_headers(spark, folder))
+    for layout in layouts:
         if len(layout.names) != len(names):
-            raise ValueError(f"{files[0]} has {len(layout.names)} columns instead of {len(names)}")
-        groups[_Layout(tuple(names), layout.multiline)] += files
-
-    def read(layout: _Layout, paths: list[str]) -> DataFrame:
-        cells = csv_reader(spark, layout.multiline).schema(_as_text(names)).csv(paths, mode="FAILFAST")
-        return cells.select("*", source_file(spark, folder))
-
-    return stack(starmap(read, _scan_paths(folder, groups, _Layout(tuple(names), False)).items()))
+            raise ValueError(f"{folder}/{layout.first_file} has {len(layout.names)} columns instead of {len(names)}")
+    rows = _scan(spark, folder, layouts, len(names), source_file(spark, folder), mode="FAILFAST")
+    return rows.toDF(*names, SOURCE_FILE)
 
 
 def _is_index(name: str) -> bool:
@@ -155,9 +169,14 @@ def write_csv(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) ->
     as_text.write.options(**_DIALECT).partitionBy(*partition_by).csv(folder)
 
 
+def read_own_csv(spark: SparkSession, folder: str, types: Mapping[str, str], *extra: Column) -> DataFrame:
+    """What :func:`write_csv` has written with exactly these columns, without a look at the headers."""
+    # Each file came out of one task, so reading it in one task is safe.
+    cells = csv_reader(spark, multiline=True).schema(ddl(dict.fromkeys(types, "string"))).csv(folder)
+    return cells.select(*(as_column(name).cast(kind).alias(name) for name, kind in types.items()), *extra)
+
+
 def export_csv(rows: DataFrame, folder: str) -> DataFrame:
     """Write rows as CSV and return them as read back, so that they are not computed twice."""
     write_csv(rows, folder)
-    # Each file came out of one task, so reading it in one task is safe.
-    cells = csv_reader(rows.sparkSession, multiline=True).schema(_as_text(rows.columns)).csv(folder)
-    return cells.selectExpr(*(f"CAST({quoted(name)} AS {kind}) AS {quoted(name)}" for name, kind in rows.dtypes))
+    return read_own_csv(rows.sparkSession, folder, dict(rows.dtypes))

@@ -3,39 +3,39 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from sensorloom.operators.columns import stack
 from sensorloom.operators.joins import keep_matching
 from sensorloom.sources import storage
-from sensorloom.sources.json_files import ALL_JSON_FILES, read_json_folder
+from sensorloom.sources.json_files import ALL_JSON_FILES, read_delivered_json
+from sensorloom.sources.scratch import materialize
 from sensorloom.sources.tables import empty_frame
+from sensorloom.sources.task_files import Folder, for_each_row
 from sensorloom.sources.versions import numbers_in
 
 # A name alone does not identify a file: a sender may reuse it once the first file is archived.
-_FILE_IDENTITY = ["file_path", "file_size", "file_modification_time"]
-_MANIFEST = "file_path string, file_size bigint, file_modification_time timestamp, run int"
-_PARALLEL_MOVES = 16
+_FILE_IDENTITY = ["path", "file_size", "file_modification_time"]
+_MANIFEST = "path string, file_size bigint, file_modification_time timestamp, run int, is_unreadable boolean"
 
 
 @dataclass(frozen=True)
 class Intake:
     """An append-only table that is fed from a landing folder.
 
-    Each run publishes its rows together with the list of files they came from, in one atomic step.
-    Later runs skip listed files, and only listed files are archived. So a stop at any point neither
-    loses nor doubles a row.
+    Each run publishes its rows together with the list of the files that are dealt with but still in the landing
+    folder, in one atomic step. The next run skips listed files, and only listed files are moved away. So a stop at
+    any point neither loses nor doubles a row, and no run reads more than the last list.
     """
 
     spark: SparkSession
     landing: str
     table: str
     archive: str
+    quarantine: str
 
     def seed(self, rows: Callable[[], DataFrame]) -> None:
         """Store the rows that the table starts from as run 0, unless it has been started already."""
@@ -43,38 +43,44 @@ class Intake:
             self._publish(0, rows(), empty_frame(self.spark, _MANIFEST))
 
     def take(
-        self, schema: StructType | str, prepare: Callable[[DataFrame], DataFrame] | None = None, run: int | None = None
+        self, schema: str, prepare: Callable[[DataFrame], DataFrame] | None = None, run: int | None = None
     ) -> bool:
-        """Append the prepared documents of all files not taken before; say whether there were any.
+        """Append the prepared objects, with their file's ``path``, of all new files; say whether there were any.
 
-        A scheduler may number the ``run``. By default it is one more than the last that took something.
+        A scheduler may give rising numbers as ``run``. By default it is one more than the last that took something.
         """
-        new_files = self._landed_files().join(self._taken_files(), _FILE_IDENTITY, "left_anti")
+        listed = materialize(self._landed_files().join(self._manifest(), _FILE_IDENTITY, "left"))
+        new_files = listed.where(F.col("run").isNull()).select(*_FILE_IDENTITY)
         if new_files.isEmpty():
             return False
-        run = run or max(self._runs(), default=0) + 1
+        last_run = max(self._runs(), default=0)
+        if (run := run or last_run + 1) <= last_run:
+            raise ValueError(f"Run {run} does not come after run {last_run}")
+
         # This listing is later than the one above, so it may hold files that must wait for the next run.
-        documents = read_json_folder(self.spark, self.landing, schema).select("*", "_metadata.file_path")
-        rows = keep_matching(documents, new_files, "file_path").drop("file_path")
-        self._publish(run, prepare(rows) if prepare else rows, new_files.withColumn("run", F.lit(run)))
+        objects, unreadable = read_delivered_json(self.spark, self.landing, schema)
+        rows = keep_matching(objects, new_files, "path")
+        judged = new_files.join(unreadable.withColumn("is_unreadable", F.lit(True)), "path", "left")
+        files = stack([judged.withColumn("run", F.lit(run)), listed.where(F.col("run").isNotNull())])
+        self._publish(run, prepare(rows) if prepare else rows, files)
         return True
 
-    def rows(self, schema: StructType | str) -> DataFrame:
+    def rows(self, schema: str) -> DataFrame:
         """The stored rows. List ``run int`` in the schema to learn which run took each."""
-        return self._read("rows", schema)
+        return self._read(self._runs(), "rows", schema)
 
     def archive_taken(self) -> int:
-        """Move the landed files whose rows are stored to ``<archive>/run=N``; return their number."""
-        prefix_length = len(storage.qualified(self.spark, self.landing))
+        """Move the files that are dealt with to ``run=N`` in the archive or the quarantine; return their number."""
+        landing, archive, quarantine = (Folder.at(self.spark, at) for at in (self.landing, self.archive, self.quarantine))
 
-        def move(file: Row) -> None:
-            source = unquote(file.file_path)
-            storage.move(self.spark, source, f"{self.archive}/run={file.run}{source[prefix_length:]}")
+        def move(path: str, run: int, is_unreadable: bool | None) -> list[tuple[str]]:
+            landing.move(path, quarantine if is_unreadable else archive, f"run={run}/{path}")
+            return [(path,)]
 
-        # One row per landed file, as in the listing that Spark holds for the scan.
-        files = self._landed_files().join(self._taken_files(), _FILE_IDENTITY).select("file_path", "run").collect()
-        with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
-            return len(list(pool.map(move, files)))
+        # Stored first, because the listing cannot be repeated once files are on the move.
+        due = materialize(self._landed_files().join(self._manifest(), _FILE_IDENTITY))
+        shared = due.select("path", "run", "is_unreadable").repartition(self.spark.sparkContext.defaultParallelism, "path")
+        return for_each_row(shared, move, "path string").count()
 
     def _runs(self) -> list[int]:
         return numbers_in(self.spark, self.table, "run")
@@ -83,16 +89,16 @@ class Intake:
         if not storage.exists(self.spark, self.landing):
             return empty_frame(self.spark, _MANIFEST).select(*_FILE_IDENTITY)
         files = self.spark.read.format("binaryFile").options(**ALL_JSON_FILES).load(self.landing)
-        return files.select(*(f"_metadata.{name}" for name in _FILE_IDENTITY))
+        path = Folder.at(self.spark, self.landing).scanned_path()
+        return files.select(path, *(f"_metadata.{name}" for name in _FILE_IDENTITY[1:]))
 
-    def _taken_files(self) -> DataFrame:
-        return self._read("files", _MANIFEST)
+    def _manifest(self) -> DataFrame:
+        return self._read(self._runs()[-1:], "files", _MANIFEST)
 
-    def _read(self, part: str, schema: StructType | str) -> DataFrame:
-        folders = [f"{self.table}/run={run}/{part}" for run in self._runs()]
-        if not folders:
+    def _read(self, runs: list[int], part: str, schema: str) -> DataFrame:
+        if not runs:
             return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*folders)
+        return self.spark.read.schema(schema).parquet(*(f"{self.table}/run={run}/{part}" for run in runs))
 
     def _publish(self, run: int, rows: DataFrame, files: DataFrame) -> None:
         def write(folder: str) -> None:

@@ -1,25 +1,100 @@
-"""Folders of landed JSON documents."""
+"""Folders of landed JSON documents. A document is an object or an array of objects."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+import logging
+from typing import NamedTuple
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, StringType, StructType
+
+from sensorloom.operators.columns import with_evaluated
+from sensorloom.operators.joins import drop_matching
 from sensorloom.sources import storage
+from sensorloom.sources.scratch import materialize
 from sensorloom.sources.tables import empty_frame
+from sensorloom.sources.task_files import Folder, for_each_row
+
+log = logging.getLogger(__name__)
 
 ALL_JSON_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.json"}
+# A document over several lines cannot be shared among tasks. A larger one counts as unreadable.
+MAX_DOCUMENT_BYTES = 128 << 20
 
 
-def read_json_folder(
-    spark: SparkSession, folder: str, schema: StructType | str, *, multiline: bool = False
-) -> DataFrame:
-    """One row per object in the ``.json`` files under a folder; none if nothing has landed yet.
+def read_json_folder(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+    """One row per object in the ``.json`` files that a job of this library has landed; none if there are none yet.
 
-    A document is an object or an array of objects. Each line holds one document, or with
-    ``multiline`` each file does. A document that does not fit the schema stops the job, since it
-    would otherwise pass as a row of nulls.
+    Each line holds one document. One that does not fit the schema stops the job, since it would otherwise pass
+    as a row of nulls. For folders that other senders write to, see :func:`read_delivered_json`.
     """
     if not storage.exists(spark, folder):
         return empty_frame(spark, schema)
-    return spark.read.options(**ALL_JSON_FILES, multiLine=multiline, mode="FAILFAST").schema(schema).json(folder)
+    return spark.read.options(**ALL_JSON_FILES, mode="FAILFAST").schema(schema).json(folder)
+
+
+class Delivered(NamedTuple):
+    """The objects of the readable files, each with its file's ``path``, and the ``path`` of every other file."""
+
+    objects: DataFrame
+    unreadable: DataFrame
+
+
+def _objects_of(text: Column, layout: StructType) -> Column:
+    """The objects of a text that is exactly one document and fits the layout; null for any other text.
+
+    Spark's parser ignores whatever follows a value, so the text is parsed inside an object that has to end properly.
+    """
+    is_array = text.rlike(r"\A\s*\[")
+    opening, closing = (F.when(is_array, "").otherwise(bracket) for bracket in "[]")
+    wrapper = StructType().add("objects", ArrayType(layout)).add("ends", BooleanType()).add("fault", StringType())
+    wrapped = F.concat(F.lit('{"objects":'), opening, text, closing, F.lit(',"ends":true}'))
+    parsed = F.from_json(wrapped, wrapper, {"columnNameOfCorruptRecord": "fault"})
+
+    def is_intact(found: Column) -> Column:
+        objects = found["objects"]
+        return found["fault"].isNull() & found["ends"] & (is_array | (F.size(objects) == 1)) & F.forall(objects, F.isnotnull)
+
+    return F.get(F.filter(F.array(parsed), is_intact), 0)["objects"]
+
+
+def read_delivered_json(spark: SparkSession, folder: str, schema: str) -> Delivered:
+    """Read ``.json`` files that hold one document per line, or one document over several lines.
+
+    Files are judged by their content, and one that is neither, or does not fit the schema, gives no object at all.
+    All files are checked and read line by line, in splits. Only those that fail are then opened whole.
+    """
+    layout = StructType.fromDDL(schema)
+    if not storage.exists(spark, folder):
+        return Delivered(empty_frame(spark, f"{schema}, path string"), empty_frame(spark, "path string"))
+    root, line = Folder.at(spark, folder), F.col("value")
+    lines = spark.read.options(**ALL_JSON_FILES).text(folder)
+    faulty = lines.where(line.rlike(r"\S") & _objects_of(line, layout).isNull())
+    irregular = materialize(faulty.select(root.scanned_path(), "_metadata.file_size").distinct())
+
+    by_line = spark.read.options(**ALL_JSON_FILES).schema(layout).json(folder).select("*", root.scanned_path())
+    if irregular.isEmpty():
+        return Delivered(by_line, irregular.select("path"))
+
+    def read_whole(path: str, size: int) -> list[tuple[str, bytes | None]]:
+        with root.open(path) as stream:
+            return [(path, stream.read().removeprefix(b"\xef\xbb\xbf") if size <= MAX_DOCUMENT_BYTES else None)]
+
+    shared = irregular.repartition(spark.sparkContext.defaultParallelism, "path")
+    contents = for_each_row(shared, read_whole, "path string, content binary", rows_at_once=4)
+    objects = _objects_of(F.try_validate_utf8(F.col("content").cast("string")), layout)
+    whole = materialize(with_evaluated(contents, objects=objects).drop("content"))
+    return Delivered(
+        drop_matching(by_line, irregular, "path").unionByName(whole.select(F.inline("objects"), "path")),
+        whole.where(F.col("objects").isNull()).select("path"),
+    )
+
+
+def read_readable_json(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """The objects of :func:`read_delivered_json`. Unreadable files are reported and left where they are."""
+    objects, unreadable = read_delivered_json(spark, folder, schema)
+    count, first = unreadable.agg(F.count("*"), F.min("path")).first()
+    if count:
+        log.warning("Passed over %d unreadable files in %s, such as %s", count, folder, first)
+    return objects.drop("path")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,58 +11,72 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 from sensorloom.operators.aggregates import last_per_key
 from sensorloom.operators.joins import keep_matching
 from sensorloom.sources import storage
+from sensorloom.sources.scratch import materialize
 from sensorloom.sources.tables import empty_frame
 from sensorloom.sources.versions import numbers_in
 
+DEFAULT_BUCKETS = 16
+
+_PARTITION = "partition"
 _VERSION = "upsert_version"
 _REMOVED = "upsert_removed"
 
+# For each partition the versions that hold its rows: first one with all of them, then those with changes.
+Manifest = dict[int, list[int]]
+
+
+def key_bucket(columns: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> Column:
+    """A partition for tables whose keys have no useful order."""
+    return F.pmod(F.xxhash64(*columns), F.lit(buckets))
+
 
 class KeyedTable:
     """A stored table with one row per key; no part of a key may be null.
 
-    An upsert writes only its changed rows, as one atomically published folder, so a stop leaves the
-    old or the new table. After ``compact_after`` upserts they are folded into a snapshot, which keeps
-    reads short. Nothing is deleted; :meth:`superseded` lists what a retention job may expire.
+    ``partition`` is a whole number made from key columns, such as a week or a :func:`key_bucket`, and must stay the
+    same for the table's life. Reads and upserts touch only the partitions of their keys.
+
+    An upsert is one atomically published folder, so a stop leaves the old or the new table. It holds the changed
+    rows, or all rows of a partition that has had ``compact_after`` changes. Folders that this object wrote are
+    deleted once neither the table nor a replay of its last upsert needs them. Those of earlier runs are left
+    alone; :meth:`superseded` lists them.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: StructType | str, key: Sequence[str], compact_after: int = 16
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType | str,
+        key: Sequence[str],
+        partition: Column | None = None,
+        compact_after: int = 8,
     ) -> None:
         self._spark = spark
         self._folder = folder
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._key = list(key)
+        self._partition = (key_bucket(key) if partition is None else partition).cast("bigint")
         self._compact_after = compact_after
+        self._written: set[str] = set()
 
-    def latest_version(self) -> int | None:
-        """The version of the last upsert; None for a table that was never written."""
-        return max(self._numbers("snapshot") + self._numbers("changes"), default=None)
+    def latest_version(self, before: int | None = None) -> int | None:
+        """The version of the last upsert, or of the last one before another; None if there is none."""
+        return max((at for at in numbers_in(self._spark, self._folder) if before is None or at < before), default=None)
 
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before upsert number ``before``.
+    def read(self, before: int | None = None, matching: DataFrame | None = None, since: int | None = None) -> DataFrame:
+        """The current rows, or the rows as they were before the last upsert if ``before`` is its version.
 
-        With ``matching``, only the rows whose key occurs there, going by the key columns that it has.
-        They are picked as the files are scanned, so a small batch does not shuffle a large table.
+        Args:
+            matching: Only the rows whose key occurs here, going by the key columns that it has. Those must include
+                the ones that make the partition.
+            since: Only this partition and higher ones.
         """
-        snapshot, changes = self._parts(before)
-        if snapshot is None:
-            return empty_frame(self._spark, self._schema)
-
-        def scan(schema: StructType, label: str, numbers: list[int]) -> DataFrame:
-            rows = self._spark.read.schema(schema).parquet(*(self._path(label, number) for number in numbers))
-            if matching is None:
-                return rows
-            return keep_matching(rows, matching, [name for name in self._key if name in matching.columns])
-
-        stored = scan(self._schema, "snapshot", [snapshot])
-        if not changes:
-            return stored
-        layout = StructType([*self._schema, StructField(_VERSION, LongType()), StructField(_REMOVED, BooleanType())])
-        changed = scan(layout, "changes", changes)
-        newest = last_per_key(changed, self._key, [_VERSION]) if len(changes) > 1 else changed
-        untouched = stored.join(changed.select(*self._key), self._key, "left_anti")
-        return newest.where(~F.col(_REMOVED)).select(*self._schema.names).unionByName(untouched)
+        manifest = self._manifest(self.latest_version(before))
+        partitions = {partition for partition in manifest if since is None or partition >= since}
+        if matching is not None and partitions:
+            matching = matching.select(*self._typed(name for name in self._key if name in matching.columns))
+            partitions &= self._partitions_of(matching)
+        return self._rows({partition: manifest[partition] for partition in partitions}, matching)
 
     def upsert(self, rows: DataFrame, version: int | None = None, remove: Column | None = None) -> None:
         """Insert or replace rows, at most one per key, and delete the keys for which ``remove`` holds.
@@ -73,37 +87,83 @@ class KeyedTable:
         latest = self.latest_version()
         if version is None:
             version = 0 if latest is None else latest + 1
-        removed = F.lit(False) if remove is None else remove
-        if latest is None:
-            self._publish("snapshot", version, rows.where(~removed).select(*self._schema.names).to(self._schema))
-        elif version > latest:
-            typed = [F.col(field.name).cast(field.dataType) for field in self._schema]
-            stamp = F.lit(version).cast("bigint").alias(_VERSION)
-            self._publish("changes", version, rows.select(*typed, stamp, removed.alias(_REMOVED)))
-            if len(self._parts()[1]) >= self._compact_after:
-                self._publish("snapshot", version, self.read())
+        if latest is not None and version <= latest:
+            return
+        manifest = self._manifest(latest)
+        changes = rows.select(*self._typed(self._schema.names), F.lit(False if remove is None else remove).alias(_REMOVED))
+
+        if compacted := {partition for partition, held in manifest.items() if len(held) >= self._compact_after}:
+            changes = materialize(changes)
+            compacted &= self._partitions_of(changes)
+            stored = self._rows({partition: manifest.pop(partition) for partition in compacted})
+            untouched = stored.join(changes, self._key, "left_anti").withColumn(_REMOVED, F.lit(False))
+            changes = changes.unionByName(untouched)
+
+        def write(folder: str) -> None:
+            needed = changes.where(~F.col(_REMOVED) | self._partition.isin(list(manifest)))
+            placed = needed.withColumns({_VERSION: F.lit(version).cast("bigint"), _PARTITION: self._partition})
+            # Rebalancing gives a small partition one file, and shares a large one among many tasks.
+            placed.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION).parquet(folder)
+            for partition in numbers_in(self._spark, folder, _PARTITION):
+                manifest.setdefault(partition, []).append(version)
+            storage.write_json(self._spark, f"{folder}/_manifest.json", list(manifest.items()))
+
+        storage.publish(self._spark, self._path(version), write)
+        own = [self._path(version, partition) for partition, held in manifest.items() if version in held]
+        self._written |= {self._path(version), *own}
+        self._expire(version, latest)
+
+    def settle(self) -> None:
+        """Say that the last upsert will not be replayed, so that the rows which it replaced can go."""
+        self._expire(self.latest_version())
 
     def superseded(self) -> list[str]:
-        """Folders that neither the current rows nor a replay of the last upsert need."""
-        needed, _ = self._parts(before=self.latest_version())
-        if needed is None:
-            return []
-        snapshots = [self._path("snapshot", number) for number in self._numbers("snapshot", before=needed)]
-        return snapshots + [self._path("changes", number) for number in self._numbers("changes", before=needed + 1)]
-
-    def _parts(self, before: int | None = None) -> tuple[int | None, list[int]]:
-        """The newest snapshot and the changes made since."""
-        snapshot = max(self._numbers("snapshot", before), default=None)
-        if snapshot is None:
-            return None, []
-        return snapshot, [number for number in self._numbers("changes", before) if number > snapshot]
-
-    def _numbers(self, label: str, before: int | None = None) -> list[int]:
-        stored = numbers_in(self._spark, self._folder, label)
-        return [number for number in stored if before is None or number < before]
-
-    def _path(self, label: str, number: int) -> str:
-        return f"{self._folder}/{label}={number}"
-
-    def _publish(self, label: str, number: int, rows: DataFrame) -> None:
-        storage.publish(self._spark, self._path(label, number), rows.write.parquet)
+        """Folders from earlier runs that neither the current rows nor a replay of the last upsert need."""
+        latest = self.latest_version()
+        stored = set()
+        for version in numbers_in(self._spark, self._folder):
+            partitions = numbers_in(self._spark, self._path(version), _PARTITION)
+            stored |= {self._path(version, partition) for partition in [None, *partitions]}
+        return sorted(stored - self._needed_by(latest, self.latest_version(latest)))
+
+    def _expire(self, *staying: int | None) -> None:
+        needed = self._needed_by(*staying)
+        for path in self._written - needed:
+            storage.remove_own(self._spark, path)
+        self._written &= needed
+
+    def _needed_by(self, *versions: int | None) -> set[str]:
+        needed = {self._path(version) for version in versions}
+        for partition, held in (entry for version in versions for entry in self._manifest(version).items()):
+            needed |= {self._path(version, part) for version in held for part in (None, partition)}
+        return needed
+
+    def _rows(self, manifest: Manifest, matching: DataFrame | None = None) -> DataFrame:
+        if not manifest:
+            return empty_frame(self._spark, self._schema)
+
+        def scan(schema: StructType, paths: list[str]) -> DataFrame:
+            rows = self._spark.read.schema(schema).parquet(*paths)
+            return rows if matching is None else keep_matching(rows, matching, matching.columns)
+
+        stored = scan(self._schema, [self._path(held[0], partition) for partition, held in manifest.items()])
+        later = [self._path(version, partition) for partition, held in manifest.items() for version in held[1:]]
+        if not later:
+            return stored
+        layout = StructType([*self._schema, StructField(_VERSION, LongType()), StructField(_REMOVED, BooleanType())])
+        changed = scan(layout, later)
+        newest = last_per_key(changed, self._key, [_VERSION])
+        untouched = stored.join(changed.select(*self._key), self._key, "left_anti")
+        return newest.where(~F.col(_REMOVED)).select(*self._schema.names).unionByName(untouched)
+
+    def _typed(self, names: Iterable[str]) -> list[Column]:
+        return [F.col(name).cast(self._schema[name].dataType) for name in names]
+
+    def _partitions_of(self, rows: DataFrame) -> set[int]:
+        return {partition for (partition,) in rows.select(self._partition).distinct().collect()}
+
+    def _manifest(self, version: int | None) -> Manifest:
+        return {} if version is None else dict(storage.read_json(self._spark, f"{self._path(version)}/_manifest.json"))
+
+    def _path(self, version: int | None, partition: int | None = None) -> str:
+        return f"{self._folder}/version={version}" + ("" if partition is None else f"/{_PARTITION}={partition}")

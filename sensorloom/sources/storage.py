@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 import posixpath
-import re
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -22,11 +21,6 @@ def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def escape_glob(path: str) -> str:
-    """The path with its wildcard characters taken literally by Spark's readers."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
-
-
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme."""
     system, location = _resolve(spark, path)
@@ -47,6 +41,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder unless it is there."""
+    system, location = _resolve(spark, folder)
+    system.mkdirs(location)
+
+
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the caller has itself created in this run. Never pass any other."""
+    system, location = _resolve(spark, folder)
+    system.delete(location, True)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder. An existing target is never replaced."""
     system, destination = _resolve(spark, target)
@@ -103,8 +109,7 @@ def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[
     try:
         yield folder
     finally:
-        system, location = _resolve(spark, folder)
-        system.delete(location, True)
+        remove_own(spark, folder)
 
 
 def publish(spark: SparkSession, target: str, write: Callable[[str], object]) -> None:

@@ -17,17 +17,14 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir.rstrip('/')}/{table}.parquet"
 
 
-def load_table(spark: SparkSession, data_dir: str, table: str, *, spread: bool = False) -> DataFrame:
-    """Read one of the raw tables from a folder of Parquet tables.
-
-    ``spread`` is for jobs that spend their time on parsing text. It shares out a table that has far
-    fewer splits than the cluster has cores; any larger table is left unshuffled.
-    """
-    rows = spark.read.schema(ddl(TABLES[table])).parquet(table_path(data_dir, table))
-    cores = spark.sparkContext.defaultParallelism
-    if spread and 2 * rows.rdd.getNumPartitions() < cores:
-        rows = rows.repartition(cores)
-    return clean_table(rows, table)
+def read_raw_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """One of the tables in a folder of Parquet tables as it is stored. Any filter on it reaches the scan."""
+    return spark.read.schema(ddl(TABLES[table])).parquet(table_path(data_dir, table))
+
+
+def load_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """One of the tables in a folder of Parquet tables, with one spelling for a missing value."""
+    return clean_table(read_raw_table(spark, data_dir, table), table)
 
 
 def clean_table(rows: DataFrame, table: str) -> DataFrame:

@@ -12,7 +12,7 @@ from sensorloom.sources import storage
 
 def numbers_in(spark: SparkSession, folder: str, label: str = "version") -> list[int]:
     """The rising numbers N of the subfolders named ``<label>=N``."""
-    matches = (re.fullmatch(rf"{label}=(\d+)", name) for name in storage.list_names(spark, folder))
+    matches = (re.fullmatch(rf"{label}=(-?\d+)", name) for name in storage.list_names(spark, folder))
     return sorted(int(match[1]) for match in matches if match)
 
 

@@ -3,27 +3,21 @@
 from __future__ import annotations
 
 import posixpath
-import threading
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from sensorloom.sources import scratch
+from sensorloom.sources.keyed_table import DEFAULT_BUCKETS
 from sensorloom.sources.schemas import TABLES, ddl
 from sensorloom.sources.tables import clean_table, table_path
 
-# Settings for a query that the session has no opinion on.
-_QUERY_DEFAULTS = {
-    # State lives on the executors' disks and in the checkpoint rather than on their heaps.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-_starting = threading.Lock()
+
+def as_pattern(path: str) -> str:
+    """A stream's source must be a folder or a pattern, and as a pattern it may be a single file."""
+    folder, name = posixpath.split(path.rstrip("/"))
+    return posixpath.join(folder, f"{{{name}}}")
 
 
 @dataclass(frozen=True)
@@ -37,6 +31,8 @@ class Feed:
         poll_every: An interval such as ``10 seconds`` to run for ever. By default the job works off
             what has arrived and returns.
         file_format: ``parquet``, ``orc``, or ``json`` with one row per line.
+        state_buckets: Into how many parts state that goes by device is cut. A batch reads only those of its own
+            devices. It must stay the same for as long as the checkpoint is used.
     """
 
     source: str
@@ -44,13 +40,12 @@ class Feed:
     files_per_batch: int | None = None
     poll_every: str | None = None
     file_format: str = "parquet"
+    state_buckets: int = DEFAULT_BUCKETS
 
     @classmethod
     def of_table(cls, spark: SparkSession, data_dir: str, table: str) -> Feed:
         """A fresh feed over one whole table in a folder of Parquet tables."""
-        # A stream's path must be a folder or a pattern, and as a pattern the table may be a single file.
-        folder, name = posixpath.split(table_path(data_dir, table))
-        return cls(f"{folder}/{{{name}}}", scratch.new_folder(spark, "checkpoint"))
+        return cls(as_pattern(table_path(data_dir, table)), scratch.new_folder(spark, "checkpoint"))
 
     def state_folder(self, name: str) -> str:
         """A folder for state that belongs to this job's progress."""
@@ -58,50 +53,40 @@ class Feed:
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """The streaming rows, in the layout of one of the raw tables."""
+        return clean_table(self.read_as(spark, ddl(TABLES[table])), table)
+
+    def read_as(self, spark: SparkSession, schema: str) -> DataFrame:
+        """The streaming rows of all files under the source, in any layout."""
         # Spark would skip a file that is a week older than the newest, as a backfill's files are.
-        reader = spark.readStream.schema(ddl(TABLES[table])).option("maxFileAge", "36500d")
+        reader = spark.readStream.schema(schema).options(maxFileAge="36500d", recursiveFileLookup=True)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return clean_table(reader.load(self.source, self.file_format, mode="FAILFAST"), table)
+        return reader.load(self.source, self.file_format, mode="FAILFAST")
 
-    def run(self, writer: DataStreamWriter, spark: SparkSession, settings: Mapping[str, str] | None = None) -> None:
-        """Start a query with this feed's checkpoint and trigger, and wait for it to end."""
-        trigger = {"processingTime": self.poll_every} if self.poll_every else {"availableNow": True}
-        writer = writer.option("checkpointLocation", self.state_folder("progress")).trigger(**trigger)
-        with _starting, _defaults(spark, {**_QUERY_DEFAULTS, **(settings or {})}):
-            query = writer.start()
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
-
-    def for_each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> None:
-        """Call ``handle(rows, batch_id)`` for every micro-batch that has rows.
+    def for_each_batch(
+        self,
+        stream: DataFrame,
+        handle: Callable[[DataFrame, int], None],
+        prepare: Callable[[DataFrame, int], DataFrame] = lambda batch, batch_id: batch,
+    ) -> None:
+        """Call ``handle(rows, batch_id)`` for every micro-batch that has rows once prepared, until the stream ends.
 
         After a stop the last batch may come again with the same id and rows, so ``handle`` must write
-        idempotently. Its rows are stored in scratch space and read in the caller's session. It can
-        thus use them several times, and has adaptive execution, which stateful queries switch off.
+        idempotently. Its rows are stored in scratch space and read in the caller's session, so it can
+        use them several times.
         """
         spark = stream.sparkSession
 
         def process(batch: DataFrame, batch_id: int) -> None:
             with scratch.scope(spark):
-                rows = scratch.materialize(batch, spark)
+                rows = scratch.materialize(prepare(batch, batch_id), spark)
                 if not rows.isEmpty():
                     handle(rows, batch_id)
 
-        only_with_data = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-        self.run(stream.writeStream.foreachBatch(process), spark, only_with_data)
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in unset settings for as long as it takes a starting query to copy them."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+        trigger = {"processingTime": self.poll_every} if self.poll_every else {"availableNow": True}
+        writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", self.state_folder("progress"))
+        query = writer.trigger(**trigger).start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorloom.functions.payloads import field_text
-from sensorloom.sources.json_files import read_json_folder
+from sensorloom.sources.json_files import read_json_folder, read_readable_json
 from sensorloom.streaming.feeds import Feed
-from sensorloom.streaming.records import Layout, complete_only, consume, decoding_fault, stream_of, with_fields
+from sensorloom.streaming.records import Layout, complete_only, consume, decode, decoding_fault, sent_on, with_fields
 from sensorloom.streaming.sinks import INGEST_DATE, land_json_lines
 
 # A landed line. The payload is a nested object, which this schema reads as its JSON text.
@@ -34,20 +34,20 @@ def land_payload_batch(records: DataFrame, landing: str, batch_id: int) -> None:
 
 def land_payloads(spark: SparkSession, feed: Feed, layout: Layout, landing: str, quarantine: str) -> DataFrame:
     """Land every JSON object of one stream once, complete or not, and return all that has landed."""
-    checked = stream_of(feed.read(spark, "stream_records"), layout).withColumn("reason", decoding_fault())
     consume(
         feed,
-        checked,
+        sent_on(feed.read(spark, "stream_records"), layout),
+        lambda records: decode(records, layout.names).withColumn("reason", decoding_fault()),
         ["sequence_number", "arrived_at", "text"],
         quarantine,
         lambda records, batch_id: land_payload_batch(records, landing, batch_id),
     )
-    return read_landed(spark, landing)
+    return read_json_folder(spark, landing, LANDED_PAYLOAD)
 
 
 def read_landed(spark: SparkSession, landing: str) -> DataFrame:
-    """The payloads in a landing folder."""
-    return read_json_folder(spark, landing, LANDED_PAYLOAD)
+    """The payloads in a landing folder, whoever wrote its files."""
+    return read_readable_json(spark, landing, LANDED_PAYLOAD)
 
 
 def complete_landed(landed: DataFrame, layout: Layout) -> DataFrame:

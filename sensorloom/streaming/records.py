@@ -14,10 +14,10 @@ from sensorloom.operators.columns import with_evaluated
 from sensorloom.session import concurrently
 from sensorloom.sources.schemas import DRIVE_FEATURES, SENSOR_FIELDS
 from sensorloom.streaming.feeds import Feed
+from sensorloom.streaming.redeliveries import for_each_new
 from sensorloom.streaming.sinks import append_parquet
 
 QUARANTINE = "sequence_number bigint, stream_name string, reason string, data string"
-REDELIVERY_HORIZON = "30 days"
 
 
 @dataclass(frozen=True)
@@ -83,17 +83,9 @@ MOTION = Layout(
 LAYOUTS = (DEMAND, DRIVE, MOTION)
 
 
-def once_each(records: DataFrame, horizon: str = REDELIVERY_HORIZON) -> DataFrame:
-    """Drop redeliveries, which are copies of a record under the same ``sequence_number``.
-
-    A stream remembers a number for ``horizon`` after *reading* it, which should exceed the time for
-    which the transport can redeliver. That bounds the state, and since it does not go by the record's
-    own time, no record is ever dropped for being late.
-    """
-    if not records.isStreaming:
-        return records.distinct()
-    stamped = records.withColumn("_read_at", F.current_timestamp()).withWatermark("_read_at", horizon)
-    return stamped.dropDuplicatesWithinWatermark(["sequence_number"]).drop("_read_at")
+def once_each(records: DataFrame) -> DataFrame:
+    """Drop the redeliveries among stored records, which are copies under the same ``sequence_number``."""
+    return records.distinct()
 
 
 def with_fields(documents: DataFrame, names: Sequence[str] = ()) -> DataFrame:
@@ -155,43 +147,50 @@ def complete_only(decoded: DataFrame, layout: Layout) -> DataFrame:
     return typed.select("sequence_number", "arrived_at", *layout.columns)
 
 
-def _sent_on(records: DataFrame, layout: Layout) -> DataFrame:
+def sent_on(records: DataFrame, layout: Layout) -> DataFrame:
+    """The records of one stream."""
     return records.where(F.col("stream_name") == layout.stream_name).drop("shard_key")
 
 
-def stream_of(records: DataFrame, layout: Layout) -> DataFrame:
-    """The decoded records of one stream, once each."""
-    return decode(once_each(_sent_on(records, layout)), layout.names)
+def decode_complete(records: DataFrame, layout: Layout) -> DataFrame:
+    """The typed complete records of one stream, redeliveries included."""
+    return complete_only(decode(sent_on(records, layout), layout.names), layout)
 
 
 def complete_records(records: DataFrame, layout: Layout) -> DataFrame:
     """The typed complete records of one stream, once each. Only typed values are shuffled, not payloads."""
-    return once_each(complete_only(decode(_sent_on(records, layout), layout.names), layout))
+    return once_each(decode_complete(records, layout))
 
 
 def consume(
-    feed: Feed, checked: DataFrame, columns: list[str], quarantine: str, handle: Callable[[DataFrame, int], None]
+    feed: Feed,
+    records: DataFrame,
+    check: Callable[[DataFrame], DataFrame],
+    columns: list[str],
+    quarantine: str | None,
+    handle: Callable[[DataFrame, int], None],
 ) -> None:
-    """Hand ``columns`` of the records without a ``reason`` to ``handle``, and quarantine the others."""
-    faulty = F.col("reason").isNotNull()
-    rejection = F.when(faulty, F.struct("sequence_number", "stream_name", "reason", "data"))
+    """Hand ``columns`` of the new records to ``handle``, but for those to which ``check`` gives a ``reason``.
+
+    Those go to the ``quarantine``, unless another reader of the stream sees to that.
+    """
+    rejection = F.when(F.col("reason").isNotNull(), F.struct("sequence_number", "stream_name", "reason", "data"))
+    rejected = F.col("rejection").isNotNull()
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        rejected = F.col("rejection").isNotNull()
-        concurrently(
-            batch.sparkSession,
-            lambda: append_parquet(batch.where(rejected).select("rejection.*"), quarantine, batch_id),
-            lambda: handle(batch.where(~rejected).drop("rejection"), batch_id),
-        )
+        steps = [lambda: handle(batch.where(~rejected).drop("rejection"), batch_id)]
+        if quarantine:
+            steps.append(lambda: append_parquet(batch.where(rejected).select("rejection.*"), quarantine, batch_id))
+        concurrently(batch.sparkSession, *steps)
 
-    feed.for_each_batch(checked.select(*columns, rejection.alias("rejection")), route)
+    for_each_new(feed, records, route, lambda new: check(new).select(*columns, rejection.alias("rejection")))
 
 
 def consume_complete(
     spark: SparkSession,
     feed: Feed,
     layout: Layout,
-    quarantine: str,
+    quarantine: str | None,
     handle: Callable[[DataFrame, int], None],
     with_text: bool = False,
 ) -> None:
@@ -199,8 +198,11 @@ def consume_complete(
 
     The records have ``sequence_number``, ``arrived_at``, the layout's columns and, if asked, the payload's ``text``.
     """
-    typed = with_typed_fields(stream_of(feed.read(spark, "stream_records"), layout), layout)
     incomplete = F.expr(" OR ".join(f"{quoted(field.column)} IS NULL" for field in layout.required))
     reason = F.when(incomplete, F.coalesce(decoding_fault(), field_fault(layout)))
+
+    def check(records: DataFrame) -> DataFrame:
+        return with_typed_fields(decode(records, layout.names), layout).withColumn("reason", reason)
+
     columns = ["sequence_number", "arrived_at", *layout.columns, *(["text"] if with_text else [])]
-    consume(feed, typed.withColumn("reason", reason), columns, quarantine, handle)
+    consume(feed, sent_on(feed.read(spark, "stream_records"), layout), check, columns, quarantine, handle)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -46,15 +46,12 @@ def land_json(rows: DataFrame, folder: str, batch_id: int) -> None:
 
 def land_json_lines(rows: DataFrame, line: str, folder: str, batch_id: int) -> None:
     """Land ready-made JSON text, one document per line, in folders by the date of ``arrived_at``."""
-    spark = rows.sparkSession
 
-    def name_as_json(part: str) -> None:
-        # Spark's text writer always ends its file names in .txt.
-        for name in storage.list_names(spark, part):
-            if name.endswith(".txt"):
-                storage.move(spark, f"{part}/{name}", f"{part}/{name.removesuffix('.txt')}.json")
+    def save(writer: DataFrameWriter, path: str) -> None:
+        # Unlike the text writer, this one can name its files .json. No valid JSON holds this raw separator.
+        writer.option("extension", "json").csv(path, sep="\x01", quote="", escapeQuotes=False)
 
-    _append(_dated(rows).select(INGEST_DATE, line), folder, batch_id, INGEST_DATE, DataFrameWriter.text, name_as_json)
+    _append(_dated(rows).select(INGEST_DATE, line), folder, batch_id, INGEST_DATE, save)
 
 
 def _dated(rows: DataFrame) -> DataFrame:
@@ -62,12 +59,7 @@ def _dated(rows: DataFrame) -> DataFrame:
 
 
 def _append(
-    rows: DataFrame,
-    folder: str,
-    batch_id: int,
-    partition: str | None,
-    save: Callable[[DataFrameWriter, str], None],
-    finish: Callable[[str], None] = lambda part: None,
+    rows: DataFrame, folder: str, batch_id: int, partition: str | None, save: Callable[[DataFrameWriter, str], None]
 ) -> None:
     spark = rows.sparkSession
     if partition is None:
@@ -82,7 +74,6 @@ def _append(
         def publish(part: str) -> None:
             target = f"{folder}/{part}/batch={batch_id}"
             if not storage.exists(spark, target):
-                finish(f"{staging}/{part}")
                 storage.move(spark, f"{staging}/{part}", target)
 
         parts = [name for name in storage.list_names(spark, staging) if name.startswith(f"{partition}=")]
@@ -92,11 +83,12 @@ def _append(
 
 @dataclass(frozen=True)
 class BatchState:
-    """Rows that each batch hands on, in full, to the next."""
+    """Rows that each batch hands on, in full, to the next. A run deletes the states it wrote once they are stale."""
 
     spark: SparkSession
     folder: str
     schema: str
+    _written: list[str] = field(default_factory=list, init=False)
 
     def before(self, batch_id: int) -> DataFrame:
         """The state that this batch starts from, also when it is replayed."""
@@ -106,5 +98,17 @@ class BatchState:
         return self.spark.read.schema(self.schema).parquet(f"{self.folder}/batch={earlier[-1]}")
 
     def save(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the state that this batch leaves behind."""
-        append_parquet(rows, self.folder, batch_id)
+        """Store the state that this batch leaves behind. The one before it stays, for a replay."""
+        folder = f"{self.folder}/batch={batch_id}"
+        if not storage.exists(self.spark, folder):
+            storage.publish(self.spark, folder, rows.write.parquet)
+            self._written.append(folder)
+            self._keep_last(2)
+
+    def settle(self) -> None:
+        """Say that the last batch will not be replayed."""
+        self._keep_last(1)
+
+    def _keep_last(self, count: int) -> None:
+        while len(self._written) > count:
+            storage.remove_own(self.spark, self._written.pop(0))

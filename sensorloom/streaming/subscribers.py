@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorloom.functions.clock import MICROS_PER_HOUR, MICROS_PER_SECOND, epoch_micros
+from sensorloom.functions.clock import epoch_micros, from_epoch_micros, week_number
 from sensorloom.functions.values import floor_divide
 from sensorloom.operators.aggregates import last_per_key
-from sensorloom.operators.joins import lookup
-from sensorloom.operators.ordering import with_preceding
-from sensorloom.sources.keyed_table import KeyedTable
+from sensorloom.operators.columns import stack
+from sensorloom.operators.ordering import RANGE_BLOCK, with_preceding, with_range_block
+from sensorloom.session import concurrently
+from sensorloom.sources.keyed_table import KeyedTable, key_bucket
 from sensorloom.sources.schemas import TABLES, ddl
 from sensorloom.sources.scratch import materialize
-from sensorloom.streaming.feeds import Feed
+from sensorloom.streaming.feeds import Feed, as_pattern
 from sensorloom.streaming.sinks import append_parquet, read_parquet_batches
 
 CONNECT = "connect"
@@ -25,6 +24,10 @@ SEND_ACTION = "send_prediction"
 _CONNECTION = ["stream_name", "connection_id"]
 _EVENTS = ddl(TABLES["connection_events"])
 _REGISTRY = "stream_name string, connection_id string, connected_at timestamp_ntz, event_id bigint"
+_SPANS = "connection_id string, event_id bigint, last_week bigint, opened timestamp_ntz, closed timestamp_ntz"
+_SPAN_KEY = ["connection_id", "event_id", "last_week"]
+_STILL_OPEN = 1 << 31
+_MESSAGES_PER_BLOCK = 256
 
 
 def maintain_registry(spark: SparkSession, feed: Feed, registry: str) -> DataFrame:
@@ -33,8 +36,9 @@ def maintain_registry(spark: SparkSession, feed: Feed, registry: str) -> DataFra
     The latest event of a closed connection is remembered beside the checkpoint, so that an older
     connect which is logged late cannot bring it back.
     """
-    latest_events = KeyedTable(spark, feed.state_folder("latest_events"), _EVENTS, _CONNECTION)
-    connected = KeyedTable(spark, registry, _REGISTRY, _CONNECTION)
+    bucket = key_bucket(_CONNECTION, feed.state_buckets)
+    latest_events = KeyedTable(spark, feed.state_folder("latest_events"), _EVENTS, _CONNECTION, bucket)
+    connected = KeyedTable(spark, registry, _REGISTRY, _CONNECTION, bucket)
 
     def apply(events: DataFrame, batch_id: int) -> None:
         known = latest_events.read(before=batch_id, matching=events)
@@ -45,73 +49,116 @@ def maintain_registry(spark: SparkSession, feed: Feed, registry: str) -> DataFra
         )
 
     feed.for_each_batch(feed.read(spark, "connection_events").where(F.col("event_type").isin(*EVENT_TYPES)), apply)
+    latest_events.settle()
+    connected.settle()
     return connected.read()
 
 
-def live_spans(events: DataFrame, stream_name: str) -> DataFrame:
-    """When each connection to a stream was live: from ``opened`` up to ``closed``, in epoch microseconds.
+def live_spans(events: DataFrame) -> DataFrame:
+    """When each connection was live, from the distinct events of one stream: from ``opened`` up to ``closed``.
 
     A span that is still open has no ``closed``. The spans of one connection never overlap.
     """
-    relevant = events.where((F.col("stream_name") == stream_name) & F.col("event_type").isin(*EVENT_TYPES))
-    timed = relevant.select("connection_id", "event_id", "event_type", epoch_micros("event_time").alias("opened"))
     # With time running backwards, the next event is the greatest of the preceding ones.
-    backwards = -F.col("opened")
-    followed = with_preceding(
-        timed.distinct(),
-        ["connection_id"],
-        [backwards, F.col("event_id").desc()],
-        floor_divide(backwards, 60 * MICROS_PER_SECOND),
-        maxima={"closed": backwards},
+    backwards = -epoch_micros("event_time")
+    order = [backwards, F.col("event_id").desc()]
+    blocked = with_range_block(events, ["connection_id"], order)
+    followed = with_preceding(blocked, ["connection_id"], order, F.col(RANGE_BLOCK), maxima={"next": backwards})
+    closed = from_epoch_micros(-F.col("next"))
+    return followed.where(F.col("event_type") == CONNECT).select(
+        "connection_id",
+        "event_id",
+        F.coalesce(week_number(closed), F.lit(_STILL_OPEN)).alias("last_week"),
+        F.col("event_time").alias("opened"),
+        closed.alias("closed"),
     )
-    connects = followed.where(F.col("event_type") == CONNECT)
-    return connects.select("connection_id", "opened", (-F.col("closed")).alias("closed"))
 
 
 def address(messages: DataFrame, spans: DataFrame) -> DataFrame:
     """One row per message and ``connection_id`` that is live at the message's ``arrived_at``.
 
-    Spans are cut into the hours that they share with the messages and joined on the hour, so a message
-    meets only the connections of its own hour.
+    Messages and the ends of spans are put in one time order, which turns each span into a range of message places.
+    Those are joined in short blocks, so a span meets hardly any message that it is not owed, and no key is hot.
     """
-    timed = messages.withColumn("_at", epoch_micros("arrived_at"))
-    timed = timed.withColumn("_hour", floor_divide("_at", MICROS_PER_HOUR))
-    first_hour, last_hour = timed.agg(F.min("_hour"), F.max("_hour")).first()
-    start = F.greatest(floor_divide("opened", MICROS_PER_HOUR), F.lit(first_hour or 0))
-    end = F.least(floor_divide("closed", MICROS_PER_HOUR), F.lit(last_hour or 0))
-    hours = materialize(spans.where(start <= end).withColumn("_hour", F.explode(F.sequence(start, end))))
-    is_live = (F.col("opened") <= F.col("_at")) & (F.col("closed").isNull() | (F.col("_at") < F.col("closed")))
-    return lookup(timed, hours, "_hour", "inner").where(is_live).select(*messages.columns, "connection_id")
+    ends = spans.select("connection_id", "event_id", F.posexplode(F.array("opened", "closed")).alias("side", "at"))
+    sent = messages.select("sequence_number", F.col("arrived_at").alias("at"))
+    # An end has no sequence number, and so comes before the messages of its own moment.
+    order = [F.col("at").asc_nulls_last(), "sequence_number", "event_id"]
+    points = with_range_block(stack([ends, sent]), [], order)
+    is_message = F.col("sequence_number").isNotNull()
+    placed = with_preceding(points, [], order, F.col(RANGE_BLOCK), sums={"place": is_message.cast("int")})
+
+    first, last = F.col("first"), F.col("last")
+    blocks = F.sequence(floor_divide(first, _MESSAGES_PER_BLOCK), floor_divide(last, _MESSAGES_PER_BLOCK))
+    owed = (
+        placed.where(~is_message)
+        .groupBy("connection_id", "event_id")
+        .agg(F.min("place").alias("first"), (F.max("place") - 1).alias("last"))
+        .where(first <= last)
+        .withColumn("block", F.explode(blocks))
+    )
+    numbered = messages.join(placed.select("sequence_number", "place"), "sequence_number")
+    return (
+        numbered.withColumn("block", floor_divide("place", _MESSAGES_PER_BLOCK))
+        .join(owed, "block")
+        .where(F.col("place").between(first, last))
+        .select(*messages.columns, "connection_id")
+    )
 
 
-@dataclass(frozen=True)
 class Outbox:
     """Predictions addressed to the dashboards of one stream, for a gateway to deliver.
 
+    The spans of the connections are state of the ``feed``'s job, stored by the week in which they end. Before each
+    batch the new files of the log are taken in, and only the connections that they mention are worked out anew.
+
     Args:
-        connection_events: The Parquet log of connection events. It is read anew for every batch.
+        connection_events: The Parquet log of connection events.
         folder: Where the messages go.
         content: The layout of what a message says.
     """
 
-    spark: SparkSession
-    stream_name: str
-    connection_events: str
-    folder: str
-    content: dict[str, str]
-
-    @property
-    def _layout(self) -> dict[str, str]:
-        return {"sequence_number": "bigint", "connection_id": "string", "action": "string", **self.content}
+    def __init__(
+        self,
+        spark: SparkSession,
+        feed: Feed,
+        stream_name: str,
+        connection_events: str,
+        folder: str,
+        content: dict[str, str],
+    ) -> None:
+        self._spark, self._stream_name, self._folder, self._content = spark, stream_name, folder, content
+        self._layout = {"sequence_number": "bigint", "connection_id": "string", "action": "string", **content}
+        self._log = Feed(as_pattern(connection_events), feed.state_folder("connections"))
+        bucket = key_bucket(["connection_id"], feed.state_buckets)
+        self._events = KeyedTable(spark, self._log.state_folder("events"), _EVENTS, _SPAN_KEY[:2], bucket)
+        self._spans = KeyedTable(spark, self._log.state_folder("spans"), _SPANS, _SPAN_KEY, F.col("last_week"))
 
     def send(self, predictions: DataFrame, batch_id: int) -> None:
         """Write one message per prediction and live connection."""
-        events = self.spark.read.schema(_EVENTS).parquet(self.connection_events)
         # Stored first, so that the model runs once and not for every look at its output.
-        stored = materialize(predictions.select("sequence_number", "arrived_at", *self.content))
-        messages = address(stored, live_spans(events, self.stream_name)).withColumn("action", F.lit(SEND_ACTION))
-        append_parquet(messages.select(*self._layout), self.folder, batch_id)
+        chosen = predictions.select("sequence_number", "arrived_at", *self._content)
+        stored, _ = concurrently(self._spark, lambda: materialize(chosen), self._catch_up)
+        (first_week,) = stored.agg(F.min(week_number("arrived_at"))).first()
+        if first_week is not None:
+            messages = address(stored, self._spans.read(since=first_week)).withColumn("action", F.lit(SEND_ACTION))
+            append_parquet(messages.select(*self._layout), self._folder, batch_id)
 
     def messages(self) -> DataFrame:
         """All messages written so far."""
-        return read_parquet_batches(self.spark, self.folder, ddl(self._layout))
+        return read_parquet_batches(self._spark, self._folder, ddl(self._layout))
+
+    def _catch_up(self) -> None:
+        is_relevant = (F.col("stream_name") == self._stream_name) & F.col("event_type").isin(*EVENT_TYPES)
+        self._log.for_each_batch(self._log.read(self._spark, "connection_events").where(is_relevant), self._take_in)
+
+    def _take_in(self, events: DataFrame, batch_id: int) -> None:
+        known = self._events.read(before=batch_id, matching=events.select("connection_id"))
+        spans = live_spans(known.unionByName(events).distinct())
+        if self._events.latest_version(before=batch_id) is not None:
+            spans = live_spans(known).select(*_SPAN_KEY).join(spans, _SPAN_KEY, "full")
+        concurrently(
+            self._spark,
+            lambda: self._spans.upsert(spans, batch_id, remove=F.col("opened").isNull()),
+            lambda: self._events.upsert(events.distinct(), batch_id),
+        )

@@ -23,13 +23,13 @@ _ORDER = {"stream_records": "sequence_number", "connection_events": "event_id",
 class CrashingFeed(Feed):
     """Stops when its second batch has written everything, but before the checkpoint says so."""
 
-    def for_each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> None:
+    def for_each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, int], None], *prepare: Callable) -> None:
         def handle_and_crash(rows: DataFrame, batch_id: int) -> None:
             handle(rows, batch_id)
             if batch_id == 1:
                 raise InterruptedError("planned crash")
 
-        super().for_each_batch(stream, handle_and_crash)
+        super().for_each_batch(stream, handle_and_crash, *prepare)
 
 
 def deliver(data_dir: str, table: str, folder: Path, stream_name: str | None = None) -> str:

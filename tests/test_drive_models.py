@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import math
+import os
 from datetime import datetime
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from sensorloom.plans.drives import life_model, live, queries, retraining, sql
 from sensorloom.plans.records.sql import COMPLETE_DRIVE_RECORDS, recipients
-from sensorloom.sources.tables import load_table
+from sensorloom.sources.tables import load_table, table_path
+from sensorloom.streaming.feeds import Feed
 from sensorloom.streaming.records import DRIVE, complete_records
 from tests.comparing import assert_matches_sql, sql_rows, tuples
 from tests.streams import deliver, folders, run_with_crash
@@ -91,6 +94,14 @@ def test_scoring_survives_a_crash(spark, rough_tables, models, tmp_path):
     assert tuples(landed) == tuples(batch_scores(spark, rough_tables, models).select(*landed.columns))
 
 
+def test_pushing_survives_a_crash(spark, rough_tables, models, tmp_path):
+    locations = models, table_path(rough_tables, "connection_events"), *folders(tmp_path, "outbox", "quarantine")
+    source = deliver(rough_tables, "stream_records", tmp_path / "source", "drive")
+    messages = run_with_crash(source, lambda feed: live.push_drive_predictions(spark, feed, *locations))
+    owed = recipients(COMPLETE_DRIVE_RECORDS, "drive")
+    assert_matches_sql(messages.select("sequence_number", "connection_id"), rough_tables, owed)
+
+
 def test_boosted_trees_fit_the_last_90_days(spark, tables):
     predicted = queries.drive_retrain(spark, tables)
     labelled = f"SELECT source, serial_number, date, useful_life FROM ({sql.RECENT_FAILURES})"
@@ -127,3 +138,19 @@ def test_each_record_is_scored_once_by_the_version_of_its_time(spark, rough_tabl
         for row in rows
         if (row.arrived_at < SWITCH) == (version == 1)
     )
+
+
+def test_early_records_in_a_later_file_still_train_the_second_version(spark, rough_tables, tmp_path):
+    records = load_table(spark, rough_tables, "stream_records").where("stream_name = 'drive'")
+    is_delayed = (records.arrived_at < SWITCH.isoformat(" ")) & (records.sequence_number % 2 == 0)
+    (source := tmp_path / "source").mkdir()
+    for at, delivery in enumerate((records.where(~is_delayed), records.where(is_delayed))):
+        pq.write_table(delivery.toArrow(), source / f"{at}.parquet")
+        os.utime(source / f"{at}.parquet", (1e9 + at, 1e9 + at))
+
+    def scored(files):
+        checkpoint, *locations = folders(tmp_path / str(files), "checkpoint", "landing", "scored", "models", "quarantine")
+        feed = Feed(str(source), checkpoint, files_per_batch=files)
+        return tuples(retraining.score_and_retrain(spark, feed, rough_tables, SWITCH, *locations, trees=2))
+
+    assert scored(1) == scored(2)

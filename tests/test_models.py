@@ -6,41 +6,65 @@ from itertools import islice
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
+from pyspark.accumulators import AddingAccumulatorParam
 from pyspark.sql import functions as F
 
 from sensorloom.models.classifiers import Discriminant, ElmanNetwork, classify
 from sensorloom.models.forecaster import HORIZON, INPUT_HOURS, Forecaster
 from sensorloom.models.recurrent import LstmNetwork, cross_entropy, squared_error
-from sensorloom.models.training import conjugate_gradient_epochs, stop_early
+from sensorloom.models.training import AveragedAdam, conjugate_gradient_epochs, stop_early
 from sensorloom.models.trees import TreeModel, random_forest
 from sensorloom.operators.windows import WindowTensors
-from tests.building import frame
+from tests.building import frame, settings
 from tests.comparing import tuples
 
 
 @pytest.mark.parametrize(
-    ("network", "readouts", "loss"),
+    ("network", "loss"),
     [
-        (LstmNetwork(3, 4, 2, two_way=True), 1, cross_entropy(np.array([0, 1, 1]))),
-        (LstmNetwork(3, 4, 1, dropout=0.2), 2, squared_error(np.array([[np.nan], [1], [2], [-1], [0], [3]]))),
+        (LstmNetwork(3, 4, 2, two_way=True), cross_entropy(np.array([0, 1, 1]))),
+        (LstmNetwork(3, 4, 2, dropout=0.2), squared_error(np.array([[5, 1], [2, -1], [0, 3]]))),
     ],
 )
-def test_network_gradient_equals_finite_differences(network, readouts, loss):
+@pytest.mark.parametrize("constant_features", [0, 1, 3])
+def test_network_gradient_equals_finite_differences(network, loss, constant_features):
     chance = np.random.default_rng(0)
     weights, windows = chance.normal(0, 0.4, network.initial_weights(0).size), chance.normal(size=(3, 20, 3))
+    windows[:, :, :constant_features] = windows[:, :1, :constant_features]
 
     def at(weights):
-        return network.gradient(weights, windows, loss, np.random.default_rng(1), readouts)
+        return network.gradient(weights, windows, loss, np.random.default_rng(1))
 
     differences = [(at(weights + nudge)[0] - at(weights - nudge)[0]) / 2e-6 for nudge in 1e-6 * np.eye(weights.size)]
     np.testing.assert_allclose(at(weights)[1], differences, atol=1e-7)
 
 
-def test_a_readout_sees_nothing_after_its_step():
+def test_a_window_is_predicted_alike_in_any_company():
     network, chance = LstmNetwork(3, 4, 2), np.random.default_rng(0)
     weights, windows = chance.normal(0, 0.4, network.initial_weights(0).size), chance.normal(size=(2, 9, 3))
-    separately = np.stack([network.predict(weights, windows[:, :steps]) for steps in (7, 8, 9)], axis=1)
-    np.testing.assert_allclose(network.predict(weights, windows, readouts=3), separately.reshape(6, 2))
+    windows[0, :, 1] = 0.7
+    np.testing.assert_allclose(network.predict(weights, windows[:1]), network.predict(weights, windows)[:1])
+
+
+def test_an_epoch_feeds_every_whole_window_once_and_ignores_the_session(spark):
+    rows = spark.range(3000).selectExpr("id % 2 AS key", "id div 2 AS at", "array(double(id)) AS values")
+    fed = spark.sparkContext.accumulator([], AddingAccumulatorParam([]))
+
+    def gradient(weights, windows, _, chance):
+        assert (np.diff(windows[:, :, 0]) == 2).all() and windows.shape[1] == 720
+        fed.add([(last, TaskContext.get().partitionId()) for last in windows[:, -1, 0].tolist()])
+        return 0.0, (weights - windows.mean() / 1000 + chance.random()) / 10
+
+    trained = []
+    for width in ("2", "200"):
+        with settings(spark, {"spark.sql.shuffle.partitions": width, "spark.sql.execution.arrow.maxRecordsPerBatch": width * 2}):
+            layout = {"ending_at": rows.at >= 719, "block_rows": 50, "partitions": 4}
+            with WindowTensors.over(rows, ["key"], "at", "values", 720, **layout).cached() as windows:
+                trained.append(next(AveragedAdam(0.05, 10, 1, 4, 16).epochs(windows, np.zeros(1), gradient)))
+    assert sorted(last for last, _ in fed.value) == sorted([*range(2 * 719, 3000)] * 2)
+    assert {shard for _, shard in fed.value} == {0, 1, 2, 3}
+    np.testing.assert_allclose(*trained, rtol=1e-12)
 
 
 def test_plain_recurrent_network_feeds_its_states_back():
@@ -95,3 +119,11 @@ def test_trees_are_the_same_for_any_layout_and_after_reloading(spark, tmp_path):
     assert np.mean([abs(y - prediction) for _, y, prediction in predicted]) < 2
     with pytest.raises(ValueError, match="no rows"):
         TreeModel.fit(rows.limit(0), ["x"], "y", random_forest())
+
+
+def test_a_large_forest_is_the_same_at_any_shuffle_width(spark):
+    rows, predicted = spark.range(120_000).selectExpr("sin(id) AS x", "sin(id) + cos(id * id) AS y"), []
+    for width in ("1", "4"):
+        with settings(spark, {"spark.sql.shuffle.partitions": width}):
+            predicted.append(tuples(TreeModel.fit(rows, ["x"], "y", random_forest(trees=2)).predict(rows.limit(100))))
+    assert predicted[0] == predicted[1]

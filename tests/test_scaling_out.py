@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sensorloom.operators.joins import lookup
 from sensorloom.operators.lifetimes import remaining_life
-from sensorloom.operators.ordering import number_within
+from sensorloom.operators.ordering import RANGE_BLOCK, number_within, with_range_block
 from sensorloom.operators.windows import WindowTensors, sliding_windows
 from sensorloom.plans.demand import queries as demand
 from sensorloom.plans.drives import queries as drives
@@ -49,6 +49,7 @@ def with_hot_key(spark):
         pytest.param(lambda rows: lookup(rows, rows.groupBy("key").count(), "key"), id="lookup"),
         pytest.param(lambda rows: remaining_life(rows, "key", "day", F.col("value") > 0), id="remaining_life"),
         pytest.param(lambda rows: number_within(rows, ["key"], "at", "place"), id="number_within"),
+        pytest.param(lambda rows: number_within(rows.withColumn("at", rows.at * 10**9), ["key"], "at", "n"), id="sparse"),
         pytest.param(lambda rows: sliding_windows(rows, ["key"], "at", 3, collect={"all": "value"}), id="windows"),
         pytest.param(lambda rows: WindowTensors.over(rows, ["key"], "at", F.array("value"), 3).blocks, id="tensors"),
     ],
@@ -60,6 +61,12 @@ def test_no_task_gets_the_whole_hot_key(spark, operator):
     assert max(task.rows for task in tasks) < 0.35 * ROWS
 
 
+def test_a_hot_key_with_sparse_counters_has_few_blocks_of_even_size(spark):
+    blocked = with_range_block(with_hot_key(spark).withColumn("at", F.col("at") * 10**9), ["key"], ["at"])
+    sizes = [size for _, size in blocked.where("key = 0").groupBy(RANGE_BLOCK).count().collect()]
+    assert len(sizes) <= 8 and max(sizes) < 0.2 * ROWS
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -86,6 +93,8 @@ def test_scans_read_only_what_is_needed(spark, rough_tables):
         balance = plan_of(drives.drive_class_balance(spark, rough_tables))
         incidents = plan_of(places.crime_type_counts(spark, rough_tables))
         decoding = plan_of(complete_records(load_table(spark, rough_tables, "stream_records"), DEMAND))
+        curves = plan_of(motion.motion_series_slices(spark, rough_tables))
+    assert "StringStartsWith(source_path,sit_5/)" in curves
     assert "ReadSchema: struct<date:string,failure:string>" in balance
     assert "GreaterThanOrEqual(year,2013)" in incidents
     assert "EqualTo(stream_name,demand)" in decoding

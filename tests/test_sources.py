@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
+import os
 from datetime import datetime
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
+from sensorloom.plans.drives.etl import load_life_table
 from sensorloom.plans.motion.etl import read_sensor_files
 from sensorloom.plans.places.stations import build_station_master, check_one_name_per_id
 from sensorloom.plans.places.weather import EXPORT_HEADERS, read_weather_exports
-from sensorloom.plans.trips.files import conform_trip_files
+from sensorloom.plans.trips.files import check_trip_headers, conform_trip_files
 from sensorloom.sources import scratch, storage
 from sensorloom.sources.catalog import append_to_table
 from sensorloom.sources.csv_files import export_csv, read_csv_by_name
 from sensorloom.sources.intake import Intake
-from sensorloom.sources.json_files import read_json_folder
+from sensorloom.sources.json_files import read_delivered_json, read_json_folder
 from sensorloom.sources.keyed_table import KeyedTable
 from sensorloom.sources.versions import publish_version, version_path
 from tests.building import frame, settings, write_files
@@ -51,6 +54,15 @@ def test_a_large_csv_file_is_shared_among_tasks_and_keeps_its_order(spark, tmp_p
         assert [int(row.number) for row in rows.orderBy("line_no").collect()] == list(range(5000))
 
 
+def test_a_line_break_in_a_shared_file_stops_the_job(spark, tmp_path):
+    folder = write_files(tmp_path, {"large.csv": "a,b\n" + "1,2\n" * 2000, "small.csv": 'a,b\n3,"x\ny"\n'})
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        assert tuples(read_csv_by_name(spark, folder, []).distinct()) == [("1", "2"), ("3", "x\ny")]
+        write_files(tmp_path, {"large.csv": "a,b\n" + "1,2\n" * 2000 + '3,"x\ny"\n'})
+        with pytest.raises(PySparkException, match="line break.*large.csv"):
+            read_csv_by_name(spark, folder, []).select("a").collect()
+
+
 def test_csv_export_returns_the_same_values(spark, tmp_path):
     rows = [(' a "b", \\c\nd ', datetime(2018, 3, 11, 2, 0, 0, 1), 1e-7), ("01234", None, 0.1 + 0.2), (None,) * 3]
     exported = export_csv(frame(spark, "text string, at timestamp_ntz, x double", rows), f"{tmp_path}/out")
@@ -130,7 +142,7 @@ def test_a_stop_while_publishing_leaves_the_previous_version(spark, tmp_path):
 
 
 def test_upserts_replace_remove_and_survive_compaction_and_replay(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "id int, value int", ["id"], compact_after=2)
+    table = KeyedTable(spark, str(tmp_path), "id int, value int", ["id"], F.col("id") % 2, compact_after=2)
     states = [{}]
     for version, changes in enumerate([{1: 1, 2: 2, 9: None}, {2: 3, 3: 4}, {1: None}, {1: 5, 3: None}]):
         rows = frame(spark, "id int, value int", changes.items())
@@ -138,14 +150,59 @@ def test_upserts_replace_remove_and_survive_compaction_and_replay(spark, tmp_pat
         table.upsert(frame(spark, "id int, value int", [(7, 7)]), version)
         states.append({key: value for key, value in {**states[-1], **changes}.items() if value is not None})
         assert tuples(table.read()) == tuples(states[-1].items())
-    assert tuples(table.read(before=2)) == tuples(states[2].items())
+        assert tuples(table.read(before=version)) == tuples(states[-2].items())
     assert tuples(table.read(matching=frame(spark, "id int", [(2,), (2,), (3,)]))) == [(2, 3)]
-    assert [Path(folder).name for folder in table.superseded()] == ["snapshot=0", "changes=1", "changes=2"]
+    assert all("/partition=0/" in file for file in table.read(matching=frame(spark, "id int", [(2,)])).inputFiles())
+    assert table.superseded() == []
+
+
+def test_a_table_deletes_only_what_it_wrote_itself(spark, tmp_path):
+    for values in ([1], [2, 3, 4]):
+        table = KeyedTable(spark, str(tmp_path), "id int, value int", ["id"], F.lit(0), compact_after=1)
+        for value in values:
+            table.upsert(frame(spark, "id int, value int", [(1, value)]))
+        table.settle()
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["version=0", "version=3"]
+    assert tuples(table.read()) == [(1, 4)]
+
+
+def test_files_are_judged_by_their_content(spark, tmp_path):
+    readable = {"lines.json": '{"id": 1}\n\n[{"id": 2}]', "one.json": '{\n "id": 3\n}', "array.json": '[\n{"id": 4},\n{"id": 5}\n]'}
+    # Deliberately corrupted for the test.
+    broken = ['[\n{"id": 6},\n{"id": 7}', '{"id": 8}\n{"id"', '{"id": 9}{"id": 10}', '{"id": 1},{"id": 2}', '{"id": "x"}', "null"]
+    unreadable = {f"bad {at}%.json": text for at, text in enumerate(broken)}
+    landing = write_files(tmp_path / "landing", readable | unreadable)
+    assert tuples(read_delivered_json(spark, landing, "id int").unreadable) == tuples(zip(unreadable))
+
+    intake = Intake(spark, landing, *(f"{tmp_path}/{name}" for name in ("table", "archive", "quarantine")))
+    assert intake.take("id int") and not intake.take("id int")
+    assert intake.archive_taken() == 9
+    assert tuples(intake.rows("id int")) == [(1,), (2,), (3,), (4,), (5,)]
+    assert {path.name: path.read_text() for path in (tmp_path / "quarantine/run=1").iterdir()} == unreadable
+
+
+def test_life_loads_with_different_gaps_share_one_table(spark, tmp_path):
+    header = "date,serial_number,model,failure,smart_1_raw,smart_2_raw\n"
+    for name, report in (("first", "2018-01-01,a,m,1,7,\n"), ("second", "2018-01-02,b,m,1,,8\n")):
+        table = load_life_table(spark, write_files(tmp_path / name, {"reports.csv": header + report}), "drifting")
+    assert tuples(table.select("serial_number", "smart_1_raw", "smart_2_raw")) == [("a", 7, None), ("b", None, 8)]
+
+
+def test_headers_are_read_without_the_rows_below_them(spark, tmp_path):
+    folder = write_files(tmp_path, {"huge.csv": 'a,"b, c",a,\n', "deeper/same.csv": 'a,"b, c",a,\n"', "other.csv": "A"})
+    # A sparse file that is too large to be read as a line.
+    os.truncate(tmp_path / "huge.csv", 1 << 33)
+    assert tuples(check_trip_headers(spark, folder).drop("stackable", "is_standard")) == [
+        ("deeper/same.csv", ["a", "b, c", "a", ""], 2, "deeper/same.csv"),
+        ("huge.csv", ["a", "b, c", "a", ""], 2, "deeper/same.csv"),
+        ("other.csv", ["A"], 1, "other.csv"),
+    ]
+    os.truncate(tmp_path / "huge.csv", 0)
 
 
 def test_intake_takes_each_file_once_wherever_it_stops(spark, tmp_path):
     landing = tmp_path / "landing"
-    intake = Intake(spark, str(landing), f"{tmp_path}/table", f"{tmp_path}/archive")
+    intake = Intake(spark, str(landing), f"{tmp_path}/table", f"{tmp_path}/archive", f"{tmp_path}/quarantine")
     assert not intake.take("id int")
 
     write_files(landing, {"day 1/a.json": '{"id": 1}'})

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+import os
+from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
@@ -23,8 +24,10 @@ from sensorloom.plans.trips import sql as trips_sql
 from sensorloom.plans.trips.live_counts import count_trips_live, publish_closed_hours
 from sensorloom.sources.tables import load_table
 from sensorloom.sources.versions import publish_version
+from sensorloom.streaming.buffers import RecordBuffers
 from sensorloom.streaming.feeds import Feed
-from sensorloom.streaming.subscribers import maintain_registry
+from sensorloom.streaming.redeliveries import SeenNumbers
+from sensorloom.streaming.subscribers import Outbox, maintain_registry
 from tests.building import frame
 from tests.comparing import assert_matches_sql, sql_rows, tuples
 from tests.streams import deliver, folders, run_with_crash
@@ -41,6 +44,10 @@ def test_closed_hours(spark, rough_tables, tmp_path):
     closed = run_with_crash(source, lambda feed: publish_closed_hours(spark, feed, f"{tmp_path}/closed"))
     assert_matches_sql(closed, rough_tables, trips_sql.CLOSED_STATION_HOURS)
 
+    feed = Feed(source, f"{tmp_path}/unbroken", files_per_batch=1)
+    closed = publish_closed_hours(spark, feed, f"{tmp_path}/closed-again")
+    assert spark.read.parquet(feed.state_folder("open_hours")).join(closed, ["from_station_id", "start_time"]).isEmpty()
+
 
 def test_a_closed_hour_is_never_revised(spark, tmp_path, caplog):
     caplog.set_level("INFO", "sensorloom")
@@ -123,3 +130,63 @@ def test_subscriber_registry(spark, rough_tables, tmp_path):
     source = deliver(rough_tables, "connection_events", tmp_path / "source")
     registry = run_with_crash(source, lambda feed: maintain_registry(spark, feed, f"{tmp_path}/registry"))
     assert_matches_sql(registry, rough_tables, records_sql.CONNECTED_DASHBOARDS)
+
+
+def test_many_devices_fill_all_shards_evenly(spark, tmp_path):
+    columns = "id AS sequence_number", "'drive' AS stream_name", "string(id) AS shard_key", "'' AS data"
+    spark.range(500).selectExpr(*columns).write.parquet(f"{tmp_path}/stream_records.parquet")
+    devices = Counter(row.shard for row in stream_device_shards(spark, str(tmp_path)).collect())
+    assert sorted(devices) == list(range(16)) and max(devices.values()) <= 500 / 8
+
+
+def test_stored_buffers_stay_bounded_over_many_batches(spark, tmp_path):
+    layout, source = "sequence_number bigint, device bigint, tick bigint", tmp_path / "source"
+    source.mkdir()
+    for batch in range(20):
+        records = [(tick * 10**12, batch % 2, tick) for tick in range(4 * batch, 4 * batch + 4)]
+        pq.write_table(frame(spark, layout, records).toArrow(), source / f"{batch}.parquet")
+        os.utime(source / f"{batch}.parquet", (1e9 + batch, 1e9 + batch))
+    feed = Feed(str(source), f"{tmp_path}/checkpoint", files_per_batch=1)
+    buffers = RecordBuffers(feed, ["device"], "tick", capacity=5)
+
+    def stored_ticks():
+        files = (tmp_path / "checkpoint/buffers").rglob("part-*.parquet")
+        return sorted(tick for file in files for tick in pq.ParquetFile(file).read()["tick"].to_pylist())
+
+    def advance(records, batch_id):
+        buffers.advance(records, batch_id)
+        assert len(stored_ticks()) <= 3 * 5
+
+    feed.for_each_batch(feed.read_as(spark, layout), advance)
+    buffers.settle()
+    assert stored_ticks() == [67, 71, *range(72, 80)]
+
+
+def test_a_redelivery_of_any_age_is_found_in_the_batches_of_its_range(spark, tmp_path):
+    seen = SeenNumbers(spark, str(tmp_path))
+    for batch_id in range(3):
+        seen.remember(spark.range(100 * batch_id, 100 * batch_id + 100, 2).toDF("sequence_number"), batch_id)
+    again = frame(spark, "sequence_number bigint", [(4,), (5,), (5,)])
+    unseen = seen.unseen(again, 10**6)
+    assert tuples(unseen) == [(5,)]
+    assert all("/batch_0_" in file for file in unseen.inputFiles())
+    assert tuples(seen.unseen(again, 0)) == [(4,), (5,)]
+
+
+def test_outbox_follows_a_log_that_grows_and_has_late_entries(spark, tmp_path):
+    def day(number):
+        return datetime(2018, 3, 1) + timedelta(days=number)
+
+    layout = "event_id bigint, connection_id string, event_type string, event_time timestamp_ntz, stream_name string"
+    deliveries = [
+        ([(1, "a", "connect", 0), (2, "b", "connect", 0), (3, "b", "gone", 30)], [0]),
+        ([(4, "a", "disconnect", 10), (5, "b", "disconnect", 9), (6, "c", "connect", 10)], [8, 9, 10]),
+        ([(7, "a", "connect", 40), (6, "c", "connect", 10)], [20, 40]),
+    ]
+    feed = Feed("unused", f"{tmp_path}/checkpoint")
+    for batch_id, (events, days) in enumerate(deliveries):
+        frame(spark, layout, [(*event[:3], day(event[3]), "s") for event in events]).write.parquet(f"{tmp_path}/log", "append")
+        box = Outbox(spark, feed, "s", f"{tmp_path}/log", f"{tmp_path}/outbox", {})
+        box.send(frame(spark, "sequence_number bigint, arrived_at timestamp_ntz", zip(days, map(day, days))), batch_id)
+    sent = sorted(f"{row.sequence_number}{row.connection_id}" for row in box.messages().collect())
+    assert sent == sorted("0a 0b 8a 8b 9a 10c 20c 40a 40c".split())
