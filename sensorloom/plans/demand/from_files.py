@@ -45,7 +45,8 @@ def build_demand_table_from_files(
             return export_csv(placed, f"{folder}/stations")
 
         def place_landmarks() -> DataFrame:
-            listed, fixes = read_landmark_files(spark, landmark_files), LANDMARK_ZIP_FIXES.load(spark, landmark_zip_fixes)
+            listed = read_landmark_files(spark, landmark_files)
+            fixes = LANDMARK_ZIP_FIXES.load(spark, landmark_zip_fixes)
             return export_csv(count_landmarks(listed, addresses, fixes), f"{folder}/landmark_counts")
 
         trips, stations, landmarks, weather = concurrently(

@@ -79,7 +79,8 @@ def maintain_life_labels(spark: SparkSession, feed: Feed, data_dir: str, labels:
     reported_days = KeyedTable(spark, feed.state_folder("reported_days"), _DAY, [*DRIVE_DAY, "failed"], bucket)
 
     def take_in(reports: DataFrame, version: int) -> None:
-        reported_days.upsert(reports.select(*DRIVE_DAY, is_failure().eqNullSafe(True).alias("failed")).distinct(), version)
+        failed = is_failure().eqNullSafe(True).alias("failed")
+        reported_days.upsert(reports.select(*DRIVE_DAY, failed).distinct(), version)
         days = materialize(reported_days.read(matching=reports.select("serial_number")))
         table.upsert(remaining_life(days, "serial_number", "date", F.col("failed")).drop("failed").distinct(), version)
 

@@ -140,7 +140,8 @@ def retrain_recurrent_activity_model(
 
     Without training windows nothing is published, and there are no rows.
     """
-    readings = _usable_readings(refresh_motion_training_set(spark, training_rows, landing, store, archive, after, until))
+    refreshed = refresh_motion_training_set(spark, training_rows, landing, store, archive, after, until)
+    readings = _usable_readings(refreshed)
     windows = readings.where(F.col(STEP) >= WINDOW_READINGS - 1).count()
     if not windows:
         return empty_frame(spark, ddl(_CHECKED_WINDOW))

@@ -39,7 +39,8 @@ def shuffle_width(spark: SparkSession) -> int:
 
 def split_bytes(spark: SparkSession) -> int:
     """The most bytes of a file that one task reads in this session."""
-    amount, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", spark.conf.get("spark.sql.files.maxPartitionBytes").lower()).groups()
+    setting = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    amount, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", setting.lower()).groups()
     return int(amount) * 1024 ** " kmgtp".index(unit)
 
 

@@ -78,7 +78,9 @@ def _layouts(headers: DataFrame) -> list[_Layout]:
     return sorted(map(_Layout._make, distinct), key=lambda layout: layout.first_file)
 
 
-def _scan(spark: SparkSession, folder: str, layouts: list[_Layout], width: int, *extra: Column, **options: str) -> DataFrame:
+def _scan(
+    spark: SparkSession, folder: str, layouts: list[_Layout], width: int, *extra: Column, **options: str
+) -> DataFrame:
     """The first ``width`` cells of every row, as the text columns ``_c0``, ``_c1`` and so on."""
     cells, limit = [f"_c{at}" for at in range(width)], split_bytes(spark)
     schema = ddl(dict.fromkeys(cells, "string"))

@@ -71,7 +71,8 @@ class Intake:
 
     def archive_taken(self) -> int:
         """Move the files that are dealt with to ``run=N`` in the archive or the quarantine; return their number."""
-        landing, archive, quarantine = (Folder.at(self.spark, at) for at in (self.landing, self.archive, self.quarantine))
+        folders = self.landing, self.archive, self.quarantine
+        landing, archive, quarantine = (Folder.at(self.spark, folder) for folder in folders)
 
         def move(path: str, run: int, is_unreadable: bool | None) -> list[tuple[str]]:
             landing.move(path, quarantine if is_unreadable else archive, f"run={run}/{path}")
@@ -79,7 +80,7 @@ class Intake:
 
         # Stored first, because the listing cannot be repeated once files are on the move.
         due = materialize(self._landed_files().join(self._manifest(), _FILE_IDENTITY))
-        shared = due.select("path", "run", "is_unreadable").repartition(self.spark.sparkContext.defaultParallelism, "path")
+        shared = share_out(due.select("path", "run", "is_unreadable"))
         return for_each_row(shared, move, "path string").count()
 
     def _runs(self) -> list[int]:

@@ -14,7 +14,7 @@ from sensorloom.operators.joins import drop_matching
 from sensorloom.sources import storage
 from sensorloom.sources.scratch import materialize
 from sensorloom.sources.tables import empty_frame
-from sensorloom.sources.task_files import Folder, for_each_row
+from sensorloom.sources.task_files import Folder, for_each_row, share_out
 
 log = logging.getLogger(__name__)
 
@@ -54,7 +54,8 @@ def _objects_of(text: Column, layout: StructType) -> Column:
 
     def is_intact(found: Column) -> Column:
         objects = found["objects"]
-        return found["fault"].isNull() & found["ends"] & (is_array | (F.size(objects) == 1)) & F.forall(objects, F.isnotnull)
+        is_one_document = found["fault"].isNull() & found["ends"] & (is_array | (F.size(objects) == 1))
+        return is_one_document & F.forall(objects, F.isnotnull)
 
     return F.get(F.filter(F.array(parsed), is_intact), 0)["objects"]
 
@@ -81,8 +82,7 @@ def read_delivered_json(spark: SparkSession, folder: str, schema: str) -> Delive
         with root.open(path) as stream:
             return [(path, stream.read().removeprefix(b"\xef\xbb\xbf") if size <= MAX_DOCUMENT_BYTES else None)]
 
-    shared = irregular.repartition(spark.sparkContext.defaultParallelism, "path")
-    contents = for_each_row(shared, read_whole, "path string, content binary", rows_at_once=4)
+    contents = for_each_row(share_out(irregular), read_whole, "path string, content binary", rows_at_once=4)
     objects = _objects_of(F.try_validate_utf8(F.col("content").cast("string")), layout)
     whole = materialize(with_evaluated(contents, objects=objects).drop("content"))
     return Delivered(

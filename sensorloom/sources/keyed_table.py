@@ -90,7 +90,8 @@ class KeyedTable:
         if latest is not None and version <= latest:
             return
         manifest = self._manifest(latest)
-        changes = rows.select(*self._typed(self._schema.names), F.lit(False if remove is None else remove).alias(_REMOVED))
+        removed = F.lit(False) if remove is None else remove
+        changes = rows.select(*self._typed(self._schema.names), removed.alias(_REMOVED))
 
         if compacted := {partition for partition, held in manifest.items() if len(held) >= self._compact_after}:
             changes = materialize(changes)

@@ -46,7 +46,7 @@ class Folder:
         return F.substr(percent_decode(F.col("_metadata.file_path")), F.lit(len(self.location) + 2)).alias("path")
 
     def files(self, spark: SparkSession, endings: tuple[str, ...]) -> DataFrame:
-        """``path`` and ``size`` of the files with one of the endings, empty ones too. Subfolders are listed in parallel."""
+        """``path`` and ``size`` of the files with one of the endings, empty ones too; tasks share the subfolders."""
 
         def entries(path: str) -> Iterator[fs.FileInfo]:
             listed = self._system.get_file_info(fs.FileSelector(path))
@@ -60,8 +60,9 @@ class Folder:
                 yield path, size
 
         layout = "path string, size bigint"
-        top = for_each_row(spark.range(1, numPartitions=1), lambda _: ((at.path, at.size) for at in entries("")), layout)
-        return for_each_row(top.repartition(spark.sparkContext.defaultParallelism, "path"), descend, layout)
+        once = spark.range(1, numPartitions=1)
+        top = for_each_row(once, lambda _: ((entry.path, entry.size) for entry in entries("")), layout)
+        return for_each_row(share_out(top), descend, layout)
 
     def open(self, path: str) -> pa.NativeFile:
         """A stream of a file's bytes, unpacked if its name says that they are compressed."""
@@ -92,7 +93,14 @@ def percent_decode(text: Column) -> Column:
     return F.when(text.contains("%"), F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))).otherwise(text)
 
 
-def for_each_row(files: DataFrame, work: Callable[..., Iterable[tuple]], schema: str, rows_at_once: int = 1000) -> DataFrame:
+def share_out(files: DataFrame) -> DataFrame:
+    """Deal files to all cores by their ``path``. Their rows are too small for Spark to see how much work they are."""
+    return files.repartition(files.sparkSession.sparkContext.defaultParallelism, "path")
+
+
+def for_each_row(
+    files: DataFrame, work: Callable[..., Iterable[tuple]], schema: str, rows_at_once: int = 1000
+) -> DataFrame:
     """All rows that ``work`` gives, when called in the tasks with the cells of each row."""
     row_type = pa.struct(to_arrow_schema(StructType.fromDDL(schema)))
 

@@ -14,7 +14,7 @@ from sensorloom.sources import storage
 from sensorloom.streaming.feeds import Feed
 
 _NUMBER = "sequence_number"
-_BATCH_FOLDER = re.compile(r"batch_(\d+)_from_(-?\d+)_to_(-?\d+)")
+_BATCH_FOLDER = re.compile(r"batch_(?P<batch>\d+)_from_(?P<low>-?\d+)_to_(?P<high>-?\d+)")
 
 
 @dataclass(frozen=True)
@@ -31,17 +31,21 @@ class SeenNumbers:
         """One copy of each record that no earlier batch brought."""
         # A stated width keeps the costly decoding that follows from being merged into a few tasks.
         distinct = records.repartition(shuffle_width(self.spark), _NUMBER).distinct()
-        earlier = [match for match in self._batches() if int(match[1]) < batch_id]
+        earlier = [match for match in self._batches() if int(match["batch"]) < batch_id]
         low, high = records.agg(F.min(_NUMBER), F.max(_NUMBER)).first() if earlier else (None, None)
-        overlapping = [match[0] for match in earlier if low is not None and int(match[2]) <= high and low <= int(match[3])]
+        overlapping = [
+            f"{self.folder}/{match[0]}"
+            for match in earlier
+            if low is not None and int(match["low"]) <= high and low <= int(match["high"])
+        ]
         if not overlapping:
             return distinct
-        seen = records.sparkSession.read.schema(f"{_NUMBER} bigint").parquet(*(f"{self.folder}/{name}" for name in overlapping))
+        seen = records.sparkSession.read.schema(f"{_NUMBER} bigint").parquet(*overlapping)
         return distinct.join(seen.where(F.col(_NUMBER).between(low, high)), _NUMBER, "left_anti")
 
     def remember(self, records: DataFrame, batch_id: int) -> None:
         """Store the numbers of a batch that has some, unless its first attempt has done so."""
-        if any(int(match[1]) == batch_id for match in self._batches()):
+        if any(int(match["batch"]) == batch_id for match in self._batches()):
             return
         extent = Observation()
         numbers = records.select(_NUMBER).observe(extent, F.min(_NUMBER).alias("low"), F.max(_NUMBER).alias("high"))

@@ -149,7 +149,9 @@ def test_early_records_in_a_later_file_still_train_the_second_version(spark, rou
         os.utime(source / f"{at}.parquet", (1e9 + at, 1e9 + at))
 
     def scored(files):
-        checkpoint, *locations = folders(tmp_path / str(files), "checkpoint", "landing", "scored", "models", "quarantine")
+        checkpoint, *locations = folders(
+            tmp_path / str(files), "checkpoint", "landing", "scored", "models", "quarantine"
+        )
         feed = Feed(str(source), checkpoint, files_per_batch=files)
         return tuples(retraining.score_and_retrain(spark, feed, rough_tables, SWITCH, *locations, trees=2))
 

@@ -58,7 +58,8 @@ def test_an_epoch_feeds_every_whole_window_once_and_ignores_the_session(spark):
 
     trained = []
     for width in ("2", "200"):
-        with settings(spark, {"spark.sql.shuffle.partitions": width, "spark.sql.execution.arrow.maxRecordsPerBatch": width * 2}):
+        session = {"spark.sql.shuffle.partitions": width, "spark.sql.execution.arrow.maxRecordsPerBatch": f"{width}0"}
+        with settings(spark, session):
             layout = {"ending_at": rows.at >= 719, "block_rows": 50, "partitions": 4}
             with WindowTensors.over(rows, ["key"], "at", "values", 720, **layout).cached() as windows:
                 trained.append(next(AveragedAdam(0.05, 10, 1, 4, 16).epochs(windows, np.zeros(1), gradient)))

@@ -49,7 +49,9 @@ def with_hot_key(spark):
         pytest.param(lambda rows: lookup(rows, rows.groupBy("key").count(), "key"), id="lookup"),
         pytest.param(lambda rows: remaining_life(rows, "key", "day", F.col("value") > 0), id="remaining_life"),
         pytest.param(lambda rows: number_within(rows, ["key"], "at", "place"), id="number_within"),
-        pytest.param(lambda rows: number_within(rows.withColumn("at", rows.at * 10**9), ["key"], "at", "n"), id="sparse"),
+        pytest.param(
+            lambda rows: number_within(rows.withColumn("at", rows.at * 10**9), ["key"], "at", "n"), id="sparse"
+        ),
         pytest.param(lambda rows: sliding_windows(rows, ["key"], "at", 3, collect={"all": "value"}), id="windows"),
         pytest.param(lambda rows: WindowTensors.over(rows, ["key"], "at", F.array("value"), 3).blocks, id="tensors"),
     ],

@@ -167,9 +167,20 @@ def test_a_table_deletes_only_what_it_wrote_itself(spark, tmp_path):
 
 
 def test_files_are_judged_by_their_content(spark, tmp_path):
-    readable = {"lines.json": '{"id": 1}\n\n[{"id": 2}]', "one.json": '{\n "id": 3\n}', "array.json": '[\n{"id": 4},\n{"id": 5}\n]'}
+    readable = {
+        "lines.json": '{"id": 1}\n\n[{"id": 2}]',
+        "one.json": '{\n "id": 3\n}',
+        "array.json": '[\n{"id": 4},\n{"id": 5}\n]',
+    }
     # Deliberately corrupted for the test.
-    broken = ['[\n{"id": 6},\n{"id": 7}', '{"id": 8}\n{"id"', '{"id": 9}{"id": 10}', '{"id": 1},{"id": 2}', '{"id": "x"}', "null"]
+    broken = [
+        '[\n{"id": 6},\n{"id": 7}',
+        '{"id": 8}\n{"id"',
+        '{"id": 9}{"id": 10}',
+        '{"id": 1},{"id": 2}',
+        '{"id": "x"}',
+        "null",
+    ]
     unreadable = {f"bad {at}%.json": text for at, text in enumerate(broken)}
     landing = write_files(tmp_path / "landing", readable | unreadable)
     assert tuples(read_delivered_json(spark, landing, "id int").unreadable) == tuples(zip(unreadable))

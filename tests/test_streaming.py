@@ -185,7 +185,8 @@ def test_outbox_follows_a_log_that_grows_and_has_late_entries(spark, tmp_path):
     ]
     feed = Feed("unused", f"{tmp_path}/checkpoint")
     for batch_id, (events, days) in enumerate(deliveries):
-        frame(spark, layout, [(*event[:3], day(event[3]), "s") for event in events]).write.parquet(f"{tmp_path}/log", "append")
+        logged = frame(spark, layout, [(*event[:3], day(event[3]), "s") for event in events])
+        logged.write.parquet(f"{tmp_path}/log", "append")
         box = Outbox(spark, feed, "s", f"{tmp_path}/log", f"{tmp_path}/outbox", {})
         box.send(frame(spark, "sequence_number bigint, arrived_at timestamp_ntz", zip(days, map(day, days))), batch_id)
     sent = sorted(f"{row.sequence_number}{row.connection_id}" for row in box.messages().collect())
