@@ -15,6 +15,8 @@ _PATIENCE = 32
 _WORD = re.compile(WORD_PATTERN.encode())
 
 Shingle = tuple[bytes, ...]
+# Start, exclusive end and similarity.
+Passage = tuple[int, int, float]
 
 
 class Run(NamedTuple):
@@ -38,7 +40,7 @@ class Source:
         self._first_at = dict(zip(reversed(self._shingles), range(len(self._shingles) - 1, -1, -1)))
         self._joined = b""
 
-    def passages(self, excerpt: bytes, min_words: int, percent: int) -> Iterator[tuple[int, int, float]]:
+    def passages(self, excerpt: bytes, min_words: int, percent: int) -> Iterator[Passage]:
         """Start and end in bytes, and similarity, of the long enough passages that resemble one of this source.
 
         The similarity is that of the two passages' shingle sets. Every word-for-word repeat lies within the result.
@@ -69,7 +71,7 @@ class Source:
             runs.append(Run(start, start + shift, at - start))
         return runs
 
-    def _chains(self, shingles: list[Shingle], runs: list[Run], fewest: int, percent: int) -> Iterator[tuple[int, int, float]]:
+    def _chains(self, shingles: list[Shingle], runs: list[Run], fewest: int, percent: int) -> Iterator[Passage]:
         """From each run, follow those that continue it in both texts for as long as the whole is similar enough."""
         first = 0
         while first < len(runs):
@@ -93,10 +95,10 @@ class Source:
                     yield start, best[0], shared / union
 
     def _missed_repeats(
-        self, words: list[bytes], places: list[int | None], found: list[tuple[int, int, float]], fewest: int
-    ) -> list[tuple[int, int, float]]:
+        self, words: list[bytes], places: list[int | None], found: list[Passage], fewest: int
+    ) -> list[Passage]:
         """Word-for-word repeats that the runs lost track of, as they can where the source repeats itself."""
-        missed: list[tuple[int, int, float]] = []
+        missed: list[Passage] = []
         covered = {at for start, stop, _ in found for at in range(start, stop - fewest + 1)}
         known = bytes(place is not None for place in places)
         for stretch in re.finditer(b"\x01{%d,}" % fewest, known):

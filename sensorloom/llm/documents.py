@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,11 @@ def utf8(column: str) -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")
 
 
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once, however often ``use`` refers to it; Spark shares nothing between lambdas."""
+    return F.transform(F.array(value), use)[0]
+
+
 def id_and_text(docs: DataFrame) -> DataFrame:
     """Only ``doc_id`` and the bytes of ``text``, so that no other column can clash with an operator's own."""
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), utf8("text").alias("text"))

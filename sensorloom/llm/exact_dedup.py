@@ -107,7 +107,8 @@ def _tree_merge(digests: DataFrame, fan_in: int) -> DataFrame:
     while parts < origins:
         parts *= fan_in
         runs = _merge_round(runs, fan_in, parts)
-    return runs.groupBy("origin", "part").applyInArrow(_groups_of_copies, "key binary, keep_id bigint, group_size bigint")
+    layout = "key binary, keep_id bigint, group_size bigint"
+    return runs.groupBy("origin", "part").applyInArrow(_groups_of_copies, layout)
 
 
 def _verify(docs: DataFrame, digests: DataFrame, groups: DataFrame) -> None:
@@ -121,7 +122,8 @@ def _verify(docs: DataFrame, digests: DataFrame, groups: DataFrame) -> None:
     members = lookup(digests, groups, "key", "left_semi").select("doc_id")
     texts = texts_of(docs, members).mapInArrow(normalise, "doc_id bigint, key binary, text binary")
     variants = texts.groupBy("key", "text").agg(F.min("doc_id").alias("doc_id"))
-    clashes = variants.groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("texts")).where("texts > 1")
+    by_key = variants.groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("texts"))
+    clashes = by_key.where("texts > 1")
     if (doc_id := clashes.agg(F.min("doc_id")).first()[0]) is not None:
         raise ValueError(f"Document {doc_id} shares its digests with a different text")
 

@@ -27,7 +27,8 @@ _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
 def _with_host(pages: DataFrame) -> DataFrame:
     url = F.col("url").cast("string")
     host = F.nullif(F.lower(F.regexp_extract(url, _HOST, 1)), F.lit(""))
-    return pages.select(F.col("page_id").cast("bigint").alias("page_id"), url.alias("url"), utf8("html").alias("html"), host.alias("host"))
+    page_id = F.col("page_id").cast("bigint")
+    return pages.select(page_id.alias("page_id"), url.alias("url"), utf8("html").alias("html"), host.alias("host"))
 
 
 def _tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,7 +76,8 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in row_slices(batches, "html"):
         encoded = batch["template"].to_pylist()
         templates = {each: each and Template(**json.loads(each)) for each in set(encoded)}
-        texts = [main_text(read_page(source), templates[each]) for source, each in zip(as_text(batch["html"]).to_pylist(), encoded)]
+        pages = map(read_page, as_text(batch["html"]).to_pylist())
+        texts = [main_text(page, templates[each]) for page, each in zip(pages, encoded)]
         yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
 
@@ -87,5 +89,6 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     is judged by its own structure. Repeated rows and rows without an id are extracted like any other. Other columns
     are ignored. ``templates`` may be those that :func:`deduce_templates` found in an earlier crawl.
     """
-    known = broadcast_if_small(deduce_templates(pages) if templates is None else templates, F.length(F.concat("host", "template")) / 8)
+    templates = deduce_templates(pages) if templates is None else templates
+    known = broadcast_if_small(templates, F.length(F.concat("host", "template")) / 8)
     return _with_host(pages).join(known, "host", "left").mapInArrow(_extract, "page_id bigint, url string, text string")

@@ -146,7 +146,8 @@ def fit_languages(labelled: DataFrame, *, sample_rows: int = 500, sample_charact
         raise ValueError(f"There are over {MAX_LANGUAGES} languages")
 
     cut = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{_PASSAGE_CHARACTERS}}}"), 0)
-    passages = texts.join(F.broadcast(drawn), ["lang", "lot"], "left_semi").select("lang", F.explode(cut).alias("passage"))
+    sampled = texts.join(F.broadcast(drawn), ["lang", "lot"], "left_semi")
+    passages = sampled.select("lang", F.explode(cut).alias("passage"))
     sample: dict[str, list[str]] = {}
     chosen = lowest(passages, "passage", max(1, sample_characters // _PASSAGE_CHARACTERS))
     for language, _, passage in sorted(chosen.select("lang", "place", "passage").collect()):

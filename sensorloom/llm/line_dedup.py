@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from sensorloom.llm.arrays import ODD_STEP, as_text, borders_of, flatten_bytes, ragged, rehash, row_slices, scramble
 from sensorloom.llm.components import with_component
-from sensorloom.llm.documents import broadcast_if_small, id_and_text
+from sensorloom.llm.documents import bind, broadcast_if_small, id_and_text
 from sensorloom.llm.edit_distance import are_similar
 from sensorloom.llm.linking import Confirm, LinkTest, link_groups, shared_buckets
 from sensorloom.llm.words import SPACE, distinct_hashes, split_at_spaces, translate
@@ -109,7 +109,7 @@ class LineLikeness:
         """Normalise some lines for the test of their edit similarity."""
         lowered = pc.utf8_lower(as_text(lines)).cast(pa.binary()).to_pylist()
         words = [b" ".join(line.translate(_ALPHANUMERIC).split()).decode().split(" ") for line in lowered]
-        return lambda one, others: np.array([are_similar(words[one], words[at], self.percent) for at in others.tolist()])
+        return lambda one, others: np.array([are_similar(words[one], words[at], self.percent) for at in others])
 
 
 def _line_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -120,7 +120,7 @@ def _line_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     def pick(lines: Column) -> Column:
         return F.transform("wanted", lambda one: F.struct(one["id"], F.get(lines, one["line"]).cast("binary")))
 
-    picked = F.transform(F.array(F.split(F.col("text").cast("string"), "\n")), pick)[0]
+    picked = bind(F.split(F.col("text").cast("string"), "\n"), pick)
     return split.select(F.inline(picked).alias("id", "content")).dropna().dropDuplicates(["id"])
 
 
@@ -136,7 +136,8 @@ def find_repeated_lines(docs: DataFrame, rule: LineLikeness = LineLikeness(), *,
     distinct = materialize(counted.withColumn("id", F.monotonically_increasing_id()))
 
     buckets = F.explode(F.array(*map(rule.bucket, range(rule.blocks))))
-    members = shared_buckets(distinct.select(buckets.alias("bucket"), "id", F.col(_PARTS[0]).alias("hint")), rule.distance)
+    postings = distinct.select(buckets.alias("bucket"), "id", F.col(_PARTS[0]).alias("hint"))
+    members = shared_buckets(postings, rule.distance)
     candidates = broadcast_if_small(members.select("id", F.lit(True).alias("is_candidate")).distinct(), 2)
     involved = materialize(distinct.join(candidates, "id", "left").where("is_candidate OR copies > 1"))
 
@@ -169,7 +170,7 @@ def drop_repeated_lines(docs: DataFrame, rule: LineLikeness = LineLikeness(), *,
         numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
         return F.array_join(F.transform(numbers, lambda at: F.get(lines, at)), "\n")
 
-    cleaned = F.when(removed.isNull(), F.col("text")).otherwise(F.transform(F.array(F.split("text", "\n")), remaining)[0])
+    cleaned = F.when(removed.isNull(), F.col("text")).otherwise(bind(F.split("text", "\n"), remaining))
     return (
         docs.drop("removed_lines")
         .join(broadcast_if_small(by_document, 1 + F.size(removed)), "doc_id", "left")

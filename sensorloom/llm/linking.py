@@ -100,10 +100,12 @@ def _tiles(seats: DataFrame, items: DataFrame, block_size: int) -> DataFrame:
     )
 
 
-def _promising_pairs(rows: pa.RecordBatch, borders: np.ndarray, test: LinkTest) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+def _promising_pairs(
+    rows: pa.RecordBatch, borders: np.ndarray, test: LinkTest
+) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
     """For each tile that has any, its rows and the two ends of its promising pairs, counted from its first row."""
     sketches = unpack_rows(rows["sketch"])
-    is_left, is_right, groups = (rows[name].to_numpy(zero_copy_only=False) for name in ("is_left", "is_right", "component"))
+    is_left, is_right, groups = (np.asarray(rows[name]) for name in ("is_left", "is_right", "component"))
     for start, stop in pairwise(borders.tolist()):
         tile = slice(start, stop)
         left, right = is_left[tile].nonzero()[0], is_right[tile].nonzero()[0]
@@ -116,7 +118,9 @@ def _promising_pairs(rows: pa.RecordBatch, borders: np.ndarray, test: LinkTest)
                 yield tile, left[ones], right[others]
 
 
-def _spanning_links(groups: np.ndarray, ones: np.ndarray, others: np.ndarray, confirm: Confirm) -> Iterator[tuple[int, int]]:
+def _spanning_links(
+    groups: np.ndarray, ones: np.ndarray, others: np.ndarray, confirm: Confirm
+) -> Iterator[tuple[int, int]]:
     """Confirm pairs, a growing handful at a time, and pass over those that earlier links have connected."""
     for start, stop in pairwise(run_borders(ones).tolist()):
         one, waiting, handful = int(ones[start]), others[start:stop], 2

@@ -24,11 +24,17 @@ _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PROSE_TAGS = HEADINGS | frozenset("p pre blockquote ul ol dl dt dd figure figcaption caption address summary".split())
 _FURNITURE_TAGS = frozenset("nav header footer aside form menu dialog".split())
-_BLOCK_TAGS = PROSE_TAGS | _FURNITURE_TAGS | frozenset("main article section div center details fieldset li table tr td th".split())
+_CONTAINER_TAGS = frozenset("main article section div center details fieldset li table tr td th".split())
+_BLOCK_TAGS = PROSE_TAGS | _FURNITURE_TAGS | _CONTAINER_TAGS
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr html head body".split())
 _UNSEEN_TAGS = frozenset("button select datalist svg canvas object audio video template".split())
 # The open elements that a tag closes without saying so; every block tag also closes a paragraph.
-_IMPLIED_ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("td", "th", "tr")}
+_IMPLIED_ENDS = {
+    "li": ("li",),
+    "tr": ("td", "th", "tr"),
+    **dict.fromkeys(("td", "th"), ("td", "th")),
+    **dict.fromkeys(("dt", "dd"), ("dt", "dd")),
+}
 # Words in a class, id or role that mark what surrounds an article.
 _FURNITURE_WORDS = frozenset(
     """ad ads advert adverts advertisement advertising sponsor sponsored promo banner
@@ -101,7 +107,8 @@ def _read_attributes(source: str) -> tuple[str, bool, bool]:
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(source)}
     classes, identifier = values.get("class", ""), values.get("id", "")
     words = map(str.lower, _NAME_PART.findall(f"{classes} {identifier} {values.get('role', '')}"))
-    is_hidden = "hidden" in values or values.get("aria-hidden") == "true" or "display:none" in values.get("style", "").replace(" ", "")
+    style = values.get("style", "").replace(" ", "")
+    is_hidden = "hidden" in values or values.get("aria-hidden") == "true" or "display:none" in style
     name = re.sub(r"[-_]\d+|\d{3,}", "", "".join(classes.split()[:1]) or identifier)
     return name, not _FURNITURE_WORDS.isdisjoint(words), is_hidden
 
@@ -124,7 +131,8 @@ class _Reader:
     def end_block(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
-                self.page.blocks.append(Block(self._stack[-1].element, text, min(self._prose, len(text)), len(self.page.elements)))
+                prose, position = min(self._prose, len(text)), len(self.page.elements)
+                self.page.blocks.append(Block(self._stack[-1].element, text, prose, position))
             self._pieces, self._prose = [], 0
 
     def _close_down_to(self, level: int) -> None:
@@ -182,7 +190,8 @@ def _drop_furniture(page: Page) -> None:
         if element.is_furniture:
             is_wrapper = 2 * prose[at] > prose[0] and (anchors[at] or not has_other_prose)
             heads_article = anchors[at] and in_article[at]
-            element.is_furniture = not (is_wrapper and element.tag in ("div", "form", "section", "article") or heads_article)
+            wraps_article = is_wrapper and element.tag in ("div", "form", "section", "article", "main")
+            element.is_furniture = not (wraps_article or heads_article)
         element.is_furniture |= elements[element.parent].is_furniture
     page.blocks = [block for block in page.blocks if not elements[block.element].is_furniture]
 

@@ -46,7 +46,9 @@ def _with_targets(sources: DataFrame, budget: float, max_repeats: int) -> DataFr
     while True:
         is_full = ceiling <= weight * per_weight
         total, settled, open_weight = sources.agg(
-            F.sum("source_size"), F.sum(F.when(is_full, ceiling)), F.sum(F.when(~is_full, weight.cast("decimal(38,18)")))
+            F.sum("source_size"),
+            F.sum(F.when(is_full, ceiling)),
+            F.sum(F.when(~is_full, weight.cast("decimal(38,18)"))),
         ).first()
         raised = (total * budget - (settled or 0)) / float(open_weight) if open_weight else per_weight
         if raised <= per_weight:
@@ -82,7 +84,9 @@ def _copies(place: Column, seed: int) -> Column:
     return (F.floor(expected) + crosses.cast("int")).cast("int")
 
 
-def plan_mix(docs: DataFrame, weights: Weights, *, budget: float = 1.0, max_repeats: int = 3, seed: int = 0) -> DataFrame:
+def plan_mix(
+    docs: DataFrame, weights: Weights, *, budget: float = 1.0, max_repeats: int = 3, seed: int = 0
+) -> DataFrame:
     """How often the mix takes each row: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``, ``copies``.
 
     Sizes count words. The sources share ``budget`` times all words by weight, but none gets over ``max_repeats``

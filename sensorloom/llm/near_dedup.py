@@ -19,8 +19,10 @@ from sensorloom.llm.linking import Confirm, LinkTest, link_groups, shared_bucket
 from sensorloom.llm.set_sketch import estimate_similarity, sketch_sets
 from sensorloom.llm.words import distinct_hashes, shingle, split_words
 from sensorloom.operators.joins import lookup
+from sensorloom.sources.schemas import ddl
 from sensorloom.sources.scratch import materialize
 
+_SKETCHED = {"doc_id": "bigint", "n_shingles": "bigint", "digest": "binary", "sketch": "binary"}
 # A stored sketch is the size of the set in four bytes, and then two bytes per register.
 _SIZE_BYTES = 4
 # How many standard errors an estimate may lie below the threshold and still be verified.
@@ -51,9 +53,10 @@ class Resemblance:
             shingles = shingle(split_words(batch["text"]), self.words)
             elements, borders = distinct_hashes(shingles.hashes, shingles.borders)
             sizes = np.diff(borders)
-            sketches = np.hstack([sizes.astype("<u4")[:, None].view("<u2"), sketch_sets(elements, borders, self.registers)])
+            registers = sketch_sets(elements, borders, self.registers)
+            sketches = pack_rows(np.hstack([sizes.astype("<u4")[:, None].view("<u2"), registers]))
             digests = pa.array([hashlib.sha256(text).digest() for text in batch["text"].to_pylist()], pa.binary())
-            yield pa.record_batch({"doc_id": batch["doc_id"], "n_shingles": sizes, "digest": digests, "sketch": pack_rows(sketches)})
+            yield pa.record_batch([batch["doc_id"], sizes, digests, sketches], list(_SKETCHED))
 
     def screen(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The pairs of sketches whose sizes allow a link and whose estimate comes near the threshold."""
@@ -99,15 +102,16 @@ def find_near_copies(docs: DataFrame, rule: Resemblance = Resemblance(), *, bloc
     nothing, as is a row without an id; both are kept. Rows that repeat an id are one document and get the same
     verdict. Other columns are ignored. Identical texts enter the search once.
     """
-    layout = "doc_id bigint, n_shingles bigint, digest binary, sketch binary"
-    sketched = materialize(id_and_text(docs).mapInArrow(rule.sketch, layout))
-    sketched = sketched.withColumn("digest", F.when(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0), F.col("digest")))
+    sketched = materialize(id_and_text(docs).mapInArrow(rule.sketch, ddl(_SKETCHED)))
+    takes_part = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
+    sketched = sketched.withColumn("digest", F.when(takes_part, F.col("digest")))
     distinct = materialize(
-        sketched.dropna(subset=["digest"]).groupBy("digest").agg(F.min("doc_id").alias("id"), F.first("sketch").alias("sketch"))
+        sketched.where(takes_part).groupBy("digest").agg(F.min("doc_id").alias("id"), F.first("sketch").alias("sketch"))
     )
 
     width = 2 * rule.band_registers
-    bands = (F.xxhash64(F.lit(band), F.substring("sketch", _SIZE_BYTES + band * width + 1, width)) for band in range(rule.bands))
+    offsets = range(_SIZE_BYTES, _SIZE_BYTES + rule.bands * width, width)
+    bands = (F.xxhash64(F.lit(offset), F.substring("sketch", offset + 1, width)) for offset in offsets)
     members = shared_buckets(distinct.select(F.explode(F.array(*bands)).alias("bucket"), "id"))
     contents = texts_of(docs, members.select("id")).toDF("id", "content").dropDuplicates(["id"])
     items = contents.join(distinct.drop("digest"), "id")

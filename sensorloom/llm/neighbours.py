@@ -32,7 +32,7 @@ def _usable(rows: DataFrame) -> DataFrame:
     vector = F.col("embedding").cast("array<double>")
     is_finite = F.forall("embedding", lambda value: F.coalesce(F.abs(value) < float("inf"), F.lit(False)))
     usable = rows.where(F.col("vec_id").isNotNull() & is_finite & F.exists("embedding", lambda value: value != 0))
-    return usable.select(F.col("vec_id").cast("bigint").alias("vec_id"), vector.alias("vector"), F.size(vector).alias("dimensions"))
+    return usable.select(F.col("vec_id").cast("bigint"), vector, F.size(vector)).toDF("vec_id", "vector", "dimensions")
 
 
 def _in_groups(vectors: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
@@ -91,7 +91,8 @@ def _search_shard(visit: pa.RecordBatch, count: int, rerank: int) -> pa.RecordBa
         return np.frombuffer(visit[name][0].as_py(), dtype)
 
     ids, query_ids = cell("ids", np.int64), cell("query_ids", np.int64)
-    vectors, queries = cell("vectors", np.float64).reshape(len(ids), -1), cell("queries", np.float64).reshape(len(query_ids), -1)
+    vectors = cell("vectors", np.float64).reshape(len(ids), -1)
+    queries = cell("queries", np.float64).reshape(len(query_ids), -1)
     files = cell("file_borders", np.int64), cell("posted", np.int32), cell("places", np.int16)
 
     neighbours, scores = [], []
@@ -121,7 +122,9 @@ class PermutationIndex:
     shard_counts: DataFrame
 
     @classmethod
-    def build(cls, rows: DataFrame, *, pivots: int = 1024, order_length: int = 96, shard_size: int = 4096) -> PermutationIndex:
+    def build(
+        cls, rows: DataFrame, *, pivots: int = 1024, order_length: int = 96, shard_size: int = 4096
+    ) -> PermutationIndex:
         """Index every usable row. The pivots are a sample of at most ``pivots`` of them, drawn by a hash of the id."""
         vectors = _usable(rows)
         drawn = [row.vector for row in vectors.orderBy(F.xxhash64(F.lit("pivot"), "vec_id")).limit(pivots).collect()]
@@ -136,7 +139,8 @@ class PermutationIndex:
             return _one_row(**key, ids=ids, vectors=matrix, file_borders=borders, posted=posted, places=places)
 
         dealt, counts = _in_groups(vectors, shard_size)
-        return cls(shared, length, materialize(dealt.groupBy("dimensions", "group").applyInArrow(post, _SHARDS)), counts)
+        shards = dealt.groupBy("dimensions", "group").applyInArrow(post, _SHARDS)
+        return cls(shared, length, materialize(shards), counts)
 
     def search(self, queries: DataFrame, count: int = 10, *, rerank: int = 320, block_size: int = 1024) -> DataFrame:
         """``query_id``, ``rank`` from 1, ``vec_id`` and Euclidean ``score`` of each query's ``count`` nearest found.
@@ -156,9 +160,11 @@ class PermutationIndex:
                 for at in range(len(batch)):
                     yield _search_shard(batch.slice(at, 1), count, max(rerank, count))
 
-        blocks = _in_groups(_usable(queries), block_size)[0].groupBy("dimensions", "group").applyInArrow(describe, _BLOCKS)
+        dealt, _ = _in_groups(_usable(queries), block_size)
+        blocks = dealt.groupBy("dimensions", "group").applyInArrow(describe, _BLOCKS)
         every_shard = F.explode(F.sequence(F.lit(0), F.col("groups") - 1))
         visits = blocks.join(self.shard_counts, "dimensions").withColumn("shard", every_shard)
-        found = visits.join(self.shards.hint("merge"), ["dimensions", "shard"]).mapInArrow(visit, "query_id bigint, vec_id bigint, score double")
+        met = visits.join(self.shards.hint("merge"), ["dimensions", "shard"])
+        found = met.mapInArrow(visit, "query_id bigint, vec_id bigint, score double")
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
         return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= count)

@@ -193,7 +193,8 @@ def _merge_overlaps(intervals: DataFrame, *key: str) -> DataFrame:
 def _excerpts(texts: DataFrame, intervals: DataFrame) -> DataFrame:
     """Add the bytes of each interval as ``excerpt``."""
     excerpt = F.substring("text", F.col("start") + 1, F.col("end") - F.col("start"))
-    return texts.join(broadcast_if_small(intervals, len(intervals.columns)), "doc_id").withColumn("excerpt", excerpt).drop("text")
+    joined = texts.join(broadcast_if_small(intervals, len(intervals.columns)), "doc_id")
+    return joined.withColumn("excerpt", excerpt).drop("text")
 
 
 def _verified(texts: DataFrame, proposals: DataFrame, rule: PassageRule) -> DataFrame:
@@ -214,7 +215,7 @@ def find_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -
     texts = materialize(texts_of(docs, joined.select(named)))
     passages = _verified(texts, joined.where("is_agreed"), rule)
 
-    familiar = joined.where("sources IS NOT NULL").select("doc_id", "start", F.col("common_end").alias("end"), "sources")
+    familiar = joined.select("doc_id", "start", F.col("common_end").alias("end"), "sources").dropna()
     explained = F.expr("own.doc_id <=> passage.doc_id AND own.start >= passage.start AND own.end <= passage.end")
     unexplained = materialize(familiar.alias("own").join(passages.alias("passage"), explained, "left_anti"))
     stretches = _excerpts(texts, _merge_overlaps(unexplained, "doc_id"))

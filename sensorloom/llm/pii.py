@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sensorloom.llm.documents import bind
+
 CONTEXT_CHARACTERS = 40
 CONTEXT_BONUS = 0.35
 _SPANS = "array<struct<kind: string, start: bigint, end: bigint, score: double>>"
@@ -29,11 +31,6 @@ class Recognizer:
     trigger: str = "[0-9]"
 
 
-def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, however often ``use`` refers to it; Spark shares nothing between lambdas."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
-
-
 def _digits(match: Column) -> Column:
     return F.regexp_replace(match, "[^0-9]", "")
 
@@ -86,7 +83,9 @@ BASE_RECOGNIZERS = (
         ("email", "e-mail", "mail", "contact", "courriel", "correo"),
         trigger="@",
     ),
-    Recognizer("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", _is_ipv4, 0.6, ("ip", "address", "host", "login")),
+    Recognizer(
+        "ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", _is_ipv4, 0.6, ("ip", "address", "host", "login")
+    ),
     Recognizer("card", r"[0-9](?:[\x20-]?[0-9])++", passes_luhn, 0.65, _CARD_WORDS),
     Recognizer("phone", r"\+[0-9][\x20().0-9-]+[0-9]", _has_digits(9, 15), 0.6, _PHONE_WORDS),
 )
@@ -116,7 +115,8 @@ FURTHER_RECOGNIZERS = (
     ),
     Recognizer(
         "local_phone",
-        r"(?=[0-9(])(?<![\w+().-])(?<![0-9)] )(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ /-])[0-9]{3,4}[ -]?[0-9]{3,4}(?![ -]?[0-9])",
+        r"(?=[0-9(])(?<![\w+().-])(?<![0-9)] )"
+        r"(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ /-])[0-9]{3,4}[ -]?[0-9]{3,4}(?![ -]?[0-9])",
         _has_digits(9, 12),
         0.25,
         _PHONE_WORDS,
@@ -131,7 +131,10 @@ def _running_totals(numbers: Column) -> Column:
         stride = F.pow(2, level).cast("int")
         return F.transform(totals, lambda total, at: total + F.coalesce(F.get(totals, at - stride), F.lit(0)))
 
-    return _bind(numbers, lambda bound: F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(bound)))), bound, add_earlier))
+    def through_all_levels(bound: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(bound)))), bound, add_earlier)
+
+    return bind(numbers, through_all_levels)
 
 
 def _spans_of(text: Column, recognizer: Recognizer) -> Column:
@@ -143,18 +146,19 @@ def _spans_of(text: Column, recognizer: Recognizer) -> Column:
         def span(end: Column, at: Column) -> Column:
             reach = F.lit(CONTEXT_CHARACTERS)
             nearby = F.concat_ws(" ", F.right(F.get(gaps, at), reach), F.left(F.get(gaps, at + 1), reach))
-            score = F.when(nearby.rlike(context), min(1.0, recognizer.score + CONTEXT_BONUS)).otherwise(recognizer.score)
+            score = F.least(recognizer.score + CONTEXT_BONUS * nearby.rlike(context).cast("int"), F.lit(1.0))
             match = F.get(matches, at)
-            return F.when(recognizer.is_valid(match), F.struct(F.lit(recognizer.kind), end - F.length(match), end, score))
+            found = F.struct(F.lit(recognizer.kind), end - F.length(match), end, score)
+            return F.when(recognizer.is_valid(match), found)
 
         steps = F.transform(matches, lambda match, at: (F.length(F.get(gaps, at)) + F.length(match)).cast("bigint"))
         return F.filter(F.transform(_running_totals(steps), span), lambda found: found.isNotNull()).cast(_SPANS)
 
     def located(matches: Column) -> Column:
-        spans = _bind(F.split(text, recognizer.pattern), lambda gaps: locate(matches, gaps))
+        spans = bind(F.split(text, recognizer.pattern), lambda gaps: locate(matches, gaps))
         return F.when(F.size(matches) > 0, spans)
 
-    return _bind(F.regexp_extract_all(text, F.lit(recognizer.pattern), 0), located)
+    return bind(F.regexp_extract_all(text, F.lit(recognizer.pattern), 0), located)
 
 
 def find_personal_data(
@@ -173,5 +177,5 @@ def find_personal_data(
         by_kind = (F.when(triggered[triggers.index(each.trigger)], _spans_of(text, each)) for each in recognizers)
         return F.concat(*(F.coalesce(spans, F.array().cast(_SPANS)) for spans in by_kind))
 
-    spans = _bind(F.array(*(text.rlike(trigger) for trigger in triggers)), search)
+    spans = bind(F.array(*(text.rlike(trigger) for trigger in triggers)), search)
     return docs.withColumn("pii", F.filter(spans, lambda span: span["score"] >= min_score))

@@ -76,7 +76,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("pii", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        spelled = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(spelled, ",")
 
     return pii.find_personal_data(read_documents(spark, data_dir)).select(
         "doc_id",

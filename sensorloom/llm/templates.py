@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterable
-from itertools import pairwise
 from typing import NamedTuple
 
 from sensorloom.llm.markup import HEADINGS, PROSE_TAGS, Block, Page, token_of
@@ -67,20 +66,23 @@ def _text_token(page: Page, block: Block) -> int:
 
 def page_tokens(page: Page) -> list[Token]:
     """The tokens of one page, as if it were its host's only one."""
-    seen: dict[int, list[int]] = {}
+    first: dict[int, tuple[int, int, int, int]] = {}
+    counts: Counter[int] = Counter()
+    prose: Counter[int] = Counter()
     for at, element in enumerate(page.elements):
         if not element.is_furniture:
             parent = page.elements[element.parent].role if at else -1
-            seen.setdefault(element.role, [parent, _KINDS.get(element.tag, CONTAINER), element.depth, 2 * at + 1, 0, 0])[4] += 1
+            first.setdefault(element.role, (parent, _KINDS.get(element.tag, CONTAINER), element.depth, 2 * at + 1))
+            counts[element.role] += 1
     for block in page.blocks:
-        element = page.elements[block.element]
-        entry = seen.setdefault(_text_token(page, block), [element.role, TEXT, element.depth + 1, 2 * block.position, 0, 0])
-        entry[4] += 1
-        entry[5] += block.prose
-        seen[element.role][5] += block.prose
+        element, text = page.elements[block.element], _text_token(page, block)
+        first.setdefault(text, (element.role, TEXT, element.depth + 1, 2 * block.position))
+        counts[text] += 1
+        prose[text] += block.prose
+        prose[element.role] += block.prose
     return [
-        Token(token, parent, kind, depth, 1, count, count, count, position, prose)
-        for token, (parent, kind, depth, position, count, prose) in seen.items()
+        Token(token, parent, kind, depth, 1, count, count, count, position, prose[token])
+        for (token, count), (parent, kind, depth, position) in zip(counts.items(), first.values())
     ]
 
 
@@ -130,8 +132,9 @@ def _main_slot(elements: list[Token], varying: dict[int, int], records: set[int]
         articles = [child for child in children[slot.token] if child.kind == ARTICLE and child.most == 1]
         heaviest = max(articles or children[slot.token], key=lambda child: mass[child.token])
         is_fixed = heaviest.most == 1 or heaviest.fewest == heaviest.most and heaviest.pages >= MIN_PAGES
-        has_paragraphs = slot.depth and any(child.kind == PARAGRAPH and mass[child.token] for child in children[slot.token])
-        holds_article = heaviest.kind >= ARTICLE and not has_paragraphs and mass[heaviest.token] >= _MAIN_SHARE * mass[slot.token]
+        has_paragraphs = any(child.kind == PARAGRAPH and mass[child.token] for child in children[slot.token])
+        dominates = mass[heaviest.token] >= _MAIN_SHARE * mass[slot.token]
+        holds_article = heaviest.kind >= ARTICLE and dominates and not (slot.depth and has_paragraphs)
         if not (is_fixed and holds_article or articles and mass[heaviest.token] >= _RECORD_WEIGHT * mass[slot.token]):
             break
         slot = heaviest
@@ -166,7 +169,8 @@ def _slot_blocks(page: Page, template: Template) -> list[Block]:
     first_at.update((text, 2 * block.position) for text, block in zip(reversed(texts), reversed(page.blocks)))
     constant: set[int] = set()
     for members in template.classes:
-        if all(before <= after for before, after in pairwise(first_at[token] for token in members if token in first_at)):
+        positions = [first_at[token] for token in members if token in first_at]
+        if positions == sorted(positions):
             constant.update(members)
 
     surplus: Counter[int] = Counter()

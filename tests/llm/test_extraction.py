@@ -25,13 +25,15 @@ SITES = {
     ),
     "named": (
         "<form><div class='page has-sidebar'><div class='cookie-notice'>We use cookies</div><div class='post'>"
-        "<h1>{title}</h1>{paragraphs}<div class='adSlot'>{teaser}</div></div><div id='sidebar'>{teaser}</div></div></form>"
+        "<h1>{title}</h1>{paragraphs}<div class='adSlot'>{teaser}</div></div>"
+        "<div id='sidebar'>{teaser}</div></div></form>"
     ),
     "opaque": (
         "<div class=k1>{links}</div><div class=k2><div class=k3><h1>{title}</h1><div class=k4>{paragraphs}"
-        "<p>Please tell your friends about us</p></div></div><div class=k5>{comments}</div></div><div class=k6>{teaser}</div>"
+        "<p>Please tell your friends about us</p></div></div><div class=k5>{comments}</div></div>"
+        "<div class=k6>{teaser}</div>"
     ),
-    "flat": "<div class=top>Welcome to our site</div><div class=k><h1>{title}</h1>{paragraphs}{comments}</div><p>{links}",
+    "flat": "<div class=top>Welcome to this site</div><div><h1>{title}</h1>{paragraphs}{comments}</div><p>{links}",
     "table": "<table><tr><td>{links}<td><h1>{title}</h1>{paragraphs}<td>{teaser}</table><center>All rights reserved",
 }
 
@@ -75,7 +77,13 @@ def test_a_page_by_itself(page, text):
     assert main_text(read_page(page), None) == text
 
 
-@given(st.lists(st.sampled_from([*"<>/='\" x&", "<p>", "</p>", "<div", "</div>", "<li>", "<td>", "<a>", "<h1>", "<!--", "<form>"])))
+@given(
+    st.lists(
+        st.sampled_from(
+            [*"<>/='\" x&", "<p>", "</p>", "<div", "</div>", "<li>", "<td>", "<a>", "<h1>", "<!--", "<form>"]
+        )
+    )
+)
 def test_any_tag_soup_gives_trimmed_blocks(parts):
     text = main_text(read_page("".join(parts)), None)
     assert not text or all(line and line == line.strip() for line in text.split("\n"))
@@ -86,7 +94,9 @@ def test_copies_are_not_taken_for_a_template(spark):
     copied, *others = (build_page(chance, "semantic") for _ in range(8))
     built = [("copies", *copied)] * 9 + [("mixed", *page) for page in [copied] * 7 + others]
     rows = [(at, f"http://{host}.example.org/", page) for at, (host, page, _) in enumerate(built)]
-    assert all(row.text == built[row.page_id][2] for row in extract_main_text(spark.createDataFrame(rows, LAYOUT)).collect())
+    assert all(
+        row.text == built[row.page_id][2] for row in extract_main_text(spark.createDataFrame(rows, LAYOUT)).collect()
+    )
 
 
 def test_odd_rows_very_long_pages_and_an_empty_table(spark):
@@ -94,7 +104,9 @@ def test_odd_rows_very_long_pages_and_an_empty_table(spark):
     rows = [(1, None, "<p>a"), (2, "no url", None), (3, "//h", ""), (None, "//h", "<p>b"), (4, "//h", long_page)]
     pages = with_clashing_columns(spark.createDataFrame([*rows, rows[0], (5, "//deep", deep_page)], LAYOUT))
     found = sorted((row.page_id or 0, row.text) for row in extract_main_text(pages).collect())
-    assert found == [(0, "b"), (1, "a"), (1, "a"), (2, ""), (3, ""), (4, "\n".join(["word word"] * 50_000)), (5, "deep")]
+    assert found == [
+        (0, "b"), (1, "a"), (1, "a"), (2, ""), (3, ""), (4, "\n".join(["word word"] * 50_000)), (5, "deep")
+    ]
     assert extract_main_text(pages.limit(0)).collect() == []
 
 

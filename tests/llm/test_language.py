@@ -25,7 +25,9 @@ LABELLED = [
 
 @pytest.fixture(scope="module")
 def references(spark):
-    return language.fit_languages(with_clashing_columns(spark.createDataFrame(LABELLED * 2, "lang string, text string")))
+    return language.fit_languages(
+        with_clashing_columns(spark.createDataFrame(LABELLED * 2, "lang string, text string"))
+    )
 
 
 def plain_phrases(text, reference):

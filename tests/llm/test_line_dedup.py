@@ -41,7 +41,9 @@ def normalised(line):
 
 
 def plain_texts(rows, rule):
-    places = {(doc_id, at): normalised(line) for doc_id, text in rows for at, line in enumerate((text or "").split("\n"))}
+    places = {
+        (doc_id, at): normalised(line) for doc_id, text in rows for at, line in enumerate((text or "").split("\n"))
+    }
     bits = {}
     for line in set(places.values()) - {""}:
         words = np.unique(split_words(pa.array([line])).hashes)
@@ -56,7 +58,9 @@ def plain_texts(rows, rule):
         )
 
     groups, first = least_reachable(bits, (pair for pair in combinations(bits, 2) if is_link(*pair))), {}
-    stays = {place for place, line in sorted(places.items()) if not line or first.setdefault(groups[line], place) == place}
+    stays = {
+        place for place, line in sorted(places.items()) if not line or first.setdefault(groups[line], place) == place
+    }
     return {
         doc_id: text and "\n".join(line for at, line in enumerate(text.split("\n")) if (doc_id, at) in stays)
         for doc_id, text in rows
@@ -86,7 +90,8 @@ def test_kept_lines_equal_those_of_comparing_every_pair(spark, blocks, block_siz
     lines += [" ".join(chance.sample(originals[3], 60)) for _ in range(5)]
     lines += ["Read MORE!", "read  more\r", "ÉTÉ 2020", "été, 2020", "été 2021", "", "* * *"] * 15
     chance.shuffle(lines)
-    rows = [(50 - at, "\n".join(lines[at::40])) for at in range(40)] + [(60, None), (61, ""), (62, "\n"), (63, "x\nx\n")]
+    rows = [(50 - at, "\n".join(lines[at::40])) for at in range(40)]
+    rows += [(60, None), (61, ""), (62, "\n"), (63, "x\nx\n")]
     cleaned = line_dedup.drop_repeated_lines(documents(spark, rows), rule, block_size=block_size)
     assert dict(cleaned.select("doc_id", "text").collect()) == plain_texts(rows, rule)
 
@@ -95,7 +100,9 @@ def test_long_lines_repeated_rows_missing_ids_and_clashing_columns(spark):
     chance = random.Random(12)
     words = made_up_words(chance, 100_000)
     long_line, near_copy = " ".join(words), " ".join(edited(chance, words, 30)[5:])
-    rows = [(1, long_line + "\nend"), (2, "own\nend"), (2, "own\nend"), (3, near_copy), (None, "end"), (4, "end\n" * 50_000)]
+    rows = [
+        (1, long_line + "\nend"), (2, "own\nend"), (2, "own\nend"), (3, near_copy), (None, "end"), (4, "end\n" * 50_000)
+    ]
     docs = with_clashing_columns(documents(spark, rows))
     cleaned = line_dedup.drop_repeated_lines(docs)
     assert sorted(cleaned.columns) == sorted(docs.columns)

@@ -42,7 +42,9 @@ def test_sketches_merge_by_maximum_and_ignore_their_neighbours(size):
     assert (np.maximum(first, second) == sketch(elements)).all()
 
 
-@pytest.mark.parametrize(("own", "shared", "other"), [(0, 9, 0), (1, 6, 1), (0, 300, 100), (900, 500, 100), (50, 0, 70)])
+@pytest.mark.parametrize(
+    ("own", "shared", "other"), [(0, 9, 0), (1, 6, 1), (0, 300, 100), (900, 500, 100), (50, 0, 70)]
+)
 def test_likelihood_recovers_the_similarity(own, shared, other):
     elements = np.random.default_rng(7).integers(2**64, size=own + shared + other, dtype=np.uint64)
     first, second = sketch(elements[: own + shared], 4096), sketch(elements[own:], 4096)
@@ -74,7 +76,7 @@ def test_groups_equal_those_of_comparing_every_pair(spark, block_size):
     # Exactly three quarters, and just under.
     at, under = made_up_words(chance, 104), made_up_words(chance, 104)
     texts = list(map(" ".join, [*texts, at, at[:79], under, under[:78]]))
-    texts += [texts[0]] * 100 + [None, "", " \n", "", "a b", "A\tB ", "a b c", "É", "é", "a a a a a", "a a a a a a", "a a a a"]
+    texts += [texts[0]] * 100 + [None, "", " \n", "", "a b", "A\tB ", "a b c", "É", "é", "a " * 4, "a " * 5, "a " * 6]
     rows = list(zip(chance.sample(range(-1000, 1000), len(texts)), texts))
     found = near_dedup.find_near_copies(documents(spark, rows + rows[:5]), block_size=block_size)
     assert sorted(map(tuple, found.collect())) == plain_verdicts(rows + rows[:5])

@@ -49,12 +49,16 @@ def test_recall_over_several_shards_with_a_third_of_the_vectors_equal(spark):
 
 
 def test_query_reaches_its_recall(spark, large_tables):
-    ids, vectors = zip(*spark.read.parquet(f"{large_tables}/embeddings.parquet").select("vec_id", "embedding").collect())
+    ids, vectors = zip(
+        *spark.read.parquet(f"{large_tables}/embeddings.parquet").select("vec_id", "embedding").collect()
+    )
     assert recall_of(nearest_embeddings(spark, large_tables).collect(), np.array(ids), np.array(vectors)) >= 0.9
 
 
 def test_unusable_vectors_ties_repeats_and_other_lengths(spark):
-    usable = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (7, [1.0, 1.0]), (3, [1.0, -1.0]), (5, [1.0, 0.0]), (9, [1.0, 0.0, 0.0])]
+    usable = [
+        (0, [1.0, 0.0]), (0, [1.0, 0.0]), (7, [1.0, 1.0]), (3, [1.0, -1.0]), (5, [1.0, 0.0]), (9, [1.0, 0.0, 0.0])
+    ]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf]]
     rows = with_clashing_columns(spark.createDataFrame([*usable, *enumerate(unusable, 10), (None, [1.0, 0.0])], LAYOUT))
     index = PermutationIndex.build(rows, shard_size=2)

@@ -79,7 +79,9 @@ def test_planted_passages_go_and_everything_else_stays(spark):
         add([word if at % 8 else f"other{at}" for at, word in enumerate(original)], False)
     cleaned = passage_dedup.drop_repeated_passages(documents(spark, rows)).collect()
     assert {row.doc_id: row.text for row in cleaned} == expected
-    assert all(passage.source_id < row.doc_id and passage.similarity >= 0.75 for row in cleaned for passage in row.passages)
+    assert all(
+        passage.source_id < row.doc_id and passage.similarity >= 0.75 for row in cleaned for passage in row.passages
+    )
 
 
 def test_a_passage_is_found_although_earlier_documents_hold_all_its_phrases(spark):
@@ -97,7 +99,16 @@ def test_a_passage_is_found_although_earlier_documents_hold_all_its_phrases(spar
 def test_long_texts_repeated_rows_missing_ids_and_clashing_columns(spark):
     long_text, monotone = " ".join(made_up_words(random.Random(15), 200_000)), "la " * 20_000
     tail = long_text[-2000:].partition(" ")[2]
-    rows = [(1, long_text), (2, f"own {tail}"), (2, f"own {tail}"), (None, tail), (3, None), (4, ""), (5, monotone), (6, monotone)]
+    rows = [
+        (1, long_text),
+        (2, f"own {tail}"),
+        (2, f"own {tail}"),
+        (None, tail),
+        (3, None),
+        (4, ""),
+        (5, monotone),
+        (6, monotone),
+    ]
     docs = with_clashing_columns(documents(spark, rows))
     cleaned = passage_dedup.drop_repeated_passages(docs)
     assert sorted(cleaned.columns) == sorted(docs.columns)

@@ -39,7 +39,9 @@ def plain_spans(text):
 
 def test_base_kinds_equal_the_plain_patterns(spark):
     chance = random.Random(3)
-    parts = [*"@.-+ _()\n🙂é٣a", "a.b", "x@y.z", "1", "255", "256", "007", "1.2.3.4", "4111 1111 1111 1111", "+49 30 1234567"]
+    parts = [
+        *"@.-+ _()\n🙂é٣a", "a.b", "x@y.z", "1", "255", "256", "007", "1.2.3.4", "4111 1111 1111 1111", "+49 30 1234567"
+    ]
     texts = ["".join(chance.choices(parts, k=chance.randint(1, 40))) for _ in range(1500)]
     texts += [None, "", "a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "0000000000001.2.3.4", "99999999999999999999.1.1.1"]
     for row in pii.find_personal_data(documents(spark, enumerate(texts))).collect():
@@ -70,7 +72,8 @@ def test_checksums_confirm_and_context_words_decide(spark):
         "call +1 (202) 555-0100": [("phone", "+1 (202) 555-0100", 0.95)],
     }
     for row in pii.find_personal_data(documents(spark, enumerate(expected))).collect():
-        assert [(kind, row.text[start:end], round(score, 2)) for kind, start, end, score in row.pii] == expected[row.text]
+        found = [(kind, row.text[start:end], round(score, 2)) for kind, start, end, score in row.pii]
+        assert found == expected[row.text]
 
 
 def test_repeated_rows_clashing_columns_and_an_empty_table(spark):
