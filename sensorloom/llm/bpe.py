@@ -74,7 +74,9 @@ class Transducer:
     def __init__(self, ranks: dict[bytes, int], max_moves: int = 400_000):
         self._ranks, self._max_moves = ranks, max_moves
         self._spelling = {rank: token for token, rank in ranks.items()}
-        self._prefixes = {prefix: prefix for token in ranks for end in range(len(token)) for prefix in [token[: end + 1]]}
+        prefixes = {token[: end + 1] for token in ranks for end in range(len(token))}
+        # Mapped to themselves, so that all guesses with one open token share its bytes.
+        self._prefixes = {prefix: prefix for prefix in prefixes}
         self._tokens = pa.array(ranks, pa.binary())
         self._packed_ranks = pack_rows(np.array(list(ranks.values()), "<i4")[:, None])
         self._forget()
@@ -236,6 +238,46 @@ def encode_texts(texts: pa.Array, transducer: Transducer) -> pa.Array:
     return _concatenate(by_cutting, cuttings.indices, np.searchsorted(cuts, borders))
 
 
+def _flatten_ids(rows: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    if pa.types.is_list(rows.type):
+        borders = rows.offsets.to_numpy().astype(np.int64)
+        return rows.flatten().fill_null(-1).to_numpy(), borders - borders[0]
+    content, borders = flatten_bytes(rows)
+    if (borders % 4).any():
+        raise ValueError("Packed token ids must have four bytes each")
+    return content.view("<i4"), borders // 4
+
+
+def _encoded(batches: Iterator[pa.Array], ranks: dict[bytes, int], packed: bool) -> Iterator[pa.Array]:
+    transducer = Transducer(ranks)
+    for texts in value_slices(batches, _ENCODE_BYTES):
+        encoded = encode_texts(texts, transducer)
+        ids, borders = _flatten_ids(encoded)
+        yield encoded if packed else pa.ListArray.from_arrays(borders.astype(np.int32), ids)
+
+
+def _spelling(ranks: dict[bytes, int]) -> pa.Array:
+    """The bytes of each id, and last those that stand for an unknown one."""
+    by_rank = {rank: token for token, rank in ranks.items()}
+    return pa.array([by_rank.get(rank, _REPLACEMENT) for rank in range(max(by_rank) + 2)], pa.large_binary())
+
+
+def _decoded(rows: pa.Array, spelling: pa.Array) -> pa.Array:
+    (ids, borders), unknown = _flatten_ids(rows), len(spelling) - 1
+    stream, texts = Utf8Stream(), []
+    for first, beyond in bounded_spans(borders, _DECODE_TOKENS):
+        some = ids[borders[first] : borders[beyond]]
+        content, offsets = flatten_bytes(spelling.take(np.where((some >= 0) & (some < unknown), some, unknown)))
+        for start, stop in pairwise((borders[first : beyond + 1] - borders[first]).tolist()):
+            feeds = pairwise([*offsets[start:stop:_FEED_TOKENS], offsets[stop]])
+            texts.append("".join([*(stream.feed(content[low:high].tobytes()) for low, high in feeds), stream.close()]))
+    return pa.array(texts, pa.string())
+
+
+def _ids_type(packed: bool) -> str:
+    return "binary" if packed else "array<int>"
+
+
 def encode(docs: DataFrame, ranks: dict[bytes, int], *, packed: bool = False) -> DataFrame:
     """Add ``token_ids``, the encoding of the whole ``text`` without special tokens.
 
@@ -245,52 +287,41 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], *, packed: bool = False) ->
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
-    @F.arrow_udf("binary" if packed else "array<int>")
+    @F.arrow_udf(_ids_type(packed))
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        transducer = Transducer(shared.value)
-        for texts in value_slices(batches, _ENCODE_BYTES):
-            encoded = encode_texts(texts, transducer)
-            ids, borders = _flatten_ids(encoded)
-            yield encoded if packed else pa.ListArray.from_arrays(borders.astype(np.int32), ids)
+        yield from _encoded(batches, shared.value, packed)
 
     return docs.withColumn("token_ids", token_ids(utf8("text")))
 
 
-def _flatten_ids(rows: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    if pa.types.is_list(rows.type):
-        borders = rows.offsets.to_numpy().astype(np.int64)
-        return rows.flatten().fill_null(-1).to_numpy(), borders - borders[0]
-    content, borders = flatten_bytes(rows)
-    if (borders % 4).any():
-        raise ValueError("Packed token ids must have four bytes each")
-    return content.view("<i4"), borders // 4
-
-
 def decode(rows: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Add ``decoded``, the text that ``token_ids`` spells, in either form that :func:`encode` writes.
 
     Null or no ids give an empty text. An unknown or null id, like an ill-formed byte, becomes U+FFFD.
     Other columns pass through, and one named ``decoded`` is replaced.
     """
-    by_rank = {rank: token for token, rank in ranks.items()}
-    unknown = max(by_rank) + 1
-    shared = rows.sparkSession.sparkContext.broadcast([by_rank.get(rank, _REPLACEMENT) for rank in range(unknown + 1)])
-
-    def spell(ids: np.ndarray, borders: np.ndarray, spelling: pa.Array) -> Iterator[str]:
-        content, offsets = flatten_bytes(spelling.take(np.where((ids >= 0) & (ids < unknown), ids, unknown)))
-        stream = Utf8Stream()
-        for start, stop in pairwise(borders.tolist()):
-            feeds = pairwise([*offsets[start:stop:_FEED_TOKENS], offsets[stop]])
-            yield "".join([*(stream.feed(content[low:high].tobytes()) for low, high in feeds), stream.close()])
+    shared = rows.sparkSession.sparkContext.broadcast(ranks)
 
     @F.arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        spelling = pa.array(shared.value, pa.large_binary())
-        for ids, borders in map(_flatten_ids, batches):
-            for start, stop in bounded_spans(borders, _DECODE_TOKENS):
-                own = borders[start : stop + 1]
-                yield pa.array(spell(ids[own[0] : own[-1]], own - own[0], spelling), pa.string())
+        spelling = _spelling(shared.value)
+        for ids in batches:
+            yield _decoded(ids, spelling)
 
     is_packed = rows.select("token_ids").dtypes[0][1] == "binary"
     nothing = F.lit(b"") if is_packed else F.array().cast("array<int>")
     return rows.withColumn("decoded", decoded(F.coalesce("token_ids", nothing)))
+
+
+def round_trip(docs: DataFrame, ranks: dict[bytes, int], *, packed: bool = False) -> DataFrame:
+    """:func:`encode` and then :func:`decode` in one pass, with one Python worker per task instead of two."""
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+
+    @F.arrow_udf(f"struct<token_ids: {_ids_type(packed)}, decoded: string>")
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        spelling = _spelling(shared.value)
+        for ids in _encoded(batches, shared.value, packed):
+            yield pa.StructArray.from_arrays([ids, _decoded(ids, spelling)], ["token_ids", "decoded"])
+
+    both = there_and_back(utf8("text"))
+    return docs.withColumns({"token_ids": both["token_ids"], "decoded": both["decoded"]})

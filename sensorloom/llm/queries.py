@@ -24,8 +24,7 @@ def is_held_out() -> Column:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again; report the token count and the digests of ids and text."""
-    ranks = bpe.load_ranks(spark)
-    return bpe.decode(bpe.encode(read_documents(spark, data_dir), ranks, packed=True), ranks).select(
+    return bpe.round_trip(read_documents(spark, data_dir), bpe.load_ranks(spark), packed=True).select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("bigint").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
