@@ -80,6 +80,23 @@ def footrule(order: np.ndarray, borders: np.ndarray, posted: np.ndarray, places:
     return length * (length + 1) - 2 * np.bincount(posted[entries], saved, len(posted) // length).astype(np.int64)
 
 
+def rerank_until_settled(
+    query: np.ndarray, vectors: np.ndarray, ranking: np.ndarray, count: int, first: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ``count`` truly nearest of the leading vectors of a ranking, and their distances.
+
+    The lead starts at ``first`` vectors and doubles for as long as one of the nearest comes from its later half. So a
+    crowd of look-alikes at the top of the ranking cannot shut out the others.
+    """
+    distances = np.empty(0)
+    while True:
+        more = ranking[len(distances) : max(first, 2 * len(distances))]
+        distances = np.append(distances, np.sqrt(np.square(vectors[more] - query).sum(axis=1)))
+        nearest = np.lexsort([ranking[: len(distances)], distances])[:count]
+        if len(distances) == len(ranking) or 2 * nearest.max() < len(distances):
+            return ranking[nearest], distances[nearest]
+
+
 def _one_row(**cells: int | np.ndarray) -> pa.Table:
     return pa.table({name: [cell.tobytes()] if np.ndim(cell) else np.int32([cell]) for name, cell in cells.items()})
 
@@ -97,13 +114,10 @@ def _search_shard(visit: pa.RecordBatch, count: int, rerank: int) -> pa.RecordBa
 
     neighbours, scores = [], []
     for query_id, query, order in zip(query_ids, queries, cell("orders", np.int32).reshape(len(query_ids), -1)):
-        ranking = footrule(order, *files) * len(ids) + np.arange(len(ids))
-        candidates = np.argpartition(ranking, min(rerank, len(ids) - 1))[: rerank + 1]
-        candidates = candidates[ids[candidates] != query_id]
-        distances = np.sqrt(np.square(vectors[candidates] - query).sum(axis=1))
-        nearest = np.lexsort([candidates, distances])[:count]
-        neighbours.append(ids[candidates[nearest]])
-        scores.append(distances[nearest])
+        ranking = np.argsort(footrule(order, *files), kind="stable")
+        nearest, distances = rerank_until_settled(query, vectors, ranking[ids[ranking] != query_id], count, rerank)
+        neighbours.append(ids[nearest])
+        scores.append(distances)
     asked = np.repeat(query_ids, list(map(len, scores)))
     return pa.record_batch({"query_id": asked, "vec_id": np.concatenate(neighbours), "score": np.concatenate(scores)})
 
@@ -145,8 +159,8 @@ class PermutationIndex:
     def search(self, queries: DataFrame, count: int = 10, *, rerank: int = 320, block_size: int = 1024) -> DataFrame:
         """``query_id``, ``rank`` from 1, ``vec_id`` and Euclidean ``score`` of each query's ``count`` nearest found.
 
-        In every shard the ``rerank`` closest by footrule get their true distance. A query never finds its own id,
-        and ties go to the lesser id. Without queries or candidates there are no rows.
+        In every shard at least the ``rerank`` closest by footrule get their true distance. A query never finds its
+        own id, and ties go to the lesser id. Without queries or candidates there are no rows.
         """
         shared, length = self.pivots, self.order_length
 
@@ -158,7 +172,7 @@ class PermutationIndex:
         def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for at in range(len(batch)):
-                    yield _search_shard(batch.slice(at, 1), count, max(rerank, count))
+                    yield _search_shard(batch.slice(at, 1), count, max(rerank, 2 * count))
 
         dealt, _ = _in_groups(_usable(queries), block_size)
         blocks = dealt.groupBy("dimensions", "group").applyInArrow(describe, _BLOCKS)

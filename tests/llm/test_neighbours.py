@@ -39,11 +39,12 @@ def test_inverted_files_give_the_footrule_of_the_cut_orders():
     assert footrule(query, *invert(np.array(orders), 20)).tolist() == expected
 
 
-def test_recall_over_several_shards_with_a_third_of_the_vectors_equal(spark):
+@pytest.mark.parametrize("noise", [0, 0.001])
+def test_recall_over_several_shards_with_a_third_of_the_vectors_alike(spark, noise):
     ids = np.arange(12_000)
     vectors = np.random.default_rng(17).normal(size=(len(ids), 64))
+    vectors[::3] = vectors[0] + noise * vectors[::3]
     vectors = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32).astype(np.float64)
-    vectors[::3] = vectors[0]
     rows = spark.createDataFrame(zip(ids.tolist(), vectors.tolist()), LAYOUT)
     assert recall_of(PermutationIndex.build(rows).search(rows.where("vec_id % 100 = 0")).collect(), ids, vectors) >= 0.9
 
