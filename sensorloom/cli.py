@@ -7,6 +7,7 @@ import inspect
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
+from types import ModuleType
 from typing import Any, get_args, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
@@ -97,23 +98,30 @@ JOBS = (
     subscribers.maintain_registry,
 )
 
+
+def queries_of(*modules: ModuleType) -> tuple[Callable, ...]:
+    """The public functions of some modules that work on a folder of tables."""
+    return tuple(
+        function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and name[0] != "_" and "data_dir" in function.__annotations__
+    )
+
+
 # Queries need only a folder of Parquet tables, and keep what they write on the way in scratch space.
-QUERIES = tuple(
-    function
-    for module in (place_queries, trip_queries, demand_queries, drive_queries, motion_queries, record_queries)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-)
+QUERIES = queries_of(place_queries, trip_queries, demand_queries, drive_queries, motion_queries, record_queries)
+COMMANDS = {"job": JOBS, "query": QUERIES}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(offered: Mapping[str, Sequence[Callable]] = COMMANDS) -> argparse.ArgumentParser:
     """A parser for ``job <name> ...`` and ``query <name> ...``."""
-    parser = argparse.ArgumentParser("sensorloom", description="Batch, streaming and model jobs for device data.")
+    parser = argparse.ArgumentParser("sensorloom", description="Run a job or a query on Spark.")
     parser.add_argument("--master", help="the Spark master, unless spark-submit names one")
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows of the result to print")
     parser.add_argument("--save", metavar="FOLDER", help="write the whole result there as Parquet instead")
     kinds = parser.add_subparsers(required=True)
-    for kind, functions in (("job", JOBS), ("query", QUERIES)):
+    for kind, functions in offered.items():
         commands = kinds.add_parser(kind).add_subparsers(required=True, metavar="NAME")
         for function in functions:
             description = inspect.getdoc(function)
@@ -152,9 +160,9 @@ def _call(function: Callable, options: Mapping[str, Any]) -> Any:
     return function(*(_call(Feed, options) if types[name] is Feed else options[name] for name in names))
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, offered: Mapping[str, Sequence[Callable]] = COMMANDS) -> None:
     """Run one job or query, and print or save what it returns."""
-    options = build_parser().parse_args(arguments)
+    options = build_parser(offered).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     spark = start_session(f"sensorloom {options.function.__name__}", options.master)
