@@ -90,14 +90,15 @@ class LineLikeness:
         if self.blocks not in (3, 4, 6, 8, 12, 24):
             raise ValueError("The blocks must be whole bytes, at most eight each")
 
-    def bucket(self, block: int) -> Column:
-        """The bits of one block, combined with its number."""
+    def posting(self, block: int) -> Column:
+        """The ``bucket`` of one block, and as ``hint`` 64 bits from outside it, which tell chance meetings apart."""
         width = _BITS // self.blocks
         part, skipped = divmod(block * width, 64)
         leading = F.shiftleft(_PARTS[part], skipped)
         if skipped + width > 64:
             leading = leading.bitwiseOR(F.shiftrightunsigned(_PARTS[part + 1], 64 - skipped))
-        return F.shiftrightunsigned(leading, 64 - width).bitwiseXOR(block << min(width, 56))
+        bucket = F.shiftrightunsigned(leading, 64 - width).bitwiseXOR(block << min(width, 56))
+        return F.struct(bucket.alias("bucket"), F.col(_PARTS[part - 1]).alias("hint"))
 
     def screen(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The pairs of fingerprints that share a block and are within the Hamming distance."""
@@ -135,8 +136,7 @@ def find_repeated_lines(docs: DataFrame, rule: LineLikeness = LineLikeness(), *,
     counted = lines.groupBy(*_IDENTITY).agg(F.min(place).alias("first"), F.count("*").alias("copies"))
     distinct = materialize(counted.withColumn("id", F.monotonically_increasing_id()))
 
-    buckets = F.explode(F.array(*map(rule.bucket, range(rule.blocks))))
-    postings = distinct.select(buckets.alias("bucket"), "id", F.col(_PARTS[0]).alias("hint"))
+    postings = distinct.select("id", F.inline(F.array(*map(rule.posting, range(rule.blocks)))))
     members = shared_buckets(postings, rule.distance)
     candidates = broadcast_if_small(members.select("id", F.lit(True).alias("is_candidate")).distinct(), 2)
     involved = materialize(distinct.join(candidates, "id", "left").where("is_candidate OR copies > 1"))
