@@ -2,21 +2,39 @@
 
 from __future__ import annotations
 
+import numpy as np
 
-def edit_distance(first: str, second: str) -> int:
-    """The fewest insertions, deletions and substitutions of characters, by Myers's bit-parallel method."""
-    places: dict[str, int] = {}
-    for at, character in enumerate(first):
-        places[character] = places.get(character, 0) | 1 << at
-    # One column of the distance table, as the rows where it rises and those where it falls.
-    every = rising = (1 << len(first)) - 1
-    falling = 0
-    for character in second:
-        free = places.get(character, 0) | falling
-        level = ((free & rising) + rising ^ rising) | free
-        grew, shrank = (falling | ~(level | rising)) << 1 | 1, (rising & level) << 1
-        rising, falling = (shrank | ~(level | grew)) & every, grew & level & every
-    return len(second) + rising.bit_count() - falling.bit_count()
+from sensorloom.llm.arrays import borders_of
+
+
+def _as_number(bits: np.ndarray) -> int:
+    return int.from_bytes(np.packbits(bits, bitorder="little"), "little")
+
+
+def _as_bits(number: int, count: int) -> np.ndarray:
+    packed = np.frombuffer(number.to_bytes(count // 8 + 1, "little"), np.uint8)
+    return np.unpackbits(packed, count=count, bitorder="little").astype(np.int64)
+
+
+def edit_distances(line: str, others: list[str]) -> np.ndarray:
+    """The fewest insertions, deletions and substitutions that turn a line into each of some others.
+
+    This is Myers's bit-parallel method. One number holds a column of all the distance tables, as the rows where they
+    rise, and another the rows where they fall. A spare bit after each table stops the carries.
+    """
+    borders = borders_of([len(other) + 1 for other in others])
+    characters = np.frombuffer(" ".join([*others, ""]).encode("utf-32-le"), "<i4").copy()
+    characters[borders[1:] - 1] = -1
+    places = {character: _as_number(characters == ord(character)) for character in set(line)}
+    every, tops = _as_number(characters >= 0), _as_number(np.roll(characters < 0, 1))
+    rising, falling = every, 0
+    for character in line:
+        free = places[character] | falling
+        level = (((free & rising) + rising ^ rising) | free) & every
+        grew, shrank = (falling | every ^ (level | rising)) << 1 | tops, (rising & level) << 1
+        rising, falling = (shrank | every ^ (level | grew)) & every, grew & level
+    steps = _as_bits(rising, len(characters)) - _as_bits(falling, len(characters))
+    return len(line) + np.add.reduceat(steps, borders[:-1])
 
 
 def _characters(words: list[str]) -> int:
@@ -50,10 +68,16 @@ def _cost_by_words(first: list[str], second: list[str]) -> int:
     return cost + _characters(first[at:]) + _characters(second[other:])
 
 
-def are_similar(first: list[str], second: list[str], percent: int) -> bool:
-    """Whether two lines of words, joined by spaces, need edits for at most ``100 - percent`` of the longer one."""
-    shorter, longer = sorted((" ".join(first), " ".join(second)), key=len)
-    allowed = len(longer) * (100 - percent) // 100
-    if len(longer) - len(shorter) > allowed:
-        return False
-    return _cost_by_words(first, second) <= allowed or edit_distance(longer, shorter) <= allowed
+def are_similar(line: list[str], others: list[list[str]], percent: int) -> np.ndarray:
+    """Which other lines of words, joined by spaces, need edits for at most ``100 - percent`` of the longer line."""
+    similar, allowed, joined = np.zeros(len(others), bool), {}, " ".join(line)
+    for at, other in enumerate(others):
+        shorter, longer = sorted((len(joined), _characters(other) - 1))
+        if longer - shorter <= (most := longer * (100 - percent) // 100):
+            similar[at] = _cost_by_words(line, other) <= most
+            if not similar[at]:
+                allowed[at] = most
+    if allowed:
+        distances = edit_distances(joined, [" ".join(others[at]) for at in allowed])
+        similar[list(allowed)] = distances <= list(allowed.values())
+    return similar

@@ -127,6 +127,21 @@ def count_phrases(content: np.ndarray, borders: np.ndarray, references: list[Ref
     return phrases
 
 
+def _draw(rows: DataFrame, column: str, count: int) -> DataFrame:
+    """Per language up to ``count`` distinct values of a column, those with the lowest hashes, and their ``place``.
+
+    Only about four times as many are let through to be ranked, so no language's rows meet in one task.
+    """
+    distinct = materialize(rows.select("lang", column).distinct())
+    sizes = materialize(distinct.groupBy("lang").count())
+    if sizes.count() > MAX_LANGUAGES:
+        raise ValueError(f"There are over {MAX_LANGUAGES} languages")
+    chance = F.pmod(F.xxhash64(column), F.lit(2**53)) / 2**53
+    likely = distinct.join(F.broadcast(sizes), "lang").where(chance * F.col("count") < 4 * count + 32)
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(chance, column))
+    return likely.select("lang", place.alias("place"), column).where(F.col("place") <= count)
+
+
 def fit_languages(labelled: DataFrame, *, sample_rows: int = 500, sample_characters: int = 80_000) -> list[Reference]:
     """Learn one reference per value of ``lang`` from ``text``, in code point order of the languages.
 
@@ -134,23 +149,16 @@ def fit_languages(labelled: DataFrame, *, sample_rows: int = 500, sample_charact
     characters in passages from anywhere in them. Hashes choose both, so partitioning and repeated rows do not matter.
     Rows without a label or without a letter teach nothing. Over ``MAX_LANGUAGES`` labels raise an error.
     """
-
-    def lowest(rows: DataFrame, order: str, count: int) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64(order), order))
-        return rows.distinct().withColumn("place", place).where(F.col("place") <= count)
-
     texts = labelled.select(*(F.col(name).cast("string").alias(name) for name in ("lang", "text")))
     texts = texts.where(F.col("lang").isNotNull()).withColumn("lot", F.xxhash64("text"))
-    drawn = materialize(lowest(texts.where(F.col("text").rlike(_LETTER)).select("lang", "lot"), "lot", sample_rows))
-    if drawn.where("place = 1").count() > MAX_LANGUAGES:
-        raise ValueError(f"There are over {MAX_LANGUAGES} languages")
+    drawn = _draw(texts.where(F.col("text").rlike(_LETTER)), "lot", sample_rows)
 
     cut = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{_PASSAGE_CHARACTERS}}}"), 0)
     sampled = texts.join(F.broadcast(drawn), ["lang", "lot"], "left_semi")
     passages = sampled.select("lang", F.explode(cut).alias("passage"))
     sample: dict[str, list[str]] = {}
-    chosen = lowest(passages, "passage", max(1, sample_characters // _PASSAGE_CHARACTERS))
-    for language, _, passage in sorted(chosen.select("lang", "place", "passage").collect()):
+    chosen = _draw(passages, "passage", max(1, sample_characters // _PASSAGE_CHARACTERS))
+    for language, _, passage in sorted(chosen.collect()):
         sample.setdefault(language, []).append(passage)
     return [compile_reference(language, " ".join(parts)) for language, parts in sample.items()]
 

@@ -1,14 +1,21 @@
 """Fuzzy line deduplication: SimHash the normalised lines, join them on pigeonhole blocks, verify by edit distance.
 
 A line is normalised to lower case, with ASCII other than letters and digits as single spaces. Its fingerprint has
-192 bits, voted on by its distinct words, and is cut into equal blocks. Fingerprints that differ in fewer bits than
-there are blocks must agree in one of them; those that differ in somewhat more mostly do.
+256 bits, each a vote of its distinct words, and is cut into eight blocks. Fingerprints that differ in under eight
+bits must agree in one block.
+
+All words vote on the first 64 bits, whose Hamming distance shows how alike two lines are. If they all voted on the
+other blocks too, one changed word in ten would flip a bit in nearly every one. So each of those blocks draws a few
+voters by a lot of its own, which favours long and thus rare words. The differences then gather in some blocks and
+spare the others.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,17 +23,21 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorloom.llm.arrays import ODD_STEP, as_text, borders_of, flatten_bytes, ragged, rehash, row_slices, scramble
+from sensorloom.llm.arrays import ODD_STEP, as_text, borders_of, flatten_bytes, ragged, row_slices, scramble
 from sensorloom.llm.components import with_component
 from sensorloom.llm.documents import bind, broadcast_if_small, id_and_text
 from sensorloom.llm.edit_distance import are_similar
 from sensorloom.llm.linking import Confirm, LinkTest, link_groups, shared_buckets
-from sensorloom.llm.words import SPACE, distinct_hashes, split_at_spaces, translate
+from sensorloom.llm.words import SPACE, Spans, distinct_hashes, split_at_spaces, translate
 from sensorloom.operators.joins import lookup
 from sensorloom.sources.scratch import materialize
 
-_PARTS = ("bits_0", "bits_1", "bits_2")
-_BITS = 64 * len(_PARTS)
+_PARTS = ("bits_0", "bits_1", "bits_2", "bits_3")
+_BLOCKS = 2 * len(_PARTS)
+_LOT_BITS, _LEAST_LOT = np.uint64(40), np.uint64(1 << 26)
+# A feature is a word's hash with its length, up to ten bytes, in the low bits. A short word's lots are handicapped.
+_LENGTH_BITS = np.uint64(0xF)
+_HANDICAP = np.array([1000 // max(length, 1) ** 3 for length in range(11)], np.uint64)
 # Lines count as identical if the hash of their words in order and their whole fingerprint agree.
 _IDENTITY = ("wording", *_PARTS)
 _ALPHANUMERIC = bytes(byte if byte > 127 or chr(byte).isalnum() else SPACE for byte in range(256))
@@ -51,7 +62,34 @@ def simhash(features: np.ndarray, borders: np.ndarray) -> np.ndarray:
     return np.packbits(4 * votes + casting > 2 * sizes[:, None].astype(np.int32), bitorder="little").view("<i8")
 
 
-def _fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _majority(votes: np.ndarray) -> np.ndarray:
+    """The bits that are set in most rows, of which there is a small odd number."""
+    at_least = [~np.uint64(0)] + [np.uint64(0)] * (len(votes) // 2 + 1)
+    for vote in votes:
+        at_least[1:] = [more | fewer & vote for fewer, more in pairwise(at_least)]
+    return at_least[-1]
+
+
+def fingerprint(words: Spans, voters: int) -> np.ndarray:
+    """One row of eight 32-bit blocks for each line. None may be without words."""
+    lengths = np.minimum(words.ends - words.starts, len(_HANDICAP) - 1).view(np.uint64)
+    features, borders = distinct_hashes(scramble(words.hashes) & ~_LENGTH_BITS | lengths, words.borders)
+    sizes, seats = np.diff(borders), np.arange(voters)[:, None]
+    blocks = np.empty((len(sizes), _BLOCKS), "<u4")
+    blocks[:, :2] = simhash(scramble(features), borders).view("<u4").reshape(-1, 2)
+
+    lines = np.repeat(np.arange(len(sizes), dtype=np.uint64) << _LOT_BITS, sizes)
+    handicaps, seated = _HANDICAP[(features & _LENGTH_BITS).view(np.int64)], borders[:-1] + np.minimum(seats, sizes - 1)
+    # The whole line takes the seats that it has no words for. Else short lines would meet over one common word.
+    stand_ins = np.add.reduceat(features, borders[:-1]) + seats.astype(np.uint64)
+    for block, factor in enumerate(scramble(np.arange(2, _BLOCKS, dtype=np.uint64)) | np.uint64(1), 2):
+        lots = ((features * factor >> np.uint64(35)) + _LEAST_LOT) * handicaps
+        drawn = np.sort(lines | lots)[seated] << np.uint64(64) - _LOT_BITS
+        blocks[:, block] = _majority(scramble(np.where(seats < sizes, drawn, stand_ins)))
+    return blocks
+
+
+def _line_rows(voters: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row for each line that has a word."""
     for batch in row_slices(batches, "text"):
         content, text_borders = flatten_bytes(pc.utf8_lower(as_text(batch["text"])))
@@ -63,13 +101,13 @@ def _fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = np.searchsorted(text_borders, line_borders[lines], "right") - 1
         borders = np.append(words.borders[lines], len(words.hashes))
         placed = scramble(words.hashes + ragged(np.diff(borders))[1].view(np.uint64) * ODD_STEP)
-        features, feature_borders = distinct_hashes(words.hashes, borders)
+        parts = fingerprint(words._replace(borders=borders), voters).view("<i8").T
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"].take(texts),
                 "line": (lines - np.searchsorted(line_borders, text_borders)[texts]).astype(np.int32),
                 "wording": np.add.reduceat(placed, borders[:-1]).view(np.int64),
-                **{name: simhash(rehash(features, seed), feature_borders) for seed, name in enumerate(_PARTS)},
+                **dict(zip(_PARTS, parts)),
             }
         )
 
@@ -78,39 +116,33 @@ def _fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 class LineLikeness:
     """When two different lines are linked.
 
-    Their fingerprints agree in one of ``blocks`` blocks and differ in at most ``distance`` of each 64 bits, and their
-    edit similarity is at least ``percent``. More blocks find more; fewer and wider ones meet less often by chance.
+    Their fingerprints agree in a block and differ in at most ``distance`` of the first 64 bits, and their edit
+    similarity is at least ``percent``. Of lines with every tenth word changed, about 95 in 100 meet the first two.
+    More ``voters`` per block, an odd number, find somewhat fewer but make chance meetings far rarer, which billions of
+    lines call for.
     """
 
     percent: int = 90
-    blocks: int = 8
-    distance: int = 16
-
-    def __post_init__(self) -> None:
-        if self.blocks not in (3, 4, 6, 8, 12, 24):
-            raise ValueError("The blocks must be whole bytes, at most eight each")
-
-    def posting(self, block: int) -> Column:
-        """The ``bucket`` of one block, and as ``hint`` 64 bits from outside it, which tell chance meetings apart."""
-        width = _BITS // self.blocks
-        part, skipped = divmod(block * width, 64)
-        leading = F.shiftleft(_PARTS[part], skipped)
-        if skipped + width > 64:
-            leading = leading.bitwiseOR(F.shiftrightunsigned(_PARTS[part + 1], 64 - skipped))
-        bucket = F.shiftrightunsigned(leading, 64 - width).bitwiseXOR(block << min(width, 56))
-        return F.struct(bucket.alias("bucket"), F.col(_PARTS[part - 1]).alias("hint"))
+    distance: int = 18
+    voters: int = 3
 
     def screen(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The pairs of fingerprints that share a block and are within the Hamming distance."""
-        differing = np.bitwise_count(left[:, None] ^ right)
-        shares_block = ~differing.reshape(len(left), len(right), self.blocks, -1).any(axis=3).all(axis=2)
-        return shares_block & (differing.reshape(len(left), len(right), -1, 8).sum(axis=3).max(axis=2) <= self.distance)
+        differing = left[:, None] ^ right
+        is_close = np.bitwise_count(differing.view(np.uint64)[:, :, 0]) <= self.distance
+        return is_close & ~differing.view(np.uint32).all(axis=2)
 
     def prepare(self, lines: pa.Array) -> Confirm:
         """Normalise some lines for the test of their edit similarity."""
         lowered = pc.utf8_lower(as_text(lines)).cast(pa.binary()).to_pylist()
         words = [b" ".join(line.translate(_ALPHANUMERIC).split()).decode().split(" ") for line in lowered]
-        return lambda one, others: np.array([are_similar(words[one], words[at], self.percent) for at in others])
+        return lambda one, others: are_similar(words[one], [words[at] for at in others], self.percent)
+
+
+def _bucket(block: int) -> Column:
+    """The bits of one block, and its number above them."""
+    bits = F.shiftrightunsigned(_PARTS[block // 2], 32 * (block % 2)).bitwiseAND(0xFFFFFFFF)
+    return bits + (block << 32)
 
 
 def _line_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -131,12 +163,14 @@ def find_repeated_lines(docs: DataFrame, rule: LineLikeness = LineLikeness(), *,
     Of each connected group of identical and linked lines, the first line of the least ``doc_id`` stays.
     """
     layout = "doc_id bigint, line int, " + ", ".join(f"{name} bigint" for name in _IDENTITY)
-    lines = materialize(id_and_text(docs).where(F.col("doc_id").isNotNull()).mapInArrow(_fingerprint, layout))
+    identified = id_and_text(docs).where(F.col("doc_id").isNotNull())
+    lines = materialize(identified.mapInArrow(partial(_line_rows, rule.voters), layout))
     place = F.struct("doc_id", "line")
     counted = lines.groupBy(*_IDENTITY).agg(F.min(place).alias("first"), F.count("*").alias("copies"))
     distinct = materialize(counted.withColumn("id", F.monotonically_increasing_id()))
 
-    postings = distinct.select("id", F.inline(F.array(*map(rule.posting, range(rule.blocks)))))
+    buckets = F.explode(F.array(*map(_bucket, range(_BLOCKS))))
+    postings = distinct.select(buckets.alias("bucket"), "id", F.col(_PARTS[0]).alias("hint"))
     members = shared_buckets(postings, rule.distance)
     candidates = broadcast_if_small(members.select("id", F.lit(True).alias("is_candidate")).distinct(), 2)
     involved = materialize(distinct.join(candidates, "id", "left").where("is_candidate OR copies > 1"))

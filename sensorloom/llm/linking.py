@@ -28,8 +28,6 @@ from sensorloom.sources.scratch import materialize
 _LEADERS_TRIED = 2
 # An item takes one more place in its block for this many bytes of content.
 _BYTES_PER_PLACE = 16_384
-# Larger buckets are passed on whole instead of being sifted by their hints.
-_SIFTED_BUCKET = 256
 
 # Given one item of a tile and some others, by position, says which of those it is linked with.
 Confirm = Callable[[int, np.ndarray], np.ndarray]
@@ -56,7 +54,8 @@ def shared_buckets(postings: DataFrame, hint_distance: int | None = None) -> Dat
     """Drop most postings (``bucket``, ``id``) that are alone in their bucket, and add ``crowd``, its rough size.
 
     With ``hint_distance``, two postings are company for each other only if their 64-bit ``hint`` differs in at most
-    that many bits. The postings are sorted by range, so a crowded bucket spans many tasks.
+    that many bits. The postings are sorted by range, so a crowded bucket spans many tasks. A bucket that may go on
+    beyond a batch is kept whole.
     """
 
     def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,8 +64,9 @@ def shared_buckets(postings: DataFrame, hint_distance: int | None = None) -> Dat
             sizes = np.diff(run_borders(buckets))
             crowd = np.repeat(sizes, sizes)
             keep = (buckets == buckets[0]) | (buckets == buckets[-1])
-            keep |= crowd > (1 if hint_distance is None else _SIFTED_BUCKET)
-            if hint_distance is not None:
+            if hint_distance is None:
+                keep |= crowd > 1
+            else:
                 hints = batch["hint"].to_numpy().view(np.uint64)
                 keep |= _has_close_hint(buckets, hints, np.flatnonzero(~keep), hint_distance)
             yield pa.record_batch({"bucket": buckets, "id": batch["id"], "crowd": crowd}).filter(keep)

@@ -148,8 +148,8 @@ def _seen_before(postings: DataFrame) -> DataFrame:
 def _join_intervals(matches: DataFrame, rule: PassageRule) -> DataFrame:
     """Sweep over each document's matched windows and see, where one starts, which other functions' are still open.
 
-    ``is_agreed`` says that enough of them name this window's source. If all functions have one, ``sources`` lists
-    theirs and ``common_end`` is where the last passage that lies in all of them ends.
+    ``is_agreed`` says that enough of them name this window's source. If all functions have one, ``common_end`` is
+    where the last passage that lies in all of them ends, and ``sources`` lists those that too few of them name.
     """
     last = F.col("start") + F.col("slack")
     window = F.struct(last.alias("last"), (last + F.col("length")).alias("end"), "source_id")
@@ -160,8 +160,12 @@ def _join_intervals(matches: DataFrame, rule: PassageRule) -> DataFrame:
         for each in range(rule.hashes)
     }
     open_sources = [F.when(F.col(name)["last"] >= F.col("start"), F.col(name)["source_id"]) for name in latest]
-    votes = sum(source.eqNullSafe(F.col("source_id")).cast("int") for source in open_sources)
     is_all_open = sum(source.isNotNull().cast("int") for source in open_sources) == rule.hashes
+
+    def is_agreed(source: Column) -> Column:
+        return sum(named.eqNullSafe(source).cast("int") for named in open_sources) >= rule.agreeing
+
+    outvoted = F.filter(F.array_distinct(F.array(*open_sources)), lambda source: ~is_agreed(source))
     return (
         matches.withColumn("function", function)
         .withColumns(latest)
@@ -170,8 +174,8 @@ def _join_intervals(matches: DataFrame, rule: PassageRule) -> DataFrame:
             "start",
             window["end"].alias("end"),
             "source_id",
-            (votes >= rule.agreeing).alias("is_agreed"),
-            F.when(is_all_open, F.array_distinct(F.array(*open_sources))).alias("sources"),
+            is_agreed(F.col("source_id")).alias("is_agreed"),
+            F.when(is_all_open, outvoted).alias("sources"),
             F.when(is_all_open, F.array_min(F.array(*(F.col(name)["end"] for name in latest)))).alias("common_end"),
         )
         .where("is_agreed OR sources IS NOT NULL")
@@ -197,6 +201,12 @@ def _excerpts(texts: DataFrame, intervals: DataFrame) -> DataFrame:
     return joined.withColumn("excerpt", excerpt).drop("text")
 
 
+def _outside(intervals: DataFrame, passages: DataFrame) -> DataFrame:
+    """The intervals that lie within none of their document's passages."""
+    within = F.expr("own.doc_id = passage.doc_id AND own.start >= passage.start AND own.end <= passage.end")
+    return intervals.alias("own").join(passages.alias("passage"), within, "left_anti")
+
+
 def _verified(texts: DataFrame, proposals: DataFrame, rule: PassageRule) -> DataFrame:
     excerpts = _excerpts(texts, _merge_overlaps(proposals, "doc_id", "source_id"))
     paired = lookup(excerpts, texts, {"source_id": "doc_id"}, "inner")
@@ -216,10 +226,10 @@ def find_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -
     passages = _verified(texts, joined.where("is_agreed"), rule)
 
     familiar = joined.select("doc_id", "start", F.col("common_end").alias("end"), "sources").dropna()
-    explained = F.expr("own.doc_id <=> passage.doc_id AND own.start >= passage.start AND own.end <= passage.end")
-    unexplained = materialize(familiar.alias("own").join(passages.alias("passage"), explained, "left_anti"))
+    unexplained = materialize(_outside(familiar, passages))
     stretches = _excerpts(texts, _merge_overlaps(unexplained, "doc_id"))
-    by_full_words = _seen_before(stretches.mapInArrow(rule.full_keys, "key bigint, doc_id bigint, start int, end int"))
+    spelled_out = stretches.mapInArrow(rule.full_keys, "key bigint, doc_id bigint, start int, end int")
+    by_full_words = _seen_before(_outside(spelled_out, passages))
     by_one_hash = unexplained.withColumn("source_id", F.explode("sources")).drop("sources")
     return passages.union(_verified(texts, by_one_hash.unionByName(by_full_words.drop("key")), rule)).distinct()
 
@@ -238,15 +248,17 @@ def _without(text: Column, passages: Column) -> Column:
 def drop_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
     """Every row with the passages of :func:`find_repeated_passages` cut out of ``text`` and listed in ``passages``.
 
-    The least ``doc_id`` keeps a passage, and repeats within one document stay. Null, empty and too short texts and
-    rows without an id are left as they are. Rows that repeat an id are one document and get the same text. Other
-    columns pass through, and one named ``passages`` is replaced.
+    The least ``doc_id`` keeps a passage, repeats within one document stay, and a passage inside another is not
+    listed. Null, empty and too short texts and rows without an id are left as they are. Rows that repeat an id are
+    one document and get the same text. Other columns pass through, and one named ``passages`` is replaced.
     """
     fields = ("start", "end", "source_id", "similarity")
-    earlier = Window.partitionBy("doc_id").orderBy(*fields).rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy("doc_id").orderBy("start", F.desc("end"), "source_id", "similarity")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     by_document = (
         find_repeated_passages(docs, rule)
         .withColumn("reached", F.coalesce(F.max("end").over(earlier), F.lit(0)))
+        .where("end > reached")
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_list(F.struct(*fields, "reached"))).alias("passages"))
     )

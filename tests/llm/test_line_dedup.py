@@ -9,12 +9,12 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from sensorloom.llm import line_dedup
-from sensorloom.llm.arrays import borders_of, rehash
-from sensorloom.llm.edit_distance import are_similar, edit_distance
+from sensorloom.llm.arrays import borders_of
+from sensorloom.llm.edit_distance import are_similar, edit_distances
 from sensorloom.llm.queries import read_documents, repeated_lines
 from sensorloom.llm.words import split_words
 from tests.llm.corpus import documents, edited, least_reachable, made_up_words, with_clashing_columns
@@ -40,21 +40,22 @@ def normalised(line):
     return " ".join(re.findall("[a-z0-9\x80-\U0010ffff]+", line.lower()))
 
 
+def fingerprints(lines):
+    return line_dedup.fingerprint(split_words(pa.array(lines)), line_dedup.LineLikeness().voters)
+
+
 def plain_texts(rows, rule):
     places = {
         (doc_id, at): normalised(line) for doc_id, text in rows for at, line in enumerate((text or "").split("\n"))
     }
-    bits = {}
-    for line in set(places.values()) - {""}:
-        words = np.unique(split_words(pa.array([line])).hashes)
-        bits[line] = "".join(f"{plain_simhash(rehash(words, seed).tolist()):064b}" for seed in range(3))
+    bits = {line: fingerprints([line])[0].tolist() for line in set(places.values()) - {""}}
 
     def is_link(one, other):
-        differing, width = f"{int(bits[one], 2) ^ int(bits[other], 2):0192b}", 192 // rule.blocks
+        differing = [(ours ^ theirs).bit_count() for ours, theirs in zip(bits[one], bits[other])]
         return (
-            any("1" not in differing[at : at + width] for at in range(0, 192, width))
-            and all(differing[at : at + 64].count("1") <= rule.distance for at in (0, 64, 128))
-            and 100 * edit_distance(one, other) <= (100 - rule.percent) * max(len(one), len(other))
+            0 in differing
+            and sum(differing[:2]) <= rule.distance
+            and 100 * edit_distances(one, [other])[0] <= (100 - rule.percent) * max(len(one), len(other))
         )
 
     groups, first = least_reachable(bits, (pair for pair in combinations(bits, 2) if is_link(*pair))), {}
@@ -67,12 +68,14 @@ def plain_texts(rows, rule):
     }
 
 
-@given(LINES, LINES, st.integers(0, 100))
-def test_edit_distance_equals_the_full_table(first, second, percent):
-    one, other = " ".join(first), " ".join(second)
-    distance = table_distance(one, other)
-    assert edit_distance(one, other) == distance
-    assert are_similar(first, second, percent) == (100 * distance <= (100 - percent) * max(len(one), len(other)))
+@settings(deadline=None)
+@given(LINES, st.lists(LINES, min_size=1), st.integers(0, 100))
+def test_edit_distances_equal_the_full_table(words, other_words, percent):
+    line, others = " ".join(words), list(map(" ".join, other_words))
+    distances = np.array([table_distance(line, other) for other in others])
+    assert (edit_distances(line, others) == distances).all()
+    longer = np.maximum(len(line), list(map(len, others)))
+    assert (are_similar(words, other_words, percent) == (100 * distances <= (100 - percent) * longer)).all()
 
 
 def test_simhash_is_the_majority_of_each_bit():
@@ -82,9 +85,18 @@ def test_simhash_is_the_majority_of_each_bit():
     assert line_dedup.simhash(features, borders).view(np.uint64).tolist() == expected
 
 
-@pytest.mark.parametrize(("blocks", "block_size"), [(8, 256), (12, 5)])
-def test_kept_lines_equal_those_of_comparing_every_pair(spark, blocks, block_size):
-    chance, rule = random.Random(11), line_dedup.LineLikeness(blocks=blocks)
+@pytest.mark.parametrize("length", [10, 30, 200])
+def test_lines_with_every_tenth_word_changed_meet_and_others_do_not(length):
+    chance = random.Random(length)
+    originals = [made_up_words(chance, length) for _ in range(400)]
+    sides = originals, [edited(chance, words, length // 10) for words in originals]
+    met = line_dedup.LineLikeness().screen(*(fingerprints(list(map(" ".join, side))).view(np.uint8) for side in sides))
+    assert met.sum() == met.trace() >= 0.9 * len(originals)
+
+
+@pytest.mark.parametrize("block_size", [5, 256])
+def test_kept_lines_equal_those_of_comparing_every_pair(spark, block_size):
+    chance, rule = random.Random(11), line_dedup.LineLikeness()
     originals = [made_up_words(chance, count) for count in (3, 12, 30, 60, 60, 120)]
     lines = [" ".join(edited(chance, words, chance.randint(0, 3))) for words in originals for _ in range(25)]
     lines += [" ".join(chance.sample(originals[3], 60)) for _ in range(5)]
