@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import gc
+from collections.abc import Callable, Iterable, Iterator
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +14,19 @@ ODD_STEP = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], dtype=np.uint64)
 
 
+def releases_memory(work: Callable[..., Iterator]) -> Callable[..., Iterator]:
+    """Hand freed memory back to the system when a task ends. Else each idle Python worker keeps its peak."""
+
+    @wraps(work)
+    def released(*arguments: object) -> Iterator:
+        yield from work(*arguments)
+        gc.collect()
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+    return released
+
+
 def flatten_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a text or binary array without nulls, and where each value starts; the end comes last."""
     if len(values) == 0:

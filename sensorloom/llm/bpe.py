@@ -24,8 +24,17 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorloom.llm.arrays import ODD_STEP, as_text, bounded_spans, cut_bytes, flatten_bytes, pack_rows, value_slices
-from sensorloom.llm.documents import utf8
+from sensorloom.llm.arrays import (
+    ODD_STEP,
+    as_text,
+    bounded_spans,
+    cut_bytes,
+    flatten_bytes,
+    pack_rows,
+    releases_memory,
+    value_slices,
+)
+from sensorloom.llm.documents import in_small_batches, utf8
 from sensorloom.llm.words import SPACE, WHITE_SPACE
 from sensorloom.sources import storage
 
@@ -40,7 +49,7 @@ _END = 256
 _NO_RANK = 1 << 29
 _LONG_PIECE = 64
 _RECENT_BITS = 21
-_ENCODE_BYTES = 6 << 20
+_ENCODE_BYTES = 4 << 20
 _DECODE_TOKENS = 1 << 18
 _FEED_TOKENS = 4096
 _REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
@@ -248,6 +257,7 @@ def _flatten_ids(rows: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return content.view("<i4"), borders // 4
 
 
+@releases_memory
 def _encoded(batches: Iterator[pa.Array], ranks: dict[bytes, int], packed: bool) -> Iterator[pa.Array]:
     transducer = Transducer(ranks)
     for texts in value_slices(batches, _ENCODE_BYTES):
@@ -291,7 +301,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], *, packed: bool = False) ->
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield from _encoded(batches, shared.value, packed)
 
-    return docs.withColumn("token_ids", token_ids(utf8("text")))
+    return in_small_batches(docs).withColumn("token_ids", token_ids(utf8("text")))
 
 
 def decode(rows: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -310,7 +320,7 @@ def decode(rows: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
     is_packed = rows.select("token_ids").dtypes[0][1] == "binary"
     nothing = F.lit(b"") if is_packed else F.array().cast("array<int>")
-    return rows.withColumn("decoded", decoded(F.coalesce("token_ids", nothing)))
+    return in_small_batches(rows).withColumn("decoded", decoded(F.coalesce("token_ids", nothing)))
 
 
 def round_trip(docs: DataFrame, ranks: dict[bytes, int], *, packed: bool = False) -> DataFrame:
@@ -324,4 +334,4 @@ def round_trip(docs: DataFrame, ranks: dict[bytes, int], *, packed: bool = False
             yield pa.StructArray.from_arrays([ids, _decoded(ids, spelling)], ["token_ids", "decoded"])
 
     both = there_and_back(utf8("text"))
-    return docs.withColumns({"token_ids": both["token_ids"], "decoded": both["decoded"]})
+    return in_small_batches(docs).withColumns({"token_ids": both["token_ids"], "decoded": both["decoded"]})

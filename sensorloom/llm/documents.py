@@ -12,6 +12,18 @@ from sensorloom.sources.scratch import materialize
 
 # The most 8-byte values that a broadcast side may hold.
 BROADCAST_VALUES = 2_000_000
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 3 << 20
+
+
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """The same rows, with Arrow batches lowered to ``BATCH_BYTES`` in their session unless it has chosen a size.
+
+    Texts fill Spark's default of 64 MB, and a task holds several copies of a batch outside the JVM's heap.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(BATCH_SETTING, None) is None:
+        settings.set(BATCH_SETTING, BATCH_BYTES)
+    return rows
 
 
 def utf8(column: str) -> Column:
@@ -26,7 +38,7 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def id_and_text(docs: DataFrame) -> DataFrame:
     """Only ``doc_id`` and the bytes of ``text``, so that no other column can clash with an operator's own."""
-    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), utf8("text").alias("text"))
+    return in_small_batches(docs).select(F.col("doc_id").cast("bigint").alias("doc_id"), utf8("text").alias("text"))
 
 
 def broadcast_if_small(rows: DataFrame, values_per_row: Column | int = 1) -> DataFrame:

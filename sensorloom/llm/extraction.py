@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorloom.llm.arrays import as_text, row_slices
-from sensorloom.llm.documents import broadcast_if_small, utf8
+from sensorloom.llm.documents import broadcast_if_small, in_small_batches, utf8
 from sensorloom.llm.markup import read_page
 from sensorloom.llm.templates import MIN_PAGES, Template, Token, deduce_template, main_text, page_tokens
 from sensorloom.operators.joins import lookup
@@ -28,7 +28,7 @@ def _with_host(pages: DataFrame) -> DataFrame:
     url = F.col("url").cast("string")
     host = F.nullif(F.lower(F.regexp_extract(url, _HOST, 1)), F.lit(""))
     page_id = F.col("page_id").cast("bigint")
-    return pages.select(page_id.alias("page_id"), url.alias("url"), utf8("html").alias("html"), host.alias("host"))
+    return in_small_batches(pages).select(page_id, url, utf8("html"), host).toDF("page_id", "url", "html", "host")
 
 
 def _tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

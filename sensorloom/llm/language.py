@@ -18,8 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorloom.llm.arrays import as_text, flatten_bytes, ragged, value_slices
-from sensorloom.llm.documents import utf8
+from sensorloom.llm.arrays import as_text, flatten_bytes, ragged, releases_memory, value_slices
+from sensorloom.llm.documents import in_small_batches, utf8
 from sensorloom.llm.words import SPACE, translate
 from sensorloom.sources.scratch import materialize
 
@@ -174,17 +174,23 @@ def _predict(texts: pa.Array, references: list[Reference]) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(languages, pa.string()), pa.array(scores)], ["lang_pred", "score"])
 
 
+@releases_memory
+def _predictions(batches: Iterator[pa.Array], references: list[Reference]) -> Iterator[pa.Array]:
+    for texts in value_slices(batches, 4 << 20):
+        yield _predict(as_text(texts), references)
+
+
 def _with_prediction(docs: DataFrame, references: list[Reference]) -> DataFrame:
     """Each whole row as ``row``, beside its ``prediction``."""
     shared = docs.sparkSession.sparkContext.broadcast([tuple(reference) for reference in references])
 
     @F.arrow_udf("struct<lang_pred: string, score: double>")
     def prediction(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in value_slices(batches, 4 << 20):
-            yield _predict(as_text(texts), [Reference(*fields) for fields in shared.value])
+        yield from _predictions(batches, [Reference(*fields) for fields in shared.value])
 
     # Marked so that a filter on the prediction is not pushed below it, which would parse every text twice.
-    return docs.select(F.struct("*").alias("row"), prediction.asNondeterministic()(utf8("text")).alias("prediction"))
+    predicted = prediction.asNondeterministic()(utf8("text"))
+    return in_small_batches(docs).select(F.struct("*").alias("row"), predicted.alias("prediction"))
 
 
 def identify_languages(docs: DataFrame, references: list[Reference]) -> DataFrame:

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorloom.llm.arrays import run_borders, unpack_rows, whole_runs
+from sensorloom.llm.arrays import releases_memory, run_borders, unpack_rows, whole_runs
 from sensorloom.llm.components import connected_components, with_component
 from sensorloom.operators.joins import lookup
 from sensorloom.sources.scratch import materialize
@@ -141,6 +141,7 @@ def _links_in_regions(seats: DataFrame, items: DataFrame, test: LinkTest, block_
                 needed[tile][ones] = needed[tile][others] = True
             yield rows.filter(needed)
 
+    @releases_memory
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, borders in whole_runs(batches, "tile"):
             links, groups, contents = [], rows["component"].to_numpy().copy(), rows["content"]

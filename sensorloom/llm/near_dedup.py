@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorloom.llm.arrays import borders_of, pack_rows, ragged, row_slices
+from sensorloom.llm.arrays import borders_of, pack_rows, ragged, releases_memory, row_slices
 from sensorloom.llm.components import with_component
 from sensorloom.llm.documents import id_and_text, keep_documents, texts_of
 from sensorloom.llm.linking import Confirm, LinkTest, link_groups, shared_buckets
@@ -47,6 +47,7 @@ class Resemblance:
         """The length of a sketch."""
         return self.bands * self.band_registers
 
+    @releases_memory
     def sketch(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each document's number of shingles, its sketch, and a digest that identical texts share."""
         for batch in row_slices(batches, "text"):
