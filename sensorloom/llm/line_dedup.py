@@ -6,8 +6,9 @@ bits must agree in one block.
 
 All words vote on the first 64 bits, whose Hamming distance shows how alike two lines are. If they all voted on the
 other blocks too, one changed word in ten would flip a bit in nearly every one. So each of those blocks draws a few
-voters by a lot of its own, which favours long and thus rare words. The differences then gather in some blocks and
-spare the others.
+voters by a lot of its own, which favours long and thus rare words. Words fall into four classes by their hash, and
+each block also favours a different two of them. A word and its replacement thus leave one block that favours neither:
+the differences gather in some blocks and spare the others.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -35,9 +36,15 @@ from sensorloom.sources.scratch import materialize
 _PARTS = ("bits_0", "bits_1", "bits_2", "bits_3")
 _BLOCKS = 2 * len(_PARTS)
 _LOT_BITS, _LEAST_LOT = np.uint64(40), np.uint64(1 << 26)
-# A feature is a word's hash with its length, up to ten bytes, in the low bits. A short word's lots are handicapped.
-_LENGTH_BITS = np.uint64(0xF)
-_HANDICAP = np.array([1000 // max(length, 1) ** 3 for length in range(11)], np.uint64)
+# A feature is a word's hash with its length, up to ten bytes, in the low four bits. The next two are its class.
+_LONGEST, _LENGTH_BITS, _CLASS_AND_LENGTH = 10, np.uint64(0xF), np.uint64(0x3F)
+# By block, class and length, the factor on a word's lot. Out of favour, it counts as a third of its length.
+_HANDICAPS = np.array(
+    [
+        [(_LONGEST / max(1, size if kind in favoured else size / 3)) ** 3 for kind in range(4) for size in range(16)]
+        for favoured in combinations(range(4), 2)
+    ]
+).astype(np.uint64)
 # Lines count as identical if the hash of their words in order and their whole fingerprint agree.
 _IDENTITY = ("wording", *_PARTS)
 _ALPHANUMERIC = bytes(byte if byte > 127 or chr(byte).isalnum() else SPACE for byte in range(256))
@@ -72,18 +79,18 @@ def _majority(votes: np.ndarray) -> np.ndarray:
 
 def fingerprint(words: Spans, voters: int) -> np.ndarray:
     """One row of eight 32-bit blocks for each line. None may be without words."""
-    lengths = np.minimum(words.ends - words.starts, len(_HANDICAP) - 1).view(np.uint64)
+    lengths = np.minimum(words.ends - words.starts, _LONGEST).view(np.uint64)
     features, borders = distinct_hashes(scramble(words.hashes) & ~_LENGTH_BITS | lengths, words.borders)
     sizes, seats = np.diff(borders), np.arange(voters)[:, None]
     blocks = np.empty((len(sizes), _BLOCKS), "<u4")
     blocks[:, :2] = simhash(scramble(features), borders).view("<u4").reshape(-1, 2)
 
     lines = np.repeat(np.arange(len(sizes), dtype=np.uint64) << _LOT_BITS, sizes)
-    handicaps, seated = _HANDICAP[(features & _LENGTH_BITS).view(np.int64)], borders[:-1] + np.minimum(seats, sizes - 1)
+    kinds, seated = (features & _CLASS_AND_LENGTH).view(np.int64), borders[:-1] + np.minimum(seats, sizes - 1)
     # The whole line takes the seats that it has no words for. Else short lines would meet over one common word.
     stand_ins = np.add.reduceat(features, borders[:-1]) + seats.astype(np.uint64)
     for block, factor in enumerate(scramble(np.arange(2, _BLOCKS, dtype=np.uint64)) | np.uint64(1), 2):
-        lots = ((features * factor >> np.uint64(35)) + _LEAST_LOT) * handicaps
+        lots = ((features * factor >> np.uint64(35)) + _LEAST_LOT) * _HANDICAPS[block - 2].take(kinds)
         drawn = np.sort(lines | lots)[seated] << np.uint64(64) - _LOT_BITS
         blocks[:, block] = _majority(scramble(np.where(seats < sizes, drawn, stand_ins)))
     return blocks
