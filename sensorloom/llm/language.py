@@ -37,17 +37,26 @@ _ODDS_PER_BIT = 0.08
 
 
 class Reference(NamedTuple):
-    """One language's automaton over its own alphabet, as a flat table.
+    """One language's automaton over its own alphabet.
 
-    Entry ``state + symbols[byte]`` of ``moves`` holds twice the next state, plus 1 if the byte starts a phrase.
+    Entry ``state + symbols[byte]`` of its :meth:`table` holds twice the next state, plus 1 if the byte starts a
+    phrase. Most entries are the ``restarts`` that all states share, so only the other ``places`` are kept.
     """
 
     language: str
     symbols: np.ndarray
+    restarts: np.ndarray
+    places: np.ndarray
     moves: np.ndarray
     start: int
     bits_per_phrase: float
 
+    def table(self) -> np.ndarray:
+        """All moves as a flat table, whose last state is the ``start``."""
+        table = np.tile(self.restarts, self.start // len(self.restarts) + 1)
+        table[self.places] = self.moves
+        return table
+
 
 def normalise(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The texts in lower case, with each run of ASCII other than letters as one space; bytes and borders."""
@@ -98,13 +107,11 @@ def compile_reference(language: str, text: str) -> Reference:
 
     automaton = _suffix_automaton(symbols[content].tolist())
     stuck = len(automaton)
-    table = np.empty((stuck + 1, width), np.int32)
-    table[:] = [2 * width * automaton[0].get(symbol, stuck) + 1 for symbol in range(width)]
-    table[:, padding] = 2 * width * stuck
-    for state, moves in enumerate(automaton):
-        for symbol, following in moves.items():
-            table[state, symbol] = 2 * width * following
-    return Reference(language, symbols, table.ravel(), width * stuck, float(np.log2(len(content) + 256)))
+    restarts = np.int32([2 * width * automaton[0].get(symbol, stuck) + 1 for symbol in range(width)])
+    restarts[padding] = 2 * width * stuck
+    places = np.int32([width * state + symbol for state, own in enumerate(automaton) for symbol in own])
+    moves = np.int32([2 * width * following for own in automaton for following in own.values()])
+    return Reference(language, symbols, restarts, places, moves, width * stuck, float(np.log2(len(content) + 256)))
 
 
 def count_phrases(content: np.ndarray, borders: np.ndarray, references: list[Reference]) -> np.ndarray:
@@ -119,8 +126,9 @@ def count_phrases(content: np.ndarray, borders: np.ndarray, references: list[Ref
     phrases = np.empty((len(borders) - 1, len(references)))
     for column, reference in enumerate(references):
         states, counts = np.full(len(starts), reference.start, np.int32), np.zeros(len(starts), np.int32)
+        table = reference.table()
         for symbols in translate(steps, reference.symbols.tobytes()).reshape(steps.shape):
-            states = reference.moves.take(states + symbols)
+            states = table.take(states + symbols)
             counts += states & 1
             states >>= 1
         phrases[:, column] = np.bincount(owners, counts, len(phrases))
