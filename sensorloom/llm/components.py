@@ -17,15 +17,21 @@ from sensorloom.operators.joins import lookup
 from sensorloom.sources.scratch import materialize
 
 
-def _stars(links: list[pa.RecordBatch]) -> pa.RecordBatch:
-    """Replace some links by one from each of their nodes to the least node that they connect it with."""
-    ids, ends = np.unique(np.array([column.to_numpy() for column in pa.concat_batches(links)]), return_inverse=True)
-    roots = np.arange(len(ids))
+def least_connected(nodes: int, ends: np.ndarray) -> np.ndarray:
+    """For each node, counted from 0, the least one that it reaches by the links in the columns of ``ends``."""
+    roots = np.arange(nodes)
     while (ends := ends[:, ends[0] != ends[1]]).size:
         np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
         while (roots != roots[roots]).any():
             roots = roots[roots]
         ends = roots[ends]
+    return roots
+
+
+def _stars(links: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """Replace some links by one from each of their nodes to the least node that they connect it with."""
+    ids, ends = np.unique(np.array([column.to_numpy() for column in pa.concat_batches(links)]), return_inverse=True)
+    roots = least_connected(len(ids), ends)
     leaves = roots != np.arange(len(ids))
     return pa.record_batch({"high": ids[leaves], "low": ids[roots[leaves]]})
 

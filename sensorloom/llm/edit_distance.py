@@ -1,40 +1,20 @@
-"""Levenshtein distance, with a short cut for the nearly equal lines that make up most candidates."""
+"""Exact tests of edit similarity for many pairs of lines at once, by the diagonal method of Ukkonen.
+
+For each diagonal of a pair's distance table, only the furthest cell that some number of edits can reach is kept. The
+work thus follows the square of the edits and not of the length, and all pairs take their next edit side by side.
+"""
 
 from __future__ import annotations
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
-from sensorloom.llm.arrays import borders_of
-
-
-def _as_number(bits: np.ndarray) -> int:
-    return int.from_bytes(np.packbits(bits, bitorder="little"), "little")
-
-
-def _as_bits(number: int, count: int) -> np.ndarray:
-    packed = np.frombuffer(number.to_bytes(count // 8 + 1, "little"), np.uint8)
-    return np.unpackbits(packed, count=count, bitorder="little").astype(np.int64)
-
-
-def edit_distances(line: str, others: list[str]) -> np.ndarray:
-    """The fewest insertions, deletions and substitutions that turn a line into each of some others.
+from sensorloom.llm.arrays import borders_of, bounded_spans
 
-    This is Myers's bit-parallel method. One number holds a column of all the distance tables, as the rows where they
-    rise, and another the rows where they fall. A spare bit after each table stops the carries.
-    """
-    borders = borders_of([len(other) + 1 for other in others])
-    characters = np.frombuffer(" ".join([*others, ""]).encode("utf-32-le"), "<i4").copy()
-    characters[borders[1:] - 1] = -1
-    places = {character: _as_number(characters == ord(character)) for character in set(line)}
-    every, tops = _as_number(characters >= 0), _as_number(np.roll(characters < 0, 1))
-    rising, falling = every, 0
-    for character in line:
-        free = places[character] | falling
-        level = (((free & rising) + rising ^ rising) | free) & every
-        grew, shrank = (falling | every ^ (level | rising)) << 1 | tops, (rising & level) << 1
-        rising, falling = (shrank | every ^ (level | grew)) & every, grew & level
-    steps = _as_bits(rising, len(characters)) - _as_bits(falling, len(characters))
-    return len(line) + np.add.reduceat(steps, borders[:-1])
+_CELLS_AT_ONCE = 1 << 14
+_LONGEST_STRIDE = 1024
+# From so many allowed edits on, it pays to try the linear bound by whole words first. The answer is the same.
+_MANY_EDITS = 64
 
 
 def _characters(words: list[str]) -> int:
@@ -68,16 +48,84 @@ def _cost_by_words(first: list[str], second: list[str]) -> int:
     return cost + _characters(first[at:]) + _characters(second[other:])
 
 
-def are_similar(line: list[str], others: list[list[str]], percent: int) -> np.ndarray:
-    """Which other lines of words, joined by spaces, need edits for at most ``100 - percent`` of the longer line."""
-    similar, allowed, joined = np.zeros(len(others), bool), {}, " ".join(line)
-    for at, other in enumerate(others):
-        shorter, longer = sorted((len(joined), _characters(other) - 1))
-        if longer - shorter <= (most := longer * (100 - percent) // 100):
-            similar[at] = _cost_by_words(line, other) <= most
-            if not similar[at]:
-                allowed[at] = most
-    if allowed:
-        distances = edit_distances(joined, [" ".join(others[at]) for at in allowed])
-        similar[list(allowed)] = distances <= list(allowed.values())
-    return similar
+def _after_one_edit(reach: np.ndarray) -> np.ndarray:
+    """The furthest places after a deletion, substitution or insertion, with one more diagonal on either side."""
+    further = np.zeros((len(reach), reach.shape[1] + 2), np.int64)
+    further[:, :-2] = advanced = reach + 1
+    np.maximum(further[:, 1:-1], advanced, out=further[:, 1:-1])
+    np.maximum(further[:, 2:], reach, out=further[:, 2:])
+    return further
+
+
+class LineComparer:
+    """Says which pairs of some lines need edits for at most ``100 - percent`` of the longer one's code points."""
+
+    def __init__(self, lines: list[str], percent: int) -> None:
+        self._lines, self._percent = lines, percent
+        self._lengths = np.fromiter(map(len, lines), np.int64, len(lines))
+        self._ends = borders_of(self._lengths + 1)[1:] - 1
+        characters = np.frombuffer(" ".join([*lines, " " * _LONGEST_STRIDE]).encode("utf-32-le"), "<i4")
+        # The two sides end their lines differently, so that no match runs past an end.
+        self._left, self._right = characters.copy(), characters.copy()
+        self._left[self._ends], self._right[self._ends] = -1, -2
+        self._left_ahead = sliding_window_view(self._left, _LONGEST_STRIDE)
+        self._right_ahead = sliding_window_view(self._right, _LONGEST_STRIDE)
+
+    def are_similar(self, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """The verdict on each pair, given as the positions of its two lines."""
+        lengths, other_lengths = self._lengths[ones], self._lengths[others]
+        allowed = np.maximum(lengths, other_lengths) * (100 - self._percent) // 100
+        possible, similar = np.abs(lengths - other_lengths) <= allowed, np.zeros(len(ones), bool)
+        for at in np.flatnonzero(possible & (allowed >= _MANY_EDITS)).tolist():
+            cost = _cost_by_words(self._lines[ones[at]].split(" "), self._lines[others[at]].split(" "))
+            similar[at] = cost <= allowed[at]
+
+        undecided = np.flatnonzero(possible & ~similar)
+        undecided = undecided[np.argsort(allowed[undecided])]
+        for start, stop in bounded_spans(borders_of(allowed[undecided] + 1), _CELLS_AT_ONCE):
+            pairs = undecided[start:stop]
+            similar[pairs] = self._are_within(ones[pairs], others[pairs], allowed[pairs])
+        return similar
+
+    def _are_within(self, ones: np.ndarray, others: np.ndarray, allowed: np.ndarray) -> np.ndarray:
+        """Which pairs are at most ``allowed`` edits apart. Their lengths must not differ by more than that."""
+        within, goal = np.zeros(len(ones), bool), self._lengths[others] - self._lengths[ones]
+        starts, other_starts = (self._ends[side] - self._lengths[side] for side in (ones, others))
+        pairs = np.array(
+            [np.arange(len(ones)), allowed, goal, other_starts - starts, self._ends[ones], self._ends[others]]
+        )
+        # By pair and diagonal, the place in the left line that the edits so far can reach.
+        reach, lowest, highest, edits = starts[:, None], 0, 0, 0
+        while True:
+            numbers, allowed, goal, shift, ends, other_ends = pairs
+            opposite = reach + np.arange(lowest, highest + 1)
+            opposite += shift[:, None]
+            np.minimum(opposite, other_ends[:, None], out=opposite)
+            self._follow_matches(reach.ravel(), np.minimum(reach, ends[:, None]).ravel(), opposite.ravel())
+
+            nearest = np.minimum(np.maximum(goal, lowest), highest)
+            within[numbers] = arrived = (nearest == goal) & (reach[np.arange(len(goal)), nearest - lowest] >= ends)
+            going = ~arrived & (allowed > edits)
+            if not going.any():
+                return within
+            if not going.all():
+                pairs, reach, allowed, goal = pairs[:, going], reach[going], allowed[going], goal[going]
+
+            # Diagonals from which no pair can return to its goal in time are left out.
+            edits, origin = edits + 1, lowest - 1
+            lowest = max(lowest - 1, (goal - allowed).min() + edits)
+            highest = min(highest + 1, (goal + allowed).max() - edits)
+            reach = np.ascontiguousarray(_after_one_edit(reach)[:, lowest - origin : highest - origin + 1])
+
+    def _follow_matches(self, reach: np.ndarray, here: np.ndarray, there: np.ndarray) -> None:
+        """Add to ``reach`` how many characters agree from each place on the left and its opposite on the right."""
+        going, matched, stride = (self._left.take(here) == self._right.take(there)).nonzero()[0], 1, 1
+        while len(going):
+            affordable = _CELLS_AT_ONCE // len(going)
+            stride = min(max(4 * stride, affordable // 4), 1 + 16 * affordable, _LONGEST_STRIDE)
+            left, right = here[going] + matched, there[going] + matched
+            same = self._left_ahead[left, :stride] == self._right_ahead[right, :stride]
+            first_difference = same.argmin(axis=1)
+            is_whole = same[:, 0] & (first_difference == 0)
+            reach[going] += np.where(is_whole, 0, matched + first_difference)
+            going, matched = going[is_whole], matched + stride

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from sensorloom.llm.arrays import ODD_STEP, as_text, borders_of, flatten_bytes, ragged, row_slices, scramble
 from sensorloom.llm.components import with_component
 from sensorloom.llm.documents import bind, broadcast_if_small, id_and_text
-from sensorloom.llm.edit_distance import are_similar
+from sensorloom.llm.edit_distance import LineComparer
 from sensorloom.llm.linking import Confirm, LinkTest, link_groups, shared_buckets
 from sensorloom.llm.words import SPACE, Spans, distinct_hashes, split_at_spaces, translate
 from sensorloom.operators.joins import lookup
@@ -142,8 +142,8 @@ class LineLikeness:
     def prepare(self, lines: pa.Array) -> Confirm:
         """Normalise some lines for the test of their edit similarity."""
         lowered = pc.utf8_lower(as_text(lines)).cast(pa.binary()).to_pylist()
-        words = [b" ".join(line.translate(_ALPHANUMERIC).split()).decode().split(" ") for line in lowered]
-        return lambda one, others: are_similar(words[one], [words[at] for at in others], self.percent)
+        normalised = [b" ".join(line.translate(_ALPHANUMERIC).split()).decode() for line in lowered]
+        return LineComparer(normalised, self.percent).are_similar
 
 
 def _bucket(block: int) -> Column:

@@ -20,22 +20,33 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorloom.llm.arrays import releases_memory, run_borders, unpack_rows, whole_runs
-from sensorloom.llm.components import connected_components, with_component
+from sensorloom.llm.arrays import (
+    SLICE_BYTES,
+    bounded_spans,
+    flatten_bytes,
+    ragged,
+    releases_memory,
+    run_borders,
+    unpack_rows,
+    whole_runs,
+)
+from sensorloom.llm.components import connected_components, least_connected, with_component
 from sensorloom.operators.joins import lookup
 from sensorloom.sources.scratch import materialize
 
 _LEADERS_TRIED = 2
 # An item takes one more place in its block for this many bytes of content.
 _BYTES_PER_PLACE = 16_384
+# What a row adds to a slice beside its bytes. This bounds a slice's rows, and so its pairs.
+_BYTES_PER_ROW = 128
 
-# Given one item of a tile and some others, by position, says which of those it is linked with.
-Confirm = Callable[[int, np.ndarray], np.ndarray]
+# Given the positions of the two items of some pairs, in order of the first, says which pairs are links.
+Confirm = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
 class LinkTest:
-    """``screen`` marks the promising pairs of two matrices of sketch bytes. ``prepare`` takes a tile's contents."""
+    """``screen`` marks the promising pairs of two matrices of sketch bytes. ``prepare`` takes items' contents."""
 
     screen: Callable[[np.ndarray, np.ndarray], np.ndarray]
     prepare: Callable[[pa.Array], Confirm]
@@ -100,54 +111,55 @@ def _tiles(seats: DataFrame, items: DataFrame, block_size: int) -> DataFrame:
     )
 
 
-def _promising_pairs(
-    rows: pa.RecordBatch, borders: np.ndarray, test: LinkTest
-) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-    """For each tile that has any, its rows and the two ends of its promising pairs, counted from its first row."""
-    sketches = unpack_rows(rows["sketch"])
+def _promising_pairs(rows: pa.RecordBatch, borders: np.ndarray, test: LinkTest) -> np.ndarray:
+    """One column for each promising pair within the tiles between some borders: the positions of its two rows."""
+    sketches, pairs = unpack_rows(rows["sketch"]), [np.empty((2, 0), np.int64)]
     is_left, is_right, groups = (np.asarray(rows[name]) for name in ("is_left", "is_right", "component"))
     for start, stop in pairwise(borders.tolist()):
-        tile = slice(start, stop)
-        left, right = is_left[tile].nonzero()[0], is_right[tile].nonzero()[0]
-        wanted = groups[tile][left, None] != groups[tile][right]
+        left, right = start + is_left[start:stop].nonzero()[0], start + is_right[start:stop].nonzero()[0]
+        wanted = groups[left, None] != groups[right]
         if len(left) == len(right) == stop - start:
             wanted &= left[:, None] < right
         if wanted.any():
-            ones, others = (wanted & test.screen(sketches[tile][left], sketches[tile][right])).nonzero()
-            if len(ones):
-                yield tile, left[ones], right[others]
+            ones, others = (wanted & test.screen(sketches[left], sketches[right])).nonzero()
+            pairs.append(np.array([left[ones], right[others]]))
+    return np.concatenate(pairs, axis=1)
 
 
-def _spanning_links(
-    groups: np.ndarray, ones: np.ndarray, others: np.ndarray, confirm: Confirm
-) -> Iterator[tuple[int, int]]:
-    """Confirm pairs, a growing handful at a time, and pass over those that earlier links have connected."""
-    for start, stop in pairwise(run_borders(ones).tolist()):
-        one, waiting, handful = int(ones[start]), others[start:stop], 2
-        while len(waiting := waiting[groups[waiting] != groups[one]]):
-            tried, waiting, handful = waiting[:handful], waiting[handful:], handful * 8
-            for group in set(groups[tried[confirm(one, tried)]].tolist()):
-                yield int(groups[one]), group
-                groups[groups == group] = groups[one]
+def _tile_slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Whole tiles and their borders, as many as fit a slice by the bytes of ``column`` and by their rows."""
+    for rows, borders in whole_runs(batches, "tile"):
+        weights = flatten_bytes(rows[column])[1][borders] + _BYTES_PER_ROW * borders
+        for first, last in bounded_spans(weights, SLICE_BYTES):
+            yield rows[borders[first] : borders[last]], borders[first : last + 1] - borders[first]
+
+
+def _spanning_links(components: np.ndarray, pairs: np.ndarray, confirm: Confirm) -> pa.RecordBatch:
+    """Confirm a growing handful of each row's pairs at a time, and pass over those that are connected by then."""
+    ids, own = np.unique(components, return_inverse=True)
+    roots, handful = np.arange(len(ids)), 1
+    while (pairs := pairs[:, np.not_equal(*roots[own][pairs])]).size:
+        is_due = ragged(np.diff(run_borders(pairs[0])))[1] < handful
+        tried, pairs, handful = pairs[:, is_due], pairs[:, ~is_due], handful * 8
+        roots = least_connected(len(ids), roots[own][tried[:, confirm(*tried)]])[roots]
+    is_joined = roots != np.arange(len(ids))
+    return pa.record_batch({"one": ids[is_joined], "other": ids[roots[is_joined]]})
 
 
 def _links_in_regions(seats: DataFrame, items: DataFrame, test: LinkTest, block_size: int) -> DataFrame:
     """Verified links between the components of ``seats``: each region's open items against all of its items."""
 
     def shortlist(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, borders in whole_runs(batches, "tile"):
+        for rows, borders in _tile_slices(batches, "sketch"):
             needed = np.zeros(len(rows), bool)
-            for tile, ones, others in _promising_pairs(rows, borders, test):
-                needed[tile][ones] = needed[tile][others] = True
+            needed[_promising_pairs(rows, borders, test)] = True
             yield rows.filter(needed)
 
     @releases_memory
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, borders in whole_runs(batches, "tile"):
-            links, groups, contents = [], rows["component"].to_numpy().copy(), rows["content"]
-            for tile, ones, others in _promising_pairs(rows, borders, test):
-                links += _spanning_links(groups[tile], ones, others, test.prepare(contents[tile]))
-            yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), ["one", "other"])
+        for rows, borders in _tile_slices(batches, "content"):
+            pairs = _promising_pairs(rows, borders, test)
+            yield _spanning_links(rows["component"].to_numpy(), pairs, test.prepare(rows["content"]))
 
     def by_tile(rows: DataFrame) -> DataFrame:
         return rows.repartition("tile").sortWithinPartitions("tile")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorloom.llm.arrays import borders_of, pack_rows, ragged, releases_memory, row_slices
+from sensorloom.llm.arrays import borders_of, pack_rows, ragged, releases_memory, row_slices, run_borders
 from sensorloom.llm.components import with_component
 from sensorloom.llm.documents import id_and_text, keep_documents, texts_of
 from sensorloom.llm.linking import Confirm, LinkTest, link_groups, shared_buckets
@@ -86,13 +87,17 @@ class Resemblance:
         sets, sizes = np.split(members, borders[1:-1]), np.diff(borders)
         marked = np.zeros(len(shingles.dictionary), np.int32)
 
-        def confirm(one: int, others: np.ndarray) -> np.ndarray:
+        def links_of(one: int, others: np.ndarray) -> np.ndarray:
             marked[sets[one]] = 1
             hits = marked.take(np.concatenate([sets[other] for other in others.tolist()]))
             marked[sets[one]] = 0
             shared = np.add.reduceat(hits, borders_of(sizes[others])[:-1], dtype=np.int64)
             return 100 * shared >= self.percent * (sizes[one] + sizes[others] - shared)
 
+        def confirm(ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+            runs = pairwise(run_borders(ones).tolist())
+            return np.concatenate([links_of(ones[start], others[start:stop]) for start, stop in runs])
+
         return confirm
 
 

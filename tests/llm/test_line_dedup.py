@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from functools import cache
 from itertools import combinations
 
 import numpy as np
@@ -14,7 +15,7 @@ from hypothesis import strategies as st
 
 from sensorloom.llm import line_dedup
 from sensorloom.llm.arrays import borders_of
-from sensorloom.llm.edit_distance import are_similar, edit_distances
+from sensorloom.llm.edit_distance import LineComparer
 from sensorloom.llm.queries import read_documents, repeated_lines
 from sensorloom.llm.words import split_words
 from tests.llm.corpus import documents, edited, least_reachable, made_up_words, with_clashing_columns
@@ -22,15 +23,26 @@ from tests.llm.corpus import documents, edited, least_reachable, made_up_words,
 LINES = st.lists(st.sampled_from(["a", "b", "ab", "éa", "abba"]), min_size=1, max_size=12)
 
 
+@cache
 def table_distance(first, second):
-    row = list(range(len(second) + 1))
+    characters = np.array(list(map(ord, second)))
+    row = places = np.arange(len(second) + 1)
     for at, character in enumerate(first, 1):
-        above, row = row, [at]
-        for place, other in enumerate(second):
-            row.append(min(row[-1] + 1, above[place + 1] + 1, above[place] + (character != other)))
+        from_above = np.concatenate([[at], np.minimum(row[1:] + 1, row[:-1] + (characters != ord(character)))])
+        row = np.minimum.accumulate(from_above - places) + places
     return row[-1]
 
 
+def assert_verdicts_follow_the_table(lines, percent):
+    ones, others = np.indices([len(lines)] * 2).reshape(2, -1)
+    expected = [
+        100 * table_distance(one, other) <= (100 - percent) * max(len(one), len(other))
+        for one in lines
+        for other in lines
+    ]
+    assert LineComparer(lines, percent).are_similar(ones, others).tolist() == expected
+
+
 def plain_simhash(features):
     votes = [sum(2 * (feature >> bit & 1) - 1 for feature in features) for bit in range(64)]
     return sum((vote > 0 or vote == 0 and features[0] >> bit & 1) << bit for bit, vote in enumerate(votes))
@@ -55,7 +67,7 @@ def plain_texts(rows, rule):
         return (
             0 in differing
             and sum(differing[:2]) <= rule.distance
-            and 100 * edit_distances(one, [other])[0] <= (100 - rule.percent) * max(len(one), len(other))
+            and 100 * table_distance(one, other) <= (100 - rule.percent) * max(len(one), len(other))
         )
 
     groups, first = least_reachable(bits, (pair for pair in combinations(bits, 2) if is_link(*pair))), {}
@@ -70,12 +82,16 @@ def plain_texts(rows, rule):
 
 @settings(deadline=None)
 @given(LINES, st.lists(LINES, min_size=1), st.integers(0, 100))
-def test_edit_distances_equal_the_full_table(words, other_words, percent):
-    line, others = " ".join(words), list(map(" ".join, other_words))
-    distances = np.array([table_distance(line, other) for other in others])
-    assert (edit_distances(line, others) == distances).all()
-    longer = np.maximum(len(line), list(map(len, others)))
-    assert (are_similar(words, other_words, percent) == (100 * distances <= (100 - percent) * longer)).all()
+def test_edit_similarity_equals_that_of_the_full_table(words, other_words, percent):
+    assert_verdicts_follow_the_table(["", *map(" ".join, [words, *other_words])], percent)
+
+
+@pytest.mark.parametrize("percent", [70, 85, 88, 90, 92, 95, 100])
+def test_edit_similarity_of_long_and_repetitive_lines(percent):
+    chance = random.Random(13)
+    words = made_up_words(chance, 200)
+    lines = [" ".join(edited(chance, words, changes)[changes % 3 :]) for changes in (0, 1, 10, 20, 25, 40)]
+    assert_verdicts_follow_the_table([*lines, lines[0].replace("a", "é"), "ab" * 700, "ba" * 650 + "c" * 70], percent)
 
 
 def test_simhash_is_the_majority_of_each_bit():
