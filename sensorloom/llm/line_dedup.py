@@ -49,6 +49,8 @@ _HANDICAPS = np.array(
 _IDENTITY = ("wording", *_PARTS)
 _ALPHANUMERIC = bytes(byte if byte > 127 or chr(byte).isalnum() else SPACE for byte in range(256))
 _LOWEST_BITS = np.uint64(0x0101010101010101)
+# Fingerprinting passes over the words many times. Those of so much text stay in the processor's cache.
+_CACHED_BYTES = 1 << 18
 
 
 def simhash(features: np.ndarray, borders: np.ndarray) -> np.ndarray:
@@ -77,6 +79,16 @@ def _majority(votes: np.ndarray) -> np.ndarray:
     return at_least[-1]
 
 
+def _least_lots(lots: np.ndarray, borders: np.ndarray, count: int) -> np.ndarray:
+    """The ``count`` least distinct lots of each run, one row per rank. Ranks that a run cannot fill are meaningless."""
+    gaps = [np.minimum.reduceat(lots, borders[:-1])]
+    while len(gaps) < count:
+        # Unsigned lots wrap around, so the one just drawn becomes the greatest.
+        lots = lots - np.repeat(gaps[-1] + np.uint64(1), np.diff(borders))
+        gaps.append(np.minimum.reduceat(lots, borders[:-1]))
+    return np.cumsum(gaps, axis=0) + np.arange(count, dtype=np.uint64)[:, None]
+
+
 def fingerprint(words: Spans, voters: int) -> np.ndarray:
     """One row of eight 32-bit blocks for each line. None may be without words."""
     lengths = np.minimum(words.ends - words.starts, _LONGEST).view(np.uint64)
@@ -85,20 +97,19 @@ def fingerprint(words: Spans, voters: int) -> np.ndarray:
     blocks = np.empty((len(sizes), _BLOCKS), "<u4")
     blocks[:, :2] = simhash(scramble(features), borders).view("<u4").reshape(-1, 2)
 
-    lines = np.repeat(np.arange(len(sizes), dtype=np.uint64) << _LOT_BITS, sizes)
-    kinds, seated = (features & _CLASS_AND_LENGTH).view(np.int64), borders[:-1] + np.minimum(seats, sizes - 1)
+    kinds = (features & _CLASS_AND_LENGTH).view(np.int64)
     # The whole line takes the seats that it has no words for. Else short lines would meet over one common word.
     stand_ins = np.add.reduceat(features, borders[:-1]) + seats.astype(np.uint64)
     for block, factor in enumerate(scramble(np.arange(2, _BLOCKS, dtype=np.uint64)) | np.uint64(1), 2):
         lots = ((features * factor >> np.uint64(35)) + _LEAST_LOT) * _HANDICAPS[block - 2].take(kinds)
-        drawn = np.sort(lines | lots)[seated] << np.uint64(64) - _LOT_BITS
+        drawn = _least_lots(lots, borders, voters) << np.uint64(64) - _LOT_BITS
         blocks[:, block] = _majority(scramble(np.where(seats < sizes, drawn, stand_ins)))
     return blocks
 
 
 def _line_rows(voters: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row for each line that has a word."""
-    for batch in row_slices(batches, "text"):
+    for batch in row_slices(batches, "text", _CACHED_BYTES):
         content, text_borders = flatten_bytes(pc.utf8_lower(as_text(batch["text"])))
         line_borders = np.union1d(text_borders, np.flatnonzero(content == ord("\n")) + 1)
         words = split_at_spaces(translate(content, _ALPHANUMERIC), line_borders)
