@@ -1,22 +1,20 @@
-"""Fuzzy line deduplication: SimHash the normalised lines, join them on pigeonhole blocks, verify by edit distance.
+"""Fuzzy line deduplication: SimHash the lines' character n-grams, join them on blocks, verify by edit distance.
 
-A line is normalised to lower case, with ASCII other than letters and digits as single spaces. Its fingerprint has
-256 bits, each a vote of its distinct words, and is cut into eight blocks. Fingerprints that differ in under eight
-bits must agree in one block.
+A line is normalised to lower case, with ASCII other than letters and digits as single spaces, and read as a ring. Its
+features are its n-grams of four code points. An edit spoils at most four of them, so lines that are 90% alike keep six
+in ten, whatever their length, script or number of words.
 
-All words vote on the first 64 bits, whose Hamming distance shows how alike two lines are. If they all voted on the
-other blocks too, one changed word in ten would flip a bit in nearly every one. So each of those blocks draws a few
-voters by a lot of its own, which favours long and thus rare words. Words fall into four classes by their hash, and
-each block also favours a different two of them. A word and its replacement thus leave one block that favours neither:
-the differences gather in some blocks and spare the others.
+If all features voted on a block, such edits would flip a bit in every one. So a block starts from one n-gram, which
+draws a voter from each of the next few stretches of the line. It survives if the edits spare these, and unrelated
+lines hardly ever have it, however long they are. A line keeps its least blocks, so that near copies keep the same ones.
+Lines that share a block are screened by a SimHash on which all their features vote, and then compared exactly.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
-from itertools import combinations, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,29 +22,38 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorloom.llm.arrays import ODD_STEP, as_text, borders_of, flatten_bytes, ragged, row_slices, scramble
+from sensorloom.llm.arrays import (
+    ODD_STEP,
+    as_text,
+    borders_of,
+    bounded_spans,
+    flatten_bytes,
+    pack_rows,
+    ragged,
+    rehash,
+    row_slices,
+    run_borders,
+    scramble,
+)
 from sensorloom.llm.components import with_component
 from sensorloom.llm.documents import bind, broadcast_if_small, id_and_text
 from sensorloom.llm.edit_distance import LineComparer
 from sensorloom.llm.linking import Confirm, LinkTest, link_groups, shared_buckets
-from sensorloom.llm.words import SPACE, Spans, distinct_hashes, split_at_spaces, translate
+from sensorloom.llm.words import SPACE, split_at_spaces, translate
 from sensorloom.operators.joins import lookup
 from sensorloom.sources.scratch import materialize
 
-_PARTS = ("bits_0", "bits_1", "bits_2", "bits_3")
-_BLOCKS = 2 * len(_PARTS)
-_LOT_BITS, _LEAST_LOT = np.uint64(40), np.uint64(1 << 26)
-# A feature is a word's hash with its length, up to ten bytes, in the low four bits. The next two are its class.
-_LONGEST, _LENGTH_BITS, _CLASS_AND_LENGTH = 10, np.uint64(0xF), np.uint64(0x3F)
-# By block, class and length, the factor on a word's lot. Out of favour, it counts as a third of its length.
-_HANDICAPS = np.array(
-    [
-        [(_LONGEST / max(1, size if kind in favoured else size / 3)) ** 3 for kind in range(4) for size in range(16)]
-        for favoured in combinations(range(4), 2)
-    ]
-).astype(np.uint64)
-# Lines count as identical if the hash of their words in order and their whole fingerprint agree.
-_IDENTITY = ("wording", *_PARTS)
+_GRAM = 4
+# A voter is drawn from so many successive n-grams, which lets it outlast insertions and deletions before it.
+_STRETCH = 8
+_STRIDE = _STRETCH + _GRAM
+# In a short line the stretches overlap, so that one edit spoils several voters. It gets more blocks for that.
+_SHORT_LINE, _SHORT_LINE_FACTOR = 48, 3
+# Blocks are sorted with the number of their ring above them. There are never more rings than n-grams.
+_BLOCK_BITS, _RING_BITS, _GRAMS_AT_ONCE = 48, 16, 12_000
+_SKETCH_WORDS = 8
+# Lines count as identical if two 64-bit hashes of their words in order agree.
+_IDENTITY = ("wording_0", "wording_1")
 _ALPHANUMERIC = bytes(byte if byte > 127 or chr(byte).isalnum() else SPACE for byte in range(256))
 _LOWEST_BITS = np.uint64(0x0101010101010101)
 # Fingerprinting passes over the words many times. Those of so much text stay in the processor's cache.
@@ -79,35 +86,66 @@ def _majority(votes: np.ndarray) -> np.ndarray:
     return at_least[-1]
 
 
-def _least_lots(lots: np.ndarray, borders: np.ndarray, count: int) -> np.ndarray:
-    """The ``count`` least distinct lots of each run, one row per rank. Ranks that a run cannot fill are meaningless."""
-    gaps = [np.minimum.reduceat(lots, borders[:-1])]
-    while len(gaps) < count:
-        # Unsigned lots wrap around, so the one just drawn becomes the greatest.
-        lots = lots - np.repeat(gaps[-1] + np.uint64(1), np.diff(borders))
-        gaps.append(np.minimum.reduceat(lots, borders[:-1]))
-    return np.cumsum(gaps, axis=0) + np.arange(count, dtype=np.uint64)[:, None]
-
-
-def fingerprint(words: Spans, voters: int) -> np.ndarray:
-    """One row of eight 32-bit blocks for each line. None may be without words."""
-    lengths = np.minimum(words.ends - words.starts, _LONGEST).view(np.uint64)
-    features, borders = distinct_hashes(scramble(words.hashes) & ~_LENGTH_BITS | lengths, words.borders)
-    sizes, seats = np.diff(borders), np.arange(voters)[:, None]
-    blocks = np.empty((len(sizes), _BLOCKS), "<u4")
-    blocks[:, :2] = simhash(scramble(features), borders).view("<u4").reshape(-1, 2)
-
-    kinds = (features & _CLASS_AND_LENGTH).view(np.int64)
-    # The whole line takes the seats that it has no words for. Else short lines would meet over one common word.
-    stand_ins = np.add.reduceat(features, borders[:-1]) + seats.astype(np.uint64)
-    for block, factor in enumerate(scramble(np.arange(2, _BLOCKS, dtype=np.uint64)) | np.uint64(1), 2):
-        lots = ((features * factor >> np.uint64(35)) + _LEAST_LOT) * _HANDICAPS[block - 2].take(kinds)
-        drawn = _least_lots(lots, borders, voters) << np.uint64(64) - _LOT_BITS
-        blocks[:, block] = _majority(scramble(np.where(seats < sizes, drawn, stand_ins)))
-    return blocks
-
-
-def _line_rows(voters: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _ring_grams(lines: list[str], overhang: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """The hashed n-grams of each line, once around and ``overhang`` further, and where those of the first turn lie."""
+    lengths, beyond = np.fromiter(map(len, lines), np.int64, len(lines)), overhang + _GRAM - 1
+    rings = "".join(line + (line * -(-beyond // len(line)))[:beyond] for line in lines)
+    characters = np.frombuffer(rings.encode("utf-32-le"), "<u4").astype(np.uint64)
+    grams = np.zeros(len(characters) - _GRAM + 1, np.uint64)
+    for step in range(_GRAM):
+        grams *= ODD_STEP
+        grams += characters[step : step + len(grams)]
+    return scramble(grams), np.arange(lengths.sum()) + np.repeat(beyond * np.arange(len(lines)), lengths)
+
+
+def fingerprint(lines: list[str]) -> np.ndarray:
+    """One row for each normalised line, none of them empty: its length, then the SimHash of all its n-grams."""
+    lengths = np.fromiter(map(len, lines), np.int64, len(lines))
+    features, borders = np.take(*_ring_grams(lines)), borders_of(lengths)
+    return np.column_stack([lengths, *(simhash(rehash(features, word), borders) for word in range(_SKETCH_WORDS))])
+
+
+def _all_blocks(lines: list[str], seeds: np.ndarray, voters: int) -> np.ndarray:
+    """The block that starts at each n-gram of the lines, with voters drawn by each line's seed."""
+    overhang = voters * _STRIDE
+    grams, places = _ring_grams(lines, overhang)
+    grams ^= np.repeat(scramble(seeds), [len(line) + overhang + _GRAM - 1 for line in lines])[: len(grams)]
+    tickets = grams.astype(np.uint32)
+    factors = (grams[:-overhang] >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+    drawn = np.full((voters, len(factors)), ~np.uint32(0))
+    for seat, least in enumerate(drawn, 1):
+        for ahead in range(seat * _STRIDE - _STRETCH, seat * _STRIDE):
+            np.minimum(least, tickets[ahead : ahead + len(factors)] * factors, out=least)
+        factors *= np.uint32(0x9E3779B1)
+    return _majority(scramble(drawn.take(places, axis=1).astype(np.uint64))) >> np.uint64(_RING_BITS)
+
+
+def least_blocks(lines: list[str], voters: int, count: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """In portions, the position of the line and the bits of its ``count`` least blocks; more for a short line.
+
+    A line with fewer n-grams than that is gone around several times, with new lots each time.
+    """
+    lengths = np.fromiter(map(len, lines), np.int64, len(lines))
+    counts = np.where(lengths < _SHORT_LINE, _SHORT_LINE_FACTOR * count, count)
+    owners, turns = ragged(-(-counts // lengths))
+    sizes = lengths[owners]
+    quotas = counts[owners] - turns * sizes
+    for start, stop in bounded_spans(borders_of(sizes), _GRAMS_AT_ONCE):
+        blocks = _all_blocks([lines[at] for at in owners[start:stop]], turns[start:stop].view(np.uint64), voters)
+        blocks |= np.repeat(np.arange(stop - start, dtype=np.uint64) << np.uint64(_BLOCK_BITS), sizes[start:stop])
+        blocks.sort()
+        blocks = blocks[run_borders(blocks)[:-1]]
+        rings = start + (blocks >> np.uint64(_BLOCK_BITS)).view(np.int64)
+        kept = ragged(np.diff(run_borders(rings)))[1] < quotas[rings]
+        yield owners[rings[kept]], blocks[kept].view(np.int64) & (1 << _BLOCK_BITS) - 1
+
+
+def _normalise(lines: pa.Array) -> list[str]:
+    lowered = pc.utf8_lower(as_text(lines)).cast(pa.binary()).to_pylist()
+    return [b" ".join(line.translate(_ALPHANUMERIC).split()).decode() for line in lowered]
+
+
+def _line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row for each line that has a word."""
     for batch in row_slices(batches, "text", _CACHED_BYTES):
         content, text_borders = flatten_bytes(pc.utf8_lower(as_text(batch["text"])))
@@ -118,14 +156,13 @@ def _line_rows(voters: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
             continue
         texts = np.searchsorted(text_borders, line_borders[lines], "right") - 1
         borders = np.append(words.borders[lines], len(words.hashes))
-        placed = scramble(words.hashes + ragged(np.diff(borders))[1].view(np.uint64) * ODD_STEP)
-        parts = fingerprint(words._replace(borders=borders), voters).view("<i8").T
+        placed = words.hashes + ragged(np.diff(borders))[1].view(np.uint64) * ODD_STEP
+        parts = (np.add.reduceat(rehash(placed, seed), borders[:-1]).view(np.int64) for seed in range(len(_IDENTITY)))
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"].take(texts),
                 "line": (lines - np.searchsorted(line_borders, text_borders)[texts]).astype(np.int32),
-                "wording": np.add.reduceat(placed, borders[:-1]).view(np.int64),
-                **dict(zip(_PARTS, parts)),
+                **dict(zip(_IDENTITY, parts)),
             }
         )
 
@@ -134,33 +171,43 @@ def _line_rows(voters: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
 class LineLikeness:
     """When two different lines are linked.
 
-    Their fingerprints agree in a block and differ in at most ``distance`` of the first 64 bits, and their edit
-    similarity is at least ``percent``. Of lines with every tenth word changed, about 95 in 100 meet the first two.
-    More ``voters`` per block, an odd number, find somewhat fewer but make chance meetings far rarer, which billions of
-    lines call for.
+    Their edit similarity is at least ``percent``. They are compared if they share one of their ``blocks`` and their
+    fingerprints differ in at most ``distance`` of 512 bits. More blocks miss fewer of the pairs at the threshold.
+    More ``voters`` per block, an odd number, make chance meetings far rarer but call for more blocks.
     """
 
     percent: int = 90
-    distance: int = 18
+    distance: int = 200
     voters: int = 3
+    blocks: int = 128
+
+    def _lengths_allow(self, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+        return 100 * np.minimum(ones, others) >= self.percent * np.maximum(ones, others)
+
+    def postings(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each line's ``id`` and ``length`` under each of its blocks, unless it is too short for even one edit."""
+        for batch in row_slices(batches, "content"):
+            lines = _normalise(batch["content"])
+            lengths = np.fromiter(map(len, lines), np.int64, len(lines))
+            editable = np.flatnonzero(self._lengths_allow(lengths, lengths + 1))
+            for owners, blocks in least_blocks([lines[at] for at in editable], self.voters, self.blocks):
+                rows = editable[owners]
+                yield pa.record_batch({"bucket": blocks, "id": batch["id"].take(rows), "length": lengths[rows]})
+
+    def sketches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Add each line's fingerprint as ``sketch``."""
+        for batch in row_slices(batches, "content", _CACHED_BYTES):
+            yield batch.append_column("sketch", pack_rows(fingerprint(_normalise(batch["content"]))))
 
     def screen(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """The pairs of fingerprints that share a block and are within the Hamming distance."""
-        differing = left[:, None] ^ right
-        is_close = np.bitwise_count(differing.view(np.uint64)[:, :, 0]) <= self.distance
-        return is_close & ~differing.view(np.uint32).all(axis=2)
+        """The pairs of fingerprints that are close enough in length and within the Hamming distance."""
+        ones, others = left.view(np.uint64)[:, None], right.view(np.uint64)
+        is_close = np.bitwise_count(ones[..., 1:] ^ others[:, 1:]).sum(axis=2) <= self.distance
+        return is_close & self._lengths_allow(ones[..., 0], others[:, 0])
 
     def prepare(self, lines: pa.Array) -> Confirm:
         """Normalise some lines for the test of their edit similarity."""
-        lowered = pc.utf8_lower(as_text(lines)).cast(pa.binary()).to_pylist()
-        normalised = [b" ".join(line.translate(_ALPHANUMERIC).split()).decode() for line in lowered]
-        return LineComparer(normalised, self.percent).are_similar
-
-
-def _bucket(block: int) -> Column:
-    """The bits of one block, and its number above them."""
-    bits = F.shiftrightunsigned(_PARTS[block // 2], 32 * (block % 2)).bitwiseAND(0xFFFFFFFF)
-    return bits + (block << 32)
+        return LineComparer(_normalise(lines), self.percent).are_similar
 
 
 def _line_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -182,20 +229,18 @@ def find_repeated_lines(docs: DataFrame, rule: LineLikeness = LineLikeness(), *,
     """
     layout = "doc_id bigint, line int, " + ", ".join(f"{name} bigint" for name in _IDENTITY)
     identified = id_and_text(docs).where(F.col("doc_id").isNotNull())
-    lines = materialize(identified.mapInArrow(partial(_line_rows, rule.voters), layout))
+    lines = materialize(identified.mapInArrow(_line_rows, layout))
     place = F.struct("doc_id", "line")
     counted = lines.groupBy(*_IDENTITY).agg(F.min(place).alias("first"), F.count("*").alias("copies"))
     distinct = materialize(counted.withColumn("id", F.monotonically_increasing_id()))
 
-    buckets = F.explode(F.array(*map(_bucket, range(_BLOCKS))))
-    postings = distinct.select(buckets.alias("bucket"), "id", F.col(_PARTS[0]).alias("hint"))
-    members = shared_buckets(postings, rule.distance)
+    texts = materialize(_line_texts(docs, distinct))
+    members = shared_buckets(texts.mapInArrow(rule.postings, "bucket bigint, id bigint, length bigint"), rule.percent)
     candidates = broadcast_if_small(members.select("id", F.lit(True).alias("is_candidate")).distinct(), 2)
     involved = materialize(distinct.join(candidates, "id", "left").where("is_candidate OR copies > 1"))
 
-    sketch = F.unhex(F.concat(*(F.lpad(F.hex(name), 16, "0") for name in _PARTS)))
-    wanted = involved.where("is_candidate")
-    items = _line_texts(docs, wanted).join(wanted.select("id", sketch.alias("sketch")), "id")
+    wanted = texts.join(candidates, "id", "left_semi")
+    items = wanted.mapInArrow(rule.sketches, "id bigint, content binary, sketch binary")
     components = link_groups(members, items, LinkTest(rule.screen, rule.prepare), block_size=block_size)
 
     grouped = with_component(involved, components)

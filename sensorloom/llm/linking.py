@@ -52,21 +52,12 @@ class LinkTest:
     prepare: Callable[[pa.Array], Confirm]
 
 
-def _has_close_hint(buckets: np.ndarray, hints: np.ndarray, rows: np.ndarray, distance: int) -> np.ndarray:
-    found, gap = np.zeros(len(buckets), bool), 1
-    while len(rows := rows[buckets[rows + gap] == buckets[rows]]):
-        close = rows[np.bitwise_count(hints[rows] ^ hints[rows + gap]) <= distance]
-        found[close] = found[close + gap] = True
-        gap += 1
-    return found
-
-
-def shared_buckets(postings: DataFrame, hint_distance: int | None = None) -> DataFrame:
+def shared_buckets(postings: DataFrame, length_percent: int | None = None) -> DataFrame:
     """Drop most postings (``bucket``, ``id``) that are alone in their bucket, and add ``crowd``, its rough size.
 
-    With ``hint_distance``, two postings are company for each other only if their 64-bit ``hint`` differs in at most
-    that many bits. The postings are sorted by range, so a crowded bucket spans many tasks. A bucket that may go on
-    beyond a batch is kept whole.
+    With ``length_percent``, two postings are company for each other only if the lesser ``length`` is at least that
+    share of the greater. The postings are sorted by range, so a crowded bucket spans many tasks. A bucket that may go
+    on beyond a batch is kept whole.
     """
 
     def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,14 +66,17 @@ def shared_buckets(postings: DataFrame, hint_distance: int | None = None) -> Dat
             sizes = np.diff(run_borders(buckets))
             crowd = np.repeat(sizes, sizes)
             keep = (buckets == buckets[0]) | (buckets == buckets[-1])
-            if hint_distance is None:
+            if length_percent is None:
                 keep |= crowd > 1
             else:
-                hints = batch["hint"].to_numpy().view(np.uint64)
-                keep |= _has_close_hint(buckets, hints, np.flatnonzero(~keep), hint_distance)
+                lengths = batch["length"].to_numpy()
+                is_close = (buckets[:-1] == buckets[1:]) & (100 * lengths[:-1] >= length_percent * lengths[1:])
+                keep[:-1] |= is_close
+                keep[1:] |= is_close
             yield pa.record_batch({"bucket": buckets, "id": batch["id"], "crowd": crowd}).filter(keep)
 
-    ranged = postings.repartitionByRange("bucket", "id").sortWithinPartitions("bucket")
+    order = ["bucket"] if length_percent is None else ["bucket", "length"]
+    ranged = postings.repartitionByRange("bucket", "id").sortWithinPartitions(*order)
     return materialize(ranged.mapInArrow(sift, "bucket bigint, id bigint, crowd bigint"))
 
 

@@ -8,7 +8,6 @@ from functools import cache
 from itertools import combinations
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -17,7 +16,6 @@ from sensorloom.llm import line_dedup
 from sensorloom.llm.arrays import borders_of
 from sensorloom.llm.edit_distance import LineComparer
 from sensorloom.llm.queries import read_documents, repeated_lines
-from sensorloom.llm.words import split_words
 from tests.llm.corpus import documents, edited, least_reachable, made_up_words, with_clashing_columns
 
 LINES = st.lists(st.sampled_from(["a", "b", "ab", "éa", "abba"]), min_size=1, max_size=12)
@@ -52,25 +50,17 @@ def normalised(line):
     return " ".join(re.findall("[a-z0-9\x80-\U0010ffff]+", line.lower()))
 
 
-def fingerprints(lines):
-    return line_dedup.fingerprint(split_words(pa.array(lines)), line_dedup.LineLikeness().voters)
-
-
 def plain_texts(rows, rule):
     places = {
         (doc_id, at): normalised(line) for doc_id, text in rows for at, line in enumerate((text or "").split("\n"))
     }
-    bits = {line: fingerprints([line])[0].tolist() for line in set(places.values()) - {""}}
+    lines = set(places.values()) - {""}
 
     def is_link(one, other):
-        differing = [(ours ^ theirs).bit_count() for ours, theirs in zip(bits[one], bits[other])]
-        return (
-            0 in differing
-            and sum(differing[:2]) <= rule.distance
-            and 100 * table_distance(one, other) <= (100 - rule.percent) * max(len(one), len(other))
-        )
-
-    groups, first = least_reachable(bits, (pair for pair in combinations(bits, 2) if is_link(*pair))), {}
+        allowed = (100 - rule.percent) * max(len(one), len(other)) // 100
+        return abs(len(one) - len(other)) <= allowed and table_distance(one, other) <= allowed
+
+    groups, first = least_reachable(lines, (pair for pair in combinations(lines, 2) if is_link(*pair))), {}
     stays = {
         place for place, line in sorted(places.items()) if not line or first.setdefault(groups[line], place) == place
     }
@@ -106,7 +96,8 @@ def test_lines_with_every_tenth_word_changed_meet_and_others_do_not(length):
     chance = random.Random(length)
     originals = [made_up_words(chance, length) for _ in range(400)]
     sides = originals, [edited(chance, words, length // 10) for words in originals]
-    met = line_dedup.LineLikeness().screen(*(fingerprints(list(map(" ".join, side))).view(np.uint8) for side in sides))
+    fingerprints = (line_dedup.fingerprint(list(map(" ".join, side))).view(np.uint8) for side in sides)
+    met = line_dedup.LineLikeness().screen(*fingerprints)
     assert met.sum() == met.trace() >= 0.9 * len(originals)
 
 
@@ -124,6 +115,19 @@ def test_kept_lines_equal_those_of_comparing_every_pair(spark, block_size):
     assert dict(cleaned.select("doc_id", "text").collect()) == plain_texts(rows, rule)
 
 
+def test_near_copies_go_whatever_their_words(spark):
+    # Made up for the test: random ideographs, and words with a typing error at every tenth character.
+    chance, pairs = random.Random(16), [("All rights reserved", "All rights reserve"), ("newsletter", "newsleter")]
+    for length in (10, 25, 80, 600):
+        unspaced = "".join(chr(chance.randrange(0x4E00, 0x9FA5)) for _ in range(length))
+        spaced = " ".join(made_up_words(chance, length))[: length - 1] + "s"
+        pairs.append((unspaced, unspaced[:5] + "的" + unspaced[6:]))
+        pairs.append((spaced, "".join("0" if at % 10 == 9 else letter for at, letter in enumerate(spaced))))
+    originals, copies = map("\n".join, zip(*pairs))
+    cleaned = line_dedup.drop_repeated_lines(documents(spark, [(1, originals), (2, copies)]))
+    assert dict(cleaned.select("doc_id", "text").collect()) == {1: originals, 2: ""}
+
+
 def test_long_lines_repeated_rows_missing_ids_and_clashing_columns(spark):
     chance = random.Random(12)
     words = made_up_words(chance, 100_000)
