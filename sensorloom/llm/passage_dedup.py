@@ -4,17 +4,19 @@ The tokens are word shingles. Under one hash function, a node of the Cartesian t
 for all subsequences that contain its token and stay within its subtree: they share their min-hash. Only nodes wide
 enough for a passage are kept, about one per half passage length. Each such window is matched with the earliest
 document that has the same min-hash. An interval join then finds the subsequences on which enough hash functions name
-the same document, and those are verified against its text.
+the same document, and the two documents are compared.
 
-The earliest holder of a min-hash may share only a phrase, and so hide the document that shares the passage. Whatever
-was seen before under every function and yet not verified is therefore looked up again by its full words. Thus no
-word-for-word repeat of passage length stays in two documents, and no pairs are formed among a passage's holders.
+That settles most copies, but the earliest holder of a min-hash may share only a part, and so hide the document that
+shares the passage. So wherever shingles that were seen before still stand and lie densely enough for a passage, their
+other holders are compared too, a growing handful at a time, until the shingles are cut or no holder is left. The
+rarest shingles are asked first, which spares a common phrase from pairing all the documents that have it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +24,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorloom.llm.alignment import Source
-from sensorloom.llm.arrays import rehash, row_slices, run_borders
+from sensorloom.llm.arrays import borders_of, ragged, rehash, row_slices, run_borders
 from sensorloom.llm.documents import broadcast_if_small, id_and_text, texts_of
 from sensorloom.llm.words import shingle, split_words
-from sensorloom.operators.joins import lookup
+from sensorloom.operators.joins import keep_matching, lookup
 from sensorloom.sources.scratch import materialize
 
 # Ties between equal hashes go by position times this odd number, so that a repetitive text gets a shallow tree too.
@@ -33,7 +35,11 @@ _TIE_FACTOR = 0x9E3779B1
 _LOW_HALF = np.uint64(0xFFFFFFFF)
 # The low bits of a window's key hold the number of its hash function.
 _FUNCTION_MASK = 0x1F
-_PASSAGES = "doc_id bigint, start int, end int, source_id bigint, similarity double"
+# ``first`` and ``stop`` count shingles, as ``start`` and ``end`` count bytes.
+_PASSAGES = "doc_id bigint, start int, end int, source_id bigint, similarity double, first int, stop int"
+_PROBES = "doc_id bigint, key bigint, crowd bigint, is_probe boolean, is_open boolean"
+# About so many holders of a shingle are tried at first, and so many times as many in each further pass.
+_HANDFUL = 16
 
 
 def compact_windows(hashes: np.ndarray, borders: np.ndarray, width: int) -> np.ndarray:
@@ -57,8 +63,8 @@ def compact_windows(hashes: np.ndarray, borders: np.ndarray, width: int) -> np.n
 class PassageRule:
     """A passage has ``min_words`` or more and shares ``percent`` of its shingles with one in an earlier document.
 
-    It is proposed where ``agreeing`` of ``hashes`` min-hashes collide. With the defaults a shortest passage exactly
-    at the threshold is proposed 95 times in 100; longer and closer ones more often.
+    The first source tried is one on which ``agreeing`` of ``hashes`` min-hashes collide. These two only bear on the
+    cost, since whatever they leave is looked up shingle by shingle.
     """
 
     min_words: int = 50
@@ -74,7 +80,7 @@ class PassageRule:
     def windows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The compact windows of each text, as the shortest passages in them: any longer one is made of those.
 
-        The first starts at byte ``start``, the last ``slack`` bytes later, and that one is ``length`` bytes long.
+        The first starts at byte ``start``, and the last ``slack`` bytes later.
         """
         width = self.min_words - self.shingle_words + 1
         for batch in row_slices(batches, "text"):
@@ -89,42 +95,78 @@ class PassageRule:
                         "doc_id": batch["doc_id"].take(np.searchsorted(tokens.borders, centre, "right") - 1),
                         "start": tokens.starts[first].astype(np.int32),
                         "slack": (tokens.starts[last] - tokens.starts[first]).astype(np.int32),
-                        "length": (tokens.ends[last + width - 1] - tokens.starts[last]).astype(np.int32),
                     }
                 )
 
-    def full_keys(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Every shortest passage of each excerpt, keyed by all of its words."""
-        for batch in row_slices(batches, "excerpt"):
-            passages = shingle(split_words(batch["excerpt"]), self.min_words)
-            owners = np.repeat(np.arange(len(batch)), np.diff(passages.borders))
-            offsets = batch["start"].to_numpy()[owners]
-            yield pa.record_batch(
-                {
-                    "key": passages.hashes.view(np.int64),
-                    "doc_id": batch["doc_id"].take(owners),
-                    "start": (offsets + passages.starts).astype(np.int32),
-                    "end": (offsets + passages.ends).astype(np.int32),
-                }
-            )
+    def shingles(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Every shingle of each text, and its place ``at``."""
+        for batch in row_slices(batches, "text"):
+            tokens = shingle(split_words(batch["text"]), self.shingle_words)
+            owners, places = ragged(np.diff(tokens.borders))
+            keys, ids = tokens.hashes.view(np.int64), batch["doc_id"].take(owners)
+            yield pa.record_batch({"key": keys, "doc_id": ids, "at": places.astype(np.int32)})
+
+    def _in_question(self, places: np.ndarray, repeats: np.ndarray, is_open: np.ndarray) -> np.ndarray:
+        """Which of some rising places lie in a stretch with an open one, where they are dense enough for passages.
+
+        Shingles at ``repeats`` are no new members of a set, so they do not count against a passage.
+        """
+        count = np.arange(len(places))
+        others = places - count - np.searchsorted(repeats, places)
+        balance = (100 - self.percent) * count - self.percent * others
+        last = np.searchsorted(-np.maximum.accumulate(balance[::-1])[::-1], -balance, "right") - 1
+        is_long = places[last] - places >= self.min_words - self.shingle_words
+        reached = np.maximum.accumulate(np.where(is_long, last, -1))
+        stretches = np.cumsum(np.append(-1, reached[:-1]) < count)
+        return (reached >= count) & (np.bincount(stretches, is_open)[stretches] > 0)
+
+    def probes(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Shingles of each document, one of which any source must have that would cut a further shared shingle.
+
+        Once the rarest are chosen, only sources that lack them remain, so the search goes on without them. Beside
+        those marked ``is_probe`` come the shingles that could still be cut, marked ``is_open``.
+        """
+        for batch in filter(len, batches):
+            rows = pa.RecordBatch.from_struct_array(batch["shared"].flatten())
+            places, keys, crowds, is_seen = (np.asarray(rows[name]) for name in ("at", "key", "crowd", "is_seen"))
+            sizes = batch["shared"].value_lengths().to_numpy()
+            is_open, (chosen, at_stake) = is_seen.copy(), np.zeros((2, len(rows)), bool)
+            for (low, high), cuts in zip(pairwise(borders_of(sizes).tolist()), batch["cuts"].to_pylist()):
+                own = places[low:high]
+                for cut in cuts or ():
+                    is_open[low:high][slice(*own.searchsorted(cut))] = False
+                _, kinds, copies = np.unique(keys[low:high], return_inverse=True, return_counts=True)
+                repeats, left = own[copies[kinds] > 1], low + np.flatnonzero(is_seen[low:high])
+                while is_open[left].any():
+                    if len(left := left[self._in_question(places[left], repeats, is_open[left])]):
+                        at_stake[left] = is_open[left]
+                        is_rarest = crowds[left] < 2 * crowds[left].min()
+                        chosen[left[is_rarest]], left = True, left[~is_rarest]
+            ids = np.repeat(batch["doc_id"].to_numpy(), sizes)
+            marked = {"doc_id": ids, "key": keys, "crowd": crowds, "is_probe": chosen, "is_open": at_stake}
+            yield pa.record_batch(marked).filter(chosen | at_stake)
 
     def verify(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The passages of each excerpt that resemble its source's ``text``. Equal sources come one after another."""
+        """The passages of each ``own`` text that resemble its source's ``text``."""
         source, indexed = None, None
+        layout = pa.struct(
+            {"doc_id": pa.int64(), "start": pa.int32(), "end": pa.int32(), "source_id": pa.int64()}
+            | {"similarity": pa.float64(), "first": pa.int32(), "stop": pa.int32()}
+        )
         for batch in batches:
             found, texts = [], batch["text"]
-            columns = (batch[name].to_pylist() for name in ("doc_id", "start", "source_id"))
-            for at, (doc_id, offset, source_id, excerpt) in enumerate(zip(*columns, batch["excerpt"])):
+            columns = (batch[name].to_pylist() for name in ("doc_id", "source_id", "own"))
+            for at, (doc_id, source_id, own) in enumerate(zip(*columns)):
                 if source_id != indexed:
                     source, indexed = Source(texts[at].as_py(), self.shingle_words), source_id
-                for start, end, similarity in source.passages(excerpt.as_py(), self.min_words, self.percent):
-                    found.append((doc_id, offset + start, offset + end, source_id, similarity))
-            types = {"doc_id": pa.int64(), "start": pa.int32(), "end": pa.int32(), "source_id": pa.int64()}
-            yield pa.RecordBatch.from_struct_array(pa.array(found, pa.struct({**types, "similarity": pa.float64()})))
+                for start, end, similarity in source.passages(own, self.min_words, self.percent):
+                    first, stop = len(own[:start].split()), len(own[:end].split()) - self.shingle_words + 1
+                    found.append((doc_id, start, end, source_id, similarity, first, stop))
+            yield pa.RecordBatch.from_struct_array(pa.array(found, layout))
 
 
-def _seen_before(postings: DataFrame) -> DataFrame:
-    """The postings whose ``key`` also occurs under a lesser ``doc_id``, with the least such id as ``source_id``.
+def _shared(postings: DataFrame) -> DataFrame:
+    """The postings whose ``key`` occurs again, with their number as ``crowd`` and the least id as ``source_id``.
 
     They are sorted by range, so a frequent key spans many tasks. A task settles the keys that it sees whole, and
     leaves those at the edges of its batches to an aggregation.
@@ -134,25 +176,24 @@ def _seen_before(postings: DataFrame) -> DataFrame:
         for batch in filter(len, batches):
             keys, ids = batch["key"].to_numpy(), batch["doc_id"].to_numpy()
             borders = run_borders(keys)
-            least = np.repeat(np.minimum.reduceat(ids, borders[:-1]), np.diff(borders))
+            sizes = np.diff(borders)
+            least, crowd = np.repeat(np.minimum.reduceat(ids, borders[:-1]), sizes), np.repeat(sizes, sizes)
             at_edge = (keys == keys[0]) | (keys == keys[-1])
-            yield batch.append_column("source_id", pa.array(least, mask=at_edge)).filter(at_edge | (least < ids))
+            settled = batch.append_column("source_id", pa.array(least, mask=at_edge))
+            yield settled.append_column("crowd", pa.array(crowd)).filter(at_edge | (crowd > 1))
 
-    ranged = materialize(postings).repartitionByRange("key", "doc_id").sortWithinPartitions("key")
-    sifted = materialize(ranged.mapInArrow(settle, ranged.withColumn("source_id", F.col("doc_id")).schema))
-    unsettled = sifted.where(F.col("source_id").isNull()).drop("source_id")
-    sources = unsettled.groupBy("key").agg(F.min("doc_id").alias("source_id"))
-    return sifted.unionByName(lookup(unsettled, sources, "key", "inner")).where("source_id < doc_id")
+    ranged = postings.repartitionByRange("key", "doc_id").sortWithinPartitions("key")
+    layout = ranged.withColumns(dict.fromkeys(("source_id", "crowd"), F.col("doc_id"))).schema
+    sifted = materialize(ranged.mapInArrow(settle, layout))
+    unsettled = sifted.where(F.col("source_id").isNull()).drop("source_id", "crowd")
+    sources = unsettled.groupBy("key").agg(F.min("doc_id").alias("source_id"), F.count("*").alias("crowd"))
+    at_edges = materialize(lookup(unsettled, sources.where("crowd > 1"), "key", "inner"))
+    return sifted.where(F.col("source_id").isNotNull()).unionByName(at_edges)
 
 
 def _join_intervals(matches: DataFrame, rule: PassageRule) -> DataFrame:
-    """Sweep over each document's matched windows and see, where one starts, which other functions' are still open.
-
-    ``is_agreed`` says that enough of them name this window's source. If all functions have one, ``common_end`` is
-    where the last passage that lies in all of them ends, and ``sources`` lists those that too few of them name.
-    """
-    last = F.col("start") + F.col("slack")
-    window = F.struct(last.alias("last"), (last + F.col("length")).alias("end"), "source_id")
+    """Sweep over each document's matched windows, and keep those at whose start enough open ones name their source."""
+    window = F.struct((F.col("start") + F.col("slack")).alias("last"), "source_id")
     function = F.col("key").bitwiseAND(_FUNCTION_MASK).cast("tinyint")
     so_far = Window.partitionBy("doc_id").orderBy("start", "function").rowsBetween(Window.unboundedPreceding, 0)
     latest = {
@@ -160,78 +201,60 @@ def _join_intervals(matches: DataFrame, rule: PassageRule) -> DataFrame:
         for each in range(rule.hashes)
     }
     open_sources = [F.when(F.col(name)["last"] >= F.col("start"), F.col(name)["source_id"]) for name in latest]
-    is_all_open = sum(source.isNotNull().cast("int") for source in open_sources) == rule.hashes
+    votes = sum(named.eqNullSafe(F.col("source_id")).cast("int") for named in open_sources)
+    return matches.withColumn("function", function).withColumns(latest).where(votes >= rule.agreeing)
 
-    def is_agreed(source: Column) -> Column:
-        return sum(named.eqNullSafe(source).cast("int") for named in open_sources) >= rule.agreeing
 
-    outvoted = F.filter(F.array_distinct(F.array(*open_sources)), lambda source: ~is_agreed(source))
-    return (
-        matches.withColumn("function", function)
-        .withColumns(latest)
-        .select(
-            "doc_id",
-            "start",
-            window["end"].alias("end"),
-            "source_id",
-            is_agreed(F.col("source_id")).alias("is_agreed"),
-            F.when(is_all_open, outvoted).alias("sources"),
-            F.when(is_all_open, F.array_min(F.array(*(F.col(name)["end"] for name in latest)))).alias("common_end"),
-        )
-        .where("is_agreed OR sources IS NOT NULL")
-    )
-
-
-def _merge_overlaps(intervals: DataFrame, *key: str) -> DataFrame:
-    """The key columns, ``start`` and ``end`` of the unions of each key's overlapping intervals."""
-    in_order = Window.partitionBy(*key).orderBy("start", "end")
-    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        intervals.withColumn("opening", F.when(reached.isNull() | (reached < F.col("start")), F.col("start")))
-        .withColumn("start", F.max("opening").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy(*key, "start")
-        .agg(F.max("end").alias("end"))
-    )
-
-
-def _excerpts(texts: DataFrame, intervals: DataFrame) -> DataFrame:
-    """Add the bytes of each interval as ``excerpt``."""
-    excerpt = F.substring("text", F.col("start") + 1, F.col("end") - F.col("start"))
-    joined = texts.join(broadcast_if_small(intervals, len(intervals.columns)), "doc_id")
-    return joined.withColumn("excerpt", excerpt).drop("text")
-
-
-def _outside(intervals: DataFrame, passages: DataFrame) -> DataFrame:
-    """The intervals that lie within none of their document's passages."""
-    within = F.expr("own.doc_id = passage.doc_id AND own.start >= passage.start AND own.end <= passage.end")
-    return intervals.alias("own").join(passages.alias("passage"), within, "left_anti")
+def _verified(docs: DataFrame, pairs: DataFrame, rule: PassageRule) -> DataFrame:
+    """The passages that each ``doc_id`` shares with its ``source_id``."""
+    owns = id_and_text(docs).toDF("doc_id", "own").join(broadcast_if_small(pairs, 2), "doc_id")
+    paired = lookup(owns, texts_of(docs, pairs.select("source_id")), {"source_id": "doc_id"}, "inner")
+    return materialize(paired.mapInArrow(rule.verify, _PASSAGES))
 
 
-def _verified(texts: DataFrame, proposals: DataFrame, rule: PassageRule) -> DataFrame:
-    excerpts = _excerpts(texts, _merge_overlaps(proposals, "doc_id", "source_id"))
-    paired = lookup(excerpts, texts, {"source_id": "doc_id"}, "inner")
-    return materialize(paired.mapInArrow(rule.verify, _PASSAGES))
+def _with_other_holders(docs: DataFrame, tried: DataFrame, passages: DataFrame, rule: PassageRule) -> DataFrame:
+    """Add the passages whose source is not among the pairs ``tried``."""
+    shared = _shared(id_and_text(docs).mapInArrow(rule.shingles, "key bigint, doc_id bigint, at int"))
+    is_seen = F.col("source_id") < F.col("doc_id")
+    entries = F.sort_array(F.collect_set(F.struct("at", "key", "crowd", is_seen.alias("is_seen"))))
+    pending = shared.repartition("doc_id").groupBy("doc_id").agg(entries.alias("shared"))
+    pending = materialize(pending.where(F.array_contains("shared.is_seen", True)))
+    # A document has the same lot under all its shingles, so those of one passage name the same few holders.
+    turn = F.when(is_seen, F.col("crowd") * F.pmod(F.xxhash64("doc_id"), F.lit(1 << 24)) / (1 << 24)).otherwise(0)
+    handful = _HANDFUL
+    while True:
+        cuts = passages.groupBy("doc_id").agg(F.collect_set(F.array("first", "stop")).alias("cuts"))
+        standing = pending.join(cuts, "doc_id", "left")
+        marked = materialize(standing.mapInArrow(rule.probes, _PROBES).distinct())
+        probes = marked.where("is_probe")
+        if (most := probes.agg(F.max("crowd")).first()[0]) is None:
+            return passages
+        due = keep_matching(shared.where(turn < handful), marked, "key")
+        holders = due.select("key", F.col("doc_id").alias("source_id")).distinct()
+        met = probes.join(holders, "key").where("source_id < doc_id").select(*tried.columns).distinct()
+        # A source is worth comparing only if it also has one of the shingles that could still be cut.
+        hopes = met.join(tried, tried.columns, "left_anti").join(marked.where("is_open"), "doc_id")
+        held = shared.select("key", F.col("doc_id").alias("source_id"))
+        pairs = materialize(hopes.join(held, held.columns, "left_semi").select(*tried.columns).distinct())
+        if not pairs.isEmpty():
+            tried, passages = tried.union(pairs), passages.union(_verified(docs, pairs, rule))
+        if most <= handful:
+            return passages
+        pending = materialize(keep_matching(pending, probes.where(F.col("crowd") > handful), "doc_id"))
+        handful *= _HANDFUL
 
 
 def find_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
     """``doc_id``, ``start``, ``end``, ``source_id`` and ``similarity`` of the passages that an earlier document has.
 
-    Offsets count UTF-8 bytes from 0, and the end is exclusive. Passages with different sources may overlap.
+    Offsets count UTF-8 bytes from 0, and the end is exclusive. Passages may overlap.
     """
-    layout = "key bigint, doc_id bigint, start int, slack int, length int"
-    windows = id_and_text(docs).where(F.col("doc_id").isNotNull()).mapInArrow(rule.windows, layout)
-    joined = materialize(_join_intervals(_seen_before(windows), rule))
-    named = F.explode(F.array_union(F.array("doc_id", "source_id"), F.coalesce("sources", F.array())))
-    texts = materialize(texts_of(docs, joined.select(named)))
-    passages = _verified(texts, joined.where("is_agreed"), rule)
-
-    familiar = joined.select("doc_id", "start", F.col("common_end").alias("end"), "sources").dropna()
-    unexplained = materialize(_outside(familiar, passages))
-    stretches = _excerpts(texts, _merge_overlaps(unexplained, "doc_id"))
-    spelled_out = stretches.mapInArrow(rule.full_keys, "key bigint, doc_id bigint, start int, end int")
-    by_full_words = _seen_before(_outside(spelled_out, passages))
-    by_one_hash = unexplained.withColumn("source_id", F.explode("sources")).drop("sources")
-    return passages.union(_verified(texts, by_one_hash.unionByName(by_full_words.drop("key")), rule)).distinct()
+    layout = "key bigint, doc_id bigint, start int, slack int"
+    identified = id_and_text(docs).where(F.col("doc_id").isNotNull())
+    matches = _shared(materialize(identified.mapInArrow(rule.windows, layout))).where("source_id < doc_id")
+    likely = materialize(_join_intervals(matches, rule).select("doc_id", "source_id").distinct())
+    passages = _with_other_holders(identified, likely, _verified(identified, likely, rule), rule)
+    return passages.drop("first", "stop").distinct()
 
 
 def _without(text: Column, passages: Column) -> Column:

@@ -96,6 +96,19 @@ def test_a_passage_is_found_although_earlier_documents_hold_all_its_phrases(spar
     assert sum(bool(row.passages) for row in cleaned) == 30
 
 
+def test_an_edited_copy_is_found_behind_earlier_partial_quotes(spark):
+    chance, texts, expected = random.Random(17), [], []
+    for quotes in [1] * 20 + [40]:
+        passage = made_up_words(chance, 60)
+        copy = [*passage[:30], "changed", *passage[31:]]
+        for part in [passage[:35], passage[-35:]] * quotes + [passage, copy]:
+            before, after = (" ".join(made_up_words(chance, 60)) for _ in range(2))
+            texts.append(" ".join([before, *part, after]))
+            expected.append(f"{before}  {after}" if part is copy else texts[-1])
+    cleaned = passage_dedup.drop_repeated_passages(documents(spark, enumerate(texts)))
+    assert [row.doc_id for row in cleaned.collect() if row.text != expected[row.doc_id]] == []
+
+
 def test_long_texts_repeated_rows_missing_ids_and_clashing_columns(spark):
     long_text, monotone = " ".join(made_up_words(random.Random(15), 200_000)), "la " * 20_000
     tail = long_text[-2000:].partition(" ")[2]
