@@ -1,17 +1,20 @@
-"""The exact test for repeated passages: which parts of an excerpt resemble a passage of an earlier text."""
+"""Which parts of an excerpt resemble a passage of an earlier text.
+
+A passage starts and ends with a shingle that its counterpart has too. In between, only the similarity of the two
+shingle sets counts: neither the length of an edit nor the order of the shared parts.
+"""
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from typing import NamedTuple
+from itertools import count
+
+import numpy as np
 
+from sensorloom.llm.arrays import rehash
 from sensorloom.llm.words import WORD_PATTERN
 
-# The most shingles that one edit may spoil without ending the passage.
-_LONGEST_GAP = 16
-# A chain that has been too dissimilar for this many runs is given up.
-_PATIENCE = 32
 _WORD = re.compile(WORD_PATTERN.encode())
 
 Shingle = tuple[bytes, ...]
@@ -19,16 +22,27 @@ Shingle = tuple[bytes, ...]
 Passage = tuple[int, int, float]
 
 
-class Run(NamedTuple):
-    """Successive shingles that are the same in the excerpt, from ``at``, and in the source, from ``there``."""
+def _shingles(words: list[bytes], width: int) -> list[Shingle]:
+    return list(zip(*(words[skip:] for skip in range(width))))
+
+
+def _totals(values: np.ndarray) -> np.ndarray:
+    """The sum before each place; the whole sum comes last."""
+    return np.concatenate([[0], values.cumsum()])
 
-    at: int
-    there: int
-    length: int
 
+def _runs(marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and exclusive ends of the runs of marked places."""
+    padded = np.concatenate([[False], marks, [False]])
+    edges = (padded[1:] != padded[:-1]).nonzero()[0]
+    return edges[::2], edges[1::2]
 
-def _shingles(words: list[bytes], width: int) -> list[Shingle]:
-    return list(zip(*(words[skip:] for skip in range(width))))
+
+def _is_new(ids: np.ndarray) -> np.ndarray:
+    """Where each id occurs for the first time."""
+    marks = np.zeros(len(ids), bool)
+    marks[np.unique(ids, return_index=True)[1]] = True
+    return marks
 
 
 class Source:
@@ -36,8 +50,10 @@ class Source:
 
     def __init__(self, text: bytes, width: int):
         self._width, self._words = width, text.lower().split()
-        self._shingles = _shingles(self._words, width)
-        self._first_at = dict(zip(reversed(self._shingles), range(len(self._shingles) - 1, -1, -1)))
+        # A shingle's id is the place where it first occurs.
+        self._first_at: dict[Shingle, int] = {}
+        self._ids = np.fromiter(map(self._first_at.setdefault, _shingles(self._words, width), count()), np.int64)
+        self._is_single = np.bincount(self._ids)[self._ids] == 1
         self._joined = b""
 
     def passages(self, excerpt: bytes, min_words: int, percent: int) -> Iterator[Passage]:
@@ -49,50 +65,92 @@ class Source:
         shingles = _shingles(words, self._width)
         fewest = min_words - self._width + 1
         places = list(map(self._first_at.get, shingles))
-        if 100 * (len(places) - places.count(None)) < percent * fewest:
+        if len(places) < fewest or places.count(None) == len(places):
             return
-        found = list(self._chains(shingles, self._runs(shingles, places), fewest, percent))
+        own: dict[Shingle, int] = {}
+        ids = [own.setdefault(one, ~len(own)) if there is None else there for one, there in zip(shingles, places)]
+        found = list(self._chains(np.array(ids), fewest, percent))
         found += self._missed_repeats(words, places, found, fewest)
         spans = [word.span() for word in _WORD.finditer(excerpt)] if found else []
         for start, stop, similarity in found:
             yield spans[start][0], spans[stop + self._width - 2][1], similarity
 
-    def _runs(self, shingles: list[Shingle], places: list[int | None]) -> list[Run]:
-        runs, at, shift, own = [], 0, 0, self._shingles
-        while at < len(shingles):
-            if (there := places[at]) is None:
-                at += 1
+    def _chains(self, ids: np.ndarray, fewest: int, percent: int) -> Iterator[Passage]:
+        """From each run of shared shingles, the passage up to the furthest run that leaves it similar enough.
+
+        Shingles that the source lacks have negative ids. Upper bounds rule out most ends without building any set.
+        """
+        is_shared = ids >= 0
+        goes_on = is_shared[:-1] & is_shared[1:] & (ids[1:] == ids[:-1] + 1)
+        starts = (is_shared & ~np.append(False, goes_on)).nonzero()[0]
+        stops = (is_shared & ~np.append(goes_on, False)).nonzero()[0] + 1
+        is_single = np.bincount(shifted := ids - ids.min())[shifted] == 1
+        skipped, passed = self._lacking(ids[is_shared])
+        # A counterpart takes in what lies before a run, or does without the run. Only its first run comes free.
+        tolls = np.minimum(percent * skipped[ids[starts]] * is_single[starts], 100 * (stops - starts))
+        gains = (100 - percent) * is_shared - percent * (is_single & ~is_shared)
+        gains[starts] -= tolls
+        balance = _totals(gains)
+        as_member, as_head, as_tail = (rehash(ids.view(np.uint64), seed).view(np.int64) for seed in range(3))
+        reached, rejected = 0, set()
+        for first, start in enumerate(starts.tolist()):
+            ends = stops[first:]
+            is_possible = balance[ends] - balance[start] + np.maximum.accumulate(tolls[first:]) >= 0
+            ends = ends[is_possible & (ends >= max(start + fewest, reached + 1))]
+            if not len(ends):
                 continue
-            if at + shift >= len(own) or own[at + shift] != shingles[at]:
-                shift = there - at
-            start, stop = at, min(len(shingles), len(own) - shift)
-            while at < stop and own[at + shift] == shingles[at]:
-                at += 1
-            runs.append(Run(start, start + shift, at - start))
-        return runs
-
-    def _chains(self, shingles: list[Shingle], runs: list[Run], fewest: int, percent: int) -> Iterator[Passage]:
-        """From each run, follow those that continue it in both texts for as long as the whole is similar enough."""
-        first = 0
-        while first < len(runs):
-            start, source_start, _ = runs[first]
-            stop, source_stop, matched, last_good, best = start, source_start, 0, first, None
-            for index in range(first, len(runs)):
-                run = runs[index]
-                if run.at - stop > _LONGEST_GAP or index - last_good > _PATIENCE:
+            span = slice(start, ends[-1])
+            is_new = _is_new(ids[span])
+            distinct = _totals(is_new * (100 * is_shared[span] - percent))
+            head, tails = ids[start], ids[ends - 1]
+            between = np.maximum(passed[0, tails] - passed[1, head], passed[0, head] - passed[1, tails]).clip(0)
+            ends = ends[distinct[ends - start] >= percent * between][::-1]
+            # The verdict depends only on the set and its two ends, which a repetitive text offers again and again.
+            signatures = _totals(is_new * as_member[span])[ends - start] + as_head[start] + as_tail[ends - 1]
+            for stop, signature in zip(ends.tolist(), signatures.tolist()):
+                if signature not in rejected and (similarity := self._similarity(ids[start:stop], percent)):
+                    yield start, stop, similarity
+                    reached = stop
                     break
-                if 0 <= run.there - source_stop <= _LONGEST_GAP:
-                    stop, source_stop, matched = run.at + run.length, run.there + run.length, matched + run.length
-                    union = stop - start + source_stop - source_start - matched
-                    if stop - start >= fewest and 100 * matched >= percent * union:
-                        last_good, best = index, (stop, source_stop)
-            first = last_good + 1
-            if best:
-                ours, theirs = set(shingles[start : best[0]]), set(self._shingles[source_start : best[1]])
-                shared = len(ours & theirs)
-                union = len(ours) + len(theirs) - shared
+                rejected.add(signature)
+            if reached == stops[-1]:
+                return
+
+    def _marks(self, ids: np.ndarray) -> np.ndarray:
+        marks = np.zeros(len(self._ids), bool)
+        marks[ids] = True
+        return marks
+
+    def _lacking(self, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """By id, counts of this source's shingles that occur once and are not among the shared ones.
+
+        First those directly before the id, if it has only one place; then all before its first and its last place.
+        """
+        is_shared = self._marks(shared)[self._ids]
+        passed = np.tile((self._is_single & ~is_shared).cumsum(), (2, 1))
+        np.maximum.at(passed[1], self._ids, passed[0])
+        skipped = np.zeros(len(self._ids), np.int64)
+        skipped[is_shared] = np.diff(passed[0, is_shared], prepend=0)
+        return skipped * self._is_single, passed
+
+    def _similarity(self, ids: np.ndarray, percent: int) -> float | None:
+        """That of a passage to a similar enough part of the source which has both its ends; None if there is none."""
+        is_ours, size = self._marks(ids[ids >= 0]), len(set(ids.tolist()))
+        gains = np.where(is_ours, 100, -percent)
+        starts, stops = _runs(is_ours[self._ids])
+        heads, tails = (np.unique(stops.searchsorted((self._ids == end).nonzero()[0], "right")) for end in ids[[0, -1]])
+        for head, after in zip(heads.tolist(), tails.searchsorted(heads).tolist()):
+            for tail in tails[max(after - 1, 0) : after + 1][::-1].tolist():
+                low, high = starts[min(head, tail)], stops[max(head, tail)]
+                is_theirs = self._marks(self._ids[low:high])
+                for further in (self._ids[starts[0] : low][::-1], self._ids[high : stops[-1]]):
+                    if len(further := further[~is_theirs[further]]):
+                        is_theirs[further[: _totals(gains[further] * _is_new(further)).argmax()]] = True
+                shared = np.count_nonzero(is_theirs & is_ours)
+                union = size + np.count_nonzero(is_theirs) - shared
                 if 100 * shared >= percent * union:
-                    yield start, best[0], shared / union
+                    return float(shared / union)
+        return None
 
     def _missed_repeats(
         self, words: list[bytes], places: list[int | None], found: list[Passage], fewest: int
