@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import logging
-from typing import NamedTuple
+import re
+from collections.abc import Iterator
+from typing import BinaryIO, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +21,12 @@ from sensorloom.sources.task_files import Folder, for_each_row, share_out
 log = logging.getLogger(__name__)
 
 ALL_JSON_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.json"}
-# A document over several lines cannot be shared among tasks. A larger one counts as unreadable.
-MAX_DOCUMENT_BYTES = 128 << 20
+# An array over several lines is parsed in pieces of about this size, so that no task has to hold it whole.
+PIECE_BYTES = 1 << 20
+_SPACE = b" \t\r\n"
+# All up to the next bracket outside a string, or up to a string that does not end. Spark also reads single quotes.
+_PLAIN = rb"""(?:[^][{}"']++|"(?:[^"\\\n]++|\\.)*+"|'(?:[^'\\\n]++|\\.)*+')*+"""
+_TO_BRACKET = re.compile(rb"(%s)([][{}])?" % _PLAIN)
 
 
 def read_json_folder(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
@@ -60,11 +66,36 @@ def _objects_of(text: Column, layout: StructType) -> Column:
     return F.get(F.filter(F.array(parsed), is_intact), 0)["objects"]
 
 
+def _pieces(stream: BinaryIO, size: int = PIECE_BYTES) -> Iterator[bytes | None]:
+    """Cut an array between its objects into smaller ones, which are all valid exactly if it is. An object stays whole.
+
+    A file that turns out to be no single document ends in None, and the rest of it is not read.
+    """
+    held = bytearray(stream.read(3).removeprefix(b"\xef\xbb\xbf"))
+    at, depth, outermost, previous = 0, 0, None, None
+    while more := stream.read(max(size, len(held) - at)):
+        held += more
+        while bracket := (found := _TO_BRACKET.match(held, at))[2]:
+            gap, start, at = found[1].strip(_SPACE), at, found.end()
+            opens, before = bracket in b"[{", gap[-1:] or previous
+            if before and (depth <= 0 or opens and before not in b"[,:"):
+                yield None
+                return
+            if start >= size and (outermost, depth, previous, gap, bracket) == (b"[", 1, b"}", b",", b"{"):
+                yield bytes(held[:start]) + b"]"
+                held[:at], at = b"[{", 2
+            depth, outermost, previous = depth + (1 if opens else -1), outermost or bracket, bracket
+        if held.find(b"\n", found.end()) >= 0 or depth <= 0 and held[at:].strip(_SPACE):
+            yield None
+            return
+    yield bytes(held)
+
+
 def read_delivered_json(spark: SparkSession, folder: str, schema: str) -> Delivered:
     """Read ``.json`` files that hold one document per line, or one document over several lines.
 
     Files are judged by their content, and one that is neither, or does not fit the schema, gives no object at all.
-    All files are checked and read line by line, in splits. Only those that fail are then opened whole.
+    All files are checked and read line by line, in splits. Only those that fail are then read as one document.
     """
     layout = StructType.fromDDL(schema)
     if not storage.exists(spark, folder):
@@ -72,23 +103,24 @@ def read_delivered_json(spark: SparkSession, folder: str, schema: str) -> Delive
     root, line = Folder.at(spark, folder), F.col("value")
     lines = spark.read.options(**ALL_JSON_FILES).text(folder)
     faulty = lines.where(line.rlike(r"\S") & _objects_of(line, layout).isNull())
-    irregular = materialize(faulty.select(root.scanned_path(), "_metadata.file_size").distinct())
+    irregular = materialize(faulty.select(root.scanned_path()).distinct())
 
     by_line = spark.read.options(**ALL_JSON_FILES).schema(layout).json(folder).select("*", root.scanned_path())
     if irregular.isEmpty():
-        return Delivered(by_line, irregular.select("path"))
+        return Delivered(by_line, irregular)
 
-    def read_whole(path: str, size: int) -> list[tuple[str, bytes | None]]:
+    def read_pieces(path: str) -> Iterator[tuple[str, bytes | None]]:
         with root.open(path) as stream:
-            return [(path, stream.read().removeprefix(b"\xef\xbb\xbf") if size <= MAX_DOCUMENT_BYTES else None)]
+            yield from ((path, piece) for piece in _pieces(stream))
 
-    contents = for_each_row(share_out(irregular), read_whole, "path string, content binary", rows_at_once=4)
+    contents = for_each_row(share_out(irregular), read_pieces, "path string, content binary", rows_at_once=4)
     objects = _objects_of(F.try_validate_utf8(F.col("content").cast("string")), layout)
-    whole = materialize(with_evaluated(contents, objects=objects).drop("content"))
-    return Delivered(
-        drop_matching(by_line, irregular, "path").unionByName(whole.select(F.inline("objects"), "path")),
-        whole.where(F.col("objects").isNull()).select("path"),
-    )
+    # One row per object, and a null one for each faulty piece.
+    each = F.explode(F.coalesce("objects", F.array(F.lit(None)))).alias("object")
+    parsed = materialize(with_evaluated(contents, objects=objects).select("path", each))
+    unreadable = parsed.where(F.col("object").isNull()).select("path").distinct()
+    by_piece = drop_matching(parsed, unreadable, "path").select("object.*", "path")
+    return Delivered(drop_matching(by_line, irregular, "path").unionByName(by_piece), unreadable)
 
 
 def read_readable_json(spark: SparkSession, folder: str, schema: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 from datetime import datetime
 from types import SimpleNamespace
@@ -192,6 +193,21 @@ def test_files_are_judged_by_their_content(spark, tmp_path):
     assert {path.name: path.read_text() for path in (tmp_path / "quarantine/run=1").iterdir()} == unreadable
 
 
+def test_an_array_over_several_lines_is_taken_whole_or_not_at_all_at_any_size(spark, tmp_path):
+    def array(count):
+        return json.dumps([{"id": at, "note": '"}, {\\' + "x" * 1000, "in": [{}, {}]} for at in range(count)], indent=1)
+
+    # Deliberately corrupted for the test, each far from its start.
+    sound = array(3000)
+    broken = [sound[:-1], sound[:-1] + ",]", sound + "[]", sound.replace('"id": 2000', '"id": "x"')]
+    unreadable = {f"bad {at}.json": text for at, text in enumerate(broken)}
+    landing = write_files(tmp_path, {"large.json": array(130_000)} | unreadable)
+    assert (tmp_path / "large.json").stat().st_size > 128 << 20
+    delivered = read_delivered_json(spark, landing, "id int")
+    assert tuples(delivered.unreadable) == tuples(zip(unreadable))
+    assert tuples(delivered.objects.agg(F.count("*"), F.count_distinct("id"))) == [(130_000, 130_000)]
+
+
 def test_life_loads_with_different_gaps_share_one_table(spark, tmp_path):
     header = "date,serial_number,model,failure,smart_1_raw,smart_2_raw\n"
     for name, report in (("first", "2018-01-01,a,m,1,7,\n"), ("second", "2018-01-02,b,m,1,,8\n")):
