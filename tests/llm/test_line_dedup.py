@@ -101,6 +101,16 @@ def test_lines_with_every_tenth_word_changed_meet_and_others_do_not(length):
     assert met.sum() == met.trace() >= 0.9 * len(originals)
 
 
+def test_near_copies_are_one_bucket_and_a_phrase_at_another_place_makes_none():
+    chance, rule = random.Random(24), line_dedup.LineLikeness()
+    words = made_up_words(chance, 60)
+    lines = list(map(" ".join, [words, edited(chance, words, 2)[1:], words[30:] + words[:30]]))
+    postings = np.hstack(list(line_dedup.least_blocks(lines, rule.voters, rule.blocks)))
+    assert set(postings[0, postings[1] == 0]) & set(postings[0, postings[1] == 2])
+    met = rule.meetings(postings[:, postings[0].argsort()]).to_pydict()
+    assert (set(met["id"]), len(set(met["bucket"]))) == ({0, 1}, 1)
+
+
 @pytest.mark.parametrize("block_size", [5, 256])
 def test_kept_lines_equal_those_of_comparing_every_pair(spark, block_size):
     chance, rule = random.Random(11), line_dedup.LineLikeness()
