@@ -10,6 +10,7 @@ from pyspark import TaskContext
 from pyspark.accumulators import AddingAccumulatorParam
 from pyspark.sql import functions as F
 
+from sensorloom.models import recurrent
 from sensorloom.models.classifiers import Discriminant, ElmanNetwork, classify
 from sensorloom.models.forecaster import HORIZON, INPUT_HOURS, Forecaster
 from sensorloom.models.recurrent import LstmNetwork, cross_entropy, squared_error
@@ -40,6 +41,16 @@ def test_network_gradient_equals_finite_differences(network, loss, constant_feat
     np.testing.assert_allclose(at(weights)[1], differences, atol=1e-7)
 
 
+def test_the_gradient_is_the_same_for_spans_of_any_number_of_steps(monkeypatch):
+    network, chance = LstmNetwork(3, 4, 2, two_way=True), np.random.default_rng(0)
+    weights = chance.normal(0, 0.4, network.initial_weights(0).size).astype(np.float32)
+    windows, gradients = chance.normal(size=(5, 20, 3)), []
+    for steps in (1, 7, 20):
+        monkeypatch.setattr(recurrent, "_CACHED_GATES", steps * 4 * 2 * 4 * 5)
+        gradients.append(network.gradient(weights, windows, squared_error(np.ones((5, 2))), chance)[1].tolist())
+    assert gradients[0] == gradients[1] == gradients[2]
+
+
 def test_a_window_is_predicted_alike_in_any_company():
     network, chance = LstmNetwork(3, 4, 2), np.random.default_rng(0)
     weights, windows = chance.normal(0, 0.4, network.initial_weights(0).size), chance.normal(size=(2, 9, 3))
