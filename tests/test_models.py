@@ -79,6 +79,21 @@ def test_an_epoch_feeds_every_whole_window_once_and_ignores_the_session(spark):
     np.testing.assert_allclose(*trained, rtol=1e-12)
 
 
+def test_many_parts_hold_the_same_windows_and_scan_their_source_a_few_times(spark, monkeypatch):
+    monkeypatch.setattr("sensorloom.operators.windows._PARTS_PER_SCAN", 2)
+    rows, scans = spark.range(200).selectExpr("id", "array(double(id)) AS values"), spark.sparkContext.accumulator(0)
+    windows = WindowTensors.over(rows, [], "id", "values", 1, keep=["id"], block_rows=4, partitions=1)
+
+    def counted(batches):
+        scans.add(1)
+        return batches
+
+    watched = WindowTensors(windows.blocks.mapInArrow(counted, windows.blocks.schema), 1)
+    found = [part.blocks.collect() for part in watched.parts(7)]
+    assert found == [windows.part(number, 7).blocks.collect() for number in range(7)]
+    assert scans.value == 2
+
+
 def test_plain_recurrent_network_feeds_its_states_back():
     network = ElmanNetwork(["a", "b"], input_weights=[[1.0], [0.0]], state_weights=[[0.0, 0.0], [2.0, 0.0]])
     np.testing.assert_allclose(network.scores(np.array([[[0.3], [0.1]]])), [[np.tanh(0.1), np.tanh(2 * np.tanh(0.3))]])
