@@ -37,6 +37,17 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark):
     assert all(row.round_trips and row.n_tokens == len(row.token_ids) > 100 for row in docs.collect())
 
 
+def test_texts_in_no_learned_language_do_not_pass_the_first_stage(spark):
+    # Made up for the test: a language of 200 words, and letter noise.
+    chance = random.Random(25)
+    vocabulary = made_up_words(chance, 200)
+    texts = [" ".join(chance.choices(vocabulary, k=count)) for count in [120] * 60 + [1, 3, 10, 2000]]
+    strays = [" ".join(made_up_words(chance, 120)), "ο καιρός είναι καλός και τα παιδιά παίζουν στον κήπο"]
+    rows = [(at, text, "xx" if at < 50 else None, "a", None) for at, text in enumerate(texts + strays)]
+    kept = corpus_pipeline.keep_identified_languages(spark, spark.createDataFrame(rows, LAYOUT), "unused")
+    assert sorted(row.doc_id for row in kept.collect()) == [*range(len(texts))]
+
+
 def test_run_tokenizes_what_the_stages_keep(spark, tmp_path):
     chance = random.Random(21)
     texts = [" ".join(made_up_words(chance, 40)) for _ in range(5)]
