@@ -94,6 +94,19 @@ def test_many_parts_hold_the_same_windows_and_scan_their_source_a_few_times(spar
     assert scans.value == 2
 
 
+def test_a_round_of_training_is_a_single_job(spark):
+    rows, context = spark.range(400).selectExpr("id", "array(double(id)) AS values"), spark.sparkContext
+    with WindowTensors.over(rows, [], "id", "values", 1, block_rows=4, partitions=2).cached() as windows:
+        epochs = AveragedAdam(0.05, 10, 1, 2, 5).epochs(windows, np.zeros(1), lambda *_: (0.0, np.ones(1)))
+        next(epochs)
+        context.setLocalProperty("spark.jobGroup.id", "second epoch")
+        try:
+            next(epochs)
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup("second epoch")) == 4
+
+
 def test_plain_recurrent_network_feeds_its_states_back():
     network = ElmanNetwork(["a", "b"], input_weights=[[1.0], [0.0]], state_weights=[[0.0, 0.0], [2.0, 0.0]])
     np.testing.assert_allclose(network.scores(np.array([[[0.3], [0.1]]])), [[np.tanh(0.1), np.tanh(2 * np.tanh(0.3))]])
