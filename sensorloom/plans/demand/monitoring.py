@@ -27,19 +27,30 @@ _ERRORS = "zip string, target_date date, pairs bigint, hours bigint, baseline_ma
 def daily_errors(forecasts: DataFrame, counts: DataFrame) -> DataFrame:
     """Pair every forecast number with the count of the hour it aims at, and sum up per zip and day of that hour.
 
-    The baseline predicts the mean of the zip's buffer as it stood when the forecast was made.
+    The baseline predicts the mean of the zip's buffer as it stood when the forecast was made. A forecast goes whole
+    to each day that it reaches, and is taken apart only there, so the pairs are never shuffled.
     """
+    hour_of_day = F.pmod("hour", F.lit(24))
+    days_ahead = (((hour_of_day + ahead) / 24).cast("int") for ahead in (1, F.size("prediction")))
     aimed = (
         forecasts.join(counts.drop("trips"), _HOUR_KEY)
-        .select("zip", "hour", "buffer_trips", F.posexplode("prediction").alias("ahead", "predicted"))
-        .withColumn("hour", F.col("hour") + F.col("ahead") + 1)
+        .withColumn("days_ahead", F.explode(F.sequence(*days_ahead)))
+        .withColumn("day", F.date_add("day", "days_ahead"))
+        .withColumnRenamed("hour", "origin")
+    )
+    days = counts.groupBy("zip", "day").agg(F.collect_list(F.struct("hour", "trips")).alias("counts"))
+    ahead = F.col("hour") - F.col("origin")
+    paired = (
+        aimed.join(days, ["zip", "day"])
+        .select("zip", "day", "origin", "buffer_trips", "prediction", F.inline("counts"))
+        .where(ahead.between(1, F.size("prediction")))
+        .withColumn("predicted", F.get("prediction", (ahead - 1).cast("int")))
     )
     actual = F.col("trips")
     miss = F.abs(actual - F.col("predicted"))
-    paired = aimed.join(counts.drop("buffer_trips"), ["zip", "hour"])
     return paired.groupBy("zip", F.col("day").alias("target_date")).agg(
         F.count("*").alias("pairs"),
-        F.size(F.collect_set("hour")).alias("hours"),
+        F.bit_count(F.bit_or(F.expr("shiftleft(1, int(pmod(hour, 24)))"))).alias("hours"),
         F.avg(F.abs(actual - F.col("buffer_trips") / BUFFER_SIZE)).alias("baseline_mae"),
         F.avg(miss).alias("mae"),
         (100 * F.avg(F.try_divide(miss, actual))).alias("mape"),
@@ -66,11 +77,11 @@ def monitor_forecasts(
 
     def take_in(store: KeyedTable, rows: DataFrame, batch_id: int) -> None:
         timed = rows.withColumns({"day": F.col("start_time").cast("date"), "hour": hour_number("start_time")})
-        targets = also_shifted(timed, 1)
-        origins = also_shifted(targets, -1)
         with one_batch_at_a_time:
             store.upsert(timed, batch_id)
             if counted.latest_version() is not None and forecast.latest_version() is not None:
+                targets = also_shifted(materialize(timed.select("zip", "day").distinct()), 1)
+                origins = also_shifted(targets, -1)
                 found = daily_errors(forecast.read(matching=origins), counted.read(matching=origins))
                 table.upsert(keep_matching(found, targets, {"zip": "zip", "target_date": "day"}))
 
