@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from sensorloom.operators.columns import read_columns, stack, with_evaluated
 from sensorloom.operators.filters import drop_header_rows
 from sensorloom.plans.motion.readings import assemble
-from sensorloom.session import concurrently
+from sensorloom.session import concurrently, shuffle_width
 from sensorloom.sources.catalog import append_to_table
 from sensorloom.sources.csv_files import csv_reader, export_csv, read_csv_by_name, source_file
 from sensorloom.sources.schemas import SENSORS, TABLES, ddl
+from sensorloom.sources.scratch import materialize
 from sensorloom.sources.tables import blanks_to_null
 
 _SENSOR_FILE = {"row_index": "bigint", **dict.fromkeys(SENSORS, "double")}
@@ -27,7 +28,9 @@ def read_sensor_files(spark: SparkSession, folder: str) -> DataFrame:
 def assemble_sensor_files(spark: SparkSession, sensor_files: str, subjects: str, output: str) -> DataFrame:
     """Gather a tree of per-subject sensor files, and a Parquet table of the subjects, into one CSV table."""
     people = blanks_to_null(spark.read.schema(ddl(TABLES["subjects"])).parquet(subjects))
-    return export_csv(assemble(read_sensor_files(spark, sensor_files), people), output)
+    # Small files would get a task for every few of them, and be opened again for each pass of the numbering.
+    readings = materialize(read_sensor_files(spark, sensor_files).coalesce(shuffle_width(spark)))
+    return export_csv(assemble(readings, people), output)
 
 
 def load_motion_catalog(
