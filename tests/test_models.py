@@ -14,7 +14,7 @@ from sensorloom.models import recurrent
 from sensorloom.models.classifiers import Discriminant, ElmanNetwork, classify
 from sensorloom.models.forecaster import HORIZON, INPUT_HOURS, Forecaster
 from sensorloom.models.recurrent import LstmNetwork, cross_entropy, squared_error
-from sensorloom.models.training import AveragedAdam, conjugate_gradient_epochs, stop_early
+from sensorloom.models.training import AveragedAdam, conjugate_gradient_epochs, lagged_products, stop_early
 from sensorloom.models.trees import TreeModel, random_forest
 from sensorloom.operators.windows import WindowTensors
 from tests.building import frame, settings
@@ -120,6 +120,16 @@ def test_training_stops_after_two_epochs_without_gain(errors, improved):
     assert [better for _, better in stop_early(errors, float)] == improved
 
 
+@pytest.mark.parametrize("shuffled", [False, True])
+def test_lagged_products_equal_those_of_all_windows(shuffled):
+    chance = np.random.default_rng(3)
+    windows = np.lib.stride_tricks.sliding_window_view(chance.poisson(2, 1500).astype(float), 6)
+    windows = chance.permutation(windows) if shuffled else np.delete(windows, [7, 8, 400], axis=0)
+    rows = np.column_stack([np.ones(len(windows)), windows])
+    np.testing.assert_array_equal(lagged_products(np.split(windows, [0, 1, 7, 90, 90, 800]), 6), rows.T @ rows)
+    assert not lagged_products([], 6).any()
+
+
 def test_linear_epochs_reach_the_least_squares_solution(spark):
     series = np.random.default_rng(2).normal(size=200).cumsum()
     rows = frame(spark, "at int, value double, is_train boolean", [(at, x, at < 150) for at, x in enumerate(series)])
