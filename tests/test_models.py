@@ -141,6 +141,20 @@ def test_linear_epochs_reach_the_least_squares_solution(spark):
     assert (last.train_windows, last.validation_windows) == (148, 50)
 
 
+def test_the_forecaster_gets_large_stacks_and_predicts_as_for_single_windows(spark):
+    rows = spark.range(900).selectExpr("id", "array(id % 11, nullif(id % 50, 7), sin(id)) AS inputs")
+    windows = WindowTensors.over(rows, [], "id", "inputs", INPUT_HOURS, ending_at=rows.id >= INPUT_HOURS - 1)
+    model = Forecaster(np.full((HORIZON, 8), 0.1).tolist())
+
+    def both_ways(stack):
+        singly = np.vstack([model.predict(window[None]) for window in stack])
+        return [model.predict(stack), singly, np.full((len(stack), 1), len(stack))]
+
+    together, singly, sizes = zip(*windows.map(both_ways, ["together", "singly", "size"]).collect())
+    np.testing.assert_allclose(together, singly, rtol=1e-12)
+    assert np.max(sizes) >= 100
+
+
 def test_an_unfitted_forecaster_repeats_the_weekly_pattern(spark):
     nothing = frame(spark, "at int, inputs array<double>", [])
     model = Forecaster.fit(WindowTensors.over(nothing, [], "at", "inputs", INPUT_HOURS + HORIZON))
