@@ -84,6 +84,33 @@ def test_edit_similarity_of_long_and_repetitive_lines(percent):
     assert_verdicts_follow_the_table([*lines, lines[0].replace("a", "é"), "ab" * 700, "ba" * 650 + "c" * 70], percent)
 
 
+def test_lines_that_share_only_a_phrase_need_no_distance_table(monkeypatch):
+    chance = random.Random(26)
+    phrase = made_up_words(chance, 10)
+    lines = [" ".join(made_up_words(chance, 30) + phrase + made_up_words(chance, 30)) for _ in range(20)]
+    monkeypatch.delattr(LineComparer, "_are_within")
+    assert not LineComparer(lines, 90).are_similar(*np.triu_indices(len(lines), 1)).any()
+
+
+def test_bands_hold_every_two_lengths_that_may_link_and_a_small_share_of_the_blocks():
+    lengths = np.arange(1, 2000)
+    lines = (50 * lengths * np.exp(-lengths / 180)).astype(np.int64)
+    bands, blocks = line_dedup.LineLikeness().bands(lengths, lines), lines * np.where(lengths < 48, 384, 128)
+    for longer in lengths.tolist():
+        assert any(low <= longer - longer // 10 and longer <= high for low, high, _ in bands)
+    assert all(held == blocks[low - 1 : high].sum() < blocks.sum() / 4 for low, high, held in bands)
+
+
+def test_near_copies_meet_across_the_borders_of_bands(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_FEWEST_BAND_BLOCKS", 12_000)
+    chance = random.Random(27)
+    originals = [" ".join(made_up_words(chance, length))[: length - 1] + "s" for length in range(50, 400, 4)]
+    copies = [line + "".join(chance.choices("0123456789", k=len(line) // 9)) for line in originals]
+    assert len(line_dedup.LineLikeness().bands(*np.unique(list(map(len, originals + copies)), return_counts=True))) > 1
+    cleaned = line_dedup.drop_repeated_lines(documents(spark, [(1, "\n".join(originals)), (2, "\n".join(copies))]))
+    assert dict(cleaned.select("doc_id", "text").collect()) == {1: "\n".join(originals), 2: ""}
+
+
 def test_simhash_is_the_majority_of_each_bit():
     borders = borders_of([1, 2, 7, 255, 256, 900])
     features = np.random.default_rng(10).integers(2**64, size=borders[-1], dtype=np.uint64) | np.uint64(1)
