@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from sensorloom.llm import line_dedup
 from sensorloom.llm.arrays import borders_of
@@ -92,6 +93,18 @@ def test_lines_that_share_only_a_phrase_need_no_distance_table(monkeypatch):
     assert not LineComparer(lines, 90).are_similar(*np.triu_indices(len(lines), 1)).any()
 
 
+def test_repetitive_lines_of_the_same_words_in_other_amounts_need_no_distance_table(monkeypatch):
+    lines = ["the " * count + "and " * (200 - count) for count in range(10, 200, 40)]
+    monkeypatch.delattr(LineComparer, "_are_within")
+    assert not LineComparer(lines, 90).are_similar(*np.triu_indices(len(lines), 1)).any()
+
+
+@pytest.mark.parametrize("percent", [0, 50, 90, 100])
+def test_lengths_that_may_link_are_at_most_one_tier_apart(spark, percent):
+    rule, shortest = line_dedup.LineLikeness(percent), F.greatest(F.ceil(F.col("id") * percent / 100), F.lit(1))
+    assert spark.range(1, 100_000).where(rule.tier(F.col("id")) - rule.tier(shortest) <= 1).count() == 99_999
+
+
 def test_bands_hold_every_two_lengths_that_may_link_and_a_small_share_of_the_blocks():
     lengths = np.arange(1, 2000)
     lines = (50 * lengths * np.exp(-lengths / 180)).astype(np.int64)
