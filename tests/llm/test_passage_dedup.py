@@ -91,6 +91,33 @@ def test_every_source_that_could_share_a_passage_holds_a_probe():
                 assert 4 * len(span & held) < 3 * len(span)
 
 
+def test_any_three_quarters_of_a_passage_weigh_enough_to_be_a_source():
+    chance, rule = random.Random(30), passage_dedup.PassageRule(min_words=8, shingle_words=1)
+    for _ in range(300):
+        keys = [key for _ in range(12) for key in [chance.randrange(25)] * chance.choice([1, 1, 1, 5, 9])]
+        heavy = dict(rule.heavy_shingles(np.arange(len(keys)), np.array(keys)).tolist())
+        for low, high in combinations(range(len(keys) + 1), 2):
+            if high - low >= 8:
+                span = set(keys[low:high])
+                assert min(heavy.get(key) or rule.weight() for key in span) * len(span) >= passage_dedup._PASSAGE_WEIGHT
+
+
+def test_holders_of_just_a_common_line_are_not_compared(spark):
+    chance, compared = random.Random(31), spark.sparkContext.accumulator(0)
+
+    class Counting(passage_dedup.PassageRule):
+        def further_passages(self, tile):
+            compared.add(len(tile["firsts"].drop_null()))
+            return super().further_passages(tile)
+
+    lines = [made_up_words(chance, 22) for _ in range(3)]
+    parts = lines * 40 + [lines[0] + lines[1] + lines[2], lines[2] + lines[1] + lines[0]]
+    texts = [" ".join(made_up_words(chance, 30) + part + made_up_words(chance, 30)) for part in parts]
+    found = passage_dedup.find_repeated_passages(documents(spark, enumerate(texts)), Counting()).collect()
+    assert [(row.doc_id, row.source_id) for row in found] == [(121, 120)]
+    assert compared.value <= 2
+
+
 def test_a_text_is_indexed_once_however_many_it_is_compared_with(monkeypatch):
     words, indexed, index = made_up_words(random.Random(25), 120), [], Source.__init__
     texts = [" ".join([*words[: 40 + at], "changed", *words[41 + at :]]).encode() for at in range(20)]

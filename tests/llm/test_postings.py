@@ -6,8 +6,12 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
+from sensorloom.llm.arrays import ODD_STEP, grouped, stable_order
+from sensorloom.llm.holdings import index_shared, list_holders
 from sensorloom.llm.postings import CROWD, sift_postings
+from sensorloom.session import shuffle_width
 
 
 def test_postings_with_company_arrive_whole_and_a_crowded_key_is_spread(spark):
@@ -25,3 +29,41 @@ def test_postings_with_company_arrive_whole_and_a_crowded_key_is_spread(spark):
     copies = Counter(row.key for row in given)
     assert sorted(row[:2] for row in sifted) == sorted(tuple(row) for row in given if copies[row.key] > 1)
     assert all(row.seen == copies[row.key] if row.key else CROWD < row.seen < copies[0] / 2 for row in sifted)
+
+
+def test_few_postings_make_one_part_for_each_task(spark):
+    def post(batches):
+        return (batch["id"].to_numpy()[None] // 2 for batch in batches)
+
+    def sift(postings):
+        return pa.table({"postings": [postings.shape[1]]})
+
+    sifted = sift_postings(spark.range(20_000), post, sift, "postings bigint", fields=1, expected=20_000)
+    sizes = [row.postings for row in sifted.collect()]
+    assert (len(sizes), sum(sizes)) == (shuffle_width(spark), 20_000)
+    assert max(sizes) < 1.2 * min(sizes)
+
+
+def test_the_index_names_every_holder_in_far_fewer_rows_than_postings(spark):
+    rows = spark.range(12_000, numPartitions=6).selectExpr("if(id % 3 = 0, 0, xxhash64(id % 9001)) AS key", "-id AS id")
+
+    def post(batches):
+        return (np.stack([column.to_numpy() for column in batch]) for batch in batches)
+
+    index, count = index_shared(rows, post, fields=2, expected=12_000, turns=2)
+    given = rows.collect()
+    copies, least = Counter(row.key for row in given), dict(sorted(given, reverse=True))
+    expected = sorted((key, least[key], copies[key], holder) for key, holder in given if copies[key] > 1)
+    assert sorted((*row[:3], holder) for row in list_holders(index).collect() for holder in row.holders) == expected
+    assert count == len(expected) > 100 * index.count()
+
+
+@pytest.mark.parametrize("other", [7, pow(int(ODD_STEP), -1, 2**64)])
+def test_keys_are_grouped_exactly_even_if_their_digests_agree(other):
+    order, borders = grouped(np.array([0, other, 5, 0, other, 0], np.uint64).view(np.int64), singles=False)
+    assert sorted(group.tolist() for group in np.split(order, borders[1:-1])) == [[0, 3, 5], [1, 4]]
+
+
+@pytest.mark.parametrize("large", [9, 1 << 62])
+def test_equal_values_keep_their_order_however_large(large):
+    assert stable_order(np.array([large, 0, large, 3, 0])).tolist() == [1, 4, 3, 0, 2]
