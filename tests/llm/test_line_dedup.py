@@ -13,10 +13,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from sensorloom.llm import line_dedup
+from sensorloom.llm import edit_distance, line_dedup
 from sensorloom.llm.arrays import borders_of
 from sensorloom.llm.edit_distance import LineComparer
 from sensorloom.llm.queries import read_documents, repeated_lines
+from sensorloom.sources import scratch
 from tests.llm.corpus import documents, edited, least_reachable, made_up_words, with_clashing_columns
 
 LINES = st.lists(st.sampled_from(["a", "b", "ab", "éa", "abba"]), min_size=1, max_size=12)
@@ -99,6 +100,33 @@ def test_repetitive_lines_of_the_same_words_in_other_amounts_need_no_distance_ta
     assert not LineComparer(lines, 90).are_similar(*np.triu_indices(len(lines), 1)).any()
 
 
+def test_long_lines_that_differ_in_a_short_middle_need_no_diagonals(monkeypatch):
+    chance = random.Random(32)
+    middles = ["".join(chance.choices("abcdé ", k=length)) for length in (60, 100, 125, 130, 135, 140, 145, 170, 200)]
+    monkeypatch.delattr(LineComparer, "_are_within")
+    assert_verdicts_follow_the_table(["la " * 200 + middle + " ha" * 50 for middle in middles], 90)
+
+
+@given(st.text("abé ", max_size=80), st.text("abé ", min_size=1, max_size=80))
+def test_bit_vectors_give_the_distance_of_the_full_table(first, second):
+    assert edit_distance._distance(first, second) == table_distance(first, second)
+
+
+def test_lines_that_meet_no_other_are_released_before_the_comparisons(spark, monkeypatch, tmp_path):
+    chance, link_groups, taken = random.Random(34), line_dedup.link_groups, []
+    texts = [" ".join(made_up_words(chance, 500)) for _ in range(300)]
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: tmp_path.as_uri())
+
+    def measured(*arguments, **options):
+        taken.append(sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")))
+        return link_groups(*arguments, **options)
+
+    monkeypatch.setattr(line_dedup, "link_groups", measured)
+    found = line_dedup.find_repeated_lines(documents(spark, enumerate([*texts, f"{texts[7]} more"]))).collect()
+    assert found == [(300, 0, 7, 0)]
+    assert 0 < taken[0] < sum(map(len, texts)) / 10
+
+
 @pytest.mark.parametrize("percent", [0, 50, 90, 100])
 def test_lengths_that_may_link_are_at_most_one_tier_apart(spark, percent):
     rule, shortest = line_dedup.LineLikeness(percent), F.greatest(F.ceil(F.col("id") * percent / 100), F.lit(1))
